@@ -1,0 +1,286 @@
+"""Data quality: what the raw tables hold, what cleaning removes and why, and what is still wrong afterwards."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
+
+from reeltally.functions.fields import parse_field
+from reeltally.functions.films import comparable_title, film_fault, is_valid_film
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, mean_rating, precedence, rating_fault, rating_of
+from reeltally.operators.ordered import OrderedGroups
+from reeltally.operators.skew import find_heavy_keys, lookup
+from reeltally.operators.totals import all_films, per_genre, vote_totals
+from reeltally.plans.bronze import DATA_LINE_SQL, LINE_FIELDS_SQL
+from reeltally.plans.gold import CHART_MIN_VOTES, GROUP_CHART_MIN_VOTES
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, VALID_RATING_SQL, load_films, load_ratings, load_votes
+from reeltally.sources import schemas
+from reeltally.sources.csv_files import CSV_DIALECT, as_text
+from reeltally.sources.line_archive import data_lines
+from reeltally.sources.sinks import write_table
+from reeltally.sources.tables import read_parquet, read_raw
+from reeltally.workspace import materialize, scratch_folder
+
+FILM_FAULTS = ("missing_id", "missing_title")
+RATING_FAULTS = ("missing_user", "missing_movie", "missing_rating", "out_of_range")
+
+# Fields that are sound beyond doubt, by type; a line made of these need not be parsed.
+_PLAIN_FIELDS = {"long": "[0-9]{0,18}+", "double": r"(?:[0-9]++\.?+[0-9]*+)?+", "string": '[^,"]*+'}
+_QUOTED_FIELD = '(?<=^|,)(?:"[^"]*+")++'
+
+
+def cleaning_outcomes(raw: DataFrame, keys: Sequence[str], fault: Column, faults: Sequence[str]) -> DataFrame:
+    """The number of `raw` rows with each of the `faults`, kept, and dropped as duplicates; zeros included."""
+    groups = raw.groupBy(fault.alias("fault"), *keys).agg(F.count("*").alias("size"))
+    valid = F.col("fault").isNull()
+    counts = groups.agg(
+        *(F.sum(F.when(F.col("fault") == name, F.col("size"))).alias(name) for name in faults),
+        F.count_if(valid).alias("kept"),
+        F.sum(F.when(valid, F.col("size") - 1)).alias("duplicate"),
+    )
+    return counts.fillna(0).unpivot([], counts.columns, "outcome", "row_count")
+
+
+def rejected_rows(ratings: DataFrame) -> DataFrame:
+    """Every raw rating row that does not become a vote, with the `reason`."""
+    invalid = ratings.where(~is_valid_rating()).withColumn("reason", rating_fault())
+    valid = ratings.where(is_valid_rating())
+    best_first = OrderedGroups.of(valid, find_heavy_keys(valid, VOTE_KEY), [F.desc_nulls_last("epoch_s"), "rating"])
+    duplicates = best_first.running_sum(copy_no=F.lit(1)).rows.where(F.col("copy_no") > 1)
+    return invalid.unionByName(duplicates.select(*ratings.columns, F.lit("duplicate").alias("reason")))
+
+
+def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The archived CSV lines that do not fit `schema`, with the `fault`, judged as the Bronze reader parses."""
+    line = F.col("raw_line")
+    plain_line = ",".join(_PLAIN_FIELDS[field.dataType.typeName()] for field in schema)
+    doubtful = data_lines(lines).where(~line.rlike(rf"\A{plain_line}\z"))
+
+    field_count = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    texts = F.from_csv(line, as_text(schema).simpleString(), CSV_DIALECT)
+    unreadable = [
+        texts[field.name].isNotNull() & parse_field(texts[field.name], field.dataType).isNull()
+        for field in schema
+        if isinstance(field.dataType, NumericType)
+    ]
+    fault = (
+        F.when(field_count < len(schema), "too_few_fields")
+        .when(field_count > len(schema), "too_many_fields")
+        .when(F.array_contains(F.array(*unreadable), True), "bad_number")
+    )
+    return doubtful.withColumn("fault", fault).where(F.col("fault").isNotNull())
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """Per column of any table: rows, nulls, exact distinct values and the rows of the most frequent value.
+
+    One scan counts the values of all columns, each in its own type.
+    """
+    names = table.columns
+    grouped_column = F.coalesce(*(F.when(F.grouping(name) == 0, number) for number, name in enumerate(names)))
+    values = table.groupingSets([[name] for name in names], *names).agg(
+        grouped_column.alias("_column"), F.count("*").alias("_rows")
+    )
+
+    def profile(number: int, name: str) -> Column:
+        rows = F.when(F.col("_column") == number, F.col("_rows")).otherwise(0)
+        present = F.col(name).isNotNull()
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(~present, rows)).alias("null_count"),
+            F.count(name).alias("distinct_count"),
+            F.max(F.when(present, rows)).alias("top_count"),
+        )
+
+    profiles = values.agg(F.array(*(profile(number, name) for number, name in enumerate(names))).alias("profiles"))
+    return profiles.select(F.inline("profiles")).fillna(0)
+
+
+def orphans(movies: DataFrame, votes: DataFrame) -> DataFrame:
+    """The voted ids for which the raw catalogue `movies` has no valid row, with the `cause`."""
+    listed = movies.groupBy("movie_id").agg(F.bool_or(is_valid_film()).alias("has_title"))
+    cause = F.when(F.col("has_title").isNull(), "not_listed").when(~F.col("has_title"), "invalid_title")
+    voted = vote_totals(votes, "movie_id").join(listed, "movie_id", "left")
+    judged = voted.select("movie_id", cause.alias("cause"), "votes", mean_rating().alias("mean_rating"))
+    return judged.where(F.col("cause").isNotNull())
+
+
+def coverage(films: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per genre, its films, those without a vote, and those with enough votes for each ranking."""
+    return (
+        per_genre(all_films(films, votes))
+        .groupBy("genre")
+        .agg(
+            F.count("*").alias("films"),
+            F.count_if(F.col("votes") == 0).alias("unrated"),
+            *(
+                F.count_if(F.col("votes") >= needed).alias(f"with_{needed}_votes")
+                for needed in (GROUP_CHART_MIN_VOTES, CHART_MIN_VOTES)
+            ),
+        )
+    )
+
+
+def conflicts(ratings: DataFrame) -> DataFrame:
+    """The user and film pairs whose valid rows disagree, with the first rating and the one that is kept."""
+    earliest_first = F.struct(F.col("epoch_s").isNull().alias("undated"), "epoch_s", "rating")
+    pairs = (
+        ratings.where(is_valid_rating())
+        .groupBy(*VOTE_KEY)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+            F.min(earliest_first)["rating"].alias("first_rating"),
+            rating_of(F.max(precedence())).alias("kept_rating"),
+        )
+    )
+    return pairs.where(F.col("min_rating") < F.col("max_rating"))
+
+
+def films_sharing_a_title(films: DataFrame, votes: DataFrame) -> DataFrame:
+    """The films whose title matches another's but for case and spacing, with the most voted id of the group."""
+    titled = all_films(films, votes).select("movie_id", "title", "votes", comparable_title().alias("match"))
+    titled = materialize(titled.where(F.col("match") != ""), "titles")
+    groups = titled.groupBy("match").agg(
+        F.count("*").alias("members"),
+        F.sum("votes").alias("group_votes"),
+        F.min(F.struct(-F.col("votes"), "movie_id"))["movie_id"].alias("main_movie_id"),
+    )
+    matched = lookup(titled, groups.where(F.col("members") > 1), ["match"])
+    return matched.select("movie_id", "title", "votes", "group_votes", "main_movie_id")
+
+
+def quarantine(rows: DataFrame, path: str) -> DataFrame:
+    """Set `rows` aside in the folder `path` and return them as stored."""
+    write_table(rows, path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def _per_table(**reports: DataFrame) -> DataFrame:
+    first, second = (report.select(F.lit(table).alias("table_name"), "*") for table, report in reports.items())
+    return first.unionByName(second)
+
+
+def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every raw row: which cleaning rule removes it, or that it is kept."""
+    return _per_table(
+        movies=cleaning_outcomes(read_raw(spark, data_dir, "movies"), ["movie_id"], film_fault(), FILM_FAULTS),
+        ratings=cleaning_outcomes(load_ratings(spark, data_dir), VOTE_KEY, rating_fault(), RATING_FAULTS),
+    )
+
+
+def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the rating rows that cleaning removes, each with its reason."""
+    return quarantine(rejected_rows(load_ratings(spark, data_dir)), f"{scratch_folder(spark, 'quarantine')}/ratings")
+
+
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the CSV lines whose faults a tolerant read would turn into nulls."""
+    faulty = _per_table(
+        movie_lines=faulty_lines(read_raw(spark, data_dir, "movie_lines"), schemas.MOVIES),
+        rating_lines=faulty_lines(read_raw(spark, data_dir, "rating_lines"), schemas.RATINGS),
+    )
+    return quarantine(faulty, f"{scratch_folder(spark, 'quarantine')}/lines")
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every column of the raw films and ratings for nulls, variety and skew."""
+    return _per_table(**{table: column_profile(read_raw(spark, data_dir, table)) for table in ("movies", "ratings")})
+
+
+def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the voted ids that the cleaned catalogue lacks, whose votes reach no analysis."""
+    return orphans(read_raw(spark, data_dir, "movies"), load_votes(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per genre how much of the catalogue is rated enough to be ranked."""
+    return coverage(load_films(spark, data_dir), load_votes(spark, data_dir))
+
+
+def conflicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the user and film pairs for which it matters which row survives cleaning."""
+    return conflicts(load_ratings(spark, data_dir))
+
+
+def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find films whose votes are split over several ids, and name the id to keep."""
+    return films_sharing_a_title(load_films(spark, data_dir), load_votes(spark, data_dir))
+
+
+RATING_OUTCOMES_SQL = f"""
+SELECT *, CASE WHEN user_id IS NULL THEN 'missing_user' WHEN movie_id IS NULL THEN 'missing_movie'
+               WHEN rating IS NULL THEN 'missing_rating' WHEN rating NOT BETWEEN 0.5 AND 5.0 THEN 'out_of_range'
+               WHEN row_number() OVER best_first = 1 THEN 'kept' ELSE 'duplicate' END AS outcome
+FROM ratings
+WINDOW best_first AS (PARTITION BY user_id, movie_id, {VALID_RATING_SQL} ORDER BY epoch_s DESC NULLS LAST, rating)"""
+
+CLEANING_REPORT_SQL = f"""
+WITH judged AS (
+    SELECT 'movies' AS table_name,
+           CASE WHEN movie_id IS NULL THEN 'missing_id' WHEN coalesce(title, '') = '' THEN 'missing_title'
+                WHEN row_number() OVER (PARTITION BY movie_id, title <> '') = 1 THEN 'kept'
+                ELSE 'duplicate' END AS outcome
+    FROM movies
+    UNION ALL SELECT 'ratings', outcome FROM ({RATING_OUTCOMES_SQL})
+),
+outcomes AS (
+    SELECT 'movies' AS table_name, unnest({[*FILM_FAULTS, "kept", "duplicate"]}) AS outcome
+    UNION ALL SELECT 'ratings', unnest({[*RATING_FAULTS, "kept", "duplicate"]})
+)
+SELECT table_name, outcome, count(judged.outcome) AS row_count
+FROM outcomes LEFT JOIN judged USING (table_name, outcome) GROUP BY ALL"""
+
+REJECTED_RATINGS_SQL = f"""
+SELECT user_id, movie_id, rating, epoch_s, outcome AS reason FROM ({RATING_OUTCOMES_SQL}) WHERE outcome <> 'kept'"""
+
+MALFORMED_CSV_LINES_SQL = f"""
+WITH lines AS (
+    SELECT 'movie_lines' AS table_name, 3 AS needed, * FROM movie_lines
+    UNION ALL SELECT 'rating_lines', 4, * FROM rating_lines
+),
+split AS (SELECT *, {LINE_FIELDS_SQL} FROM lines WHERE {DATA_LINE_SQL})
+SELECT table_name, file_name, line_no, raw_line,
+       CASE WHEN len(texts) < needed THEN 'too_few_fields' WHEN len(texts) > needed THEN 'too_many_fields'
+            WHEN needed = 3 AND list_count([wholes[1]]) < list_count([texts[1]]) THEN 'bad_number'
+            WHEN needed = 4 AND list_count([wholes[1], wholes[2], decimals[3], wholes[4]]) < list_count(texts)
+            THEN 'bad_number' END AS fault
+FROM split WHERE fault IS NOT NULL"""
+
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+           (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})) AS top_count
+    FROM {table}"""
+    for table in ("movies", "ratings")
+    for column in schemas.RAW_TABLES[table].names
+)
+
+ORPHAN_RATINGS_SQL = f"""{CLEAN_INPUTS_SQL}
+SELECT movie_id, CASE WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'invalid_title' ELSE 'not_listed' END AS cause,
+       votes, mean_rating
+FROM movie_totals ANTI JOIN films USING (movie_id)"""
+
+CATALOG_COVERAGE_SQL = f"""{CLEAN_INPUTS_SQL}
+SELECT genre, count(*) AS films, count(*) - count(votes) AS unrated,
+       count(*) FILTER (votes >= 10) AS with_10_votes, count(*) FILTER (votes >= 50) AS with_50_votes
+FROM film_genres LEFT JOIN movie_totals USING (movie_id) GROUP BY genre"""
+
+CONFLICTING_RATINGS_SQL = f"""
+SELECT user_id, movie_id, count(*) AS row_count, min(rating) AS min_rating, max(rating) AS max_rating,
+       first(rating ORDER BY epoch_s NULLS LAST, rating) AS first_rating,
+       first(rating ORDER BY epoch_s DESC NULLS LAST, rating) AS kept_rating
+FROM ratings WHERE {VALID_RATING_SQL} GROUP BY user_id, movie_id HAVING count(DISTINCT rating) > 1"""
+
+DUPLICATE_TITLES_SQL = f"""{CLEAN_INPUTS_SQL},
+titled AS (
+    SELECT movie_id, title, coalesce(votes, 0) AS votes, trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' ') AS plain
+    FROM films LEFT JOIN movie_totals USING (movie_id)
+)
+SELECT movie_id, title, votes, sum(votes) OVER (PARTITION BY plain)::BIGINT AS group_votes,
+       first_value(movie_id) OVER (PARTITION BY plain ORDER BY votes DESC, movie_id) AS main_movie_id
+FROM titled WHERE plain <> '' QUALIFY count(*) OVER (PARTITION BY plain) > 1"""

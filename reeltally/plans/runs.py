@@ -1,0 +1,28 @@
+"""Stamping tables with the run that wrote them, so that a stopped run can go on where it left off."""
+
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from reeltally.sources.filesystem import StoragePath
+
+_STAMP = "_RUN"
+
+
+def written_by(spark: SparkSession, table_path: str) -> str | None:
+    """The id of the run that finished writing the table, if it had one."""
+    stamp = StoragePath(spark, f"{table_path}/{_STAMP}")
+    return stamp.read_text() if stamp.exists() else None
+
+
+def write_once(spark: SparkSession, table_path: str, run_id: str | None, overwrite: Callable[[], None]) -> None:
+    """Call `overwrite()` unless the run `run_id` has finished the table already.
+
+    The stamp lies in the table's folder, so it goes with the old content and appears only after the new content
+    is complete. Without a `run_id` the table is always written.
+    """
+    if run_id is None:
+        overwrite()
+    elif written_by(spark, table_path) != run_id:
+        overwrite()
+        StoragePath(spark, f"{table_path}/{_STAMP}").write_text(run_id)
