@@ -8,7 +8,7 @@ from reeltally.functions.utc import is_dated, vote_date
 from reeltally.functions.votes import is_like
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import lookup
-from reeltally.operators.totals import per_genre
+from reeltally.operators.totals import votes_per_genre
 from reeltally.plans.inputs import load_films, load_votes
 from reeltally.sources.schemas import schema_of
 from reeltally.sources.stored import StoredTable
@@ -34,15 +34,11 @@ def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
-def _with_genre(films: DataFrame, votes: DataFrame) -> DataFrame:
-    return lookup(votes, per_genre(films).select("movie_id", "genre"), ["movie_id"])
-
-
 def audience_sketches(films: DataFrame, votes: DataFrame) -> DataFrame:
     """Per genre and year, the exact number of votes and a sketch of the users who cast them."""
     dated = votes.where(is_dated()).withColumn("vote_year", F.year(vote_date()))
     return (
-        _with_genre(films, dated)
+        votes_per_genre(films, dated)
         .groupBy("genre", "vote_year")
         .agg(F.count("*").alias("votes"), F.hll_sketch_agg("user_id", AUDIENCE_SKETCH_BITS).alias("sketch"))
     )
@@ -63,7 +59,7 @@ def fan_overlap(films: DataFrame, votes: DataFrame) -> DataFrame:
     Only the one sketch per genre is paired up, once for each row of the result.
     """
     sketches = (
-        _with_genre(films, votes.where(is_like()))
+        votes_per_genre(films, votes.where(is_like()))
         .groupBy("genre", _merge_group())
         .agg(F.hll_sketch_agg("user_id", FAN_SKETCH_BITS).alias("sketch"))
         .groupBy("genre")

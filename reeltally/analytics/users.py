@@ -7,7 +7,7 @@ from reeltally.functions.utc import DAY_S, period_number
 from reeltally.functions.votes import is_like, mean_rating
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.skew import lookup
-from reeltally.operators.totals import per_genre, vote_totals
+from reeltally.operators.totals import user_genre_totals, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
 from reeltally.sources.schemas import RATINGS
 from reeltally.sources.stored import StoredTable
@@ -35,12 +35,6 @@ def profiles(votes: DataFrame) -> DataFrame:
     )
 
 
-def user_genre_totals(films: DataFrame, votes: DataFrame) -> DataFrame:
-    """Totals and `likes` per user and genre."""
-    by_genre = lookup(votes, per_genre(films).select("movie_id", "genre"), ["movie_id"])
-    return vote_totals(by_genre, "user_id", "genre", likes=F.count_if(is_like()))
-
-
 def favourite_genres(films: DataFrame, votes: DataFrame, places: int = 3) -> DataFrame:
     """Each user's genres with most likes; the higher mean rating breaks a tie."""
     liked = user_genre_totals(films, votes).where(F.col("likes") > 0).withColumn("mean_rating", mean_rating())

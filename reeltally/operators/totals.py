@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.films import distinct_genres, genre_pieces
+from reeltally.functions.votes import is_like
+from reeltally.operators.skew import lookup
 
 
 def vote_totals(votes: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
@@ -41,5 +43,15 @@ def per_genre_piece(films: DataFrame) -> DataFrame:
     return films.withColumn("genre", F.explode(genre_pieces()))
 
 
+def votes_per_genre(films: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each vote once per genre of its film, for the figures that depend on who voted."""
+    return lookup(votes, per_genre(films).select("movie_id", "genre"), ["movie_id"])
+
+
+def user_genre_totals(films: DataFrame, votes: DataFrame) -> DataFrame:
+    """Totals and `likes` per user and genre."""
+    return vote_totals(votes_per_genre(films, votes), "user_id", "genre", likes=F.count_if(is_like()))
+
+
 def _aggregate(rows: DataFrame, keys: tuple[Column | str, ...], /, **aggregates: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
