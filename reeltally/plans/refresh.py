@@ -10,10 +10,9 @@ from reeltally.operators.totals import add_totals, vote_totals
 from reeltally.plans.catalog_history import LISTINGS_SQL
 from reeltally.plans.gold import ANALYSES_SQL, GENRE_STATS, Gold, genre_figures, genre_totals
 from reeltally.plans.inputs import CLEANING_SQL, load_films, load_votes
-from reeltally.session import run_together
 from reeltally.sources.incremental import IncrementalTable
 from reeltally.sources.schemas import MOVIE_UPDATES, RATINGS, schema_of
-from reeltally.sources.tables import read_raw
+from reeltally.sources.tables import no_rows, read_raw
 from reeltally.workspace import scratch_folder
 
 OPENING_BATCH = 0
@@ -41,6 +40,9 @@ class VoteLedger:
             spark, f"{folder}/film_totals", FILM_TOTALS, lambda rows: add_totals(rows, "movie_id")
         )
 
+    def is_open(self) -> bool:
+        return self.film_totals.last_batch() is not None
+
     def open_with(self, votes: DataFrame) -> DataFrame:
         """Store cleaned `votes` as the opening stock, and return their totals per film."""
         stored = self.votes.commit(OPENING_BATCH, _as_first_votes(votes))
@@ -60,7 +62,6 @@ class GenreLedger:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
         self._ledger = VoteLedger(spark, folder)
         self._films = IncrementalTable(spark, f"{folder}/films", MOVIE_UPDATES, latest_listings)
         self._totals = IncrementalTable(
@@ -70,12 +71,11 @@ class GenreLedger:
     def is_open(self) -> bool:
         return self._totals.last_batch() is not None
 
-    def open_with(self, films: DataFrame, votes: DataFrame) -> None:
-        """Store cleaned `films` and `votes`, and their totals, as the opening stock."""
+    def open_with(self, films: DataFrame, votes: DataFrame | None = None) -> None:
+        """Store cleaned `films` and any `votes`, with their totals, as the opening stock."""
         listed = films.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
-        film_totals, stored_films = run_together(
-            self._spark, lambda: self._ledger.open_with(votes), lambda: self._films.commit(OPENING_BATCH, listed)
-        )
+        stored_films = self._films.commit(OPENING_BATCH, listed)
+        film_totals = no_rows(films.sparkSession, FILM_TOTALS) if votes is None else self._ledger.open_with(votes)
         self._totals.commit(OPENING_BATCH, genre_totals(stored_films.join(film_totals, "movie_id")))
 
     def apply_ratings(self, ratings: DataFrame) -> None:

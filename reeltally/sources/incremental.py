@@ -10,10 +10,21 @@ from pyspark.sql.types import StructType
 
 from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.stored import StoredTable
+from reeltally.sources.tables import no_rows
 
 _BATCH, _COMPACTED = "batch", "compacted"
 
 
+def greatest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The way to combine counts that only grow: keep each key's greatest row, comparing columns left to right."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(F.max(values).alias("greatest")).select(*keys, "greatest.*")
+
+    return combine
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """One Parquet folder per numbered batch, which `combine` reduces to one row per key on reading.
@@ -44,9 +55,7 @@ class IncrementalTable:
     def uncombined(self, before: int | None = None) -> DataFrame:
         """The stored rows, several per key, for callers that filter them before combining."""
         parts = [self._folder(*part).read() for part in self._live(before)]
-        if parts:
-            return reduce(DataFrame.unionByName, parts)
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).limit(0)
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, self.schema)
 
     def compact(self, before: int | None = None) -> None:
         """Combine the live folders into one, which any Parquet reader can use as it is."""

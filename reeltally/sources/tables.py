@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.sources.filesystem import StoragePath
@@ -22,6 +23,16 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+    """Read Parquet files as they land anywhere below `folder`; `options` such as `maxBytesPerTrigger` pace it."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def spread_if_small(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal a scan of a few megabytes out to all cores by `keys`; a larger scan is returned as it is.
 
