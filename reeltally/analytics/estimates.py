@@ -9,7 +9,7 @@ from reeltally.functions.votes import is_like
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import votes_per_genre
-from reeltally.plans.inputs import load_films, load_votes
+from reeltally.plans.inputs import load_films, load_votes, stored_votes
 from reeltally.sources.schemas import schema_of
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_raw
@@ -133,7 +133,7 @@ def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of film and user activity and of vote times, as a guide for thresholds."""
-    return activity_quantiles(load_votes(spark, data_dir))
+    return activity_quantiles(stored_votes(spark, data_dir, "epoch_s"))
 
 
 def approx_hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:

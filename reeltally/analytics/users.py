@@ -8,7 +8,7 @@ from reeltally.functions.votes import is_like, mean_rating
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import user_genre_totals, vote_totals
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes, stored_votes
 from reeltally.sources.schemas import RATINGS
 from reeltally.sources.stored import StoredTable
 from reeltally.workspace import scratch_folder
@@ -89,7 +89,7 @@ def sample_users(votes: DataFrame, fraction: float = 0.1, edition: str = "small"
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each user's activity and generosity."""
-    return profiles(load_votes(spark, data_dir))
+    return profiles(stored_votes(spark, data_dir, "rating", "epoch_s"))
 
 
 def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:

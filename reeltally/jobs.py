@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.analytics import activity, charts, estimates, films, genres, users
 from reeltally.models import clustering, genre_labels, likes, ratings, recommender, tuning
 from reeltally.plans import bronze, catalog_history, gold, layouts, medallion, quality, refresh, silver, upserts
-from reeltally.recommend import by_genre, liked_together, neighbours, network, similar_users
+from reeltally.recommend import by_genre, liked_together, neighbours, network, sequences, similar_users
 from reeltally.streaming import change_log, event_time, ingest, listings, live_gold
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -72,6 +72,7 @@ JOBS: dict[str, Job] = {
         estimates.approx_genre_overlap,
         estimates.approx_activity_quantiles,
         estimates.approx_hot_movies,
+        sequences.next_movie_transitions,
         by_genre.genre_recommendations,
         neighbours.similar_movies,
         neighbours.neighbour_recommendations,

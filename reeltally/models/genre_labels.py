@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.films import distinct_genres
-from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.ranking import by_score, number_rows, top_per_group
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import per_genre
-from reeltally.plans.inputs import load_films, load_votes
+from reeltally.plans.inputs import load_films, stored_votes
 from reeltally.session import run_together
 from reeltally.workspace import materialize
 
@@ -61,6 +60,6 @@ def genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     films, votes = run_together(
         spark,
         lambda: hide_genres(load_films(spark, data_dir)),
-        lambda: materialize(load_votes(spark, data_dir).select(*VOTE_KEY), "votes"),
+        lambda: stored_votes(spark, data_dir),
     )
     return suggest_genres(films, votes)

@@ -1,6 +1,6 @@
 """From raw rows to one row per film and one vote per user and film.
 
-Invalid rows go first, so they never hide a valid one. The survivor of a key is chosen by value with an
+Invalid rows are set aside first, so they never hide a valid one. The survivor of a key is chosen by value with an
 aggregate: the result does not depend on row order, and copies collapse before they are shuffled.
 """
 
@@ -15,19 +15,27 @@ from reeltally.operators.ranking import top_per_group
 
 def clean_votes(ratings: DataFrame) -> DataFrame:
     """The latest valid rating of every user and film, the lowest on ties, with its time as `date_notation`."""
-    best = ratings.where(is_valid_rating()).groupBy(*VOTE_KEY).agg(F.max(precedence()).alias("best"))
-    votes = best.select(*VOTE_KEY, rating_of(F.col("best")).alias("rating"), "best.epoch_s")
-    return votes.withColumn("date_notation", vote_instant())
+    return _one_vote_per_pair(ratings.where(is_valid_rating())).drop("raw_rows")
 
 
 def clean_films(movies: DataFrame) -> DataFrame:
     """One valid row per `movie_id`, with the year in its title as `annee_sortie`."""
-    return _one_listing_per(movies, "movie_id").withColumn("annee_sortie", release_year())
+    return _one_film_per_id(movies.where(is_valid_film())).drop("raw_rows")
+
+
+def tallied_votes(ratings: DataFrame) -> DataFrame:
+    """`clean_votes` with the number of `raw_rows` behind each. A row without ids stands for all invalid ones."""
+    return _one_vote_per_pair(ratings.withColumns({key: F.when(is_valid_rating(), F.col(key)) for key in VOTE_KEY}))
+
+
+def tallied_films(movies: DataFrame) -> DataFrame:
+    """`clean_films` with the number of `raw_rows` behind each. A row without an id stands for all invalid ones."""
+    return _one_film_per_id(movies.withColumn("movie_id", F.when(is_valid_film(), F.col("movie_id"))))
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """One valid catalogue row per `movie_id` and `arrived_at`."""
-    return _one_listing_per(listings, "movie_id", "arrived_at")
+    return _one_listing_per(listings.where(is_valid_film()), "movie_id", "arrived_at").drop("raw_rows")
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
@@ -36,8 +44,18 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return top_per_group(listings.where(is_valid_film()), ["movie_id"], order, 1).drop("place")
 
 
+def _one_vote_per_pair(ratings: DataFrame) -> DataFrame:
+    best = ratings.groupBy(*VOTE_KEY).agg(F.max(precedence()).alias("best"), F.count("*").alias("raw_rows"))
+    votes = best.select(*VOTE_KEY, rating_of(F.col("best")).alias("rating"), "best.epoch_s", "raw_rows")
+    return votes.withColumn("date_notation", vote_instant())
+
+
+def _one_film_per_id(movies: DataFrame) -> DataFrame:
+    return _one_listing_per(movies, "movie_id").withColumn("annee_sortie", release_year())
+
+
 def _one_listing_per(movies: DataFrame, *keys: str) -> DataFrame:
-    """The valid row with the least title, then the least genres; null genres come last."""
+    """The row with the least title, then the least genres; null genres come last."""
     choice = F.struct("title", F.col("genres").isNull().alias("lacks_genres"), "genres")
-    chosen = movies.where(is_valid_film()).groupBy(*keys).agg(F.min(choice).alias("chosen"))
-    return chosen.select(*keys, "chosen.title", "chosen.genres")
+    chosen = movies.groupBy(*keys).agg(F.min(choice).alias("chosen"), F.count("*").alias("raw_rows"))
+    return chosen.select(*keys, "chosen.title", "chosen.genres", "raw_rows")

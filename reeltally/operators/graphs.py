@@ -28,7 +28,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.withColumn("label", F.col("node"))
     while len(merges) > 1:
         later = merges.pop()
-        merges.append(_relabelled(merges.pop(), later))
+        merges.append(materialize(_relabelled(merges.pop(), later), "merges"))
     return _relabelled(labels, merges[0]) if merges else labels
 
 
@@ -46,7 +46,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _relabelled(labelled: DataFrame, merge: DataFrame) -> DataFrame:
-    followed = lookup(labelled, merge.select(F.col("node").alias("label"), F.col("label").alias("next")), ["label"], "left")
+    followed = lookup(labelled, merge.toDF("label", "next"), ["label"], "left")
     return followed.withColumn("label", F.coalesce("next", "label")).select(*labelled.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.session import shuffle_partitions
+from reeltally.workspace import materialize
 
 HEAVY_KEY_ROWS_SETTING = "spark.reeltally.heavyKeyMinRows"
 DEFAULT_HEAVY_KEY_ROWS = 50_000
@@ -62,6 +63,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(dimension.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFrame:
+    """Add to the stored `rows` named aggregates over their group, even if one group is nearly the whole table.
+
+    A window would put each group into one task. Here the figures are aggregated and then stored, so that the
+    planner knows when there are few of them and leaves the rows where they are.
+    """
+    groups = rows.groupBy(key).agg(*(value.alias(name) for name, value in figures.items()))
+    return lookup(rows, materialize(groups, "group-figures"), [key]).select(*rows.columns, *figures)
+
+
 def filter_by_keys(table: DataFrame, probe: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Keep (`semi`) or drop (`anti`) the rows of a large `table` whose id columns `keys` occur in `probe`.
 
@@ -69,4 +80,5 @@ def filter_by_keys(table: DataFrame, probe: DataFrame, keys: Sequence[str], how:
     beyond that both are shuffled.
     """
     wanted = probe.select(*keys)
-    return table.join(F.broadcast(wanted) if probe.count() <= MAX_BROADCAST_KEYS else wanted.distinct(), list(keys), how)
+    wanted = F.broadcast(wanted) if probe.count() <= MAX_BROADCAST_KEYS else wanted.distinct()
+    return table.join(wanted, list(keys), how)

@@ -11,8 +11,9 @@ from reeltally.functions.votes import mean_rating, rounded_mean
 from reeltally.operators.ranking import top_per_group
 from reeltally.operators.totals import add_totals, per_genre_piece, rated_films
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, ROUNDED_MEAN_SQL
-from reeltally.plans.runs import write_once
-from reeltally.plans.silver import Silver
+from reeltally.plans.silver import load_silver
+from reeltally.sources.runs import write_once
+from reeltally.sources.silver import Silver
 from reeltally.sources.sinks import write_single_file
 from reeltally.workspace import scratch_folder
 
@@ -156,7 +157,7 @@ class Gold:
 
 def _published(spark: SparkSession, data_dir: str, *analyses: Analysis) -> Gold:
     gold = Gold.temporary(spark)
-    gold.publish(Silver.from_raw_tables(spark, data_dir), analyses)
+    gold.publish(load_silver(spark, data_dir), analyses)
     return gold
 
 

@@ -1,4 +1,7 @@
-"""The cleaned inputs that jobs start from, given a folder of raw Parquet tables.
+"""The cleaned inputs that jobs start from.
+
+A job's `data_dir` is a folder of raw Parquet tables, which are cleaned on the way. A job that needs only films and
+votes also takes a Silver folder, and then reads them as they are stored.
 
 The constants ending in `_SQL`, here and beside each job, state the same results in plain DuckDB SQL over the raw
 tables. They are the readable definition of a result, and the tests hold the Spark code to them.
@@ -6,14 +9,17 @@ tables. They are the readable definition of a result, and the tests hold the Spa
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.functions.votes import VOTE_KEY
+from reeltally.functions.votes import VOTE_KEY, is_like
 from reeltally.operators.cleaning import clean_films, clean_votes
+from reeltally.sources.silver import Silver
 from reeltally.sources.tables import read_raw, spread_if_small
+from reeltally.workspace import materialize
 
 
 def load_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned catalogue."""
-    return clean_films(read_raw(spark, data_dir, "movies"))
+    silver = Silver(spark, data_dir)
+    return silver.films() if silver.exists() else clean_films(read_raw(spark, data_dir, "movies"))
 
 
 def load_ratings(spark: SparkSession, data_dir: str, with_feed: bool = False) -> DataFrame:
@@ -24,9 +30,24 @@ def load_ratings(spark: SparkSession, data_dir: str, with_feed: bool = False) ->
     return spread_if_small(ratings, VOTE_KEY)
 
 
-def load_votes(spark: SparkSession, data_dir: str, with_feed: bool = False) -> DataFrame:
-    """The cleaned votes; `with_feed` takes the rows that arrived later into account."""
-    return clean_votes(load_ratings(spark, data_dir, with_feed))
+def load_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned votes."""
+    silver = Silver(spark, data_dir)
+    return silver.votes() if silver.exists() else clean_votes(load_ratings(spark, data_dir))
+
+
+def stored_votes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The ids and further `columns` of the votes, for a job that reads them several times but should clean once."""
+    return _stored(load_votes(spark, data_dir).select(*VOTE_KEY, *columns), data_dir)
+
+
+def stored_likes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `stored_votes`, for the ids of the likes. In Silver only the folders of high ratings are opened."""
+    return _stored(load_votes(spark, data_dir).where(is_like()).select(*VOTE_KEY), data_dir)
+
+
+def _stored(votes: DataFrame, data_dir: str) -> DataFrame:
+    return votes if Silver(votes.sparkSession, data_dir).exists() else materialize(votes, "votes")
 
 
 VALID_RATING_SQL = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5.0"

@@ -9,8 +9,8 @@ from reeltally.functions.votes import LIKE_RATING, mean_rating
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import add_totals, per_genre, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
-from reeltally.plans.silver import Silver
 from reeltally.sources.schemas import RATINGS, SILVER_VOTES, schema_of
+from reeltally.sources.silver import Silver
 from reeltally.sources.sinks import write_partitioned
 from reeltally.sources.tables import read_parquet
 from reeltally.workspace import scratch_folder

@@ -4,16 +4,18 @@ import logging
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.cleaning import clean_films, clean_votes
+from reeltally.operators.cleaning import clean_votes, tallied_films, tallied_votes
 from reeltally.plans.bronze import CLEAN_EXPORTS_SQL, Bronze
 from reeltally.plans.gold import ANALYSES_SQL, Analysis, Gold
-from reeltally.plans.inputs import CLEAN_INPUTS_WITH_FEED_SQL, load_films, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_WITH_FEED_SQL, load_films, load_ratings
 from reeltally.plans.layouts import pruning_report
-from reeltally.plans.silver import Silver
 from reeltally.session import run_together
+from reeltally.sources.runs import write_once
+from reeltally.sources.silver import Silver
+from reeltally.sources.stored import StoredTable
 from reeltally.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -29,20 +31,36 @@ class RunReport:
 
 
 def ingest(bronze: Bronze, silver: Silver, run_id: str | None = None) -> DataFrame:
-    """Clean both exports into Silver, and return each table's row counts before and after.
+    """Clean both exports into Silver, reading each once, and return each table's row counts before and after."""
+    votes, films = tallied_votes(bronze.ratings()), tallied_films(bronze.movies())
+    raw_ratings, raw_movies = run_together(
+        silver.spark,
+        lambda: _store_tallied(votes, silver.votes_table, run_id),
+        lambda: _store_tallied(films, silver.films_table, run_id),
+    )
+    film_counts = _row_counts("movies", raw_movies, silver.films(), "annee_sortie")
+    return film_counts.unionByName(_row_counts("ratings", raw_ratings, silver.votes(), "date_notation"))
 
-    The raw rows are counted by a pass of their own, which splits no fields. Metrics observed during the write
-    would count the rows of a lost executor twice.
-    """
-    movies, ratings = bronze.movies(), bronze.ratings()
-    silver.write(clean_films(movies), clean_votes(ratings), run_id)
-    film_counts = _row_counts("movies", movies, silver.films(), "annee_sortie")
-    return film_counts.unionByName(_row_counts("ratings", ratings, silver.votes(), "date_notation"))
 
+def _store_tallied(tallied: DataFrame, table: StoredTable, run_id: str | None) -> int:
+    """Write the valid rows of `tallied` to `table`, and return the number of raw rows.
 
-def _row_counts(table: str, raw: DataFrame, clean: DataFrame, derived_column: str) -> DataFrame:
-    counts = clean.select(F.count("*").alias("clean_rows"), F.count(derived_column).alias("derived_rows"))
-    return counts.select(F.lit(table).alias("table_name"), raw.select(F.count("*")).scalar().alias("raw_rows"), "*")
+    The tallies are added up by the writing tasks, of which Spark counts each exactly once. A metric taken at
+    the scan would count again whatever is recomputed after the loss of an executor.
+    """
+    observation, raw_rows = Observation(), F.sum("raw_rows").alias("raw_rows")
+    valid = table.arrange(tallied).observe(observation, raw_rows).where(F.col("movie_id").isNotNull()).drop("raw_rows")
+    written = write_once(table.spark, table.path, run_id, lambda: table.overwrite(valid, arranged=True))
+    return (observation.get if written else tallied.agg(raw_rows).first())["raw_rows"] or 0
+
+
+def _row_counts(table: str, raw_rows: int, clean: DataFrame, derived_column: str) -> DataFrame:
+    return clean.select(
+        F.lit(table).alias("table_name"),
+        F.lit(raw_rows).cast("long").alias("raw_rows"),
+        F.count("*").alias("clean_rows"),
+        F.count(derived_column).alias("derived_rows"),
+    )
 
 
 def run_medallion(
@@ -89,7 +107,7 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, gold = Silver.temporary(spark), Gold.temporary(spark)
 
     def run(run_id: str, with_feed: bool, stop_early: bool = False) -> None:
-        silver.write(load_films(spark, data_dir), load_votes(spark, data_dir, with_feed), run_id)
+        silver.write(load_films(spark, data_dir), clean_votes(load_ratings(spark, data_dir, with_feed)), run_id)
         gold.publish(silver, run_id=run_id, on_published=_stop if stop_early else None)
 
     run("history", with_feed=False)

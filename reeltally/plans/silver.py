@@ -1,61 +1,20 @@
-"""Silver: the cleaned films and votes, stored as Parquet."""
-
-from dataclasses import dataclass
+"""Silver: cleaning the raw tables into the stored films and votes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.votes import is_like
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
-from reeltally.plans.runs import write_once
-from reeltally.session import run_together
-from reeltally.sources import schemas
-from reeltally.sources.stored import StoredTable
-from reeltally.workspace import scratch_folder
-
-
-@dataclass(frozen=True)
-class Silver:
-    """A folder with the tables `movies` and `ratings`, the latter in one subfolder per rating value."""
+from reeltally.sources.silver import Silver
 
-    spark: SparkSession
-    folder: str
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Silver":
-        """An empty Silver layer in a scratch folder."""
-        return cls(spark, scratch_folder(spark, "silver"))
-
-    @classmethod
-    def from_raw_tables(cls, spark: SparkSession, data_dir: str) -> "Silver":
-        """A Silver layer in a scratch folder, filled from the raw tables in `data_dir`."""
-        silver = cls.temporary(spark)
+def load_silver(spark: SparkSession, data_dir: str) -> Silver:
+    """The Silver layer that `data_dir` is, or else one built from its raw tables in a scratch folder."""
+    silver = Silver(spark, data_dir)
+    if not silver.exists():
+        silver = Silver.temporary(spark)
         silver.write(load_films(spark, data_dir), load_votes(spark, data_dir))
-        return silver
-
-    @property
-    def films_table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/movies", schemas.SILVER_FILMS)
-
-    @property
-    def votes_table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/ratings", schemas.SILVER_VOTES, partition_column="rating")
-
-    def films(self) -> DataFrame:
-        return self.films_table.read()
-
-    def votes(self) -> DataFrame:
-        return self.votes_table.read()
-
-    def write_films(self, films: DataFrame, run_id: str | None = None) -> None:
-        write_once(self.spark, self.films_table.path, run_id, lambda: self.films_table.overwrite(films))
-
-    def write_votes(self, votes: DataFrame, run_id: str | None = None) -> None:
-        write_once(self.spark, self.votes_table.path, run_id, lambda: self.votes_table.overwrite(votes))
-
-    def write(self, films: DataFrame, votes: DataFrame, run_id: str | None = None) -> None:
-        """Replace both tables, except one that the run `run_id` has finished already."""
-        run_together(self.spark, lambda: self.write_votes(votes, run_id), lambda: self.write_films(films, run_id))
+    return silver
 
 
 def summary_counts(votes: DataFrame) -> DataFrame:

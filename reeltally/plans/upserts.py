@@ -12,9 +12,9 @@ from reeltally.operators.changes import film_changes, vote_changes
 from reeltally.operators.skew import filter_by_keys
 from reeltally.plans.catalog_history import LISTINGS_SQL
 from reeltally.plans.inputs import CLEAN_INPUTS_WITH_FEED_SQL, RELEASE_YEAR_SQL, load_films, load_votes
-from reeltally.plans.silver import Silver
 from reeltally.sources.deliveries import split_into_deliveries
 from reeltally.sources.schemas import SILVER_FILMS, schema_of
+from reeltally.sources.silver import Silver
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
 
@@ -37,7 +37,7 @@ def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     if folders:
         replaced = changes.where(F.col("old_rating").isNotNull())
         kept = filter_by_keys(stored.where(F.col("rating").isin(*folders.values())), replaced, VOTE_KEY, "anti")
-        table.rewrite(kept.unionByName(changes.drop("old_rating").hint("rebalance", "rating")), list(folders))
+        table.rewrite(kept.unionByName(table.arrange(changes.drop("old_rating"))), list(folders))
     return changes
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.votes import VOTE_KEY, mean_rating
+from reeltally.functions.votes import mean_rating
 from reeltally.operators.ranking import number_within, top_per_group
 from reeltally.operators.totals import per_genre, rated_films, user_genre_totals
 from reeltally.operators.unseen import first_unseen
 from reeltally.plans.gold import GROUP_CHART_MIN_VOTES, GROUP_CHART_PLACES, by_exact_mean
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, stored_votes
 from reeltally.session import run_together
 from reeltally.workspace import materialize
 
@@ -17,7 +17,6 @@ def best_unseen_in_favourite_genre(
     films: DataFrame, votes: DataFrame, places: int = GROUP_CHART_PLACES, min_votes: int = GROUP_CHART_MIN_VOTES
 ) -> DataFrame:
     """For each user, the best films that they have not voted on in the genre in which they have most likes."""
-    votes = materialize(votes.select(*VOTE_KEY, "rating"), "votes")
     liked = user_genre_totals(films, votes).where(F.col("likes") > 0)
     favourites = top_per_group(liked, ["user_id"], [F.desc("likes"), "genre"], 1).select("user_id", "genre", "votes")
     candidates = per_genre(rated_films(films.select("movie_id", "genres"), votes).where(F.col("votes") >= min_votes))
@@ -33,7 +32,7 @@ def best_unseen_in_favourite_genre(
 
 def genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each user five well-rated films of their favourite genre that are new to them."""
-    return best_unseen_in_favourite_genre(load_films(spark, data_dir), load_votes(spark, data_dir))
+    return best_unseen_in_favourite_genre(load_films(spark, data_dir), stored_votes(spark, data_dir, "rating"))
 
 
 GENRE_RECOMMENDATIONS_SQL = f"""{CLEAN_INPUTS_SQL},

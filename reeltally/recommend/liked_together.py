@@ -5,21 +5,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.votes import VOTE_KEY, is_like
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.skew import lookup
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, stored_likes
 from reeltally.session import shuffle_partitions
 from reeltally.workspace import materialize
 
 
-def _stored_likes(votes: DataFrame) -> DataFrame:
-    return materialize(votes.where(is_like()).select(*VOTE_KEY), "likes").withColumn("weight", F.lit(1.0))
-
-
-def association_rules(votes: DataFrame, min_users: int = 10, min_confidence: float = 0.2) -> DataFrame:
+def association_rules(likes: DataFrame, min_users: int = 10, min_confidence: float = 0.2) -> DataFrame:
     """Rules that who likes `movie_id` also likes `other_movie_id`, with their support, confidence and lift."""
-    likes = _stored_likes(votes)
     confidence = F.col("common_users") / F.col("users")
     lift = confidence * likes.select(F.count_distinct("user_id")).scalar() / F.col("other_users")
     rules = cooccurrence(likes, min_users).where(confidence >= min_confidence)
@@ -28,14 +22,13 @@ def association_rules(votes: DataFrame, min_users: int = 10, min_confidence: flo
     )
 
 
-def frequent_sets(votes: DataFrame, min_users: int = 10, one_user_in: int = 2_000) -> DataFrame:
+def frequent_sets(likes: DataFrame, min_users: int = 10, one_user_in: int = 2_000) -> DataFrame:
     """All sets of two or more films liked by at least `min_users`, and by at least `one_user_in` of the likers.
 
     Sets grow by one film per pass. A user takes part only through the frequent sets that they like, each with
     the `rest` of their films that may still extend it. Unlike FP-growth, this never gathers a film's users in
     one task, and the length of a history is no obstacle.
     """
-    likes = _stored_likes(votes)
     support = max(min_users, math.ceil(likes.select("user_id").distinct().count() / one_user_in))
     starts_with_rarer = F.struct("users", "movie_id") < F.struct(
         F.col("other_users").alias("users"), F.col("other_movie_id").alias("movie_id")
@@ -92,12 +85,12 @@ def _holders_of(level: DataFrame, stem_holders: DataFrame) -> DataFrame:
 
 def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rules of the form "who likes this film also likes that one"."""
-    return association_rules(load_votes(spark, data_dir))
+    return association_rules(stored_likes(spark, data_dir))
 
 
 def frequent_liked_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of films that many users like together, as candidates for collections."""
-    return frequent_sets(load_votes(spark, data_dir))
+    return frequent_sets(stored_likes(spark, data_dir))
 
 
 LIKED_PAIRS_SQL = """

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.votes import VOTE_KEY, is_like, mean_rating
+from reeltally.functions.votes import mean_rating
 from reeltally.operators.bipartite import alternate
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.graphs import connected_components, propagate_labels
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.skew import lookup
+from reeltally.operators.skew import lookup, with_group_figures
 from reeltally.operators.totals import vote_totals
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, stored_likes, stored_votes
 from reeltally.recommend.liked_together import LIKED_PAIRS_SQL
 from reeltally.workspace import materialize
 
@@ -23,21 +23,17 @@ def debiased_scores(votes: DataFrame, iterations: int = ITERATIONS, damping: int
     Film and user offsets from the overall mean are fitted in turn; `damping` imagined neutral votes hold back
     the offsets that rest on few real ones.
     """
-    votes = materialize(votes.select(*VOTE_KEY, "rating"), "votes")
     overall_mean = F.lit(votes.agg(F.avg("rating")).first()[0]).cast("double")
     offset = F.sum(F.col("rating") - overall_mean - F.col("value")) / (F.count("*") + damping)
     first_offsets = votes.withColumn("value", F.lit(0.0)).groupBy("movie_id").agg(offset.alias("value"))
     offsets = alternate(votes, first_offsets, offset, offset, iterations - 1)
-    return (
-        vote_totals(votes, "movie_id")
-        .join(offsets, "movie_id")
-        .select("movie_id", "votes", mean_rating().alias("mean_rating"), (overall_mean + F.col("value")).alias("adjusted_rating"))
-    )
+    adjusted = offsets.select("movie_id", (overall_mean + F.col("value")).alias("adjusted_rating"))
+    plain = vote_totals(votes, "movie_id").select("movie_id", "votes", mean_rating().alias("mean_rating"))
+    return plain.join(adjusted, "movie_id")
 
 
-def walk_rank(votes: DataFrame, iterations: int = ITERATIONS, restart: float = 0.15) -> DataFrame:
+def walk_rank(likes: DataFrame, iterations: int = ITERATIONS, restart: float = 0.15) -> DataFrame:
     """PageRank of the liked films, for a walk from a film to one of its likers and on to one of their likes."""
-    likes = materialize(votes.where(is_like()).select(*VOTE_KEY), "likes")
     films = materialize(likes.groupBy("movie_id").agg(F.count("*").alias("likes")), "liked-films")
     even_score = 1 / max(films.count(), 1)
     per_like = alternate(
@@ -55,48 +51,50 @@ def components(votes: DataFrame) -> DataFrame:
 
     A user is represented by their least film, their anchor, which leaves a graph of films alone.
     """
-    votes = materialize(votes.select(*VOTE_KEY), "votes")
-    anchored = lookup(votes, votes.groupBy("user_id").agg(F.min("movie_id").alias("anchor")), ["user_id"])
-    edges = materialize(anchored.groupBy(F.col("movie_id").alias("node"), F.col("anchor").alias("other")).count(), "edges")
+    anchors = votes.groupBy("user_id").agg(F.min("movie_id").alias("other"))
+    anchored = lookup(votes.select("user_id", F.col("movie_id").alias("node")), anchors, ["user_id"])
+    edges = materialize(anchored.groupBy("node", "other").count(), "edges")
     own_users = F.sum(F.when(F.col("node") == F.col("other"), F.col("count")))
     films = materialize(connected_components(edges.groupBy("node").agg(own_users.alias("users")), edges), "components")
-    sizes = films.groupBy("label").agg(
-        F.min("node").alias("component_id"), F.count("*").alias("component_movies"), F.sum("users").alias("component_users")
-    )
-    return lookup(films.select("label", F.col("node").alias("movie_id")), sizes, ["label"]).drop("label")
+    return with_group_figures(
+        films.withColumnRenamed("node", "movie_id"),
+        "label",
+        component_id=F.min("movie_id"),
+        component_movies=F.count("*"),
+        component_users=F.sum("users"),
+    ).drop("label", "users")
 
 
-def communities(votes: DataFrame, picks: int = 10, min_common: int = 3, iterations: int = ITERATIONS) -> DataFrame:
+def communities(likes: DataFrame, picks: int = 10, min_common: int = 3, iterations: int = ITERATIONS) -> DataFrame:
     """Communities among the films that count each other among their `picks` best matches by shared likers."""
-    pairs = cooccurrence(votes.where(is_like()).select(*VOTE_KEY, F.lit(1.0).alias("weight")), min_common)
+    pairs = cooccurrence(likes, min_common)
     overlap = F.col("common_users") / (F.col("users") + F.col("other_users") - F.col("common_users"))
     picked = top_per_group(pairs, ["movie_id"], [overlap.desc(), "other_movie_id"], picks)
     ends = F.least("movie_id", "other_movie_id").alias("low"), F.greatest("movie_id", "other_movie_id").alias("high")
     mutual = picked.groupBy(*ends).count().where(F.col("count") == 2)
     edges = mutual.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("node", "other"))
     labelled = propagate_labels(edges, iterations).toDF("movie_id", "links", "community_id")
-    sizes = labelled.groupBy("community_id").agg(F.count("*").alias("community_size"))
-    return lookup(labelled, sizes, ["community_id"]).select(*labelled.columns, "community_size")
+    return with_group_figures(labelled, "community_id", community_size=F.count("*"))
 
 
 def debiased_movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every film as if its raters were neither harsh nor generous."""
-    return debiased_scores(load_votes(spark, data_dir))
+    return debiased_scores(stored_votes(spark, data_dir, "rating"))
 
 
 def movie_walk_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the films by how central they are in the network of likes."""
-    return walk_rank(load_votes(spark, data_dir))
+    return walk_rank(stored_likes(spark, data_dir))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the islands of films and users that no recommendation from shared ratings can reach."""
-    return components(load_votes(spark, data_dir))
+    return components(stored_votes(spark, data_dir))
 
 
 def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the films by the fans that they share, regardless of genre labels."""
-    return communities(load_votes(spark, data_dir))
+    return communities(stored_likes(spark, data_dir))
 
 
 DEBIASING_STEPS_SQL = ",".join(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys, lookup
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, stored_votes
 from reeltally.workspace import materialize
 
 # Fronts are lengthened until a pair must meet this often in them, which rules out nearly all chance meetings.
@@ -86,7 +86,7 @@ def _meetings(short_fronts: DataFrame, long_fronts: DataFrame) -> DataFrame:
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find users who share at least 60% of their films: close neighbours in taste, or second accounts."""
-    return overlapping_users(load_votes(spark, data_dir))
+    return overlapping_users(stored_votes(spark, data_dir))
 
 
 APPROX_SIMILAR_USERS_SQL = f"""{CLEAN_INPUTS_SQL},

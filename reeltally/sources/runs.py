@@ -15,14 +15,15 @@ def written_by(spark: SparkSession, table_path: str) -> str | None:
     return stamp.read_text() if stamp.exists() else None
 
 
-def write_once(spark: SparkSession, table_path: str, run_id: str | None, overwrite: Callable[[], None]) -> None:
-    """Call `overwrite()` unless the run `run_id` has finished the table already.
+def write_once(spark: SparkSession, table_path: str, run_id: str | None, overwrite: Callable[[], None]) -> bool:
+    """Call `overwrite()` unless the run `run_id` has finished the table already, and tell whether it was called.
 
     The stamp lies in the table's folder, so it goes with the old content and appears only after the new content
     is complete. Without a `run_id` the table is always written.
     """
-    if run_id is None:
-        overwrite()
-    elif written_by(spark, table_path) != run_id:
-        overwrite()
+    if run_id is not None and written_by(spark, table_path) == run_id:
+        return False
+    overwrite()
+    if run_id is not None:
         StoragePath(spark, f"{table_path}/{_STAMP}").write_text(run_id)
+    return True

@@ -12,13 +12,17 @@ def write_table(rows: DataFrame, path: str) -> None:
     _overwriter(rows).parquet(path)
 
 
-def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
-    """Write a table of any size with one folder per value of `column`.
+def grouped_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Gather a rare value of `column` into one task and split a common one over many.
 
-    Rebalancing gathers a rare value into one file and splits a common one over many tasks, where a plain write
-    would leave a small file for every task and value.
+    Without this, a partitioned write leaves a small file for every task and value.
     """
-    write_folders(rows.hint("rebalance", column), path, column)
+    return rows.hint("rebalance", column)
+
+
+def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Write a table of any size with one folder per value of `column`."""
+    write_folders(grouped_for_writing(rows, column), path, column)
 
 
 def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> None:

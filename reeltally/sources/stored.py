@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reeltally.sources.filesystem import StoragePath
-from reeltally.sources.sinks import write_folders, write_partitioned, write_table
+from reeltally.sources.sinks import grouped_for_writing, write_folders, write_table
 from reeltally.sources.tables import read_parquet
 
 
@@ -30,10 +30,14 @@ class StoredTable:
             raise RuntimeError(f"A merge into {self.path} has not finished; run it again before reading the table.")
         return read_parquet(self.spark, self.path, self.schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring `rows` into the tasks that are to write them."""
+        return grouped_for_writing(rows, self.partition_column) if self.partition_column else rows
+
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the table by `rows`, which do not come from it. This supersedes an unfinished rewrite."""
         if self.partition_column:
-            write_partitioned(rows, self.path, self.partition_column)
+            write_folders(rows if arranged else self.arrange(rows), self.path, self.partition_column)
         else:
             write_table(rows, self.path)
         if self._pending().exists():

@@ -66,7 +66,7 @@ class HourlyActivity(StreamJob):
 
     Every delivery attests that its event exists, and a timely one also that it is on time. Each attestation
     counts once, so the late events are the difference, in any order of arrival. A late row may repeat an event
-    of any age, so attestations are never forgotten: run this job on the RocksDB state store.
+    of any age, so attestations are never forgotten; they are kept on disk, in RocksDB.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
