@@ -106,17 +106,18 @@ def dominant_movies(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
     The cut lies a tenth lower, to leave room for the error of the sketch.
     """
     cut = 0.9 * min_share
-    merged = (
+    sketch = F.call_function("approx_top_k_accumulate", F.col("movie_id"), F.lit(TRACKED_ITEMS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_ITEMS))
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(int(1 / cut) + 1))
+    return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy(_merge_group())
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(movie_id, {TRACKED_ITEMS})").alias("sketch"))
-        .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"))
-    )
-    most_frequent = F.expr(f"approx_top_k_estimate(sketch, {int(1 / cut) + 1})")
-    estimates = merged.where(F.col("total_rows") > 0).select(
-        F.inline(most_frequent).alias("movie_id", "row_estimate"), "total_rows"
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))  # Unlike a global aggregate, this does not try to merge no sketches at all.
+        .agg(F.sum("rows").alias("total_rows"), merged.alias("sketch"))
+        .select(F.inline(most_frequent).alias("movie_id", "row_estimate"), "total_rows")
+        .where(F.col("row_estimate") >= cut * F.col("total_rows"))
     )
-    return estimates.where(F.col("row_estimate") >= cut * F.col("total_rows"))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,6 @@ def distinct_genres() -> Column:
     return F.array_distinct(genre_pieces())
 
 
-def comparable_title() -> Column:
-    """The title in lower case, without outer spaces and with single inner ones."""
-    return F.trim(F.regexp_replace(F.lower("title"), " +", " "))
+def comparable(text: str) -> Column:
+    """The column `text` in lower case, without outer spaces and with single inner ones."""
+    return F.trim(F.regexp_replace(F.lower(text), " +", " "))

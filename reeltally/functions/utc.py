@@ -47,3 +47,8 @@ def arrival_instant() -> Column:
     """`arrived_at`, which is a UTC wall-clock reading, as a timestamp."""
     since_1970 = F.col("arrived_at") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_seconds(since_1970.cast("decimal(18, 6)"))
+
+
+def delay_micros() -> Column:
+    """The microseconds from a vote to its arrival; null where `epoch_s` is outside the calendar."""
+    return F.unix_micros(arrival_instant()) - F.unix_micros(vote_instant())

@@ -5,9 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.analytics import activity, charts, estimates, films, genres, users
+from reeltally.analytics import activity, charts, estimates, films, genres, trusted, users
 from reeltally.models import clustering, genre_labels, likes, ratings, recommender, tuning
-from reeltally.plans import bronze, catalog_history, gold, layouts, medallion, quality, refresh, silver, upserts
+from reeltally.plans import bronze, catalog_history, gold, layouts, medallion, refresh, silver, upserts
+from reeltally.quality import audit, catalog, csv_lines, feed, raw_rows
 from reeltally.recommend import by_genre, liked_together, neighbours, network, sequences, similar_users
 from reeltally.streaming import change_log, event_time, ingest, listings, live_gold
 
@@ -32,16 +33,22 @@ JOBS: dict[str, Job] = {
         layouts.votes_by_genre_table,
         layouts.silver_partition_sizes,
         layouts.silver_by_release_decade,
-        quality.cleaning_report,
-        quality.rejected_ratings,
-        quality.malformed_csv_lines,
-        quality.raw_column_profile,
-        quality.orphan_ratings,
-        quality.catalog_coverage,
-        quality.conflicting_ratings,
-        quality.duplicate_titles,
+        raw_rows.cleaning_report,
+        raw_rows.rejected_ratings,
+        raw_rows.raw_column_profile,
+        raw_rows.conflicting_ratings,
+        csv_lines.malformed_csv_lines,
+        catalog.orphan_ratings,
+        catalog.catalog_coverage,
+        catalog.duplicate_titles,
+        catalog.merged_title_ratings,
+        catalog.genre_label_variants,
+        feed.feed_delays,
+        feed.rating_drift,
+        audit.silver_audit,
         upserts.silver_ratings_upsert,
         upserts.silver_movies_upsert,
+        upserts.silver_without_suspects,
         catalog_history.movie_version_history,
         catalog_history.feed_with_catalog_as_of,
         refresh.genre_stats_refresh,
@@ -61,6 +68,7 @@ JOBS: dict[str, Job] = {
         charts.top_movies_per_decade,
         charts.year_end_charts,
         charts.trending_movies,
+        trusted.trusted_top_movies,
         activity.monthly_activity,
         activity.cohort_retention,
         activity.rating_sessions,

@@ -16,13 +16,15 @@ from reeltally.workspace import materialize
 def cluster_users(users: DataFrame, column: str, segments: int, iterations: int, seed: int = 0) -> DataFrame:
     """Replace the arrays in `column` by a k-means `segment`, counted from 0.
 
-    The rows are put in a fixed order first, because the choice of starting centres depends on it.
+    There are no more segments than different arrays. The rows are put in a fixed order first, because the choice
+    of starting centres depends on it.
     """
+    segments = users.select(column).distinct().limit(segments).count()
+    if segments < 2:
+        return users.drop(column).withColumn("segment", F.lit(0))
     points = users.repartition(shuffle_partitions(users.sparkSession), "user_id").sortWithinPartitions("user_id")
     points = points.withColumn(column, array_to_vector(column))
-    if users.isEmpty():
-        return users.drop(column).withColumn("segment", F.lit(0))
-    kmeans = KMeans(k=segments, maxIter=iterations, seed=seed, featuresCol=column, predictionCol="segment")
+    kmeans = KMeans(k=segments, initSteps=3, maxIter=iterations, seed=seed, featuresCol=column, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop(column)
 
 

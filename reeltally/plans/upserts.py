@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from reeltally.analytics.users import SUSPECT_RATERS_SQL, suspects
 from reeltally.functions.films import release_year
 from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.changes import film_changes, vote_changes
 from reeltally.operators.skew import filter_by_keys
 from reeltally.plans.catalog_history import LISTINGS_SQL
-from reeltally.plans.inputs import CLEAN_INPUTS_WITH_FEED_SQL, RELEASE_YEAR_SQL, load_films, load_votes
+from reeltally.plans.inputs import (
+    CLEAN_INPUTS_SQL,
+    CLEAN_INPUTS_WITH_FEED_SQL,
+    RELEASE_YEAR_SQL,
+    load_films,
+    load_votes,
+)
 from reeltally.sources.deliveries import split_into_deliveries
 from reeltally.sources.schemas import SILVER_FILMS, schema_of
 from reeltally.sources.silver import Silver
@@ -32,8 +39,7 @@ def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     table.finish_rewrite()
     stored = table.read()
     changes = materialize(vote_changes(stored, ratings), "vote-changes")
-    touched = changes.select(F.explode(F.array_compact(F.array("rating", "old_rating"))).alias("rating")).distinct()
-    folders = dict(touched.select(F.col("rating").cast("string").alias("folder"), "rating").collect())
+    folders = _folders_of(changes.select(F.explode(F.array_compact(F.array("rating", "old_rating"))).alias("rating")))
     if folders:
         replaced = changes.where(F.col("old_rating").isNotNull())
         kept = filter_by_keys(stored.where(F.col("rating").isin(*folders.values())), replaced, VOTE_KEY, "anti")
@@ -41,6 +47,22 @@ def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     return changes
 
 
+def remove_users(silver: Silver, users: DataFrame) -> None:
+    """Take all votes of `users` out of the stored votes, rewriting only the folders that hold some."""
+    table = silver.votes_table
+    table.finish_rewrite()
+    stored, users = table.read(), materialize(users.select("user_id"), "removed-users")
+    folders = _folders_of(filter_by_keys(stored, users, ["user_id"], "semi"))
+    if folders:
+        kept = filter_by_keys(stored.where(F.col("rating").isin(*folders.values())), users, ["user_id"], "anti")
+        table.rewrite(kept, list(folders))
+
+
+def _folders_of(votes: DataFrame) -> dict[str, float]:
+    """The rating values among `votes`, each under the text by which Spark names its folder."""
+    return dict(votes.select("rating").distinct().select(F.col("rating").cast("string"), "rating").collect())
+
+
 def merge_movie_updates(silver: Silver, movie_updates: DataFrame) -> DataFrame:
     """Merge raw `movie_updates` into the stored films, and return all films with the `change` that each saw."""
     table = replace(silver.films_table, schema=UPDATED_FILMS)
@@ -73,6 +95,16 @@ def silver_movies_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_movie_updates(silver, read_raw(spark, data_dir, "movie_updates"))
 
 
+def silver_without_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the Silver votes, take out those of the accounts that look like robots and return the rest."""
+    silver = Silver.temporary(spark)
+    silver.write_votes(load_votes(spark, data_dir))
+    remove_users(silver, suspects(silver.votes()))
+    return silver.votes()
+
+
+SILVER_WITHOUT_SUSPECTS_SQL = f"{CLEAN_INPUTS_SQL} FROM votes ANTI JOIN ({SUSPECT_RATERS_SQL}) USING (user_id)"
+
 SILVER_RATINGS_UPSERT_SQL = f"{CLEAN_INPUTS_WITH_FEED_SQL} SELECT * FROM votes"
 
 SILVER_MOVIES_UPSERT_SQL = f"""

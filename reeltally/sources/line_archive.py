@@ -16,6 +16,7 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_PARTS_FOLDER = r"^file=(.*)\.parts$"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -23,22 +24,26 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
 
 
-def restore_csv_files(lines: DataFrame, folder: str, header: str) -> None:
-    """Write each archived file as a subfolder `file=<name>.parts` of CSV parts that all start with `header`.
+def restore_csv_files(lines: DataFrame, folder: str, header: str, keep_names: bool = False) -> None:
+    """Write the archived records as CSV files that all start with `header`.
 
     Every task writes the lines that it has read, so nothing is shuffled and no file has to fit through one
-    task. Records never span lines, so their order does not matter.
+    task. Records never span lines, so their order does not matter. With `keep_names`, the parts of each
+    archived file lie in a subfolder `file=<name>.parts`.
     """
-    escaped_name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
-    parts = data_lines(lines).select(
-        F.concat(escaped_name, F.lit(".parts")).alias("file"), F.col("raw_line").alias(header)
-    )
-    parts.write.partitionBy("file").options(header="true", **_VERBATIM).csv(folder)
+    record = F.col("raw_line").alias(header)
+    if keep_names:
+        escaped_name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+        parts = data_lines(lines).select(F.concat(escaped_name, F.lit(".parts")).alias("file"), record)
+        writer = parts.write.partitionBy("file")
+    else:
+        writer = data_lines(lines).select(record).write
+    writer.options(header="true", **_VERBATIM).csv(folder)
 
 
 def original_file_name(file_path: Column) -> Column:
     """The name of the archived file that a restored part belongs to, or the own name of any other file."""
-    restored = F.regexp_extract(file_path, r"/file=([^/]*)\.parts/[^/]+$", 1)
+    parent = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    restored_name = F.translate(F.regexp_extract(parent, _PARTS_FOLDER, 1), "~", "%")
     own_name = F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B"))
-    is_part = file_path.rlike(r"/file=[^/]*\.parts/[^/]+$")
-    return F.url_decode(F.when(is_part, F.translate(restored, "~", "%")).otherwise(own_name))
+    return F.url_decode(F.when(parent.rlike(_PARTS_FOLDER), restored_name).otherwise(own_name))

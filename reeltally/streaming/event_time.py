@@ -11,7 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from reeltally.analytics.activity import SESSION_GAP_S, SESSIONS_SQL
-from reeltally.functions.utc import DAY_S, HOUR_S, MICROS_PER_SECOND, arrival_instant, is_dated, vote_instant
+from reeltally.functions.utc import (
+    DAY_S,
+    HOUR_S,
+    MICROS_PER_SECOND,
+    arrival_instant,
+    delay_micros,
+    is_dated,
+    vote_instant,
+)
 from reeltally.functions.votes import is_like, is_valid_rating
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.inputs import DATED_SQL, VALID_RATING_SQL
@@ -51,9 +59,8 @@ def on_time_events(feed: DataFrame) -> DataFrame:
 
 
 def _deliveries(feed: DataFrame) -> DataFrame:
-    delay_micros = F.unix_micros(arrival_instant()) - F.unix_micros(vote_instant())
     return feed.where(is_valid_rating() & is_dated()).withColumns(
-        {"event_time": vote_instant(), "on_time": delay_micros <= LATE_AFTER_S * MICROS_PER_SECOND}
+        {"event_time": vote_instant(), "on_time": delay_micros() <= LATE_AFTER_S * MICROS_PER_SECOND}
     )
 
 

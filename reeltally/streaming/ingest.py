@@ -80,7 +80,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_raw(spark, data_dir, "rating_lines")
     in_first_file = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
     for delivery, files in enumerate([in_first_file, ~in_first_file]):
-        restore_csv_files(lines.where(files), f"{landing}/{delivery}", RATINGS_HEADER)
+        restore_csv_files(lines.where(files), f"{landing}/{delivery}", RATINGS_HEADER, keep_names=True)
         job.catch_up(stream_csv(spark, landing, RATINGS))
     return job.result()
 
