@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.films import release_decade
 from reeltally.functions.utc import is_dated, vote_date, vote_month
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, mean_rating, precedence, rating_of, rounded_mean
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, mean_rating, rounded_mean, standing_rating
 from reeltally.operators.ranking import by_score, number_rows, top_overall, top_per_group
 from reeltally.operators.totals import rated_films, vote_totals
 from reeltally.plans.gold import (
@@ -23,7 +23,7 @@ from reeltally.plans.inputs import (
     load_films,
     load_votes,
 )
-from reeltally.sources.tables import read_raw, spread_if_small
+from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
 
 
@@ -32,20 +32,16 @@ def movements(films: DataFrame, ratings: DataFrame, new_ratings: DataFrame) -> D
 
     One pass picks each pair's vote both with and without the new rows.
     """
-    old_rows = ratings.withColumn("is_old", F.lit(True))
-    rows = spread_if_small(old_rows.unionByName(new_ratings, allowMissingColumns=True), VOTE_KEY)
+    rows = ratings.withColumn("is_old", F.lit(True)).unionByName(new_ratings, allowMissingColumns=True)
     votes = (
         rows.where(is_valid_rating())
         .groupBy(*VOTE_KEY)
-        .agg(
-            rating_of(F.max(F.when(F.col("is_old"), precedence()))).alias("old"),
-            rating_of(F.max(precedence())).alias("new"),
-        )
+        .agg(standing_rating(among=F.col("is_old")).alias("old"), standing_rating().alias("new"))
     )
     totals = votes.groupBy("movie_id").agg(
         *(F.struct(F.count(age).alias("votes"), F.sum(age).alias("rating_sum")).alias(age) for age in ("old", "new"))
     )
-    contenders = totals.where(F.col("new.votes") >= CHART_MIN_VOTES).join(films.select("movie_id", "title"), "movie_id")
+    contenders = films.select("movie_id", "title").join(totals.where(F.col("new.votes") >= CHART_MIN_VOTES), "movie_id")
     contenders = materialize(contenders, "contenders")
 
     def chart(age: str) -> DataFrame:
@@ -111,9 +107,9 @@ def monthly_risers(films: DataFrame, votes: DataFrame, places: int = 10) -> Data
     monthly = vote_totals(votes.where(is_dated()), "movie_id", vote_month().alias("month_start"))
     film_months = Window.partitionBy("movie_id").orderBy("month_start")
     follows_directly = F.lag("month_start").over(film_months) == F.add_months("month_start", -1)
-    compared = monthly.withColumn("previous_votes", F.when(follows_directly, F.lag("votes").over(film_months)).otherwise(0))
+    previous_votes = F.when(follows_directly, F.lag("votes").over(film_months)).otherwise(0)
     growth = F.col("votes") - F.col("previous_votes")
-    risers = compared.where(growth > 0).join(films, "movie_id")
+    risers = monthly.withColumn("previous_votes", previous_votes).where(growth > 0).join(films, "movie_id")
     return top_per_group(risers, ["month_start"], [growth.desc(), F.desc("votes"), "movie_id"], places).select(
         "month_start", "place", "movie_id", "title", "votes", "previous_votes"
     )

@@ -42,40 +42,32 @@ def favourite_genres(films: DataFrame, votes: DataFrame, places: int = 3) -> Dat
     return ranked.select("user_id", "place", "genre", "likes", "votes", "mean_rating")
 
 
-def peak_votes_per_minute(votes: DataFrame) -> DataFrame:
-    """Each user's largest number of votes within any 60 consecutive seconds.
+def _with_pace(votes: DataFrame) -> DataFrame:
+    """The `votes` per user, second and rating, and the user's votes `in_minute` that ends with that second.
 
-    Votes are counted per second and windowed by user and day, so no window exceeds a day's seconds. The last
-    minute of a day is lent to the next.
+    The windows are by user and day, so none is longer than a day has seconds. A day's last minute is lent to the
+    next, where it counts for the pace only.
     """
-    second, day = F.pmod("epoch_s", F.lit(DAY_S)), period_number(DAY_S)
-    days_ahead = F.when(second > DAY_S - _MINUTE_S, F.lit([0, 1])).otherwise(F.lit([0]))
+    second, ahead = F.pmod("epoch_s", F.lit(DAY_S)), F.col("ahead")
     per_second = (
-        votes.where(F.col("epoch_s").isNotNull())
-        .withColumn("ahead", F.explode(days_ahead))
-        .groupBy("user_id", (day + F.col("ahead")).alias("day"), (second - F.col("ahead") * DAY_S).alias("second"))
-        .count()
+        votes.withColumn("ahead", F.explode(F.when(second > DAY_S - _MINUTE_S, F.lit([0, 1])).otherwise(F.lit([0]))))
+        .withColumns({"day": period_number(DAY_S) + ahead, "second": second - ahead * DAY_S})
+        .groupBy("user_id", "day", "second", "rating")
+        .agg(F.count_if(ahead == 0).alias("votes"), F.count("epoch_s").alias("timed"))
     )
     last_minute = Window.partitionBy("user_id", "day").orderBy("second").rangeBetween(1 - _MINUTE_S, 0)
-    in_minute = per_second.withColumn("in_minute", F.sum("count").over(last_minute))
-    return in_minute.groupBy("user_id").agg(F.max("in_minute").alias("peak_per_minute"))
+    return per_second.withColumn("in_minute", F.sum("timed").over(last_minute))
 
 
 def suspects(votes: DataFrame, min_votes: int = 20, too_many_per_minute: int = 15) -> DataFrame:
     """The users with `min_votes` who vote faster than a person would, or who always give the same rating."""
-    regulars = (
-        votes.groupBy("user_id")
-        .agg(F.count("*").alias("votes"), F.count_distinct("rating").alias("distinct_ratings"))
-        .where(F.col("votes") >= min_votes)
-    )
-    return (
-        regulars.join(peak_votes_per_minute(votes), "user_id", "left")
-        .fillna({"peak_per_minute": 0})
-        .withColumns(
-            {"too_fast": F.col("peak_per_minute") >= too_many_per_minute, "constant": F.col("distinct_ratings") == 1}
-        )
-        .where(F.col("too_fast") | F.col("constant"))
+    habits = _with_pace(votes).groupBy("user_id").agg(
+        F.sum("votes").alias("votes"),
+        F.count_distinct("rating").alias("distinct_ratings"),
+        F.max("in_minute").alias("peak_per_minute"),
     )
+    signs = {"too_fast": F.col("peak_per_minute") >= too_many_per_minute, "constant": F.col("distinct_ratings") == 1}
+    return habits.withColumns(signs).where((F.col("votes") >= min_votes) & (F.col("too_fast") | F.col("constant")))
 
 
 def sample_users(votes: DataFrame, fraction: float = 0.1, edition: str = "small") -> DataFrame:

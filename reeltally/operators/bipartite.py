@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.skew import find_heavy_keys
-from reeltally.session import shuffle_partitions
+from reeltally.session import SHARED_CODE_SETTINGS, default_settings, shuffle_partitions
 from reeltally.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -41,7 +41,11 @@ def alternate(
 
     The links are shuffled once per direction. After that only values move, and they are combined before they do.
     """
-    with _direction(links, "movie_id", "user_id") as to_users, _direction(links, "user_id", "movie_id") as to_films:
+    with (
+        default_settings(links.sparkSession, SHARED_CODE_SETTINGS),
+        _direction(links, "movie_id", "user_id") as to_users,
+        _direction(links, "user_id", "movie_id") as to_films,
+    ):
         for iteration in range(1, iterations + 1):
             film_values = to_films.send(to_users.send(film_values, user_update), film_update)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:

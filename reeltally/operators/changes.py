@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.utc import vote_instant
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, precedence, rating_of
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, standing_rating
 from reeltally.operators.cleaning import latest_listings
 from reeltally.operators.skew import filter_by_keys
+from reeltally.sources.schemas import RATINGS
 
 
 def vote_changes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -18,19 +19,20 @@ def vote_changes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Only the stored votes of the delivered pairs are shuffled. They may include superseded rows.
     """
-    delivered = ratings.where(is_valid_rating()).select(*VOTE_KEY, precedence().alias("new"))
-    standing = filter_by_keys(stored_votes, delivered, VOTE_KEY, "semi").select(*VOTE_KEY, precedence().alias("old"))
+    delivered = ratings.where(is_valid_rating()).select(*RATINGS.names)
+    stored = filter_by_keys(stored_votes, delivered, VOTE_KEY, "semi").select(*RATINGS.names, F.lit(True).alias("old"))
     compared = (
-        delivered.unionByName(standing, allowMissingColumns=True)
+        delivered.unionByName(stored, allowMissingColumns=True)
         .groupBy(*VOTE_KEY)
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-    )
-    new, old = F.col("new"), F.col("old")
-    return (
-        compared.where(old.isNull() | (new > old))
-        .select(*VOTE_KEY, rating_of(new).alias("rating"), "new.epoch_s", rating_of(old).alias("old_rating"))
-        .withColumn("date_notation", vote_instant())
+        .agg(
+            standing_rating().alias("rating"),
+            F.max("epoch_s").alias("epoch_s"),
+            standing_rating(among=F.col("old")).alias("old_rating"),
+            F.max(F.when(F.col("old"), F.col("epoch_s"))).alias("old_epoch_s"),
+        )
     )
+    unchanged = F.equal_null("rating", "old_rating") & F.equal_null("epoch_s", "old_epoch_s")
+    return compared.where(~unchanged).drop("old_epoch_s").withColumn("date_notation", vote_instant())
 
 
 def change_in_totals(changes: DataFrame) -> DataFrame:

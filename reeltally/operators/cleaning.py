@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.films import is_valid_film, release_year
 from reeltally.functions.utc import vote_instant
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, precedence, rating_of
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, standing_rating
 from reeltally.operators.ranking import top_per_group
 
 
@@ -25,7 +25,8 @@ def clean_films(movies: DataFrame) -> DataFrame:
 
 def tallied_votes(ratings: DataFrame) -> DataFrame:
     """`clean_votes` with the number of `raw_rows` behind each. A row without ids stands for all invalid ones."""
-    return _one_vote_per_pair(ratings.withColumns({key: F.when(is_valid_rating(), F.col(key)) for key in VOTE_KEY}))
+    blanked = {name: F.when(is_valid_rating(), F.col(name)) for name in [*VOTE_KEY, "rating"]}
+    return _one_vote_per_pair(ratings.withColumns(blanked))
 
 
 def tallied_films(movies: DataFrame) -> DataFrame:
@@ -45,8 +46,9 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 
 
 def _one_vote_per_pair(ratings: DataFrame) -> DataFrame:
-    best = ratings.groupBy(*VOTE_KEY).agg(F.max(precedence()).alias("best"), F.count("*").alias("raw_rows"))
-    votes = best.select(*VOTE_KEY, rating_of(F.col("best")).alias("rating"), "best.epoch_s", "raw_rows")
+    votes = ratings.groupBy(*VOTE_KEY).agg(
+        standing_rating().alias("rating"), F.max("epoch_s").alias("epoch_s"), F.count("*").alias("raw_rows")
+    )
     return votes.withColumn("date_notation", vote_instant())
 
 

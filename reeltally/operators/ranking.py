@@ -20,9 +20,12 @@ class Numbered(NamedTuple):
     row_count: int
 
 
-def by_score(score: Column | str) -> Column:
-    """Descending order of a computed score, in which differences below 1e-9 are ties rather than noise."""
-    return F.round(score, 9).desc()
+def by_score(score: str) -> Column:
+    """Descending order of a computed score rounded to nine decimals, so that summation noise breaks no tie.
+
+    Spark's `round` would turn every double into text first.
+    """
+    return F.floor(F.col(score) * 1e9 + 0.5).desc()
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltally.functions.votes import VOTE_KEY, is_like
 from reeltally.operators.cleaning import clean_films, clean_votes
 from reeltally.sources.silver import Silver
-from reeltally.sources.tables import read_raw, spread_if_small
+from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
 
 
@@ -23,11 +23,9 @@ def load_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ratings(spark: SparkSession, data_dir: str, with_feed: bool = False) -> DataFrame:
-    """The raw rating rows, for work per user and film; `with_feed` adds those that arrived later."""
+    """The raw rating rows; `with_feed` adds those that arrived later."""
     ratings = read_raw(spark, data_dir, "ratings")
-    if with_feed:
-        ratings = ratings.unionByName(read_raw(spark, data_dir, "rating_feed").drop("arrived_at"))
-    return spread_if_small(ratings, VOTE_KEY)
+    return ratings.unionByName(read_raw(spark, data_dir, "rating_feed").drop("arrived_at")) if with_feed else ratings
 
 
 def load_votes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,11 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Lets the repeated stages of a loop run the same generated classes, which the JVM then compiles only once.
+SHARED_CODE_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false"}
+
 RECOMMENDED_SETTINGS = {
+    **SHARED_CODE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

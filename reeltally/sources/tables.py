@@ -1,17 +1,11 @@
 """Parquet readers."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.schemas import RAW_TABLES
 
-# Spark does not cut a scan into tasks of less than this, however many cores are free.
-SMALLEST_SCAN_TASK_BYTES = 4 << 20
-
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a flat or partitioned table; folder columns get their declared type and position."""
@@ -31,17 +25,3 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType, **optio
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
-
-
-def spread_if_small(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal a scan of a few megabytes out to all cores by `keys`; a larger scan is returned as it is.
-
-    Such a scan would run as one task, together with the sort that follows it. Grouping by the same keys reuses
-    the shuffle made here, so none is added.
-    """
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    if len(files) < cores and sum(StoragePath(spark, file).size() for file in files) < 2 * SMALLEST_SCAN_TASK_BYTES:
-        return scan.repartition(cores, *keys)
-    return scan

@@ -60,6 +60,20 @@ def test_the_surviving_row_depends_on_neither_order_nor_partitions(spark, partit
     assert rows_of(clean_films(frame(session, movies, MOVIES))) == [(1, "B", "Y", None)]
 
 
+def test_the_latest_lowest_rating_wins_exactly_for_any_time_and_any_rating(spark):
+    chance = random.Random(0)
+    limits = [-(2**63) + 1, -(2**57), 0, 1_700_000_000, 2**53, 2**57, 2**63 - 2]
+    stars = [0.5, math.nextafter(0.5, 1), 3.3, math.nextafter(4, 0), 4.0, math.nextafter(4, 5), 4.25, 5.0]
+    ratings, expected = [], []
+    for user in range(3_000):
+        near = chance.choice(limits)
+        times = [None, near - 1, near, near, near + 1, chance.choice(limits)]
+        rows = [(user, 1, chance.choice([*stars, chance.uniform(0.5, 5)]), chance.choice(times)) for _ in range(3)]
+        ratings += rows
+        expected.append(max(rows, key=lambda row: (-math.inf if row[3] is None else row[3], -row[2])))
+    assert rows_of(clean_votes(frame(spark, ratings, RATINGS).repartition(3)).drop("date_notation")) == expected
+
+
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
     films = clean_films(read_raw(spark, awkward_dir, "movies"))
     votes = clean_votes(read_raw(spark, awkward_dir, "ratings"))

@@ -34,10 +34,11 @@ def comes_before(plan: str, earlier: str, later: str) -> bool:
     return plan.index(earlier) > plan.index(later)
 
 
-def test_invalid_ratings_are_dropped_at_the_scan_and_copies_before_the_only_shuffle(spark, tiny_dir):
+def test_cleaning_filters_at_the_scan_and_collapses_copies_before_its_only_shuffle(spark, tiny_dir):
     plan = final_plan(clean_votes(read_raw(spark, tiny_dir, "ratings")).drop("date_notation"))
     assert "GreaterThanOrEqual(rating,0.5)" in plan
     assert plan.count("Exchange") == 1 and comes_before(plan, "partial_max", "Exchange")
+    assert "Sort" not in plan
 
 
 def test_a_rating_filter_prunes_folders(silver):
