@@ -118,8 +118,11 @@ SESSIONS_SQL = """
 SELECT user_id, session_no, min(epoch_s) AS start_epoch_s, max(epoch_s) AS end_epoch_s, count(*) AS votes,
        avg(rating) AS mean_rating
 FROM (
-    SELECT *, sum(coalesce(pause > 1800, true)::INTEGER) OVER (PARTITION BY user_id ORDER BY epoch_s)::INTEGER AS session_no
-    FROM (SELECT *, epoch_s::HUGEINT - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s) AS pause FROM timed_ratings)
+    SELECT *, sum(starts::INTEGER) OVER (PARTITION BY user_id ORDER BY epoch_s)::INTEGER AS session_no
+    FROM (
+        SELECT *, coalesce(epoch_s::HUGEINT - lag(epoch_s) OVER history > 1800, true) AS starts
+        FROM timed_ratings WINDOW history AS (PARTITION BY user_id ORDER BY epoch_s)
+    )
 )
 GROUP BY user_id, session_no"""
 

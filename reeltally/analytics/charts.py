@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.films import release_decade
+from reeltally.functions.latest import latest_rating
 from reeltally.functions.utc import is_dated, vote_date, vote_month
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, mean_rating, rounded_mean, standing_rating
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, mean_rating, rounded_mean
 from reeltally.operators.ranking import by_score, number_rows, top_overall, top_per_group
 from reeltally.operators.totals import rated_films, vote_totals
 from reeltally.plans.gold import (
@@ -36,7 +37,7 @@ def movements(films: DataFrame, ratings: DataFrame, new_ratings: DataFrame) -> D
     votes = (
         rows.where(is_valid_rating())
         .groupBy(*VOTE_KEY)
-        .agg(standing_rating(among=F.col("is_old")).alias("old"), standing_rating().alias("new"))
+        .agg(latest_rating("if(is_old, rating, NULL)").alias("old"), latest_rating().alias("new"))
     )
     totals = votes.groupBy("movie_id").agg(
         *(F.struct(F.count(age).alias("votes"), F.sum(age).alias("rating_sum")).alias(age) for age in ("old", "new"))
@@ -179,12 +180,14 @@ SELECT chart_year,
 FROM standings QUALIFY place <= 20"""
 
 TRENDING_MOVIES_SQL = f"""{CLEAN_INPUTS_SQL},
-monthly AS (SELECT month_start, movie_id, title, count(*) AS votes FROM dated_votes JOIN films USING (movie_id) GROUP BY ALL),
+monthly AS (
+    SELECT month_start, movie_id, title, count(*) AS votes FROM dated_votes JOIN films USING (movie_id) GROUP BY ALL
+),
 compared AS (
     SELECT m.*, coalesce(p.votes, 0) AS previous_votes
     FROM monthly m LEFT JOIN monthly p ON m.movie_id = p.movie_id AND m.month_start = p.month_start + INTERVAL 1 MONTH
 )
-SELECT month_start,
-       row_number() OVER (PARTITION BY month_start ORDER BY previous_votes - votes, votes DESC, movie_id)::INTEGER AS place,
-       movie_id, title, votes, previous_votes
-FROM compared WHERE votes > previous_votes QUALIFY place <= 10"""
+SELECT month_start, (row_number() OVER risers)::INTEGER AS place, movie_id, title, votes, previous_votes
+FROM compared WHERE votes > previous_votes
+WINDOW risers AS (PARTITION BY month_start ORDER BY votes - previous_votes DESC, votes DESC, movie_id)
+QUALIFY place <= 10"""

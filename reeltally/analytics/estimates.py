@@ -7,7 +7,6 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 from reeltally.functions.utc import is_dated, vote_date
 from reeltally.functions.votes import is_like
 from reeltally.operators.ranking import number_rows
-from reeltally.operators.skew import lookup
 from reeltally.operators.totals import votes_per_genre
 from reeltally.plans.inputs import load_films, load_votes, stored_votes
 from reeltally.sources.schemas import schema_of

@@ -71,7 +71,8 @@ def deciles_by_popularity(films: DataFrame, votes: DataFrame) -> DataFrame:
     )
     so_far = Window.orderBy("decile")
     all_ten = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return deciles.withColumn("cumulative_share", F.try_divide(F.sum("votes").over(so_far), F.sum("votes").over(all_ten)))
+    share = F.try_divide(F.sum("votes").over(so_far), F.sum("votes").over(all_ten))
+    return deciles.withColumn("cumulative_share", share)
 
 
 def ratings_by_age(films: DataFrame, votes: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from reeltally.functions.films import distinct_genres, release_decade
 from reeltally.functions.utc import is_dated, vote_date
 from reeltally.functions.votes import mean_rating
+from reeltally.operators.audiences import distinct_users
+from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import lookup
-from reeltally.operators.totals import add_totals, all_films, per_genre, per_genre_piece, vote_totals
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes
+from reeltally.operators.totals import add_totals, all_films, per_genre, per_genre_piece, rated_films, vote_totals
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes, stored_votes
 from reeltally.workspace import materialize
 
 # The histogram's column for each half step of the star scale.
@@ -26,27 +28,28 @@ def star_histogram(films: DataFrame, votes: DataFrame) -> DataFrame:
     per_film = vote_totals(
         votes, "movie_id", **{name: F.count_if(F.col("rating") == stars) for name, stars in STAR_COLUMNS.items()}
     )
-    cells = add_totals(per_genre(films.join(per_film, "movie_id")), "genre", **{name: F.sum(name) for name in STAR_COLUMNS})
+    labelled = per_genre(films.join(per_film, "movie_id"))
+    cells = add_totals(labelled, "genre", **{name: F.sum(name) for name in STAR_COLUMNS})
     off_step = F.col("votes") - sum(F.col(name) for name in STAR_COLUMNS)
     return cells.select("genre", *STAR_COLUMNS, off_step.alias("off_step"), "votes")
 
 
 def totals_by_genre_and_decade(films: DataFrame, votes: DataFrame) -> DataFrame:
     """Votes, exact distinct users and mean rating per genre and decade, per genre, per decade and overall."""
-    groups = _per_genre_and_overall(films).select("movie_id", "genre", release_decade().alias("decade"))
-    per_user = (
-        lookup(votes, groups, ["movie_id"])
-        .groupingSets([["user_id", "genre", "decade"], ["user_id", "genre"]], "user_id", "genre", "decade")
-        .agg(
-            (F.grouping("decade") == 0).alias("by_decade"),
-            F.count("*").alias("votes"),
-            F.sum("rating").alias("rating_sum"),
-        )
-    )
     by_genre, by_decade = F.col("genre").isNotNull(), F.col("by_decade")
     level = F.when(by_genre & by_decade, "genre_decade").when(by_genre, "genre").when(by_decade, "decade")
-    return add_totals(per_user, "genre", "decade", "by_decade", users=F.count("*")).select(
-        level.otherwise("all").alias("level"), "genre", "decade", "votes", "users", mean_rating().alias("mean_rating")
+    decade = F.when(by_decade, release_decade())
+    group = F.struct(by_decade, decade.alias("decade"), "genre", level.otherwise("all").alias("level"))
+    members = (
+        _per_genre_and_overall(rated_films(films, votes))
+        .withColumn("by_decade", F.explode(F.lit([True, False])))
+        .select("movie_id", "votes", "rating_sum", group.alias("group"))
+    )
+    members = materialize(members, "group-members")
+    groups = number_rows(add_totals(members, "group"), ["group"], "group_no").rows
+    users = distinct_users(votes, lookup(members, groups.select("group", "group_no"), ["group"]))
+    return groups.join(users, "group_no").select(
+        "group.level", "group.genre", "group.decade", "votes", "users", mean_rating().alias("mean_rating")
     )
 
 
@@ -76,8 +79,8 @@ def pair_stats(films: DataFrame, votes: DataFrame) -> DataFrame:
     combinations = add_totals(labelled, F.sort_array(distinct_genres()).alias("labels"), films=F.count("*"))
     combinations = materialize(combinations, "genre-combinations")
     singles = combinations.select("*", F.posexplode("labels").alias("index", "genre_a"))
-    later_labels = F.slice("labels", F.col("index") + 2, F.size("labels"))
-    pairs = add_totals(singles.withColumn("genre_b", F.explode(later_labels)), "genre_a", "genre_b", films=F.sum("films"))
+    each_later_label = F.explode(F.slice("labels", F.col("index") + 2, F.size("labels")))
+    pairs = add_totals(singles.withColumn("genre_b", each_later_label), "genre_a", "genre_b", films=F.sum("films"))
 
     sizes = singles.groupBy("genre_a").agg(F.sum("films").cast("double").alias("films_a"))
     sized = pairs.join(sizes, "genre_a").join(sizes.toDF("genre_b", "films_b"), "genre_b")
@@ -98,7 +101,7 @@ def genre_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the votes and audience by genre and release decade, with subtotals that count each vote once."""
-    return totals_by_genre_and_decade(load_films(spark, data_dir), load_votes(spark, data_dir))
+    return totals_by_genre_and_decade(load_films(spark, data_dir), stored_votes(spark, data_dir, "rating"))
 
 
 def genre_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,39 +5,44 @@ maximum of a number is hash-aggregated instead, in about 60% of the time. A row'
 expressed as one whole number that grows with the time and falls with the rating.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One second outweighs any difference in stars.
 _STARS_PER_SECOND = 8
 
-# In quarter stars the number fits 64 bits, for times up to this far from 1970.
+# Counted in quarter stars the number fits 64 bits, for times up to this far from 1970.
 _COARSE_STEPS = 4
 _COARSE_SECONDS = 2**57
 
 # The rare other rows need a slower 38-digit number. Every double on the star scale is a whole number of these steps.
 _FINE_STEPS = 2**53
-_BEFORE_ANY_TIME = Decimal(-(2**63) - 1)
+_BEFORE_ANY_TIME = -(2**63) - 1
+
+
+def latest_rating(rating: str = "rating", seconds: str = "epoch_s") -> Column:
+    """The `rating` at the greatest `seconds`, of which null is the least. Both are SQL expressions.
+
+    A rating must be on the star scale, or null to leave its row out.
+    """
+    in_whole_steps = f"({rating}) * {_COARSE_STEPS} = rint(({rating}) * {_COARSE_STEPS})"
+    is_usual = f"{in_whole_steps} AND ({seconds}) BETWEEN {-_COARSE_SECONDS} AND {_COARSE_SECONDS}"
+    any_seconds = f"coalesce({_widened(seconds)}, {_BEFORE_ANY_TIME})"
 
+    coarse = f"max(if({is_usual}, {_as_number(rating, seconds, _COARSE_STEPS)}, NULL))"
+    fine = f"max(if({is_usual}, NULL, {_as_number(rating, any_seconds, _FINE_STEPS)}))"
+    coarse_wins = f"{fine} IS NULL OR {_widened(coarse)} * {_FINE_STEPS // _COARSE_STEPS} > {fine}"
+    return F.expr(f"if({coarse_wins}, {_rating_in(coarse, _COARSE_STEPS)}, {_rating_in(fine, _FINE_STEPS)})")
 
-def latest_rating(rating: Column, seconds: Column) -> Column:
-    """The `rating` at the greatest `seconds`, of which null is the least. Ratings must be on the scale, or null."""
-    quarters = rating * _COARSE_STEPS
-    is_usual = seconds.between(-_COARSE_SECONDS, _COARSE_SECONDS) & (quarters == F.rint(quarters))
-    any_seconds = F.coalesce(seconds.cast("decimal(19, 0)"), F.lit(_BEFORE_ANY_TIME))
 
-    coarse = F.max(F.when(is_usual, _as_number(rating, seconds, _COARSE_STEPS)))
-    fine = F.max(F.when(is_usual, None).otherwise(_as_number(rating, any_seconds, _FINE_STEPS)))
-    coarse_wins = fine.isNull() | (coarse.cast("decimal(19, 0)") * (_FINE_STEPS // _COARSE_STEPS) > fine)
-    return F.when(coarse_wins, _rating_in(coarse, _COARSE_STEPS)).otherwise(_rating_in(fine, _FINE_STEPS))
+def _widened(number: str) -> str:
+    return f"CAST({number} AS DECIMAL(19, 0))"
 
 
-def _as_number(rating: Column, seconds: Column, steps: int) -> Column:
-    return seconds * (_STARS_PER_SECOND * steps) - (rating * steps).cast("long")
+def _as_number(rating: str, seconds: str, steps: int) -> str:
+    return f"({seconds}) * {_STARS_PER_SECOND * steps}L - bigint(({rating}) * {steps})"
 
 
-def _rating_in(number: Column, steps: int) -> Column:
-    one_second = F.lit(_STARS_PER_SECOND * steps)
-    return (one_second - F.pmod(number, one_second).cast("long")) / steps
+def _rating_in(number: str, steps: int) -> str:
+    one_second = _STARS_PER_SECOND * steps
+    return f"({one_second} - bigint(pmod({number}, {one_second}))) / {steps}"

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltally.functions.latest import latest_rating
-
 VOTE_KEY = ["user_id", "movie_id"]
 
 # The star scale, and the rating from which a vote counts as a like.
@@ -36,7 +34,7 @@ def is_like() -> Column:
 def precedence() -> Column:
     """Of a user's rows on one film, the greatest by this value is the vote: the latest, then the lowest rating.
 
-    A row without a time is older than any other.
+    A row without a time is older than any other. In a `groupBy`, `latest_rating` makes the same choice faster.
     """
     return F.struct("epoch_s", (-F.col("rating")).alias("negated_rating"))
 
@@ -46,11 +44,6 @@ def rating_of(precedence_value: Column) -> Column:
     return -precedence_value["negated_rating"]
 
 
-def standing_rating(among: Column | None = None) -> Column:
-    """An aggregate over valid rows, or those `among` them: the rating of the one with the greatest `precedence`."""
-    return latest_rating(F.col("rating") if among is None else F.when(among, F.col("rating")), F.col("epoch_s"))
-
-
 def mean_rating() -> Column:
     """The mean of a row of totals, which has `votes` and `rating_sum`; null without votes."""
     return F.try_divide("rating_sum", "votes")

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.films import distinct_genres
 from reeltally.operators.ranking import number_rows
-from reeltally.operators.skew import lookup
+from reeltally.operators.skew import lookup, task_count
 from reeltally.plans.inputs import load_films, load_votes
-from reeltally.session import shuffle_partitions
 from reeltally.workspace import materialize
 
 
@@ -22,7 +21,7 @@ def cluster_users(users: DataFrame, column: str, segments: int, iterations: int,
     segments = users.select(column).distinct().limit(segments).count()
     if segments < 2:
         return users.drop(column).withColumn("segment", F.lit(0))
-    points = users.repartition(shuffle_partitions(users.sparkSession), "user_id").sortWithinPartitions("user_id")
+    points = users.repartition(task_count(users.sparkSession, users.count()), "user_id").sortWithinPartitions("user_id")
     points = points.withColumn(column, array_to_vector(column))
     kmeans = KMeans(k=segments, initSteps=3, maxIter=iterations, seed=seed, featuresCol=column, predictionCol="segment")
     return kmeans.fit(points).transform(points).drop(column)
@@ -33,7 +32,7 @@ def genre_profiles(films: DataFrame, votes: DataFrame, min_votes: int = 20) -> D
     labels = films.select("movie_id", F.posexplode(distinct_genres()).alias("label_no", "genre"))
     axes, dimensions = number_rows(labels.select("genre").distinct(), ["genre"], "axis")
     per_axis = (
-        lookup(votes, labels.join(axes, "genre").drop("genre"), ["movie_id"])
+        lookup(votes, materialize(labels.join(axes, "genre").drop("genre"), "film-axes"), ["movie_id"])
         .groupBy("user_id", "axis")
         .agg(F.count("*").alias("mentions"), F.count_if(F.col("label_no") == 0).alias("votes"))
     )

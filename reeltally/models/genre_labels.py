@@ -1,9 +1,12 @@
 """Suggesting a genre for a film that has none, from two kinds of clues: its raters and the words of its title."""
 
+import logging
+
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions.films import distinct_genres
+from reeltally.models.holdout import Split
 from reeltally.operators.ranking import by_score, number_rows, top_per_group
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import per_genre
@@ -11,7 +14,9 @@ from reeltally.plans.inputs import load_films, stored_votes
 from reeltally.session import run_together
 from reeltally.workspace import materialize
 
-HIDE_EVERY = 5
+log = logging.getLogger(__name__)
+
+HOLD_OUT_EVERY = 5
 
 # A clue that was seen on few labelled films is diluted by this many imagined films that say nothing.
 _CLUE_DAMPING = 3
@@ -26,7 +31,7 @@ def suggest_genres(films: DataFrame, votes: DataFrame, min_votes: int = 10) -> D
     """
     labels = per_genre(films).select("movie_id", "genre", (1 / F.size(distinct_genres())).alias("film_part"))
     counts = votes.groupBy("movie_id").agg(F.count("*").alias("votes")).where(F.col("votes") >= min_votes)
-    targets = materialize(films.where(F.col("genres").isNull()).select("movie_id").join(counts, "movie_id"), "unlabelled")
+    targets = materialize(counts.join(films.where(F.col("genres").isNull()), "movie_id", "semi"), "unlabelled")
 
     raters = votes.select("movie_id", F.col("user_id").alias("clue"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(r"\p{L}+"), 0))
@@ -43,23 +48,34 @@ def suggest_genres(films: DataFrame, votes: DataFrame, min_votes: int = 10) -> D
 
 def _shares(clues: DataFrame, labels: DataFrame, targets: DataFrame) -> GroupedData:
     """The genre `share` of each clue of the `targets`, grouped by film and genre."""
-    seen = lookup(clues, labels, ["movie_id"]).groupBy("clue", "genre").agg(F.count("*").alias("films"), F.sum("film_part").alias("part"))
+    seen = (
+        lookup(clues, labels, ["movie_id"])
+        .groupBy("clue", "genre")
+        .agg(F.count("*").alias("films"), F.sum("film_part").alias("part"))
+    )
     labelled_films = F.sum("part").over(Window.partitionBy("clue"))
     shares = seen.select("clue", "genre", (F.col("films") / (labelled_films + _CLUE_DAMPING)).alias("share"))
     return lookup(lookup(clues, targets, ["movie_id"]), shares, ["clue"]).groupBy("movie_id", "genre")
 
 
-def hide_genres(films: DataFrame, every: int = HIDE_EVERY) -> DataFrame:
-    """All `films`, with null genres for each `every`-th by id, so that suggestions can be held against the truth."""
-    numbered = number_rows(films, ["movie_id"], "position").rows
-    return numbered.withColumn("genres", F.when(F.col("position") % every != 0, F.col("genres"))).drop("position")
+def hold_out_genres(films: DataFrame, every: int = HOLD_OUT_EVERY) -> Split:
+    """All `films` without the genres of each `every`-th by id, and those films as they are."""
+    numbered, held = number_rows(films, ["movie_id"], "position").rows, F.col("position") % every == 0
+    training = numbered.withColumn("genres", F.when(~held, F.col("genres")))
+    return Split(training.drop("position"), numbered.where(held).drop("position"))
+
+
+def accuracy(suggestions: DataFrame, held_out: DataFrame) -> float | None:
+    """The share of the suggestions for `held_out` films with genres that name one of them."""
+    right = F.array_contains(distinct_genres(), F.col("suggested_genre"))
+    return suggestions.join(held_out, "movie_id").agg(F.avg(right.cast("int"))).first()[0]
 
 
 def genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a genre for the films that lack one, and for every fifth film as if it did."""
-    films, votes = run_together(
-        spark,
-        lambda: hide_genres(load_films(spark, data_dir)),
-        lambda: stored_votes(spark, data_dir),
+    """Suggest a genre for the films that lack one and for a held-out fifth, and log how often it is right."""
+    (training, held_out), votes = run_together(
+        spark, lambda: hold_out_genres(load_films(spark, data_dir)), lambda: stored_votes(spark, data_dir)
     )
-    return suggest_genres(films, votes)
+    suggestions = materialize(suggest_genres(training, votes), "suggestions")
+    log.info("Share of right suggestions among the held-out films: %s", accuracy(suggestions, held_out))
+    return suggestions

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.votes import VOTE_KEY
-from reeltally.operators.skew import find_heavy_keys
-from reeltally.session import SHARED_CODE_SETTINGS, default_settings, shuffle_partitions
+from reeltally.operators.skew import find_heavy_keys, task_count
+from reeltally.session import SHARED_CODE_SETTINGS, default_settings
 from reeltally.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -41,10 +41,11 @@ def alternate(
 
     The links are shuffled once per direction. After that only values move, and they are combined before they do.
     """
+    partitions = task_count(links.sparkSession, links.count())
     with (
         default_settings(links.sparkSession, SHARED_CODE_SETTINGS),
-        _direction(links, "movie_id", "user_id") as to_users,
-        _direction(links, "user_id", "movie_id") as to_films,
+        _direction(links, "movie_id", "user_id", partitions) as to_users,
+        _direction(links, "user_id", "movie_id", partitions) as to_films,
     ):
         for iteration in range(1, iterations + 1):
             film_values = to_films.send(to_users.send(film_values, user_update), film_update)
@@ -54,9 +55,8 @@ def alternate(
 
 
 @contextmanager
-def _direction(links: DataFrame, source: str, target: str) -> Iterator[_Direction]:
+def _direction(links: DataFrame, source: str, target: str, partitions: int) -> Iterator[_Direction]:
     """Partition the links by `source`. A heavy node's links are salted, and its value goes to every shard."""
-    partitions = shuffle_partitions(links.sparkSession)
     heavy = find_heavy_keys(links, [source], VOTE_KEY)
     keys, shards_of_value = [source], None
     if heavy.hashes:

@@ -7,32 +7,44 @@ order of deliveries does not matter.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions.latest import latest_rating
 from reeltally.functions.utc import vote_instant
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, standing_rating
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating
 from reeltally.operators.cleaning import latest_listings
-from reeltally.operators.skew import filter_by_keys
+from reeltally.operators.key_filter import KeyFilter
 from reeltally.sources.schemas import RATINGS
 
 
-def vote_changes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The votes that the raw `ratings` add or replace, with `old_rating`, which is null for an added one.
+def delivered_pairs(ratings: DataFrame) -> KeyFilter:
+    """A filter for the stored votes that the raw `ratings` may replace."""
+    return KeyFilter(ratings.where(is_valid_rating()), VOTE_KEY)
+
+
+def contest_votes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The standing vote of each pair that passes `delivered_pairs`, its `old_rating` and whether it `changed`.
 
-    Only the stored votes of the delivered pairs are shuffled. They may include superseded rows.
+    Only the stored votes of these pairs are shuffled. They may include superseded rows.
     """
-    delivered = ratings.where(is_valid_rating()).select(*RATINGS.names)
-    stored = filter_by_keys(stored_votes, delivered, VOTE_KEY, "semi").select(*RATINGS.names, F.lit(True).alias("old"))
+    stored = delivered_pairs(ratings).maybe_present(stored_votes.select(*RATINGS.names, F.lit(True).alias("old")))
     compared = (
-        delivered.unionByName(stored, allowMissingColumns=True)
+        ratings.where(is_valid_rating())
+        .select(*RATINGS.names)
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*VOTE_KEY)
         .agg(
-            standing_rating().alias("rating"),
+            latest_rating().alias("rating"),
             F.max("epoch_s").alias("epoch_s"),
-            standing_rating(among=F.col("old")).alias("old_rating"),
+            latest_rating("if(old, rating, NULL)").alias("old_rating"),
             F.max(F.when(F.col("old"), F.col("epoch_s"))).alias("old_epoch_s"),
         )
     )
     unchanged = F.equal_null("rating", "old_rating") & F.equal_null("epoch_s", "old_epoch_s")
-    return compared.where(~unchanged).drop("old_epoch_s").withColumn("date_notation", vote_instant())
+    return compared.withColumns({"date_notation": vote_instant(), "changed": ~unchanged}).drop("old_epoch_s")
+
+
+def vote_changes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The votes that the raw `ratings` add or replace, with `old_rating`, which is null for an added one."""
+    return contest_votes(stored_votes, ratings).where("changed").drop("changed")
 
 
 def change_in_totals(changes: DataFrame) -> DataFrame:
@@ -49,7 +61,7 @@ def film_changes(stored_films: DataFrame, movie_updates: DataFrame) -> DataFrame
     `stored_films` has one row per film with `arrived_at`, which is null for a film that was never updated.
     """
     fields = ["title", "genres", "arrived_at"]
-    stored = filter_by_keys(stored_films, movie_updates, ["movie_id"], "semi").select("movie_id", *fields)
+    stored = KeyFilter(movie_updates, ["movie_id"]).maybe_present(stored_films.select("movie_id", *fields))
     winners = latest_listings(stored.unionByName(movie_updates.select("movie_id", *fields)))
     compared = winners.join(stored.select("movie_id", F.struct(*fields).alias("old")), "movie_id", "left")
     return compared.where(~F.struct(*fields).eqNullSafe(F.col("old"))).select(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.films import is_valid_film, release_year
+from reeltally.functions.latest import latest_rating
 from reeltally.functions.utc import vote_instant
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, standing_rating
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating
 from reeltally.operators.ranking import top_per_group
 
 
@@ -47,7 +48,7 @@ def latest_listings(listings: DataFrame) -> DataFrame:
 
 def _one_vote_per_pair(ratings: DataFrame) -> DataFrame:
     votes = ratings.groupBy(*VOTE_KEY).agg(
-        standing_rating().alias("rating"), F.max("epoch_s").alias("epoch_s"), F.count("*").alias("raw_rows")
+        latest_rating().alias("rating"), F.max("epoch_s").alias("epoch_s"), F.count("*").alias("raw_rows")
     )
     return votes.withColumn("date_notation", vote_instant())
 

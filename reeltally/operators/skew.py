@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,6 @@ from reeltally.workspace import materialize
 HEAVY_KEY_ROWS_SETTING = "spark.reeltally.heavyKeyMinRows"
 DEFAULT_HEAVY_KEY_ROWS = 50_000
 
-# A hash table of this many pairs of ids takes about 130 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 # Enough sampled rows of the smallest heavy key to know its size within about a tenth.
 _SAMPLED_ROWS_PER_HEAVY_KEY = 500
 
@@ -37,6 +35,12 @@ def task_share(spark: SparkSession, row_count: int) -> int:
     return max(worth_splitting, row_count // shuffle_partitions(spark))
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """The partitions for a step that adaptive execution cannot resize: the usual number, or fewer for few rows."""
+    needed = math.ceil(row_count / task_share(spark, row_count))
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, needed))
+
+
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], unique: Sequence[str] = ()) -> HeavyKeys:
     """Estimate from a sample which keys are heavy. There can be no more of them than shuffle partitions.
 
@@ -71,14 +75,3 @@ def with_group_figures(rows: DataFrame, key: str, **figures: Column) -> DataFram
     """
     groups = rows.groupBy(key).agg(*(value.alias(name) for name, value in figures.items()))
     return lookup(rows, materialize(groups, "group-figures"), [key]).select(*rows.columns, *figures)
-
-
-def filter_by_keys(table: DataFrame, probe: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Keep (`semi`) or drop (`anti`) the rows of a large `table` whose id columns `keys` occur in `probe`.
-
-    The probe is counted. Up to `MAX_BROADCAST_KEYS` rows its keys are broadcast and the table is only scanned;
-    beyond that both are shuffled.
-    """
-    wanted = probe.select(*keys)
-    wanted = F.broadcast(wanted) if probe.count() <= MAX_BROADCAST_KEYS else wanted.distinct()
-    return table.join(wanted, list(keys), how)

@@ -87,4 +87,5 @@ FROM changed WINDOW v AS (PARTITION BY movie_id ORDER BY arrived_at NULLS FIRST)
 FEED_WITH_CATALOG_AS_OF_SQL = f"""
 SELECT f.user_id, f.movie_id, f.rating, f.arrived_at, h.title, h.genres
 FROM (FROM rating_feed WHERE {VALID_RATING_SQL}) f LEFT JOIN ({MOVIE_VERSION_HISTORY_SQL}) h
-ON f.movie_id = h.movie_id AND coalesce(h.valid_from <= f.arrived_at, true) AND coalesce(f.arrived_at < h.valid_to, true)"""
+ON f.movie_id = h.movie_id AND coalesce(h.valid_from <= f.arrived_at, true)
+   AND coalesce(f.arrived_at < h.valid_to, true)"""

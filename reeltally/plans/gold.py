@@ -193,7 +193,8 @@ genre_stats AS (
     FROM votes JOIN film_pieces USING (movie_id) GROUP BY genre
 ),
 top_movies_per_genre AS (
-    SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, votes DESC, movie_id)::INTEGER AS rang,
+    SELECT genre,
+           row_number() OVER (PARTITION BY genre ORDER BY mean_rating DESC, votes DESC, movie_id)::INTEGER AS rang,
            movie_id, title, rounded_mean AS note_moyenne, votes AS nombre_votes, annee_sortie
     FROM film_pieces JOIN movie_totals USING (movie_id) WHERE votes >= 10 QUALIFY rang <= 5
 ),

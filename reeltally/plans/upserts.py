@@ -8,9 +8,9 @@ from pyspark.sql.types import TimestampNTZType
 
 from reeltally.analytics.users import SUSPECT_RATERS_SQL, suspects
 from reeltally.functions.films import release_year
-from reeltally.functions.votes import VOTE_KEY
-from reeltally.operators.changes import film_changes, vote_changes
-from reeltally.operators.skew import filter_by_keys
+from reeltally.operators.changes import contest_votes, delivered_pairs, film_changes
+from reeltally.operators.key_filter import KeyFilter
+from reeltally.operators.skew import lookup
 from reeltally.plans.catalog_history import LISTINGS_SQL
 from reeltally.plans.inputs import (
     CLEAN_INPUTS_SQL,
@@ -22,6 +22,7 @@ from reeltally.plans.inputs import (
 from reeltally.sources.deliveries import split_into_deliveries
 from reeltally.sources.schemas import SILVER_FILMS, schema_of
 from reeltally.sources.silver import Silver
+from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
 
@@ -32,18 +33,22 @@ UPDATED_FILMS = schema_of(SILVER_FILMS, arrived_at=TimestampNTZType())
 def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     """Merge raw `ratings` into the stored votes, and return the votes that changed with their `old_rating`.
 
-    Only the rating folders that gain or lose a vote are rewritten, by a scan rather than a shuffle as long as
-    the replaced keys can be broadcast. A stopped merge is finished by the next one.
+    Only the rating folders that gain or lose a vote are rewritten, and the votes that the delivery cannot
+    concern are copied without a shuffle. A stopped merge is finished by the next one.
+
+    The contested pairs are those that pass the delivery's filter, so they make that same filter again.
     """
     table = silver.votes_table
     table.finish_rewrite()
     stored = table.read()
-    changes = materialize(vote_changes(stored, ratings), "vote-changes")
-    folders = _folders_of(changes.select(F.explode(F.array_compact(F.array("rating", "old_rating"))).alias("rating")))
-    if folders:
-        replaced = changes.where(F.col("old_rating").isNotNull())
-        kept = filter_by_keys(stored.where(F.col("rating").isin(*folders.values())), replaced, VOTE_KEY, "anti")
-        table.rewrite(kept.unionByName(table.arrange(changes.drop("old_rating"))), list(folders))
+    contested = materialize(contest_votes(stored, ratings), "contested-votes")
+    changes = contested.where("changed").drop("changed")
+    _rewrite_folders(
+        table,
+        touched=changes.select(F.explode(F.array_compact(F.array("rating", "old_rating"))).alias("rating")),
+        bystanders=delivered_pairs(contested).surely_absent(stored),
+        others=contested.select(*stored.columns),
+    )
     return changes
 
 
@@ -51,16 +56,22 @@ def remove_users(silver: Silver, users: DataFrame) -> None:
     """Take all votes of `users` out of the stored votes, rewriting only the folders that hold some."""
     table = silver.votes_table
     table.finish_rewrite()
-    stored, users = table.read(), materialize(users.select("user_id"), "removed-users")
-    folders = _folders_of(filter_by_keys(stored, users, ["user_id"], "semi"))
+    stored, users = table.read(), materialize(users.select("user_id").distinct(), "removed-users")
+    named = KeyFilter(users, ["user_id"])
+    _rewrite_folders(
+        table,
+        touched=lookup(named.maybe_present(stored), users, ["user_id"], "semi"),
+        bystanders=named.surely_absent(stored),
+        others=lookup(named.maybe_present(stored), users, ["user_id"], "anti"),
+    )
+
+
+def _rewrite_folders(table: StoredTable, touched: DataFrame, bystanders: DataFrame, others: DataFrame) -> None:
+    """Refill the folder of each `touched` rating with its share of the stored `bystanders` and of the `others`."""
+    folders = dict(touched.select("rating").distinct().select(F.col("rating").cast("string"), "rating").collect())
     if folders:
-        kept = filter_by_keys(stored.where(F.col("rating").isin(*folders.values())), users, ["user_id"], "anti")
-        table.rewrite(kept, list(folders))
-
-
-def _folders_of(votes: DataFrame) -> dict[str, float]:
-    """The rating values among `votes`, each under the text by which Spark names its folder."""
-    return dict(votes.select("rating").distinct().select(F.col("rating").cast("string"), "rating").collect())
+        in_folders = F.col("rating").isin(*folders.values())
+        table.rewrite(bystanders.where(in_folders).unionByName(table.arrange(others.where(in_folders))), list(folders))
 
 
 def merge_movie_updates(silver: Silver, movie_updates: DataFrame) -> DataFrame:
@@ -71,7 +82,7 @@ def merge_movie_updates(silver: Silver, movie_updates: DataFrame) -> DataFrame:
     changes = materialize(film_changes(stored, movie_updates), "film-changes")
     if not changes.isEmpty():
         updated = changes.withColumn("annee_sortie", release_year()).select(*UPDATED_FILMS.names)
-        table.rewrite(filter_by_keys(stored, changes, ["movie_id"], "anti").unionByName(updated))
+        table.rewrite(stored.join(changes, "movie_id", "anti").unionByName(updated))
 
     differs = (F.col("title") != F.col("old_title")) | ~F.col("genres").eqNullSafe(F.col("old_genres"))
     change = F.when(F.col("old_title").isNull(), "inserted").when(differs, "updated")

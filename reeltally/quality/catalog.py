@@ -110,7 +110,8 @@ def genre_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORPHAN_RATINGS_SQL = f"""{CLEAN_INPUTS_SQL}
-SELECT movie_id, CASE WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'invalid_title' ELSE 'not_listed' END AS cause,
+SELECT movie_id,
+       CASE WHEN movie_id IN (SELECT movie_id FROM movies) THEN 'invalid_title' ELSE 'not_listed' END AS cause,
        votes, mean_rating
 FROM movie_totals ANTI JOIN films USING (movie_id)"""
 
@@ -121,7 +122,8 @@ FROM film_genres LEFT JOIN movie_totals USING (movie_id) GROUP BY genre"""
 
 DUPLICATE_TITLES_SQL = f"""{CLEAN_INPUTS_SQL},
 titled AS (
-    SELECT movie_id, title, coalesce(votes, 0) AS votes, trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' ') AS plain
+    SELECT movie_id, title, coalesce(votes, 0) AS votes,
+           trim(regexp_replace(lower(title), ' +', ' ', 'g'), ' ') AS plain
     FROM films LEFT JOIN movie_totals USING (movie_id)
 )
 SELECT movie_id, title, votes, sum(votes) OVER (PARTITION BY plain)::BIGINT AS group_votes,

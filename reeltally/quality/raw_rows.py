@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.films import film_fault
 from reeltally.functions.latest import latest_rating
-from reeltally.functions.votes import VOTE_KEY, is_valid_rating, rating_fault, standing_rating
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating, rating_fault
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_RATING_SQL, load_ratings
@@ -73,7 +73,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def conflicts(ratings: DataFrame) -> DataFrame:
     """The user and film pairs whose valid rows disagree, with the first rating and the one that is kept."""
-    time_reversed = F.bitwise_not("epoch_s")
+    time_reversed = "-1 - epoch_s"
     pairs = (
         ratings.where(is_valid_rating())
         .groupBy(*VOTE_KEY)
@@ -81,8 +81,8 @@ def conflicts(ratings: DataFrame) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min("rating").alias("min_rating"),
             F.max("rating").alias("max_rating"),
-            latest_rating(F.col("rating"), time_reversed).alias("first_rating"),
-            standing_rating().alias("kept_rating"),
+            latest_rating(seconds=time_reversed).alias("first_rating"),
+            latest_rating().alias("kept_rating"),
         )
     )
     return pairs.where(F.col("min_rating") < F.col("max_rating"))

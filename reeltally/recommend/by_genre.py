@@ -41,6 +41,7 @@ favourites AS (
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, genre) = 1
 ),
 candidates AS (FROM film_genres JOIN movie_totals USING (movie_id) WHERE votes >= 10)
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY mean_rating DESC, c.votes DESC, movie_id)::INTEGER AS place,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY mean_rating DESC, c.votes DESC, movie_id)::INTEGER AS place,
        genre, movie_id, mean_rating
 FROM favourites JOIN candidates c USING (genre) ANTI JOIN votes USING (user_id, movie_id) QUALIFY place <= 5"""

@@ -18,7 +18,11 @@ def association_rules(likes: DataFrame, min_users: int = 10, min_confidence: flo
     lift = confidence * likes.select(F.count_distinct("user_id")).scalar() / F.col("other_users")
     rules = cooccurrence(likes, min_users).where(confidence >= min_confidence)
     return rules.select(
-        "movie_id", "other_movie_id", F.col("common_users").alias("users"), confidence.alias("confidence"), lift.alias("lift")
+        "movie_id",
+        "other_movie_id",
+        F.col("common_users").alias("users"),
+        confidence.alias("confidence"),
+        lift.alias("lift"),
     )
 
 
@@ -30,20 +34,15 @@ def frequent_sets(likes: DataFrame, min_users: int = 10, one_user_in: int = 2_00
     one task, and the length of a history is no obstacle.
     """
     support = max(min_users, math.ceil(likes.select("user_id").distinct().count() / one_user_in))
-    starts_with_rarer = F.struct("users", "movie_id") < F.struct(
-        F.col("other_users").alias("users"), F.col("other_movie_id").alias("movie_id")
-    )
-    pairs = cooccurrence(likes, support).where(starts_with_rarer)
-    level = materialize(
-        pairs.select(
-            F.array("movie_id").alias("stem"), F.col("other_movie_id").alias("added"), F.col("common_users").alias("users")
-        ),
-        "frequent-sets",
-    )
-    found, holders = level, _holders_of_single_films(likes, level)
+    rarer_first = F.array("users", "movie_id") < F.array("other_users", "other_movie_id")
+    pairs = cooccurrence(likes, support).where(rarer_first)
+    level = pairs.select(F.array("movie_id"), "other_movie_id", "common_users").toDF("stem", "added", "users")
+    found = level = materialize(level, "frequent-sets")
+    holders = _holders_of_single_films(likes, level)
     while not level.isEmpty():
         holders = materialize(_holders_of(level, holders), "set-holders")
-        counted = holders.select("stem", F.explode("rest").alias("added")).groupBy("stem", "added").agg(F.count("*").alias("users"))
+        extended = holders.select("stem", F.explode("rest").alias("added"))
+        counted = extended.groupBy("stem", "added").agg(F.count("*").alias("users"))
         level = materialize(counted.where(F.col("users") >= support), "frequent-sets")
         found = found.unionByName(level)
 
@@ -74,12 +73,15 @@ def _holders_of(level: DataFrame, stem_holders: DataFrame) -> DataFrame:
 
     A stem's extensions are taken rarest first and each keeps only the later ones, so no set is reached twice.
     """
-    extensions = level.groupBy("stem").agg(F.sort_array(F.collect_list(F.struct("users", "added")))["added"].alias("options"))
-    narrowed = lookup(stem_holders, extensions.where(F.size("options") > 1), ["stem"])
-    narrowed = narrowed.select("stem", F.array_intersect("options", "rest").alias("rest"))
-    branches = narrowed.select("*", F.posexplode_outer("rest").alias("index", "added"))
-    return branches.where(F.col("index") < F.size("rest") - 1).select(
-        F.array_append("stem", F.col("added")).alias("stem"), F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest")
+    rarest_first = F.sort_array(F.collect_list(F.struct("users", "added")))["added"]
+    extensions = level.groupBy("stem").agg(rarest_first.alias("options")).where(F.size("options") > 1)
+    later_ones = F.slice("rest", F.col("index") + 2, F.size("rest"))
+    return (
+        lookup(stem_holders, extensions, ["stem"])
+        .select("stem", F.array_intersect("options", "rest").alias("rest"))
+        .select("*", F.posexplode_outer("rest").alias("index", "added"))
+        .where(F.col("index") < F.size("rest") - 1)
+        .select(F.array_append("stem", F.col("added")).alias("stem"), later_ones.alias("rest"))
     )
 
 

@@ -43,7 +43,7 @@ def walk_rank(likes: DataFrame, iterations: int = ITERATIONS, restart: float = 0
         film_update=(restart * even_score + (1 - restart) * F.sum("value")) / F.count("*"),
         iterations=iterations,
     )
-    return films.join(per_like, "movie_id").select("movie_id", "likes", (F.col("value") * F.col("likes")).alias("score"))
+    return films.join(per_like, "movie_id").withColumn("score", F.col("value") * F.col("likes")).drop("value")
 
 
 def components(votes: DataFrame) -> DataFrame:

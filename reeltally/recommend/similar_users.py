@@ -27,8 +27,9 @@ def overlapping_users(votes: DataFrame, min_votes: int = 10, min_overlap: float
     sizes = votes.groupBy("user_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_votes)
     histories = materialize(lookup(votes.select(*VOTE_KEY), sizes, ["user_id"]), "histories")
     candidates = _candidates(histories, min_overlap, min(_MEETINGS, math.ceil(min_overlap * min_votes)))
+    candidates = materialize(candidates, "pairs")
 
-    to_check = lookup(histories.withColumnRenamed("user_id", "short_user"), materialize(candidates, "pairs"), ["short_user"])
+    to_check = lookup(histories.withColumnRenamed("user_id", "short_user"), candidates, ["short_user"])
     common = to_check.join(histories.select(F.col("user_id").alias("long_user"), "movie_id"), ["long_user", "movie_id"])
     counted = common.groupBy("short_user", "long_user", "both_sizes").agg(F.count("*").alias("common_movies"))
     return counted.select(
@@ -55,7 +56,8 @@ def _candidates(histories: DataFrame, min_overlap: float, meetings: int) -> Data
         _meetings(short_fronts, fronts)
         .where(F.array("short_size", "short_user") < F.array("long_size", "long_user"))
         .where(F.col("short_size") >= min_overlap * F.col("long_size") - _FLOAT_SLACK)
-        .where(can_reach("short_after", share_of_both * both_sizes) & can_reach("long_after", share_of_both * both_sizes))
+        .where(can_reach("short_after", share_of_both * both_sizes))
+        .where(can_reach("long_after", share_of_both * both_sizes))
         .groupBy("short_user", "long_user", both_sizes.alias("both_sizes"))
         .count()
         .where(F.col("count") >= meetings)

@@ -1,5 +1,7 @@
 """The few file operations that jobs need besides Spark's readers and writers, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -43,11 +45,16 @@ class StoragePath:
         if not self._system.rename(self._path, self._hadoop_path(location)):
             raise OSError(f"Could not rename {self._path} to {location}.")
 
-    def new_temporary_child(self, name: str) -> str:
-        """Make a subfolder that did not exist before, and have it removed when the application ends."""
-        child = self._hadoop_path(self._path, name)
-        if self._system.exists(child):
-            raise FileExistsError(child.toString())
-        self._system.mkdirs(child)
-        self._system.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(StoragePath):
+    """A folder that is made here under a new name, and removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.location = f"{parent}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -81,7 +81,8 @@ class IncrementalTable:
         return StoredTable(self.spark, f"{self.path}/{batch_no:010d}-{kind}", self.schema, self.partition_column)
 
     def _finished(self) -> list[tuple[int, str]]:
-        names = (mark.split("/")[-2].split("-") for mark in StoragePath(self.spark, f"{self.path}/*/_FINISHED").matches())
+        marks = StoragePath(self.spark, f"{self.path}/*/_FINISHED").matches()
+        names = (mark.split("/")[-2].split("-") for mark in marks)
         return [(int(batch_no), kind) for batch_no, kind in names]
 
     def _live(self, before: int | None) -> list[tuple[int, str]]:

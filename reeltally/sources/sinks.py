@@ -4,8 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
+from reeltally.session import default_settings
+
 MAX_ROWS_PER_FILE = 50_000_000
 
+# A task with few folders writes them side by side instead of sorting, and times get statistics that readers can use.
+_FOLDER_WRITE_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Write a flat table of any size."""
@@ -31,7 +39,8 @@ def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = F
     With `keep_others`, only the folders that receive rows are replaced.
     """
     mode = "dynamic" if keep_others else "static"
-    _overwriter(rows).option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+    with default_settings(rows.sparkSession, _FOLDER_WRITE_SETTINGS):
+        _overwriter(rows).option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
 
 
 def write_single_file(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:

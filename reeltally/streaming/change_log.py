@@ -6,16 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from reeltally.functions.votes import VOTE_KEY, is_valid_rating, precedence, rating_of
+from reeltally.operators.key_filter import KeyFilter
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.ranking import top_per_group
-from reeltally.operators.skew import filter_by_keys, find_heavy_keys
+from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_RATING_SQL
 from reeltally.sources.batch_log import BatchLog
 from reeltally.sources.incremental import IncrementalTable
 from reeltally.sources.schemas import schema_of
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
-from reeltally.workspace import scratch_folder
+from reeltally.workspace import passing_scratch, scratch_folder
 
 _MOMENT = schema_of(user_id=LongType(), movie_id=LongType(), arrived_at=TimestampNTZType())
 RATING_CHANGES = schema_of(_MOMENT, old_rating=DoubleType(), new_rating=DoubleType())
@@ -25,8 +26,9 @@ TAKEOVERS = schema_of(_MOMENT, rating=DoubleType(), epoch_s=LongType(), old_rati
 def takeovers(stored_votes: DataFrame, feed: DataFrame) -> DataFrame:
     """The rows of `feed` that became the standing vote on arrival, each with the `old_rating` that it ended."""
     valid = feed.where(is_valid_rating()).select(*VOTE_KEY, "arrived_at", precedence().alias("offer"))
-    stored = filter_by_keys(stored_votes, valid, VOTE_KEY, "semi").select(*VOTE_KEY, precedence().alias("offer"))
-    offers = valid.unionByName(stored, allowMissingColumns=True).groupBy(*_MOMENT.names).agg(F.max("offer").alias("offer"))
+    stored = KeyFilter(valid, VOTE_KEY).maybe_present(stored_votes).select(*VOTE_KEY, precedence().alias("offer"))
+    both = valid.unionByName(stored, allowMissingColumns=True)
+    offers = both.groupBy(*_MOMENT.names).agg(F.max("offer").alias("offer"))
     offer, standing = F.col("offer"), F.col("standing")
     timeline = OrderedGroups.of(offers, find_heavy_keys(valid, VOTE_KEY), ["arrived_at"]).earlier_max(standing=offer)
     winning = timeline.rows.where(F.col("arrived_at").isNotNull() & (standing.isNull() | (offer > standing)))
@@ -50,14 +52,16 @@ class RatingChangeLog(StreamJob):
         return feed.writeStream.foreachBatch(self.process_batch)
 
     def process_batch(self, feed: DataFrame, batch_no: int) -> None:
-        new = self._takeovers.commit(batch_no, takeovers(self._takeovers.uncombined(before=batch_no), feed))
+        with passing_scratch():
+            new = self._takeovers.commit(batch_no, takeovers(self._takeovers.uncombined(before=batch_no), feed))
         changes = new.where(~F.col("rating").eqNullSafe(F.col("old_rating")))
         self.log.append(batch_no, changes.withColumnRenamed("rating", "new_rating"))
 
     def result(self) -> DataFrame:
         """The log with one row per pair and instant, also where a batch boundary fell within an instant."""
         netted = self.log.read().groupBy(*_MOMENT.names).agg(
-            F.min_by("old_rating", "batch_no").alias("old_rating"), F.max_by("new_rating", "batch_no").alias("new_rating")
+            F.min_by("old_rating", "batch_no").alias("old_rating"),
+            F.max_by("new_rating", "batch_no").alias("new_rating"),
         )
         return netted.where(~F.col("new_rating").eqNullSafe(F.col("old_rating")))
 

@@ -36,13 +36,10 @@ LATE_AFTER_S = DAY_S
 # How far the source may deviate from the order of `arrived_at` before a row can miss the watermark.
 ARRIVAL_DISORDER_S = 6 * HOUR_S
 
-HOURLY_COUNTS = schema_of(
-    hour_start=TimestampType(), all_events=LongType(), events=LongType(), high_events=LongType(), rating_sum=DoubleType()
-)
-PERIOD_LEADERS = schema_of(period_start=TimestampType(), movie_id=LongType(), events=LongType(), rating_sum=DoubleType())
-SESSION_TOTALS = schema_of(
-    user_id=LongType(), start_epoch_s=LongType(), end_epoch_s=LongType(), events=LongType(), rating_sum=DoubleType()
-)
+_EVENT_TOTALS = {"events": LongType(), "rating_sum": DoubleType()}
+HOURLY_COUNTS = schema_of(hour_start=TimestampType(), all_events=LongType(), **_EVENT_TOTALS, high_events=LongType())
+PERIOD_LEADERS = schema_of(period_start=TimestampType(), movie_id=LongType(), **_EVENT_TOTALS)
+SESSION_TOTALS = schema_of(user_id=LongType(), start_epoch_s=LongType(), end_epoch_s=LongType(), **_EVENT_TOTALS)
 
 
 def on_time_events(feed: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 from reeltally.functions.films import is_valid_film
 from reeltally.functions.utc import DAY_S, MICROS_PER_SECOND, arrival_instant
 from reeltally.functions.votes import is_valid_rating
+from reeltally.operators.key_filter import KeyFilter
 from reeltally.operators.ordered import OrderedGroups
-from reeltally.operators.skew import filter_by_keys, find_heavy_keys
+from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_FILM_SQL, VALID_RATING_SQL
 from reeltally.sources.batch_log import BatchLog
 from reeltally.sources.incremental import IncrementalTable, greatest_per
@@ -17,7 +18,7 @@ from reeltally.sources.schemas import RATINGS, schema_of
 from reeltally.sources.tables import read_raw
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay
-from reeltally.workspace import scratch_folder
+from reeltally.workspace import passing_scratch, scratch_folder
 
 RESPONSE_MICROS = DAY_S * MICROS_PER_SECOND
 
@@ -34,7 +35,7 @@ def first_day_response(arrivals: DataFrame) -> DataFrame:
     timeline gives every listing its total.
     """
     listings = arrivals.where(F.col("listed_at").isNotNull()).select("movie_id", "listed_at", "micros")
-    ratings = filter_by_keys(arrivals.where(F.col("listed_at").isNull()), listings, ["movie_id"], "semi")
+    ratings = KeyFilter(listings, ["movie_id"]).maybe_present(arrivals.where(F.col("listed_at").isNull()))
     timeline = OrderedGroups.of(
         listings.distinct().unionByName(_marks(ratings), allowMissingColumns=True).fillna(0, ["step", "rating"]),
         find_heavy_keys(arrivals, ["movie_id"]),
@@ -55,7 +56,8 @@ def _marks(ratings: DataFrame) -> DataFrame:
     )
     previous_end = F.lag("last").over(Window.partitionBy(*RATINGS.names).orderBy("last"))
     spans = days.withColumn("begin", F.greatest(F.col("first") - RESPONSE_MICROS, previous_end))
-    return spans.select("movie_id", "rating", F.stack(F.lit(2), "begin", F.lit(1), "last", F.lit(-1)).alias("micros", "step"))
+    both_ends = F.stack(F.lit(2), "begin", F.lit(1), "last", F.lit(-1))
+    return spans.select("movie_id", "rating", both_ends.alias("micros", "step"))
 
 
 class ListingResponse(StreamJob):
@@ -67,7 +69,9 @@ class ListingResponse(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.responses = IncrementalTable(spark, f"{folder}/responses", RESPONSES, greatest_per("movie_id", "listed_at"))
+        self.responses = IncrementalTable(
+            spark, f"{folder}/responses", RESPONSES, greatest_per("movie_id", "listed_at")
+        )
         self._arrivals = BatchLog(spark, f"{folder}/arrivals", ARRIVALS)
 
     def writer(self, movie_updates: DataFrame, feed: DataFrame) -> DataStreamWriter:
@@ -78,8 +82,10 @@ class ListingResponse(StreamJob):
 
     def process_batch(self, arrivals: DataFrame, batch_no: int) -> None:
         first, last = self._arrivals.append(batch_no, arrivals).agg(F.min("micros"), F.max("micros")).first()
-        if first is not None:
-            nearby = self._arrivals.read().where(F.col("micros").between(first - RESPONSE_MICROS, last + RESPONSE_MICROS))
+        if first is None:
+            return
+        nearby = self._arrivals.read().where(F.col("micros").between(first - RESPONSE_MICROS, last + RESPONSE_MICROS))
+        with passing_scratch():
             self.responses.commit(batch_no, first_day_response(nearby).where(F.col("micros") <= last))
 
     def result(self) -> DataFrame:

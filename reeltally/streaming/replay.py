@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from reeltally.operators.skew import task_count
+from reeltally.session import SHUFFLE_PARTITIONS_SETTING, changed_settings
 from reeltally.sources.deliveries import delivery_number
 from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.sinks import write_folders
@@ -25,12 +27,15 @@ def replay(job: StreamJob, feeds: Sequence[DataFrame], deliveries: int = 3) -> D
         StoragePath(spark, f"{folder}/landed").make_folder()
         streams.append(stream_parquet(spark, f"{folder}/landed", feed.schema))
 
+    state_partitions = task_count(spark, sum(feed.count() for feed in feeds))
     for delivery in range(deliveries):
         for folder in folders:
             waiting = StoragePath(spark, f"{folder}/waiting/delivery={delivery}")
             if waiting.exists():
                 waiting.rename(f"{folder}/landed/{delivery}")
-        job.catch_up(*streams)
+        with changed_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(state_partitions)}):
+            query = job.start(*streams)
+        query.awaitTermination()
     return job.result()
 
 

@@ -1,14 +1,18 @@
 """Scratch space on shared storage, so that intermediate results outlive the executor that computed them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.filesystem import StoragePath
+from reeltally.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -28,7 +32,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder in the shared folder; it lasts until the application ends."""
-    return StoragePath(spark, shared_folder(spark)).new_temporary_child(f"{label}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _passing_folders.get([]).append(folder)
+    return folder.location
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Let the scratch folders made in the block last only until it ends, for applications that never do."""
+    folders: list[TemporaryFolder] = []
+    token = _passing_folders.set(folders)
+    try:
+        yield
+    finally:
+        _passing_folders.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

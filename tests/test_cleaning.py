@@ -124,5 +124,6 @@ def test_vote_times_are_exact_in_the_hour_that_clocks_repeat_and_null_outside_th
 
 
 def test_means_round_half_up_despite_summation_noise(spark):
-    totals = frame(spark, [(200, 601.0), (200, 600.9999999999999), (200, 600.9), (0, 0.0)], "votes long, rating_sum double")
+    sums = [(200, 601.0), (200, 600.9999999999999), (200, 600.9), (0, 0.0)]
+    totals = frame(spark, sums, "votes long, rating_sum double")
     assert [row[0] for row in totals.select(rounded_mean()).collect()] == [3.01, 3.01, 3.0, None]

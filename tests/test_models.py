@@ -126,7 +126,7 @@ def test_segments_are_compact_and_users_lie_nearest_their_own_centre(spark, smal
 
 def test_suggested_genres_beat_the_commonest_genre(spark, small_dir):
     films = table("FROM films LEFT JOIN movie_totals USING (movie_id) ORDER BY movie_id", small_dir)
-    labels = defaultdict(set, {film.movie_id: set(film.genres.split("|")) for film in films.dropna(subset="genres").itertuples()})
+    labels = defaultdict(set, films.set_index("movie_id").genres.dropna().str.split("|").map(set).to_dict())
     hidden = (films.index + 1) % 5 == 0
     known = Counter(genre for film in films.movie_id[~hidden] for genre in labels[film])
     result = genre_suggestions(spark, small_dir).toPandas()

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from reeltally.operators import key_filter
+from reeltally.operators.audiences import distinct_users
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.nearest import nearest_vectors
@@ -116,11 +118,27 @@ def test_a_tile_product_equals_nested_loops(users, min_users):
         return [{"movie_id": film, "weight": weight} for film, weight in weights.items()]
 
     constants = {"min_users": min_users, "on_diagonal": False}
-    tile = pa.Table.from_pylist([{"left": as_list(left), "right": as_list(right), **constants} for left, right in users])
+    tile = pa.Table.from_pylist([{"left": as_list(a), "right": as_list(b), **constants} for a, b in users])
     expected = sorted((*pair, len(terms), sum(terms)) for pair, terms in products.items() if len(terms) >= min_users)
     assert rows_of(multiply_tile(tile)) == expected
 
 
+def test_a_key_filter_divides_a_table_and_passes_few_strangers(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", 512)
+    table, wanted = spark.range(100_000), key_filter.KeyFilter(spark.range(1_000).selectExpr("int(id) AS id"), ["id"])
+    passed, others = rows_of(wanted.maybe_present(table)), rows_of(wanted.surely_absent(table))
+    assert passed[:1_000] == rows_of(wanted.probe) and len(passed) < 1_200
+    assert sorted(passed + others) == rows_of(table)
+
+
+def test_distinct_users_equal_a_plain_distinct_count(spark):
+    chance, votes = random.Random(7), frame(spark, skewed_votes(7), VOTES)
+    members = [(film, group) for group in range(192) for film in chance.sample(range(30), 3)]
+    members = frame(spark, members, "movie_id long, group_no long")
+    plain = votes.join(members, "movie_id").groupBy("group_no").agg(F.count_distinct("user_id").alias("users"))
+    assert_same_rows(distinct_users(votes, members), plain)
+
+
 def test_components_are_found_along_long_chains(spark):
     ids = random.Random(3).sample(range(-1_000, 1_000), 400)
     chains = [ids[:300], sorted(ids[300:399]), ids[399:]]

@@ -8,11 +8,12 @@ from pyspark.sql.types import LongType, StringType
 
 from reeltally.session import default_settings, run_together
 from reeltally.sources.batch_log import BatchLog
+from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.incremental import IncrementalTable, greatest_per
 from reeltally.sources.schemas import schema_of
 from reeltally.sources.sinks import write_partitioned, write_single_file, write_table
 from reeltally.sources.tables import read_parquet
-from reeltally.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from reeltally.workspace import SHARED_FOLDER_SETTING, materialize, passing_scratch, scratch_folder, shared_folder
 from tests.support import data_files, frame, rows_of, session_with
 
 COUNTS = schema_of(key=StringType(), count=LongType())
@@ -76,6 +77,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(Path(shared_folder(spark)).name in file for file in files)
 
 
+def test_passing_scratch_removes_only_the_folders_made_within_it(spark):
+    earlier = scratch_folder(spark, "earlier")
+    with passing_scratch():
+        passing = scratch_folder(spark, "passing")
+    later = scratch_folder(spark, "later")
+    assert [StoragePath(spark, folder).exists() for folder in (earlier, passing, later)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"})
@@ -86,7 +95,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_default_settings_respect_the_owner_and_do_not_last(spark):
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1m"})
-    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
     with default_settings(session, dict.fromkeys(names, "2m")):
         assert [session.conf.get(name) for name in names] == ["1m", "2m"]
     assert [session.conf.get(name, None) for name in names] == ["1m", None]

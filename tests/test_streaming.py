@@ -77,10 +77,10 @@ def replays_with_crashes(spark, awkward_dir, tmp_path_factory):
         }
 
         class Crashing(kind):
-            def catch_up(self, *streams):
-                super().catch_up(*streams)
+            def start(self, *streams):
+                super().start(*streams).awaitTermination()
                 forget_last_commit(self)
-                super().catch_up(*streams)
+                return super().start(*streams)
 
         tables = ["movie_updates", "rating_feed"] if kind is listings.ListingResponse else ["rating_feed"]
         feeds = [read_raw(session, awkward_dir, table) for table in tables]
