@@ -2,19 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType
 
 from reeltally.functions.utc import is_dated, vote_date
 from reeltally.functions.votes import is_like
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.totals import votes_per_genre
 from reeltally.plans.inputs import load_films, load_votes, stored_votes
-from reeltally.sources.schemas import schema_of
-from reeltally.sources.stored import StoredTable
+from reeltally.sources.stored import store
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
-AUDIENCE_SKETCHES = schema_of(genre=StringType(), vote_year=IntegerType(), votes=LongType(), sketch=BinaryType())
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
 # HyperLogLog sketches of 2**n registers: 8 KB with 0.8% standard error, and 32 KB with 0.4%.
@@ -119,11 +116,10 @@ def dominant_movies(ratings: DataFrame, min_share: float = 0.005) -> DataFrame:
     )
 
 
-def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_genre_audience(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a sketch of each genre's raters per year, and estimate the yearly and overall audience from them."""
-    sketches = StoredTable(spark, f"{scratch_folder(spark, 'sketches')}/genre_audience", AUDIENCE_SKETCHES)
-    sketches.overwrite(audience_sketches(load_films(spark, data_dir), load_votes(spark, data_dir)))
-    return audience_estimates(sketches.read())
+    sketches = audience_sketches(load_films(spark, data_dir), load_votes(spark, data_dir))
+    return audience_estimates(store(sketches, out or scratch_folder(spark, "sketches")))
 
 
 def approx_genre_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from reeltally.operators.skew import lookup
 from reeltally.operators.totals import user_genre_totals, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes, stored_votes
 from reeltally.sources.schemas import RATINGS
-from reeltally.sources.stored import StoredTable
+from reeltally.sources.stored import store
 from reeltally.workspace import scratch_folder
 
 _MINUTE_S = 60
@@ -94,11 +94,10 @@ def suspect_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspects(load_votes(spark, data_dir))
 
 
-def user_sample_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sample_edition(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a small edition of the votes for quick analyses: the whole history of a tenth of the users."""
-    edition = StoredTable(spark, f"{scratch_folder(spark, 'edition')}/ratings", RATINGS)
-    edition.overwrite(sample_users(load_votes(spark, data_dir)).select(*RATINGS.names))
-    return edition.read()
+    edition = sample_users(load_votes(spark, data_dir)).select(*RATINGS.names)
+    return store(edition, out or scratch_folder(spark, "edition"))
 
 
 USER_PROFILES_SQL = f"""{CLEAN_INPUTS_SQL}

@@ -8,10 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.jobs import JOBS
-from reeltally.models.tuning import tune
+from reeltally.jobs import JOBS, stores_a_table
 from reeltally.plans.gold import Gold
-from reeltally.plans.inputs import stored_votes
 from reeltally.plans.medallion import run_medallion
 from reeltally.plans.upserts import merge_movie_updates, merge_ratings
 from reeltally.quality.audit import audit
@@ -80,16 +78,13 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the jobs that `list` names."""
-    result = JOBS[args.job](spark, args.data)
-    if args.out:
-        write_table(result, args.out)
+    job = JOBS[args.job]
+    if stores_a_table(job):
+        _show(job(spark, args.data, args.out))
+    elif args.out:
+        write_table(job(spark, args.data), args.out)
     else:
-        _show(result)
-
-
-def _train(spark: SparkSession, args: Namespace) -> None:
-    """Choose the best settings for the rating model, and save the model."""
-    _show(tune(stored_votes(spark, args.data, "rating", "epoch_s"), args.model))
+        _show(job(spark, args.data))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -135,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{option}", required=True, metavar="FOLDER", help=meaning)
         return options
 
-    silver, gold, data = "the Silver layer", "the Gold layer", "raw Parquet tables, or a Silver layer"
+    silver, gold = "the Silver layer", "the Gold layer"
     build = command("build", _build, input="CSV files named movies* and ratings*", silver=silver, gold=gold)
     build.add_argument("--run-id", help="start a stopped run again under its id to skip the tables it finished")
 
@@ -146,11 +141,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, silver=silver, gold=gold)
     command("audit", _audit, silver=silver)
-    command("train", _train, data=data, model="where to save the model")
 
-    run = command("run", _run, data=data)
+    run = command("run", _run, data="raw Parquet tables, or a Silver layer")
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--out", metavar="FOLDER", help="replace this folder by the result, as Parquet")
+    run.add_argument("--out", metavar="FOLDER", help="replaced by what the job stores, or else by its result")
 
     streams = command("stream", _stream).add_subparsers(dest="job", required=True)
     for name, kind in STREAM_JOBS.items():
@@ -180,7 +174,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("reeltally")
     log.setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
+    settings = {"spark.log.level": "WARN"} | dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.action(spark or build_session(f"reeltally {args.command}", settings), args)
     except AuditFailed as failure:

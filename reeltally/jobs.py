@@ -111,6 +111,11 @@ JOBS: dict[str, Job] = {
 }
 
 
+def stores_a_table(job: Job) -> bool:
+    """Whether the job takes a folder `out` for what it stores, which otherwise goes to scratch space."""
+    return "out" in inspect.signature(job).parameters
+
+
 def sql_definition(job: Job) -> str | None:
     """The DuckDB SQL beside a job that states its result; estimates and learned results have none."""
     return getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None)

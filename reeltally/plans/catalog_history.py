@@ -8,8 +8,8 @@ from reeltally.operators.cleaning import clean_listings
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_FILM_SQL, VALID_RATING_SQL
-from reeltally.sources.sinks import write_table
-from reeltally.sources.tables import read_parquet, read_raw
+from reeltally.sources.stored import store
+from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
 
@@ -51,12 +51,9 @@ def with_listing_as_of(arrivals: DataFrame, listings: DataFrame) -> DataFrame:
     return carried.where(F.col("listing").isNull()).select(*arrivals.columns, "current.title", "current.genres")
 
 
-def movie_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_version_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every version of each film's title and genres, and return the stored history."""
-    history = version_history(load_listings(spark, data_dir))
-    path = f"{scratch_folder(spark, 'history')}/movies"
-    write_table(history, path)
-    return read_parquet(spark, path, history.schema)
+    return store(version_history(load_listings(spark, data_dir)), out or scratch_folder(spark, "history"))
 
 
 def feed_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

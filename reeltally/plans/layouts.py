@@ -93,8 +93,10 @@ def _genre_folder(genre: Column) -> Column:
 
 
 def _stored_by_rating(spark: SparkSession, data_dir: str) -> Silver:
-    silver = Silver.temporary(spark)
-    silver.write_votes(load_votes(spark, data_dir))
+    silver = Silver(spark, data_dir)
+    if not silver.exists():
+        silver = Silver.temporary(spark)
+        silver.write_votes(load_votes(spark, data_dir))
     return silver
 
 
@@ -108,18 +110,18 @@ def silver_partition_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition_sizes(_stored_by_rating(spark, data_dir))
 
 
-def silver_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_by_release_decade(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the votes by release decade and sum up what each decade's folder holds."""
-    path = f"{scratch_folder(spark, 'layout')}/votes_by_decade"
+    path = out or scratch_folder(spark, "votes-by-decade")
     write_by_decade(load_films(spark, data_dir), load_votes(spark, data_dir), path)
     per_film = vote_totals(read_by_decade(spark, path), "decade", "movie_id")
     per_decade = add_totals(per_film, "decade", rated_movies=F.count("*"))
     return per_decade.select("decade", "votes", "rated_movies", mean_rating().alias("mean_rating"))
 
 
-def votes_by_genre_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def votes_by_genre_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the votes by genre and return the stored table."""
-    path = f"{scratch_folder(spark, 'layout')}/votes_by_genre"
+    path = out or scratch_folder(spark, "votes-by-genre")
     write_by_genre(load_films(spark, data_dir), load_votes(spark, data_dir), path)
     return read_by_genre(spark, path)
 

@@ -6,46 +6,39 @@ from pyspark.sql.types import NumericType, StructType
 
 from reeltally.functions.fields import parse_field
 from reeltally.plans.bronze import DATA_LINE_SQL, LINE_FIELDS_SQL
-from reeltally.quality.findings import per_table, quarantine
+from reeltally.quality.findings import per_table
 from reeltally.sources import schemas
-from reeltally.sources.csv_files import CSV_DIALECT, as_text
 from reeltally.sources.line_archive import data_lines
+from reeltally.sources.stored import store
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
 # Fields that are sound beyond doubt, by type; a line made of these need not be parsed.
-_PLAIN_FIELDS = {"long": "[0-9]{0,18}+", "double": r"(?:[0-9]++\.?+[0-9]*+)?+", "string": '[^,"]*+'}
-_QUOTED_FIELD = '(?<=^|,)(?:"[^"]*+")++'
+_PLAIN_FIELDS = {"long": "[0-9]{0,18}+", "double": r"(?:[0-9]++\.?+[0-9]*+)?+", "string": '(?:"[^"]*+"|[^,"]*+)'}
+_COMMA_AND_FIELD = ',((?:"[^"]*+")*+[^,]*+)'
 
 
 def faulty_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The archived CSV lines that do not fit `schema`, with the `fault`, judged as the Bronze reader parses."""
-    line = F.col("raw_line")
+    """The archived CSV lines that do not fit `schema`, with the `fault`."""
     plain_line = ",".join(_PLAIN_FIELDS[field.dataType.typeName()] for field in schema)
-    doubtful = data_lines(lines).where(~line.rlike(rf"\A{plain_line}\z"))
-
-    field_count = F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
-    texts = F.from_csv(line, as_text(schema).simpleString(), CSV_DIALECT)
-    unreadable = [
-        texts[field.name].isNotNull() & parse_field(texts[field.name], field.dataType).isNull()
-        for field in schema
-        if isinstance(field.dataType, NumericType)
-    ]
-    fault = (
-        F.when(field_count < len(schema), "too_few_fields")
-        .when(field_count > len(schema), "too_many_fields")
-        .when(F.array_contains(F.array(*unreadable), True), "bad_number")
-    )
+    doubtful = data_lines(lines).where(~F.col("raw_line").rlike(rf"\A{plain_line}\z"))
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "raw_line"), F.lit(_COMMA_AND_FIELD))
+    fault = F.when(F.size(fields) < len(schema), "too_few_fields").when(F.size(fields) > len(schema), "too_many_fields")
+    for position, field in enumerate(schema):
+        if isinstance(field.dataType, NumericType):
+            text = F.regexp_replace(F.get(fields, position), '^"(.*)"$', "$1")
+            fault = fault.when((text != "") & parse_field(text, field.dataType).isNull(), "bad_number")
     return doubtful.withColumn("fault", fault).where(F.col("fault").isNotNull())
 
 
-def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_csv_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine the CSV lines whose faults a tolerant read would turn into nulls."""
     faulty = per_table(
         movie_lines=faulty_lines(read_raw(spark, data_dir, "movie_lines"), schemas.MOVIES),
         rating_lines=faulty_lines(read_raw(spark, data_dir, "rating_lines"), schemas.RATINGS),
     )
-    return quarantine(faulty, f"{scratch_folder(spark, 'quarantine')}/lines")
+    return store(faulty, out or scratch_folder(spark, "quarantine"))
 
 
 MALFORMED_CSV_LINES_SQL = f"""

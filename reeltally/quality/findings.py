@@ -1,21 +1,12 @@
-"""Putting the findings of a check together and setting them aside."""
+"""Putting the findings of a check together."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.sinks import write_table
-from reeltally.sources.tables import read_parquet
-
 
 def per_table(**findings: DataFrame) -> DataFrame:
     """The `findings` on several tables as one, with the keyword of each in `table_name`."""
     labelled = (rows.select(F.lit(table).alias("table_name"), "*") for table, rows in findings.items())
     return reduce(DataFrame.unionByName, labelled)
-
-
-def quarantine(rows: DataFrame, path: str) -> DataFrame:
-    """Set `rows` aside in the folder `path` and return them as stored."""
-    write_table(rows, path)
-    return read_parquet(rows.sparkSession, path, rows.schema)

@@ -11,18 +11,15 @@ from reeltally.functions.votes import VOTE_KEY, is_valid_rating, rating_fault
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_RATING_SQL, load_ratings
-from reeltally.quality.findings import per_table, quarantine
+from reeltally.quality.findings import per_table
 from reeltally.sources import schemas
+from reeltally.sources.stored import store
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
 FILM_FAULTS = ("missing_id", "missing_title")
 RATING_FAULTS = ("missing_user", "missing_movie", "missing_rating", "out_of_range")
 
-# Fields that are sound beyond doubt, by type; a line made of these need not be parsed.
-_PLAIN_FIELDS = {"long": "[0-9]{0,18}+", "double": r"(?:[0-9]++\.?+[0-9]*+)?+", "string": '[^,"]*+'}
-_QUOTED_FIELD = '(?<=^|,)(?:"[^"]*+")++'
-
 
 def cleaning_outcomes(raw: DataFrame, keys: Sequence[str], fault: Column, faults: Sequence[str]) -> DataFrame:
     """The number of `raw` rows with each of the `faults`, kept, and dropped as duplicates; zeros included."""
@@ -96,9 +93,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine the rating rows that cleaning removes, each with its reason."""
-    return quarantine(rejected_rows(load_ratings(spark, data_dir)), f"{scratch_folder(spark, 'quarantine')}/ratings")
+    return store(rejected_rows(load_ratings(spark, data_dir)), out or scratch_folder(spark, "quarantine"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

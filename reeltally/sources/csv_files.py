@@ -8,8 +8,15 @@ from reeltally.functions.fields import parse_field
 from reeltally.sources.schemas import schema_of
 
 # Inner quotes are doubled and a backslash is plain text. Spark fails on a line with more than maxColumns fields.
-CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": str(1 << 20)}
-CSV_FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+CSV_FILE_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "maxColumns": str(1 << 20),
+    "recursiveFileLookup": "true",
+}
 
 
 def as_text(schema: StructType) -> StructType:

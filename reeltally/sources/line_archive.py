@@ -1,6 +1,6 @@
 """Turn an archive of CSV lines (`file_name`, `line_no`, `raw_line`) back into CSV files."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The header lines of the two exports.
@@ -16,7 +16,6 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_PARTS_FOLDER = r"^file=(.*)\.parts$"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -24,26 +23,23 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
 
 
-def restore_csv_files(lines: DataFrame, folder: str, header: str, keep_names: bool = False) -> None:
+def restore_csv_files(lines: DataFrame, folder: str, header: str, by_file: bool = False) -> None:
     """Write the archived records as CSV files that all start with `header`.
 
     Every task writes the lines that it has read, so nothing is shuffled and no file has to fit through one
-    task. Records never span lines, so their order does not matter. With `keep_names`, the parts of each
-    archived file lie in a subfolder `file=<name>.parts`.
+    task. Records never span lines, so their order does not matter. With `by_file`, the parts of each archived
+    file get a subfolder, named by a hash because not every name suits every file system.
     """
     record = F.col("raw_line").alias(header)
-    if keep_names:
-        escaped_name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
-        parts = data_lines(lines).select(F.concat(escaped_name, F.lit(".parts")).alias("file"), record)
-        writer = parts.write.partitionBy("file")
+    if by_file:
+        writer = data_lines(lines).select(F.md5("file_name").alias("file"), record).write.partitionBy("file")
     else:
         writer = data_lines(lines).select(record).write
     writer.options(header="true", **_VERBATIM).csv(folder)
 
 
-def original_file_name(file_path: Column) -> Column:
-    """The name of the archived file that a restored part belongs to, or the own name of any other file."""
-    parent = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    restored_name = F.translate(F.regexp_extract(parent, _PARTS_FOLDER, 1), "~", "%")
-    own_name = F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(parent.rlike(_PARTS_FOLDER), restored_name).otherwise(own_name))
+def with_archived_name(parts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the `file_name` in `lines` to rows with the `file_path` of a part that was restored `by_file`."""
+    names = lines.select("file_name").distinct().withColumn("file", F.md5("file_name"))
+    located = parts.withColumn("file", F.regexp_extract("file_path", r"/file=(\w+)/[^/]+$", 1))
+    return located.join(names, "file").drop("file")

@@ -1,4 +1,4 @@
-"""A plain Parquet table that can be rewritten from its own content without risking it."""
+"""Plain Parquet tables, and rewriting one from its own content without risking it."""
 
 import json
 from collections.abc import Sequence
@@ -12,6 +12,12 @@ from reeltally.sources.sinks import grouped_for_writing, write_folders, write_ta
 from reeltally.sources.tables import read_parquet
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the flat table at `path` by `rows`, and return them as stored."""
+    write_table(rows, path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet folder with one writer at a time.

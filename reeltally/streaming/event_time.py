@@ -5,6 +5,9 @@ if none of its deliveries arrives within 24 hours of that time. This depends on
 rows fall into batches.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -49,7 +52,8 @@ def on_time_events(feed: DataFrame) -> DataFrame:
     minimum over all inputs, so a second input without rows ties the watermark to the arrival clock as well.
     """
     delay = f"{LATE_AFTER_S + ARRIVAL_DISORDER_S} seconds"
-    events = _deliveries(feed).where("on_time").select(*EVENT_KEY).withWatermark("event_time", delay)
+    timely = _deliveries(feed).where("on_time").select(*EVENT_KEY)
+    events = _thin_copies(timely).withWatermark("event_time", delay)
     clock = feed.select(arrival_instant().alias("event_time")).withWatermark("event_time", delay)
     no_ticks = clock.where(F.col("event_time").isNull())
     return events.unionByName(no_ticks, allowMissingColumns=True).dropDuplicates(EVENT_KEY)
@@ -61,6 +65,16 @@ def _deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together. Unlike in a batch job, `dropDuplicates` would shuffle every one."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def _event_mean() -> Column:
     return F.try_divide("rating_sum", "events").alias("mean_rating")
 
@@ -83,6 +97,7 @@ class HourlyActivity(StreamJob):
         counts = (
             _deliveries(feed)
             .select(*EVENT_KEY, attested.alias("on_time"))
+            .transform(_thin_copies)
             .dropDuplicates()
             .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"))
             .agg(

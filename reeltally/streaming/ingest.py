@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
-from reeltally.functions.votes import is_valid_rating, rating_fault
+from reeltally.functions.votes import is_valid_rating, mean_rating, rating_fault
 from reeltally.operators.cleaning import clean_votes
+from reeltally.operators.totals import add_totals, vote_totals
 from reeltally.plans.bronze import DATA_LINE_SQL, LINE_FIELDS_SQL
 from reeltally.plans.inputs import CLEAN_FEED_SQL, VALID_RATING_SQL
 from reeltally.sources.batch_log import BatchLog
 from reeltally.sources.csv_files import stream_csv
 from reeltally.sources.incremental import IncrementalTable
-from reeltally.sources.line_archive import RATINGS_HEADER, original_file_name, restore_csv_files
+from reeltally.sources.line_archive import RATINGS_HEADER, restore_csv_files, with_archived_name
 from reeltally.sources.schemas import RATINGS, SILVER_VOTES, schema_of
 from reeltally.sources.tables import read_raw
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
 from reeltally.workspace import scratch_folder
 
-INGESTED_RATINGS = schema_of(RATINGS, file_name=StringType())
+INGESTED_RATINGS = schema_of(RATINGS, file_path=StringType())
 
 
 class CsvIngest(StreamJob):
@@ -31,8 +32,7 @@ class CsvIngest(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", schema_of(INGESTED_RATINGS, reason=StringType()))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        named = rows.select(*RATINGS.names, original_file_name(F.col("file_path")).alias("file_name"))
-        return named.writeStream.foreachBatch(self.process_batch)
+        return rows.writeStream.foreachBatch(self.process_batch)
 
     def process_batch(self, rows: DataFrame, batch_no: int) -> None:
         rows.persist()
@@ -43,14 +43,18 @@ class CsvIngest(StreamJob):
             rows.unpersist()
 
     def result(self) -> DataFrame:
-        """Per file, the rows stored on either side and the mean of the valid ones."""
-        rejected = self.quarantine.read().select("file_name", "reason")
-        stored = self.valid.read().unionByName(rejected, allowMissingColumns=True)
-        return stored.groupBy("file_name").agg(
-            F.count("rating").alias("valid_rows"),
-            F.count("reason").alias("rejected_rows"),
-            F.avg("rating").alias("mean_rating"),
-        )
+        return _ingest_figures(self.file_totals(), "file_path")
+
+    def file_totals(self) -> DataFrame:
+        """Per `file_path`, the totals of its stored valid rows and the number of its `rejected_rows`."""
+        rejected = self.quarantine.read().groupBy("file_path").agg(F.count("*").alias("rejected_rows"))
+        return vote_totals(self.valid.read(), "file_path").join(rejected, "file_path", "full").fillna(0)
+
+
+def _ingest_figures(file_totals: DataFrame, key: str) -> DataFrame:
+    return add_totals(file_totals, key, rejected_rows=F.sum("rejected_rows")).select(
+        key, F.col("votes").alias("valid_rows"), "rejected_rows", mean_rating().alias("mean_rating")
+    )
 
 
 class LiveVotes(StreamJob):
@@ -80,9 +84,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_raw(spark, data_dir, "rating_lines")
     in_first_file = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
     for delivery, files in enumerate([in_first_file, ~in_first_file]):
-        restore_csv_files(lines.where(files), f"{landing}/{delivery}", RATINGS_HEADER, keep_names=True)
+        restore_csv_files(lines.where(files), f"{landing}/{delivery}", RATINGS_HEADER, by_file=True)
         job.catch_up(stream_csv(spark, landing, RATINGS))
-    return job.result()
+    return _ingest_figures(with_archived_name(job.file_totals(), lines), "file_name")
 
 
 def stream_silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

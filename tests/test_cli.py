@@ -7,7 +7,7 @@ from reeltally.sources.line_archive import MOVIES_HEADER, RATINGS_HEADER
 from reeltally.sources.schemas import RATING_FEED
 from reeltally.sources.silver import Silver
 from tests.awkward_tables import arrival
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, data_files, rows_of
 
 
 @pytest.fixture
@@ -48,6 +48,11 @@ def test_a_job_runs_on_silver_and_stores_its_result(run, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "counts")) == [(2, 1, 0)]
 
 
+def test_a_job_that_stores_a_table_keeps_its_layout_in_the_chosen_folder(run, tmp_path):
+    assert run("run silver_by_release_decade --data @silver --out @decades") == 0
+    assert [file.parent.name for file in data_files(tmp_path / "decades")] == ["decade=1990"]
+
+
 def test_a_stream_starts_from_silver(run, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table([(3, 1, 4.0, 9, arrival(0))], RATING_FEED), tmp_path / "landing/0.parquet")

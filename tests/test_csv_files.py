@@ -1,12 +1,11 @@
 """Reading CSV exports. The broken lines here are made up for the tests."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reeltally.plans.bronze import Bronze
 from reeltally.quality.csv_lines import faulty_lines
 from reeltally.sources.csv_files import read_csv
-from reeltally.sources.line_archive import MOVIES_HEADER, RATINGS_HEADER, original_file_name, restore_csv_files
+from reeltally.sources.line_archive import MOVIES_HEADER, RATINGS_HEADER, restore_csv_files, with_archived_name
 from reeltally.sources.schemas import LINES, MOVIES, RATINGS
 from tests.support import frame, rows_of
 
@@ -46,11 +45,12 @@ def test_a_stray_quote_does_not_swallow_the_next_line(spark, tmp_path):
 
 
 def test_restored_files_hold_the_lines_verbatim_and_know_their_names(spark, tmp_path):
-    records = {"a b+%41.csv": ' "x", \\ ', "_é/=*~.csv": "#1,2", "": '""'}
+    records = {"a b+%41.csv": ' "x", \\ ', "_/=*" + "é" * 300: "#1,2", "": '""'}
     lines = [(name, number, line) for name in records for number, line in enumerate(["head", "", records[name]], 1)]
-    restore_csv_files(frame(spark, lines, LINES), f"{tmp_path}/csv", RATINGS_HEADER, keep_names=True)
-    text = spark.read.option("recursiveFileLookup", "true").text(f"{tmp_path}/csv")
-    restored = text.select(original_file_name(F.col("_metadata.file_path")), "value")
+    archive = frame(spark, lines, LINES)
+    restore_csv_files(archive, f"{tmp_path}/csv", RATINGS_HEADER, by_file=True)
+    text = spark.read.option("recursiveFileLookup", "true").text(f"{tmp_path}/csv").select("*", "_metadata.file_path")
+    restored = with_archived_name(text, archive).select("file_name", "value")
     assert rows_of(restored) == sorted([*records.items(), *((name, RATINGS_HEADER) for name in records)])
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -48,5 +49,6 @@ def test_job(request, results, scenario, name):
         assert actual.num_rows > 0, "The awkward tables should give every job something to find."
 
 
-def test_every_job_says_what_it_is_for():
-    assert all(job.__doc__ for job in JOBS.values())
+def test_the_job_list_in_the_docs_is_current():
+    listed = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name, job in JOBS.items() if f"| `{name}` | {job.__doc__} |" not in listed] == []
