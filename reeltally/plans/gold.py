@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.operators.totals import add_totals, per_genre_piece, rated_films
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, ROUNDED_MEAN_SQL
 from reeltally.plans.silver import load_silver
+from reeltally.session import run_together
 from reeltally.sources.runs import write_once
 from reeltally.sources.silver import Silver
 from reeltally.sources.sinks import write_single_file
@@ -128,17 +129,23 @@ class Gold:
     ) -> None:
         """Compute and write `analyses` from one reading of the stored votes, calling `on_published` after each.
 
-        What they share, and what is cached meanwhile, is one row per film rather than the votes themselves.
+        What they share, and what is cached meanwhile, is one row per film rather than the votes themselves. The
+        first analysis fills the cache, and the others then run side by side.
         """
         rated = rated_films(silver.films(), silver.votes())
-        cache_here = len(analyses) > 1 and not (rated.storageLevel.useMemory or rated.storageLevel.useDisk)
+
+        def publish_one(analysis: Analysis) -> None:
+            self.write(analysis, analysis.compute(rated), run_id)
+            if on_published:
+                on_published(analysis)
+
+        first, *others = analyses
+        cache_here = others and not (rated.storageLevel.useMemory or rated.storageLevel.useDisk)
         if cache_here:
             rated.persist()
         try:
-            for analysis in analyses:
-                self.write(analysis, analysis.compute(rated), run_id)
-                if on_published:
-                    on_published(analysis)
+            publish_one(first)
+            run_together(self.spark, *(partial(publish_one, analysis) for analysis in others))
         finally:
             if cache_here:
                 rated.unpersist()

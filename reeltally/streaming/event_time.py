@@ -124,6 +124,9 @@ class TrendingMovies(StreamJob):
     among each batch's raised counts is therefore enough.
     """
 
+    # A batch without data raises no count; finished periods can leave the state with the next one that has some.
+    settings = StreamJob.settings | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def __init__(self, spark: SparkSession, folder: str, places: int = 10, min_events: int = 10):
         super().__init__(spark, folder)
         self._places, self._min_events = places, min_events

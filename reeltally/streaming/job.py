@@ -21,6 +21,8 @@ STREAMING_SETTINGS = {
 class StreamJob(ABC):
     """A job over streaming DataFrames from any source. Started again on the same `folder`, it resumes."""
 
+    settings = STREAMING_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -38,7 +40,7 @@ class StreamJob(ABC):
         """Process new data `every` so often, such as "5 minutes"; by default only the data that is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with default_settings(self.spark, STREAMING_SETTINGS):
+        with default_settings(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

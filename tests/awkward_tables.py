@@ -22,8 +22,8 @@ def arrival(seconds: float) -> datetime:
     return datetime(1970, 1, 1) + timedelta(seconds=FEED_START_S + seconds)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    chance = random.Random(seed)
     movies, ratings = _movies(chance), _ratings(chance)
     tables = {
         "movies": movies,

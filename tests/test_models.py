@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -18,8 +19,9 @@ from reeltally.models.ratings import RatingModel, rating_prediction
 from reeltally.models.recommender import learned_recommendations, similar_by_taste
 from reeltally.models.tuning import tune
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.session import run_together
 from reeltally.sources.schemas import MOVIES, RATINGS
-from tests.support import frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 SPLIT_SQL = """
 SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) >= 5
@@ -137,6 +139,28 @@ def test_suggested_genres_beat_the_commonest_genre(spark, small_dir):
     assert right >= 1.5 * sum(known.most_common(1)[0][0] in labels[film] for film in result.movie_id)
 
 
+@pytest.fixture(scope="module")
+def with_other_answers(tiny_dir, tmp_path_factory):
+    """The clean tables as they are, with other held-out ratings, and with other held-out genres."""
+
+    def folder(rating="rating", genres="genres"):
+        ratings = f"SELECT user_id, movie_id, {rating}, epoch_s FROM ({SPLIT_SQL}) NATURAL JOIN votes"
+        movies = f"SELECT movie_id, title, if(rank() OVER (ORDER BY movie_id) % 5 = 0, {genres}, genres) FROM films"
+        tables = {"ratings": ratings, "movies": movies}
+        rows = {name: rows_of(run_sql(f"{CLEAN_INPUTS_SQL} {sql}", tiny_dir)) for name, sql in tables.items()}
+        return write_tables(tmp_path_factory.mktemp("answers"), **rows)
+
+    return {"true": folder(), "ratings": folder("if(held, 5.5 - rating, rating)"), "genres": folder(genres="'X'")}
+
+
+@pytest.mark.parametrize(
+    "job, changed", [(rating_prediction, "ratings"), (like_probability, "ratings"), (genre_suggestions, "genres")]
+)
+def test_held_out_answers_do_not_influence_the_predictions(spark, with_other_answers, job, changed):
+    runs = (partial(job, spark, with_other_answers[name]) for name in ("true", changed))
+    assert_same_rows(*(result.drop("rating", "liked") for result in run_together(spark, *runs)))
+
+
 def test_films_of_one_audience_are_close_even_without_a_common_rater(spark):
     chance = random.Random(2)
     own_camp = [(user, film) for user in range(200) for film in chance.sample(range(user % 2, 30, 2), 8)]
