@@ -1,6 +1,6 @@
 """The catalogue over time: every version of a film, and the version that held at a given moment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.votes import is_valid_rating
@@ -35,17 +35,19 @@ def version_history(listings: DataFrame) -> DataFrame:
     )
 
 
-def with_listing_as_of(arrivals: DataFrame, listings: DataFrame) -> DataFrame:
+def with_listing_as_of(arrivals: DataFrame, listings: DataFrame, position: Column | None = None) -> DataFrame:
     """Add to each of the `arrivals` the title and genres that its film had at its `arrived_at`.
 
     Both tables are merged into one timeline per film, along which the latest listing is carried forward. The
-    work is linear, where a range join would compare every arrival with every version of its film.
+    work is linear, where a range join would compare every arrival with every version of its film. An arrival's
+    `position` in its file, where known, lets a mass of simultaneous ones be divided evenly among tasks.
     """
     listed = listings.select("movie_id", "arrived_at", F.struct("arrived_at", "title", "genres").alias("listing"))
+    placed = arrivals.withColumn("position", F.lit(0) if position is None else position)
     timeline = OrderedGroups.of(
-        arrivals.unionByName(listed, allowMissingColumns=True),
+        placed.unionByName(listed, allowMissingColumns=True),
         find_heavy_keys(arrivals.select("movie_id").union(listings.select("movie_id")), ["movie_id"]),
-        ["arrived_at", F.col("listing").isNull()],
+        ["arrived_at", F.col("listing").isNull(), "position"],
     )
     carried = timeline.earlier_max(current=F.col("listing")).rows
     return carried.where(F.col("listing").isNull()).select(*arrivals.columns, "current.title", "current.genres")
@@ -59,7 +61,7 @@ def movie_version_history(spark: SparkSession, data_dir: str, out: str | None =
 def feed_with_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each valid row of the rating feed with its film as it was listed when the row arrived."""
     feed = read_raw(spark, data_dir, "rating_feed").where(is_valid_rating())
-    return with_listing_as_of(feed.drop("epoch_s"), load_listings(spark, data_dir))
+    return with_listing_as_of(feed.drop("epoch_s"), load_listings(spark, data_dir), F.col("_metadata.row_index"))
 
 
 LISTINGS_SQL = f"""

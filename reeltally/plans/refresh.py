@@ -80,13 +80,13 @@ class GenreLedger:
 
     def apply_ratings(self, ratings: DataFrame) -> None:
         """Add the new votes among raw `ratings`, and exchange the ratings of changed ones."""
-        batch_no = self._next_batch(untouched=self._films)
+        batch_no = self._next_batch(untouched=[self._films])
         moved = self._ledger.apply(ratings, batch_no)
         self._totals.commit(batch_no, genre_totals(self._films.read().join(moved, "movie_id")))
 
     def apply_movie_updates(self, movie_updates: DataFrame) -> None:
         """Move the totals of every updated film from its old genres to its new ones; no vote is read."""
-        batch_no = self._next_batch(untouched=self._ledger.votes)
+        batch_no = self._next_batch(untouched=[self._ledger.votes, self._ledger.film_totals])
         changes = film_changes(self._films.read(before=batch_no), movie_updates)
         moving = changes.join(self._ledger.film_totals.uncombined(), "movie_id")
         entries = F.array(
@@ -104,13 +104,14 @@ class GenreLedger:
         """Replace the genre statistics in `gold` by the current ones."""
         gold.write(GENRE_STATS, genre_figures(self._totals.read().where(F.col("votes") > 0)))
 
-    def _next_batch(self, untouched: IncrementalTable) -> int:
+    def _next_batch(self, untouched: list[IncrementalTable]) -> int:
         """The number for a delivery that does not write to `untouched`, so could not undo a stopped one there."""
         if not self.is_open():
             raise RuntimeError("The ledger needs an opening stock before it can take deliveries.")
         batch_no = self._totals.last_batch() + 1
-        if untouched.last_batch() == batch_no:
-            raise RuntimeError(f"A delivery to {untouched.path} was stopped; apply it again first.")
+        for table in untouched:
+            if table.last_batch() == batch_no:
+                raise RuntimeError(f"A delivery to {table.path} was stopped; apply it again first.")
         return batch_no
 
 

@@ -33,11 +33,15 @@ def cleaning_outcomes(raw: DataFrame, keys: Sequence[str], fault: Column, faults
     return counts.fillna(0).unpivot([], counts.columns, "outcome", "row_count")
 
 
-def rejected_rows(ratings: DataFrame) -> DataFrame:
-    """Every raw rating row that does not become a vote, with the `reason`."""
+def rejected_rows(ratings: DataFrame, position: Column | None = None) -> DataFrame:
+    """Every raw rating row that does not become a vote, with the `reason`.
+
+    A row's `position` in its file, where known, lets a mass of identical rows be divided evenly among tasks.
+    """
     invalid = ratings.where(~is_valid_rating()).withColumn("reason", rating_fault())
-    valid = ratings.where(is_valid_rating())
-    best_first = OrderedGroups.of(valid, find_heavy_keys(valid, VOTE_KEY), [F.desc_nulls_last("epoch_s"), "rating"])
+    valid = ratings.where(is_valid_rating()).withColumn("position", F.lit(0) if position is None else position)
+    order = [F.desc_nulls_last("epoch_s"), "rating", "position"]
+    best_first = OrderedGroups.of(valid, find_heavy_keys(valid, VOTE_KEY), order)
     duplicates = best_first.running_sum(copy_no=F.lit(1)).rows.where(F.col("copy_no") > 1)
     return invalid.unionByName(duplicates.select(*ratings.columns, F.lit("duplicate").alias("reason")))
 
@@ -95,7 +99,8 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_ratings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Quarantine the rating rows that cleaning removes, each with its reason."""
-    return store(rejected_rows(load_ratings(spark, data_dir)), out or scratch_folder(spark, "quarantine"))
+    rejected = rejected_rows(load_ratings(spark, data_dir), position=F.col("_metadata.row_index"))
+    return store(rejected, out or scratch_folder(spark, "quarantine"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

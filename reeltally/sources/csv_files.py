@@ -7,12 +7,14 @@ from pyspark.sql.types import StringType, StructType
 from reeltally.functions.fields import parse_field
 from reeltally.sources.schemas import schema_of
 
-# Inner quotes are doubled and a backslash is plain text. Spark fails on a line with more than maxColumns fields.
+# Inner quotes are doubled, and nothing else within a line escapes anything: Spark would otherwise treat backslashes
+# and NUL characters specially. It fails on a line with more than maxColumns fields.
 CSV_FILE_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": "\n",
     "mode": "PERMISSIVE",
     "maxColumns": str(1 << 20),
     "recursiveFileLookup": "true",

@@ -1,4 +1,4 @@
-"""A table that is kept current batch by batch, at a cost that follows the batch rather than the table."""
+"""A table that is kept current by adding batches, and is rewritten only now and then."""
 
 from collections.abc import Callable
 from dataclasses import dataclass

@@ -1,5 +1,9 @@
 """Reading CSV exports. The broken lines here are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from reeltally.plans.bronze import Bronze
@@ -54,6 +58,21 @@ def test_restored_files_hold_the_lines_verbatim_and_know_their_names(spark, tmp_
     assert rows_of(restored) == sorted([*records.items(), *((name, RATINGS_HEADER) for name in records)])
 
 
+def test_any_title_survives_the_archive_and_the_reader(spark, tmp_path):
+    chance = random.Random(0)
+    pieces = [*"\"\",,\\ \t#'|;a", *"\x00\x0b\x1a\x85\xa0\u2028\ufeff\u0301\U0001f3ac", "null", "NaN", "\\N"]
+
+    def text():
+        return "".join(chance.choices(pieces, k=chance.randint(1, 4)))
+
+    movies, export = [(number, text(), text()) for number in range(5_000)], io.StringIO()
+    csv.writer(export, lineterminator="\n").writerows([MOVIES.names, *movies])
+    lines = frame(spark, [("f", number, line) for number, line in enumerate(export.getvalue().split("\n"), 1)], LINES)
+    restore_csv_files(lines, f"{tmp_path}/movies", MOVIES_HEADER)
+    assert set(rows_of(Bronze(spark, str(tmp_path)).movies())) ^ set(movies) == set()
+    assert rows_of(faulty_lines(lines, MOVIES)) == []
+
+
 def test_faults_are_named_in_order_of_precedence(spark):
     faults = {
         "x,2": "too_few_fields",
