@@ -1,17 +1,23 @@
 """Scratch space on shared storage, so that intermediate results outlive the executor that computed them."""
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.filesystem import TemporaryFolder
+from reeltally.sources.filesystem import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
+_supplied_applications: set[str] = set()
+_supply_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,3 +64,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    A package that is itself imported from an archive came with `--py-files`, and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _supply_lock:
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = f"{TemporaryFolder(spark, shared_folder(spark), 'library').location}/{package.name}-workers.zip"
+        StoragePath(spark, location).write_bytes(content.getvalue())
+        context.addPyFile(location)
+        _supplied_applications.add(context.applicationId)
