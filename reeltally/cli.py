@@ -25,6 +25,7 @@ from reeltally.streaming.ingest import CsvIngest, LiveVotes
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.listings import ListingResponse
 from reeltally.streaming.live_gold import LiveGenreCharts, LiveGenreStats
+from reeltally.workspace import passing_scratch
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "csv-ingest": CsvIngest,
@@ -176,7 +177,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     settings = {"spark.log.level": "WARN"} | dict(setting.split("=", 1) for setting in args.conf)
     try:
-        args.action(spark or build_session(f"reeltally {args.command}", settings), args)
+        with passing_scratch():
+            args.action(spark or build_session(f"reeltally {args.command}", settings), args)
     except AuditFailed as failure:
         log.error("%s", failure)
         return 1

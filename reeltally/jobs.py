@@ -11,6 +11,7 @@ from reeltally.plans import bronze, catalog_history, gold, layouts, medallion, r
 from reeltally.quality import audit, catalog, csv_lines, feed, raw_rows
 from reeltally.recommend import by_genre, liked_together, neighbours, network, sequences, similar_users
 from reeltally.streaming import change_log, event_time, ingest, listings, live_gold
+from reeltally.workspace import materialize_alone
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -111,6 +112,11 @@ JOBS: dict[str, Job] = {
 }
 
 
+def run_job(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a job to its end and keep only its result, so that a long session does not pile up intermediate tables."""
+    return materialize_alone(spark, lambda: JOBS[name](spark, data_dir), name)
+
+
 def stores_a_table(job: Job) -> bool:
     """Whether the job takes a folder `out` for what it stores, which otherwise goes to scratch space."""
     return "out" in inspect.signature(job).parameters

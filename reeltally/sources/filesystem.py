@@ -9,6 +9,7 @@ class StoragePath:
     """A file or folder on local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -16,9 +17,12 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def absolute(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def matches(self) -> list[str]:
         """The sorted locations that this path matches when read as a glob pattern."""
@@ -48,16 +52,33 @@ class StoragePath:
         if not self._system.rename(self._path, self._hadoop_path(location)):
             raise OSError(f"Could not rename {self._path} to {location}.")
 
+    def rename_over(self, location: str) -> None:
+        """Put this file in the place of another, in one step where the file system can."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._path, self._hadoop_path(location), options)
 
-class TemporaryFolder(StoragePath):
-    """A folder that is made here under a new name, and removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.location = f"{parent}/{label}-{uuid.uuid4().hex}"
-        super().__init__(spark, self.location)
+class NewFolder(StoragePath):
+    """A folder that did not exist and is made here. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if self.exists():
+            raise FileExistsError(location)
+        self.location = location
         self.make_folder()
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder with a unique name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._system.deleteOnExit(self._path)

@@ -4,10 +4,11 @@ import io
 import tempfile
 import threading
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from reeltally.sources.filesystem import StoragePath, TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _supplied_applications: set[str] = set()
 _supply_lock = threading.Lock()
 
@@ -30,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="reeltally-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "reeltally").location
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -38,14 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named folder in the shared folder; it lasts until the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
-    _passing_folders.get([]).append(folder)
-    return folder.location
+    return _new_folder(spark, label).location
 
 
 @contextmanager
 def passing_scratch() -> Iterator[None]:
-    """Let the scratch folders made in the block last only until it ends, for applications that never do."""
+    """Let the scratch folders made in the block, also by `run_together`, last only until it ends."""
     folders: list[TemporaryFolder] = []
     token = _passing_folders.set(folders)
     try:
@@ -56,14 +56,26 @@ def passing_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and continue from there.
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, written with any Parquet `options`, and continue from there.
 
     This cuts the lineage, survives the loss of executors and gives the planner the true size of the rows.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, _new_folder(rows.sparkSession, label), options)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `materialize` for the result of `compute()`, and free all the scratch space that it used on the way."""
+    folder = _new_folder(spark, label)
+    with passing_scratch():
+        return _written(compute(), folder, {})
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Free results of `materialize` that nothing will read again."""
+    for table in tables:
+        if table is not None:
+            _table_folders.pop(table).remove()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -83,3 +95,17 @@ def ship_library(spark: SparkSession) -> None:
         StoragePath(spark, location).write_bytes(content.getvalue())
         context.addPyFile(location)
         _supplied_applications.add(context.applicationId)
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _passing_folders.get([]).append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder, options: dict[str, str]) -> DataFrame:
+    path = f"{folder.location}/rows"
+    rows.write.options(**options).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _table_folders[stored] = folder
+    return stored
