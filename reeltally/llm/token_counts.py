@@ -20,9 +20,14 @@ from reeltally.llm.vocabulary import TOKENIZER_FILE, read_vocabulary
 
 _CHUNK_BYTES = 256
 _CONTEXT_BYTES = 24
+_CHUNKS_PER_SCAN = 2_048
 
 # A worker starts compiling afresh beyond this many states, which take about 1.5 kB each.
-_MAX_STATES = 150_000
+_MAX_STATES = 100_000
+
+# A chunk's number and a state are packed into one number, with the state in these low bits.
+_STATE_BITS = 32
+_STATE_MASK = (1 << _STATE_BITS) - 1
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int = 1024) -> DataFrame:
@@ -52,8 +57,6 @@ def scan_counts(
     transducer: CountingTransducer, data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = _CHUNK_BYTES
 ) -> np.ndarray:
     """The number of tokens in each of the texts that `offsets` delimits in `data`."""
-    if len(transducer) > _MAX_STATES:
-        transducer.forget()
     lengths = np.diff(offsets)
     firsts = offsets_of(lengths // chunk_bytes + 1)
     filled = np.full(firsts[-1], chunk_bytes)
@@ -61,19 +64,20 @@ def scan_counts(
     chunks = np.full((len(filled), chunk_bytes), END, np.uint8)
     chunks[np.arange(chunk_bytes) < filled[:, None]] = data
 
-    entries, exits, counts = _state_maps(transducer, chunks)
-    done = len(entries)
-    successors = np.append(np.where(filled[entries >> 32] < chunk_bytes, done, np.searchsorted(entries, exits)), done)
-    counts = np.append(counts, 0)
-
-    # After round r, every map covers 2^r chunks or the rest of its text.
-    while (successors != done).any():
-        counts, successors = counts + counts[successors], successors[successors]
-    return counts[np.searchsorted(entries, (firsts[:-1] << 32) + START)]
+    tokens_before, tokens, state = np.zeros(len(chunks) + 1, np.int64), 0, START
+    for start in range(0, len(chunks), _CHUNKS_PER_SCAN):
+        if len(transducer) > _MAX_STATES:
+            state = transducer.forget_all_but(state)
+        entries, exits, counts = _composed(_state_maps(transducer, chunks[start : start + _CHUNKS_PER_SCAN], state))
+        actual = np.searchsorted(entries, state)
+        tokens, state = tokens + counts[actual], exits[actual] & _STATE_MASK
+        fresh = entries & _STATE_MASK == START
+        tokens_before[start + (entries[fresh] >> _STATE_BITS)] = tokens - counts[fresh]
+    return np.diff(tokens_before[firsts[:-1]], append=tokens)
 
 
-def _state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> np.ndarray:
-    """The maps of all chunks, as rows of sorted entries, exits and counts. An entry or exit is (chunk << 32) + state.
+def _state_maps(transducer: CountingTransducer, chunks: np.ndarray, first_state: int) -> np.ndarray:
+    """The maps of all chunks, as three rows: sorted entries, the entry into the next chunk that each leads to, counts.
 
     A map need only cover the states in which its chunk can be entered. The bytes just before it nearly always decide
     that state. Where they do not, as in a long run of one letter, every state that the previous map leads to is
@@ -82,15 +86,25 @@ def _state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> np.ndarra
     contexts = np.roll(chunks[:, -_CONTEXT_BYTES:], 1, axis=0)
     _, kinds, sizes = np.unique(contexts.view(f"S{contexts.shape[1]}").ravel(), return_inverse=True, return_counts=True)
     alike, first_alike = np.argsort(kinds, kind="stable"), offsets_of(sizes)
+    likely = np.append(first_state, transducer.run(contexts[1:], np.full(len(chunks) - 1, START))[0])
 
-    maps = np.empty((3, 0), np.int64)
-    entries = (np.arange(len(chunks)) << 32) + transducer.run(contexts, np.full(len(chunks), START))[0]
+    maps, entries = np.empty((3, 0), np.int64), (np.arange(len(chunks)) << _STATE_BITS) + likely
     while len(entries):
-        states, counts = transducer.run(chunks[entries >> 32], entries & 0xFFFFFFFF)
-        exits = (((entries >> 32) + 1) % len(chunks) << 32) + states
+        numbers = entries >> _STATE_BITS
+        states, counts = transducer.run(chunks[numbers], entries & _STATE_MASK)
+        exits = ((numbers + 1) << _STATE_BITS) + states
         maps = np.concatenate([maps, [entries, exits, counts]], axis=1)
-        missing = exits[~np.isin(exits, maps[0])]
-        wanted = np.unique((kinds[missing >> 32] << 32) + (missing & 0xFFFFFFFF))
-        kind, state = wanted >> 32, wanted & 0xFFFFFFFF
-        entries = np.setdiff1d((alike[ranges(first_alike[kind], sizes[kind])] << 32) + state.repeat(sizes[kind]), maps[0])
+        missing = (numbers + 1 < len(chunks)) & ~np.isin(exits, maps[0])
+        kind, state = np.unique([kinds[numbers[missing] + 1], states[missing]], axis=1)
+        offered = (alike[ranges(first_alike[kind], sizes[kind])] << _STATE_BITS) + state.repeat(sizes[kind])
+        entries = np.setdiff1d(offered, maps[0])
     return maps[:, np.argsort(maps[0])]
+
+
+def _composed(maps: np.ndarray) -> np.ndarray:
+    """Scan the maps so that each reaches to the end of the last chunk. Every round doubles what it covers."""
+    entries, exits, counts = maps
+    while len(short := np.flatnonzero(exits <= entries[-1])):
+        following = np.searchsorted(entries, exits[short])
+        counts[short], exits[short] = counts[short] + counts[following], exits[following]
+    return maps

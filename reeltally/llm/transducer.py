@@ -52,13 +52,15 @@ class CountingTransducer:
         check_supported(definition)
         self._splitter = _Splitter(library, [token["content"].encode() for token in definition["added_tokens"]])
         self._merger = _Merger(library, definition["model"]["merges"])
-        self.forget()
-
-    def forget(self) -> None:
-        """Drop all compiled states, which makes the numbers that `run` has returned meaningless."""
         self._states: list = [None, ((None, b""), _NO_PIECE)]
-        self._numbers = {self._states[1]: 1}
+        self.forget_all_but(START)
+
+    def forget_all_but(self, state: int) -> int:
+        """Drop what was compiled, and return the new number of `state`; other numbers but START lose their meaning."""
+        kept, self._states = self._states[state // _ROW], self._states[:2]
+        self._numbers = {self._states[1]: START}
         self._table = np.zeros(1024 * _ROW, np.int32)
+        return self._number(kept)
 
     def __len__(self) -> int:
         return len(self._numbers)
@@ -89,21 +91,22 @@ class CountingTransducer:
             emitted += tokens
         if emitted >= _ROW:
             raise ValueError("This vocabulary needs more lookahead than the transition table can record.")
+        self._table[cell] = self._number((split, merge)) + emitted
 
-        state = (split, merge)
-        number = self._numbers.setdefault(state, len(self._states))
-        if number == len(self._states):
+    def _number(self, state: tuple[SplitState, MergeState]) -> int:
+        number = self._numbers.setdefault(state, len(self._states) * _ROW)
+        if number == len(self._states) * _ROW:
             self._states.append(state)
-            if len(self._states) * _ROW > len(self._table):
-                self._table.resize(len(self._table) + 8192 * _ROW, refcheck=False)
-        self._table[cell] = number * _ROW + emitted
+            if number == len(self._table):
+                self._table.resize(number + 8192 * _ROW, refcheck=False)
+        return number
 
 
 def check_supported(definition: dict) -> None:
     """Refuse a tokenizer with any feature that the transducer would silently count differently."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     extras = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token[key] for token in definition["added_tokens"] for key in ("single_word", "lstrip", "rstrip")]
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("Only plain byte-level BPE tokenizers can be compiled.")
