@@ -42,14 +42,14 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("The order must be at least 1, and the backoff factor above 0 and at most 1.")
-    blocks = _word_blocks(docs.select(F.col("doc_id").cast("long"), "text"))
-    counted = blocks if corpus is None else _word_blocks(corpus.select(F.lit(None).cast("long").alias("doc_id"), "text"))
+    blocks, leave_out = _word_blocks(docs.select(F.col("doc_id").cast("long"), "text")), corpus is None
+    counted = blocks if leave_out else _word_blocks(corpus.select(F.lit(None).cast("long").alias("doc_id"), "text"))
     corpus_words = _total_words(counted)
-    all_words = corpus_words if corpus is None else corpus_words + _total_words(blocks)
+    all_words = corpus_words if leave_out else corpus_words + _total_words(blocks)
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(all_words / _WORDS_PER_SHARD))
 
     # An n-gram that occurs once is unknown to all the other rows, so without a corpus the table can leave it out.
-    least = 2 if corpus is None else 1
+    least = 2 if leave_out else 1
     replies = []
     for length in range(order, 0, -1):
         counts = _count_table(_exploded(counted, length, shards), least)
@@ -57,7 +57,7 @@ def score_documents(
         replies.append(store(joined.withColumn("length", F.lit(length)), "joined-counts"))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return _sum_scores(block, counts, order, backoff, corpus_words, leave_out=corpus is None)
+        return _sum_scores(block, counts, order, backoff, corpus_words, leave_out)
 
     by_block = functools.reduce(DataFrame.unionByName, replies).groupBy("block")
     scores = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES)
