@@ -16,7 +16,7 @@ KINDS = (*PATTERN_KINDS, "random")
 
 # Credentials with a known shape: a value assigned to a telling name, an access key id, a long hexadecimal run.
 _ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""")
-_MIN_ASSIGNED_CHARS = 6
+_MIN_VALUE_CHARS = 6
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
@@ -45,8 +45,8 @@ def scan_secrets(
 
     A secret is a `kind` with a `start` and an exclusive `end` in code points, listed by start, then in the order of
     `KINDS`. Kinds may overlap, and secrets that overlap or touch share a placeholder. A `random` secret is a run of
-    at least `min_chars` key characters that is no digest, public id, number or name, and has fewer than
-    `max_chars_per_token` under the vocabulary: prose has about four, Base64 about 1.4.
+    at least `min_chars` key characters that no pattern covers, that is no digest, public id, number or name, and that
+    has fewer than `max_chars_per_token` under the vocabulary: prose has about four, Base64 about 1.4.
 
     A null or empty text has no secrets and an empty `redacted_text`. Rows are independent, so ids and repeats do not
     matter; other columns pass through.
@@ -59,18 +59,27 @@ def scan_secrets(
 
     def scan(text: str) -> tuple[list[Span], str]:
         random = (("random", *match.span()) for match in candidates.finditer(text) if is_random(match[0]))
-        spans = sorted([*_pattern_spans(text), *random], key=lambda span: (span[1], KINDS.index(span[0])))
+        spans = list(_in_order([*_pattern_spans(text), *random]))
         return spans, _redact(text, spans, placeholder)
 
     return with_row_columns(docs, whole_text(), scan, _SCHEMA)
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
-    yield from (("assign", *found.span()) for found in _ASSIGNMENT.finditer(text) if len(found[2]) >= _MIN_ASSIGNED_CHARS)
+    yield from (("assign", *found.span()) for found in _ASSIGNMENT.finditer(text) if len(found[2]) >= _MIN_VALUE_CHARS)
     yield from (("access", *found.span()) for found in _ACCESS_KEY.finditer(text))
     yield from (("hex", *found.span()) for found in _HEX_RUN.finditer(text))
 
 
+def _in_order(spans: list[Span]) -> Iterator[Span]:
+    """The spans by start and kind, without the random ones that lie within the match of a pattern."""
+    covered = 0
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))):
+        if kind in PATTERN_KINDS or end > covered:
+            yield kind, start, end
+        covered = max(covered, end)
+
+
 def _is_known(word: str) -> bool:
     """Whether `word` is a digest, holds a public id, or is a number or a name such as `parseHttpResponse_v2`.
 
@@ -84,7 +93,8 @@ def _is_known(word: str) -> bool:
 
 @functools.lru_cache(maxsize=2)
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
-    return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_file), special_tokens={})
+    ranks = parse_ranks(rank_file)
+    return tiktoken.Encoding("secrets", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:
