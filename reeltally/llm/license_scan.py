@@ -69,9 +69,8 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], m
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARS} characters in all.")
     names, texts = (F.lit([template[side] for template in templates]).cast("array<string>") for side in (0, 1))
     listed = spark.range(1, numPartitions=1).select(F.posexplode(texts).alias("template", "text"))
-    known = listed.select(
-        "template", names[F.col("template")].alias("license"), F.array_distinct(_bigrams(F.col("text"))).alias("wording")
-    )
+    wording = F.array_distinct(_bigrams(F.col("text")))
+    known = listed.select("template", names[F.col("template")].alias("license"), wording.alias("wording"))
     size, ratio = F.size("wording"), min_similarity / (2 - min_similarity)
     bounds = {"min_size": F.ceil(size * ratio - _ROUNDING), "max_size": F.floor(size / ratio + _ROUNDING)}
     return known.where(size > 0).withColumns({name: bound.cast("int") for name, bound in bounds.items()})

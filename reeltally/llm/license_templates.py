@@ -98,7 +98,7 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {na
 
 
 def default_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one of its wordings. The opening paragraph of a longer text also counts by itself."""
+    """Pairs of a licence and one of its wordings. An opening paragraph that tells the licence counts by itself."""
     texts = {
         "MIT": MIT_TEXT,
         "ISC": _ISC_TEXT,
@@ -115,7 +115,7 @@ def default_templates() -> list[tuple[str, str]]:
     for letters, terms in _CREATIVE_COMMONS_TERMS.items():
         names[f"CC-{letters}-4.0"] = [f"CC {letters} 4.0", f"a Creative Commons {terms} 4.0 International License"]
 
-    openings = [(spdx_id, text.split("\n\n")[0]) for spdx_id, text in texts.items() if "\n\n" in text]
+    openings = [(spdx_id, texts[spdx_id].split("\n\n")[0]) for spdx_id in ("MIT", "ISC", "Apache-2.0", *_GNU_LICENSES)]
     notices = [(spdx_id, f"{lead} {name}") for spdx_id in names for name in names[spdx_id] for lead in _LEAD_INS]
     tags = [(spdx_id, f"SPDX-License-Identifier: {spdx_id}") for spdx_id in names]
     return [*texts.items(), *openings, ("BSD-3-Clause", _BSD_THIRD_CLAUSE), *notices, *tags]
