@@ -20,7 +20,7 @@ from reeltally.llm.documents import KEY, attach, document_key, store, whole_text
 from reeltally.operators.skew import lookup
 from reeltally.workspace import ship_library
 
-_MATCHES = "doc long, variant int, item_id long, edits int, start int, end int"
+_MATCHES = "doc long, variant long, item_id long, edits int, start int, end int"
 _SPACE, _GAP = ord(" "), 0
 _TEXT_BYTES_PER_BATCH = 1 << 19
 _HITS_PER_SORT = 1 << 20
@@ -213,7 +213,8 @@ def _passages(text: str, rule: MatchRule) -> list[np.ndarray]:
     if len(characters) < max(rule.min_chars, rule.q):
         return []
     last = max(0, len(characters) - rule.passage_chars)
-    return [characters[start : start + rule.passage_chars] for start in [*range(0, last, rule.passage_chars // 2), last]]
+    starts = [*range(0, last, rule.passage_chars // 2), last]
+    return [characters[start : start + rule.passage_chars] for start in starts]
 
 
 def _folded(text: str) -> np.ndarray:

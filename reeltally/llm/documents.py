@@ -4,24 +4,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from reeltally.session import default_settings
+from reeltally.sources.schemas import schema_of
 from reeltally.workspace import materialize
 
 TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality long, toxic long",
+    "documents": schema_of(
+        doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType(), n_chars=LongType()
+    ),
+    "benchmark": schema_of(item_id=LongType(), text=StringType()),
+    "labels": schema_of(doc_id=LongType(), quality=LongType(), toxic=LongType()),
 }
 
 # The columns that `document_key` makes. Documents are ordered by them.
 KEY = ("doc", "variant")
 NULL_ID = 2**63 - 1
 
-_STORAGE_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -37,7 +38,7 @@ def whole_text() -> Column:
 def document_key(*also: Column) -> list[Column]:
     """Two columns without nulls that tell documents apart: the id, and a hash of the text and of `also`."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
-    return [doc.alias("doc"), F.hash(F.coalesce(F.col("text"), F.lit("")), *also).alias("variant")]
+    return [doc.alias("doc"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")), *also).alias("variant")]
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
@@ -68,5 +69,5 @@ def attach(docs: DataFrame, figures: DataFrame, defaults: Mapping[str, Column])
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared scratch folder and free the shuffle files behind them, which can rival the corpus."""
-    with default_settings(rows.sparkSession, _STORAGE_SETTINGS):
-        return materialize(rows, label)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        return materialize(rows, label, compression="zstd")

@@ -45,8 +45,8 @@ _STRETCH = 128
 _HASHED_BYTES = 1 << 18
 _SORTED_BYTES = 1 << 21
 _ORIGIN = (*KEY, "start")
-_SEGMENTS = "anchor long, segment binary, recurs boolean, doc long, variant int, start long"
-_STRETCHES = "doc long, variant int, stretch long"
+_SEGMENTS = "anchor long, segment binary, recurs boolean, doc long, variant long, start long"
+_STRETCHES = "doc long, variant long, stretch long"
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -102,7 +102,7 @@ def _unique_stretches(texts: DataFrame, min_bytes: int, width: int) -> DataFrame
 
 
 def _per_document(stretches: DataFrame) -> DataFrame:
-    """A list per document. Its stretches are scattered over the tasks, so collecting before the shuffle gains nothing."""
+    """A list per document. Its stretches lie scattered, so collecting them before the shuffle would gain nothing."""
     by_document = stretches.select(*KEY, "stretch").repartition(*KEY).groupBy(*KEY)
     return store(by_document.agg(F.collect_list("stretch").alias("stretches")), "stretches")
 
