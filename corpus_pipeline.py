@@ -5,21 +5,24 @@ return the columns of `documents` and leave out any others. An empty table passe
 `doc_id`, `lang`, `source` and `n_chars` remove no row.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.byte_bpe import encode_documents
 from reeltally.llm.decontamination import drop_contaminated
-from reeltally.llm.documents import read_table, store
+from reeltally.llm.documents import read_table
 from reeltally.llm.quality_rules import apply_quality_rules
 from reeltally.llm.secret_scan import scan_secrets
 from reeltally.llm.simhash import drop_near_duplicates
+from reeltally.workspace import materialize_alone
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones included, and strip the rest's boilerplate."""
+    """Drop what the quality rules reject, null and empty texts included, and take the boilerplate out of the rest."""
     return _with_text(apply_quality_rules(docs.select(*COLUMNS)).where("kept"), "clean_text")
 
 
@@ -56,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`; each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
