@@ -1,7 +1,7 @@
 """The two views of a document that co-training learns from, and the linear classifier that reads either.
 
 A view is a set of hashed features, packed as 16-bit slots. The few traits, which are categories and binned
-measures, take the low slots and weigh more than the many words in the high ones.
+measures, take the low slots, so that they never collide with the many word stems in the high ones.
 """
 
 import math
@@ -13,20 +13,22 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from reeltally.llm.batches import flat_bytes
+from reeltally.llm.batches import flat_bytes, runs
 
 _SLOTS, _TRAIT_SLOTS = 1 << 16, 1 << 13
-_TRAIT_VALUE, _WORD_VALUE = 0.5, 0.25
+_STEM_BYTES = (5, 8)
 _CHARACTER_CLASSES = {"upper": string.ascii_uppercase, "digits": string.digits, "marks": string.punctuation}
 
-_EPOCHS, _BATCH_ROWS, _MIN_STEPS = 4, 256, 120
+_STEPS, _STEP_SIZE = 200, 0.3
 
-# A feature gets a weight only once its gradients add up to this many standard deviations of their noise.
-_MIN_EVIDENCE = 4.0
+# A feature is used if its share of ones is this many standard deviations from the overall share. So many imagined
+# ordinary documents are added to its real ones, which holds back the rare features.
+_MIN_EVIDENCE = 3.0
+_DAMPING = 4
 
 
 def content_view(text: str) -> bytes:
-    """What a text says and how: its words, their variety, and the shares of capitals, digits and punctuation."""
+    """What a text says and how: its word stems, their variety, and its shares of capitals, digits and marks."""
     data, words = text.encode(), text.lower().encode().split()
     distinct = set(words)
     shares = {
@@ -34,9 +36,11 @@ def content_view(text: str) -> bytes:
         for name, members in _CHARACTER_CLASSES.items()
     }
     variety = math.log1p(len(distinct)) / math.log(len(words) + 2)
-    hashes = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.uint32, len(distinct))
+    stems = {word[:length] for length in _STEM_BYTES for word in distinct}
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, stems), np.uint32, len(stems))
+    slots = np.sort(_TRAIT_SLOTS + hashes % (_SLOTS - _TRAIT_SLOTS)).astype(np.uint16)
     traits = [f"{name}={int(30 * share)}" for name, share in {**shares, "variety": variety}.items()]
-    return _packed(traits) + np.sort(_TRAIT_SLOTS + hashes % (_SLOTS - _TRAIT_SLOTS)).astype(np.uint16).tobytes()
+    return _packed(traits) + slots[runs(slots)[0]].tobytes()
 
 
 def metadata_view(text: str, fields: Mapping[str, object]) -> bytes:
@@ -86,24 +90,28 @@ class ViewClassifier:
 
     @classmethod
     def fit(cls, views: pa.Array, labels: np.ndarray) -> "ViewClassifier":
-        """Fit by dual averaging with a step size per feature; features that look like noise keep the weight zero."""
-        intercept = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        order = np.random.default_rng(0).permutation(len(labels))
-        parts = [order[start : start + _BATCH_ROWS] for start in range(0, len(order), _BATCH_ROWS)]
-        batches = [(*_unpacked(views.take(part)), labels[part]) for part in parts]
-        weights, gradients, squares = np.zeros((3, _SLOTS))
-        for rows, slots, values, wanted in batches * max(_EPOCHS, _MIN_STEPS // max(len(batches), 1)):
-            errors = wanted - probability(intercept + np.bincount(rows, weights[slots] * values, len(wanted)))
-            pulls = errors[rows] * values
-            gradients += np.bincount(slots, pulls, _SLOTS)
-            squares += np.bincount(slots, pulls * pulls, _SLOTS)
-            evidence = gradients / np.sqrt(squares + 1e-3)
-            weights = evidence - evidence.clip(-_MIN_EVIDENCE, _MIN_EVIDENCE)
-        return cls(weights, intercept)
+        """Fit by gradient descent with a step size per feature; the weaker a feature, the more it is damped."""
+        share, (rows, slots) = (labels.sum() + 1) / (len(labels) + 2), _unpacked(views)
+        intercept = math.log(share / (1 - share))
+        seen, ones = np.bincount(slots, minlength=_SLOTS) + _DAMPING, np.bincount(slots, labels[rows], _SLOTS)
+        ones = ones + _DAMPING * share
+        telling = np.abs(ones - share * seen) > _MIN_EVIDENCE * np.sqrt(share * (1 - share) * seen)
+        rows, (used, columns) = rows[telling[slots]], np.unique(slots[telling[slots]], return_inverse=True)
+        scales = np.abs(np.log(ones / (seen - ones)) - intercept)[used]
+
+        # The last coefficient is the intercept.
+        coefficients, squares = np.append(np.zeros(len(used)), intercept), 1.0
+        for _ in range(_STEPS):
+            errors = labels - probability(coefficients[-1] + np.bincount(rows, coefficients[columns], len(labels)))
+            pulls = np.bincount(columns, errors[rows], len(used)) - _DAMPING * coefficients[:-1] / scales**2
+            gradient = np.append(pulls, errors.sum())
+            squares = squares + gradient**2
+            coefficients += _STEP_SIZE * np.append(scales, 2) * gradient / np.sqrt(squares)
+        return cls(np.bincount(used, coefficients[:-1], _SLOTS), coefficients[-1])
 
     def log_odds(self, views: pa.Array) -> np.ndarray:
-        rows, slots, values = _unpacked(views)
-        return self.intercept + np.bincount(rows, self.weights[slots] * values, len(views))
+        rows, slots = _unpacked(views)
+        return self.intercept + np.bincount(rows, self.weights[slots], len(views))
 
     def calibrated(self, views: pa.Array, labels: np.ndarray) -> "ViewClassifier":
         """The same classifier, rescaled on rows that it was not fitted on."""
@@ -111,8 +119,7 @@ class ViewClassifier:
         return ViewClassifier((scale * self.weights).astype(np.float32), scale * self.intercept + shift)
 
 
-def _unpacked(views: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, slot and value of every feature."""
+def _unpacked(views: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and slot of every feature."""
     data, offsets = flat_bytes(views)
-    slots, rows = data.view(np.uint16).astype(np.intp), np.arange(len(views)).repeat(np.diff(offsets) // 2)
-    return rows, slots, np.where(slots < _TRAIT_SLOTS, _TRAIT_VALUE, _WORD_VALUE)
+    return np.arange(len(views)).repeat(np.diff(offsets) // 2), data.view(np.uint16)
