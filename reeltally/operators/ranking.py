@@ -7,13 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.positions import row_in_partition
 from reeltally.workspace import materialize
 
 Order = Sequence[Column | str]
 
-# `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION_MASK = (1 << 33) - 1
-
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -57,7 +55,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
         .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK).alias("_row"),
+            row_in_partition().alias("_row"),
         )
     )
     ranges = materialize(ranges, "ranges")

@@ -10,7 +10,7 @@ from reeltally.session import run_together
 from reeltally.sources import schemas
 from reeltally.sources.csv_files import read_csv
 from reeltally.sources.filesystem import StoragePath
-from reeltally.sources.line_archive import MOVIES_HEADER, RATINGS_HEADER, restore_csv_files
+from reeltally.sources.line_archive import LINE_END, MOVIES_HEADER, RATINGS_HEADER, restore_csv_files
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
@@ -21,11 +21,17 @@ class Bronze:
 
     spark: SparkSession
     folder: str
+    line_end: str | None = None
+
+    @classmethod
+    def for_archive(cls, spark: SparkSession) -> "Bronze":
+        """An empty scratch folder for exports that are to be restored."""
+        return cls(spark, scratch_folder(spark, "bronze"), LINE_END)
 
     @classmethod
     def from_archive(cls, spark: SparkSession, data_dir: str) -> "Bronze":
         """Both exports, restored into a scratch folder from the line tables in `data_dir`."""
-        bronze = cls(spark, scratch_folder(spark, "bronze"))
+        bronze = cls.for_archive(spark)
         run_together(spark, lambda: bronze.restore_ratings(data_dir), lambda: bronze.restore_movies(data_dir))
         return bronze
 
@@ -45,24 +51,24 @@ class Bronze:
         paths = StoragePath(self.spark, f"{self.folder}/{export}*").matches()
         if not paths:
             raise FileNotFoundError(f"No file or folder in {self.folder} has a name that begins with {export}.")
-        return read_csv(self.spark, paths, schema)
+        return read_csv(self.spark, paths, schema, self.line_end)
 
 
 def bronze_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the film CSV files with their declared schema, one row per line."""
-    bronze = Bronze(spark, scratch_folder(spark, "bronze"))
+    bronze = Bronze.for_archive(spark)
     bronze.restore_movies(data_dir)
     return bronze.movies()
 
 
 def bronze_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rating CSV files with their declared schema, one row per line."""
-    bronze = Bronze(spark, scratch_folder(spark, "bronze"))
+    bronze = Bronze.for_archive(spark)
     bronze.restore_ratings(data_dir)
     return bronze.ratings()
 
 
-DATA_LINE_SQL = r"line_no <> 1 AND regexp_matches(raw_line, '[^\x00-\x20]')"
+DATA_LINE_SQL = r"line_no <> 1 AND regexp_matches(raw_line, '[^\x09-\x0D\x20]')"
 LINE_FIELDS_SQL = r"""
 list_transform(
     regexp_extract_all(',' || raw_line, ',("(?:[^"]|"")*"|[^,]*)', 1),

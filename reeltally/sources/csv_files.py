@@ -35,9 +35,13 @@ def typed_columns(schema: StructType) -> list[Column]:
     return [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType) -> DataFrame:
-    """Read CSV files, or folders of them, by position; each file's header and all blank lines are skipped."""
-    return spark.read.schema(as_text(schema)).options(**CSV_FILE_OPTIONS).csv(paths).select(*typed_columns(schema))
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType, line_end: str | None = None) -> DataFrame:
+    """Read CSV files, or folders of them, by position; each file's header and all blank lines are skipped.
+
+    Unless a `line_end` is given, a line feed, a carriage return or both together end a line.
+    """
+    text = spark.read.schema(as_text(schema)).options(**CSV_FILE_OPTIONS).csv(paths, lineSep=line_end)
+    return text.select(*typed_columns(schema))
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:

@@ -1,45 +1,46 @@
 """Turn an archive of CSV lines (`file_name`, `line_no`, `raw_line`) back into CSV files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.functions.positions import row_in_partition
+
 # The header lines of the two exports.
 MOVIES_HEADER = "movieId,title,genres"
 RATINGS_HEADER = "userId,movieId,rating,timestamp"
 
-# With these options the CSV writer copies a single column verbatim: no line holds the separator or comment mark.
-_VERBATIM = {
-    "sep": "\n",
-    "comment": "\n",
-    "quote": "",
-    "escapeQuotes": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+# Restored files end their lines with this alone, so a carriage return within a line is text.
+LINE_END = "\n"
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold a record: all but each file's header and the blank ones."""
-    return lines.where((F.col("line_no") != 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
+    """The lines that hold a record: all but each file's header and those of nothing but white space."""
+    return lines.where((F.col("line_no") != 1) & F.col("raw_line").rlike(r"\S"))
 
 
 def restore_csv_files(lines: DataFrame, folder: str, header: str, by_file: bool = False) -> None:
-    """Write the archived records as CSV files that all start with `header`.
+    """Write the archived records verbatim, as CSV files that all start with `header`.
+
+    Every task writes the lines that it has read, so no file has to fit through one task. Records never span lines,
+    so their order does not matter. With `by_file`, the parts of each archived file get a subfolder, named by a hash
+    because not every name suits every file system.
 
-    Every task writes the lines that it has read, so nothing is shuffled and no file has to fit through one
-    task. Records never span lines, so their order does not matter. With `by_file`, the parts of each archived
-    file get a subfolder, named by a hash because not every name suits every file system.
+    Spark's CSV reader would take a line of control characters for blank, so such a line gets an empty second field.
     """
-    record = F.col("raw_line").alias(header)
-    if by_file:
-        writer = data_lines(lines).select(F.md5("file_name").alias("file"), record).write.partitionBy("file")
-    else:
-        writer = data_lines(lines).select(record).write
-    writer.options(header="true", **_VERBATIM).csv(folder)
+    line = F.col("raw_line")
+    record = F.when(line.rlike(r"[^\x00-\x20]"), line).otherwise(F.concat(line, F.lit(",")))
+
+    # The `explode` keeps Spark from numbering in-memory lines before it has dealt them out to tasks.
+    records = data_lines(lines).select(F.md5("file_name").alias("file"), F.explode(F.array(record)).alias("record"))
+    records = records.withColumns({"part": F.spark_partition_id(), "row": row_in_partition()})
+    folders = ["file", "part"] if by_file else []
+    first_row = F.min("row").over(Window.partitionBy(*folders)) if by_file else 0
+    text = F.concat_ws(LINE_END, F.when(F.col("row") == first_row, header), "record")
+    records.select(*folders, text).write.partitionBy(*folders).text(folder, lineSep=LINE_END)
 
 
 def with_archived_name(parts: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the `file_name` in `lines` to rows with the `file_path` of a part that was restored `by_file`."""
     names = lines.select("file_name").distinct().withColumn("file", F.md5("file_name"))
-    located = parts.withColumn("file", F.regexp_extract("file_path", r"/file=(\w+)/[^/]+$", 1))
+    located = parts.withColumn("file", F.regexp_extract("file_path", r"/file=(\w+)/part=\d+/[^/]+$", 1))
     return located.join(names, "file").drop("file")

@@ -9,7 +9,13 @@ import pytest
 from reeltally.plans.bronze import Bronze
 from reeltally.quality.csv_lines import faulty_lines
 from reeltally.sources.csv_files import read_csv
-from reeltally.sources.line_archive import MOVIES_HEADER, RATINGS_HEADER, restore_csv_files, with_archived_name
+from reeltally.sources.line_archive import (
+    LINE_END,
+    MOVIES_HEADER,
+    RATINGS_HEADER,
+    restore_csv_files,
+    with_archived_name,
+)
 from reeltally.sources.schemas import LINES, MOVIES, RATINGS
 from tests.support import frame, rows_of
 
@@ -73,6 +79,19 @@ def test_any_title_survives_the_archive_and_the_reader(spark, tmp_path):
     assert rows_of(faulty_lines(lines, MOVIES)) == []
 
 
+def test_carriage_returns_and_control_characters_survive_the_archive(spark, tmp_path):
+    records = [MOVIES_HEADER, '1,"a\rb (1990)",X', "\x01", " \t"]
+    lines = frame(spark, [("f", number, line) for number, line in enumerate(records, 1)], LINES)
+    restore_csv_files(lines, f"{tmp_path}/movies", MOVIES_HEADER)
+    assert rows_of(Bronze(spark, str(tmp_path), LINE_END).movies()) == [(None, None, None), (1, "a\rb (1990)", "X")]
+    assert rows_of(faulty_lines(lines, MOVIES).select("raw_line", "fault")) == [("\x01", "too_few_fields")]
+
+
+def test_exports_with_windows_line_ends_are_read_without_them(spark, tmp_path):
+    (tmp_path / "movies.csv").write_bytes(f"{MOVIES_HEADER}\r\n1,One,A\r\n\r\n2,Two,B\r\n".encode())
+    assert rows_of(Bronze(spark, str(tmp_path)).movies()) == [(1, "One", "A"), (2, "Two", "B")]
+
+
 def test_faults_are_named_in_order_of_precedence(spark):
     faults = {
         "x,2": "too_few_fields",
