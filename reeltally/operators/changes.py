@@ -4,7 +4,7 @@ Only a row that outranks the stored one is a change, so a delivery that was appl
 order of deliveries does not matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.latest import latest_rating
@@ -15,40 +15,31 @@ from reeltally.operators.key_filter import KeyFilter
 from reeltally.sources.schemas import RATINGS
 
 
-def delivered_pairs(ratings: DataFrame) -> KeyFilter:
-    """A filter for the stored votes that the raw `ratings` may replace."""
-    return KeyFilter(ratings.where(is_valid_rating()), VOTE_KEY)
+def contest_votes(rivals: DataFrame, ratings: DataFrame, **more: Column) -> DataFrame:
+    """Per pair among the stored `rivals` and raw `ratings`, its vote, its `old_rating` and whether it `changed`.
 
-
-def contest_votes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The standing vote of each pair that passes `delivered_pairs`, its `old_rating` and whether it `changed`.
-
-    Only the stored votes of these pairs are shuffled. They may include superseded rows.
+    `rivals` must hold all stored votes of the delivered pairs, and may include superseded rows. `old_rating` is null
+    for a new pair. `more` names further aggregates over a pair's rows.
     """
-    stored = delivered_pairs(ratings).maybe_present(stored_votes.select(*RATINGS.names, F.lit(True).alias("old")))
     compared = (
         ratings.where(is_valid_rating())
         .select(*RATINGS.names)
-        .unionByName(stored, allowMissingColumns=True)
+        .unionByName(rivals.withColumn("old", F.lit(True)), allowMissingColumns=True)
         .groupBy(*VOTE_KEY)
         .agg(
             latest_rating().alias("rating"),
             F.max("epoch_s").alias("epoch_s"),
             latest_rating("if(old, rating, NULL)").alias("old_rating"),
             F.max(F.when(F.col("old"), F.col("epoch_s"))).alias("old_epoch_s"),
+            *(value.alias(name) for name, value in more.items()),
         )
     )
     unchanged = F.equal_null("rating", "old_rating") & F.equal_null("epoch_s", "old_epoch_s")
     return compared.withColumns({"date_notation": vote_instant(), "changed": ~unchanged}).drop("old_epoch_s")
 
 
-def vote_changes(stored_votes: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The votes that the raw `ratings` add or replace, with `old_rating`, which is null for an added one."""
-    return contest_votes(stored_votes, ratings).where("changed").drop("changed")
-
-
 def change_in_totals(changes: DataFrame) -> DataFrame:
-    """By how much the result of `vote_changes` moves each film's totals; a replaced rating is taken back."""
+    """By how much votes with their `old_rating` move each film's totals; a replaced rating is taken back."""
     return changes.groupBy("movie_id").agg(
         F.count_if(F.col("old_rating").isNull()).alias("votes"),
         F.sum(F.col("rating") - F.coalesce("old_rating", F.lit(0.0))).alias("rating_sum"),
@@ -56,14 +47,12 @@ def change_in_totals(changes: DataFrame) -> DataFrame:
 
 
 def film_changes(stored_films: DataFrame, movie_updates: DataFrame) -> DataFrame:
-    """The listings by which raw `movie_updates` add or replace films, with `old_title` and `old_genres`.
+    """The listings by which raw `movie_updates` add or replace films, with the stored row as `old`.
 
     `stored_films` has one row per film with `arrived_at`, which is null for a film that was never updated.
     """
     fields = ["title", "genres", "arrived_at"]
-    stored = KeyFilter(movie_updates, ["movie_id"]).maybe_present(stored_films.select("movie_id", *fields))
-    winners = latest_listings(stored.unionByName(movie_updates.select("movie_id", *fields)))
-    compared = winners.join(stored.select("movie_id", F.struct(*fields).alias("old")), "movie_id", "left")
-    return compared.where(~F.struct(*fields).eqNullSafe(F.col("old"))).select(
-        "movie_id", *fields, F.col("old.title").alias("old_title"), F.col("old.genres").alias("old_genres")
-    )
+    stored = KeyFilter(movie_updates, ["movie_id"]).maybe_present(stored_films)
+    winners = latest_listings(stored.select("movie_id", *fields).unionByName(movie_updates.select("movie_id", *fields)))
+    compared = winners.join(stored.select("movie_id", F.struct("*").alias("old")), "movie_id", "left")
+    return compared.where(F.struct(*fields) != F.struct(*(f"old.{field}" for field in fields)))

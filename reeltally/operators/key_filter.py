@@ -1,41 +1,46 @@
 """Picking the rows with certain keys out of a large table without shuffling the table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The filter never has more rows than this, each a number and a 64-bit word, so it can always be broadcast. It
+# The filter has at most this many rows, each a number and a 64-bit word, and is made for at most so many keys. It
 # passes about 0.1% of the other keys when made from 8 million, and 2% when made from 25 million.
 FILTER_WORDS = 1 << 22
+MAX_PROBE_ROWS = 25_000_000
 
 # A key sets four bits of its word, each chosen by the six bits of its hash from one of these positions.
 _BIT_CHOICES = (32, 38, 44, 50)
 
 
-@dataclass(frozen=True)
 class KeyFilter:
-    """A Bloom filter of the id columns `keys` in `probe`. The more there are, the more strangers it passes."""
+    """A Bloom filter of the id columns `keys` in `probe`, which is counted first and should be cheap to read.
 
-    probe: DataFrame
-    keys: Sequence[str]
+    For a probe of over `MAX_PROBE_ROWS` nothing is broadcast. Every row is then "maybe present", and is left to
+    the shuffle that follows.
+    """
+
+    def __init__(self, probe: DataFrame, keys: Sequence[str]):
+        self._keys, self._words = keys, None
+        if probe.count() <= MAX_PROBE_ROWS:
+            words = self._located(probe).groupBy("_word").agg(F.bit_or("_bits"))
+            self._words = F.broadcast(words.toDF("_filter_word", "_filter_bits"))
 
     def maybe_present(self, table: DataFrame) -> DataFrame:
-        """All rows of `table` with a key of the probe, and a few others."""
-        return self._join(table, "semi")
+        """All rows of `table` with a key of the probe, and some others."""
+        return table if self._words is None else self._join(table, "semi")
 
     def surely_absent(self, table: DataFrame) -> DataFrame:
         """The rows of `table` that `maybe_present` leaves out."""
-        return self._join(table, "anti")
+        return table.limit(0) if self._words is None else self._join(table, "anti")
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
-        words = self._located(self.probe).groupBy("_word").agg(F.bit_or("_bits")).toDF("_filter_word", "_filter_bits")
         passes = F.expr("_word = _filter_word AND _bits & _filter_bits = _bits")
-        return self._located(table).join(F.broadcast(words), passes, how).drop("_word", "_bits")
+        return self._located(table).join(self._words, passes, how).drop("_word", "_bits")
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Add the word of each row's key, from the low bits of its hash, and its bits there, from the high ones."""
-        ids = ", ".join(f"bigint({key})" for key in self.keys)
+        ids = ", ".join(f"bigint({key})" for key in self._keys)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({ids}), {start}) & 63))" for start in _BIT_CHOICES)
         return rows.selectExpr("*", f"pmod(xxhash64({ids}), {FILTER_WORDS}) AS _word", f"{bits} AS _bits")

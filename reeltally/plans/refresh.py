@@ -1,18 +1,22 @@
 """Keeping totals per film and per genre current from changes alone, instead of recounting all votes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from reeltally.operators.changes import change_in_totals, film_changes, vote_changes
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating
+from reeltally.operators.changes import change_in_totals, contest_votes, film_changes
 from reeltally.operators.cleaning import clean_votes, latest_listings
-from reeltally.operators.totals import add_totals, vote_totals
+from reeltally.operators.totals import vote_totals
 from reeltally.plans.catalog_history import LISTINGS_SQL
 from reeltally.plans.gold import ANALYSES_SQL, GENRE_STATS, Gold, genre_figures, genre_totals
 from reeltally.plans.inputs import CLEANING_SQL, load_films, load_votes
-from reeltally.sources.incremental import IncrementalTable
+from reeltally.sources.incremental import IncrementalTable, sums_per
 from reeltally.sources.schemas import MOVIE_UPDATES, RATINGS, schema_of
-from reeltally.sources.tables import no_rows, read_raw
+from reeltally.sources.stored import BucketedTable
+from reeltally.sources.tables import read_raw
 from reeltally.workspace import scratch_folder
 
 OPENING_BATCH = 0
@@ -26,76 +30,50 @@ def _as_first_votes(votes: DataFrame) -> DataFrame:
     return votes.withColumn("old_rating", F.lit(None).cast("double"))
 
 
-class VoteLedger:
-    """The standing votes and their totals per film, stored in `folder`.
-
-    Batches are numbered upward from 1, after the optional opening stock. The last one may be applied again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.votes = IncrementalTable(
-            spark, f"{folder}/votes", LEDGER_VOTES, lambda rows: _as_first_votes(clean_votes(rows))
-        )
-        self.film_totals = IncrementalTable(
-            spark, f"{folder}/film_totals", FILM_TOTALS, lambda rows: add_totals(rows, "movie_id")
-        )
-
-    def is_open(self) -> bool:
-        return self.film_totals.last_batch() is not None
-
-    def open_with(self, votes: DataFrame) -> DataFrame:
-        """Store cleaned `votes` as the opening stock, and return their totals per film."""
-        stored = self.votes.commit(OPENING_BATCH, _as_first_votes(votes))
-        return self.film_totals.commit(OPENING_BATCH, vote_totals(stored, "movie_id"))
-
-    def apply(self, ratings: DataFrame, batch_no: int) -> DataFrame:
-        """Take in raw `ratings`, and return by how much they moved the totals of each film."""
-        changes = self.votes.commit(batch_no, vote_changes(self.votes.uncombined(before=batch_no), ratings))
-        return self.film_totals.commit(batch_no, change_in_totals(changes))
-
-
 class GenreLedger:
     """Totals per genre that follow new votes, changed votes and films that change genre, stored in `folder`.
 
-    The genre totals are written last, so a delivery counts only once they are there. One that was stopped
-    can be applied again, and one that was finished changes nothing the second time.
+    The standing votes are kept in buckets by user and film, so a delivery of any size is matched with them without
+    shuffling them. The genre totals are written last, so a delivery counts only once they are there. One that was
+    stopped can be applied again, and one that was finished changes nothing the second time.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._ledger = VoteLedger(spark, folder)
-        self._films = IncrementalTable(spark, f"{folder}/films", MOVIE_UPDATES, latest_listings)
-        self._totals = IncrementalTable(
-            spark, f"{folder}/genre_totals", GENRE_TOTALS, lambda rows: add_totals(rows, "genre")
+        in_buckets = partial(BucketedTable, keys=VOTE_KEY)
+        self._votes = IncrementalTable(
+            spark, f"{folder}/votes", LEDGER_VOTES, lambda rows: _as_first_votes(clean_votes(rows)), in_buckets
         )
+        self._films = IncrementalTable(spark, f"{folder}/films", MOVIE_UPDATES, latest_listings)
+        self._film_totals = IncrementalTable(spark, f"{folder}/film_totals", FILM_TOTALS, sums_per("movie_id"))
+        self._totals = IncrementalTable(spark, f"{folder}/genre_totals", GENRE_TOTALS, sums_per("genre"))
 
     def is_open(self) -> bool:
         return self._totals.last_batch() is not None
 
-    def open_with(self, films: DataFrame, votes: DataFrame | None = None) -> None:
-        """Store cleaned `films` and any `votes`, with their totals, as the opening stock."""
-        listed = films.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz"))
-        stored_films = self._films.commit(OPENING_BATCH, listed)
-        film_totals = no_rows(films.sparkSession, FILM_TOTALS) if votes is None else self._ledger.open_with(votes)
-        self._totals.commit(OPENING_BATCH, genre_totals(stored_films.join(film_totals, "movie_id")))
+    def open_with(self, films: DataFrame, votes: DataFrame) -> None:
+        """Store cleaned `films` and `votes`, with their totals, as the opening stock."""
+        films = self._films.commit(OPENING_BATCH, films.withColumn("arrived_at", F.lit(None).cast("timestamp_ntz")))
+        votes = self._votes.commit(OPENING_BATCH, _as_first_votes(votes))
+        film_totals = self._film_totals.commit(OPENING_BATCH, vote_totals(votes, "movie_id"))
+        self._totals.commit(OPENING_BATCH, genre_totals(films.join(film_totals, "movie_id")))
 
     def apply_ratings(self, ratings: DataFrame) -> None:
         """Add the new votes among raw `ratings`, and exchange the ratings of changed ones."""
         batch_no = self._next_batch(untouched=[self._films])
-        moved = self._ledger.apply(ratings, batch_no)
+        pairs = ratings.where(is_valid_rating()).select(*VOTE_KEY).distinct().hint("shuffle_hash")
+        rivals = self._votes.uncombined(before=batch_no).drop("old_rating").join(pairs, VOTE_KEY, "semi")
+        changes = self._votes.commit(batch_no, contest_votes(rivals, ratings).where("changed"))
+        moved = self._film_totals.commit(batch_no, change_in_totals(changes))
         self._totals.commit(batch_no, genre_totals(self._films.read().join(moved, "movie_id")))
 
     def apply_movie_updates(self, movie_updates: DataFrame) -> None:
         """Move the totals of every updated film from its old genres to its new ones; no vote is read."""
-        batch_no = self._next_batch(untouched=[self._ledger.votes, self._ledger.film_totals])
+        batch_no = self._next_batch(untouched=[self._votes, self._film_totals])
         changes = film_changes(self._films.read(before=batch_no), movie_updates)
-        moving = changes.join(self._ledger.film_totals.uncombined(), "movie_id")
+        moving = changes.join(self._film_totals.uncombined(), "movie_id")
         entries = F.array(
             F.struct("genres", "votes", "rating_sum"),
-            F.struct(
-                F.col("old_genres").alias("genres"),
-                (-F.col("votes")).alias("votes"),
-                (-F.col("rating_sum")).alias("rating_sum"),
-            ),
+            F.struct("old.genres", (-F.col("votes")).alias("votes"), (-F.col("rating_sum")).alias("rating_sum")),
         )
         self._films.commit(batch_no, changes)
         self._totals.commit(batch_no, genre_totals(moving.select(F.inline(entries))))

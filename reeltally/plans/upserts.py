@@ -8,7 +8,8 @@ from pyspark.sql.types import TimestampNTZType
 
 from reeltally.analytics.users import SUSPECT_RATERS_SQL, suspects
 from reeltally.functions.films import release_year
-from reeltally.operators.changes import contest_votes, delivered_pairs, film_changes
+from reeltally.functions.votes import VOTE_KEY
+from reeltally.operators.changes import contest_votes, film_changes
 from reeltally.operators.key_filter import KeyFilter
 from reeltally.operators.skew import lookup
 from reeltally.plans.catalog_history import LISTINGS_SQL
@@ -33,63 +34,58 @@ UPDATED_FILMS = schema_of(SILVER_FILMS, arrived_at=TimestampNTZType())
 def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     """Merge raw `ratings` into the stored votes, and return the votes that changed with their `old_rating`.
 
-    Only the rating folders that gain or lose a vote are rewritten, and the votes that the delivery cannot
-    concern are copied without a shuffle. A stopped merge is finished by the next one.
-
-    The contested pairs are those that pass the delivery's filter, so they make that same filter again.
+    New votes are appended. Only the files that hold a displaced vote are written again, once, and their other votes
+    are copied without a shuffle. A stopped merge is finished by the next one.
     """
     table = silver.votes_table
-    table.finish_rewrite()
-    stored = table.read()
-    contested = materialize(contest_votes(stored, ratings), "contested-votes")
-    changes = contested.where("changed").drop("changed")
-    _rewrite_folders(
-        table,
-        touched=changes.select(F.explode(F.array_compact(F.array("rating", "old_rating"))).alias("rating")),
-        bystanders=delivered_pairs(contested).surely_absent(stored),
-        others=contested.select(*stored.columns),
-    )
-    return changes
+    stored, delivered = _with_files(table), KeyFilter(ratings, VOTE_KEY)
+    contested = materialize(contest_votes(delivered.maybe_present(stored), ratings, file=F.max("file")), "contested")
+    changes = contested.where("changed")
+    files = _files_of(changes)
+    in_files = F.col("file").isin(files)
+    bystanders = delivered.surely_absent(stored.where(in_files))
+    others = contested.where(in_files | F.col("changed")).select(*stored.columns)
+    table.exchange(files, bystanders.unionByName(table.arrange(others)))
+    return changes.drop("changed", "file")
 
 
 def remove_users(silver: Silver, users: DataFrame) -> None:
-    """Take all votes of `users` out of the stored votes, rewriting only the folders that hold some."""
+    """Take all votes of `users` out of the stored votes, writing only the files that hold some again."""
     table = silver.votes_table
-    table.finish_rewrite()
-    stored, users = table.read(), materialize(users.select("user_id").distinct(), "removed-users")
+    stored, users = _with_files(table), materialize(users.select("user_id").distinct(), "removed-users")
     named = KeyFilter(users, ["user_id"])
-    _rewrite_folders(
-        table,
-        touched=lookup(named.maybe_present(stored), users, ["user_id"], "semi"),
-        bystanders=named.surely_absent(stored),
-        others=lookup(named.maybe_present(stored), users, ["user_id"], "anti"),
-    )
-
-
-def _rewrite_folders(table: StoredTable, touched: DataFrame, bystanders: DataFrame, others: DataFrame) -> None:
-    """Refill the folder of each `touched` rating with its share of the stored `bystanders` and of the `others`."""
-    folders = dict(touched.select("rating").distinct().select(F.col("rating").cast("string"), "rating").collect())
-    if folders:
-        in_folders = F.col("rating").isin(*folders.values())
-        table.rewrite(bystanders.where(in_folders).unionByName(table.arrange(others.where(in_folders))), list(folders))
+    files = _files_of(lookup(named.maybe_present(stored), users, ["user_id"], "semi"))
+    affected = stored.where(F.col("file").isin(files))
+    others = lookup(named.maybe_present(affected), users, ["user_id"], "anti")
+    table.exchange(files, named.surely_absent(affected).unionByName(table.arrange(others)))
 
 
 def merge_movie_updates(silver: Silver, movie_updates: DataFrame) -> DataFrame:
     """Merge raw `movie_updates` into the stored films, and return all films with the `change` that each saw."""
     table = replace(silver.films_table, schema=UPDATED_FILMS)
-    table.finish_rewrite()
-    stored = table.read()
+    stored = _with_files(table)
     changes = materialize(film_changes(stored, movie_updates), "film-changes")
     if not changes.isEmpty():
-        updated = changes.withColumn("annee_sortie", release_year()).select(*UPDATED_FILMS.names)
-        table.rewrite(stored.join(changes, "movie_id", "anti").unionByName(updated))
+        files = _files_of(changes.select("old.file"))
+        bystanders = stored.where(F.col("file").isin(files)).drop("file").join(changes, "movie_id", "anti")
+        table.exchange(files, bystanders.unionByName(changes.drop("old").withColumn("annee_sortie", release_year())))
 
-    differs = (F.col("title") != F.col("old_title")) | ~F.col("genres").eqNullSafe(F.col("old_genres"))
-    change = F.when(F.col("old_title").isNull(), "inserted").when(differs, "updated")
+    differs = (F.col("title") != F.col("old.title")) | ~F.col("genres").eqNullSafe(F.col("old.genres"))
+    change = F.when(F.col("old").isNull(), "inserted").when(differs, "updated")
     outcomes = changes.select("movie_id", change.alias("change"))
     return silver.films().join(outcomes, "movie_id", "left").fillna({"change": "unchanged"})
 
 
+def _with_files(table: StoredTable) -> DataFrame:
+    """The table's rows with the `file` of each, after finishing any exchange that was stopped."""
+    table.finish_exchange()
+    return table.read().withColumn("file", table.file_of_row())
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [file for (file,) in rows.select("file").dropna().distinct().collect()]
+
+
 def silver_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the Silver votes, merge the rating feed into them in two deliveries and return the stored votes."""
     silver = Silver.temporary(spark)

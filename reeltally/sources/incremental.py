@@ -1,19 +1,18 @@
-"""A table that is kept current by adding batches, and is rewritten only now and then."""
+"""A table that is kept current by adding batches, which are merged with their neighbours now and then."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.sources.filesystem import StoragePath
-from reeltally.sources.stored import StoredTable
+from reeltally.sources.filesystem import NewFolder, StoragePath
+from reeltally.sources.stored import BucketedTable, StoredTable
 from reeltally.sources.tables import no_rows
 
-_BATCH, _COMPACTED = "batch", "compacted"
-
 
 def greatest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
     """The way to combine counts that only grow: keep each key's greatest row, comparing columns left to right."""
@@ -25,68 +24,100 @@ def greatest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return combine
 
 
+def sums_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The way to combine changes to totals: add up all other columns."""
+    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
+
+
+class _Part(NamedTuple):
+    """A folder that holds the batches from `first` to `last`."""
+
+    first: int
+    last: int
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
-    """One Parquet folder per numbered batch, which `combine` reduces to one row per key on reading.
+    """One Parquet folder per numbered batch, stored by `layout`, which `combine` reduces to one row per key on reading.
 
     A batch that is repeated after a stop replaces its own folder, and reads its starting point with `before`.
-    This makes `foreachBatch` sinks exactly-once. Every `compact_every` batches the folders are combined into
-    one, and readers start from there. Nothing is deleted; `superseded` tells a retention job what may go.
+    This makes `foreachBatch` sinks exactly-once. At `max_folders` the newest folders are merged, and a large one
+    only once the newer ones together are as large, so a row is rewritten a logarithmic number of times.
+
+    Merged folders stay until the next merge, for readers that are under way. Then the table removes those that it
+    wrote itself. Folders of an earlier run are never removed; `superseded` tells a retention job which may go.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
-    partition_column: str | None = None
-    compact_every: int = 24
+    layout: Callable[[SparkSession, str, StructType], StoredTable | BucketedTable] = StoredTable
+    max_folders: int = 24
+    _own_folders: dict[str, NewFolder] = field(default_factory=dict, repr=False, compare=False)
 
     def commit(self, batch_no: int, rows: DataFrame) -> DataFrame:
         """Store `rows`, at most one per key, as a batch, and return them as stored."""
-        if len(self._live(batch_no)) >= self.compact_every:
-            self.compact(before=batch_no)
-        return self._write(batch_no, _BATCH, rows)
+        live = self._live(batch_no)
+        if len(live) >= self.max_folders:
+            sizes = [StoragePath(self.spark, self._location(part)).size() for part in live]
+            outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+            self._merge(live[next(outweighed, -2) :])
+        return self._write(_Part(batch_no, batch_no), rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a batch."""
-        rows = self.uncombined(before)
-        return self.combine(rows).select(*self.schema.names) if len(self._live(before)) > 1 else rows
+        """The table as it is, or as it was `before` its last or next batch."""
+        return self._combined(self._live(before))
 
     def uncombined(self, before: int | None = None) -> DataFrame:
         """The stored rows, several per key, for callers that filter them before combining."""
-        parts = [self._folder(*part).read() for part in self._live(before)]
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, self.schema)
+        return self._rows(self._live(before))
 
-    def compact(self, before: int | None = None) -> None:
-        """Combine the live folders into one, which any Parquet reader can use as it is."""
-        live = self._live(before)
-        if len(live) > 1:
-            self._write(live[-1][0], _COMPACTED, self.read(before))
+    def compact(self) -> None:
+        """Between runs, merge all folders into one, which any Parquet reader can use as it is."""
+        self._merge(self._live(None))
 
     def last_batch(self) -> int | None:
-        return max((batch_no for batch_no, _ in self._finished()), default=None)
+        return max((part.last for part in self._finished()), default=None)
 
     def superseded(self) -> list[str]:
-        """The folders that neither a reader nor a repeat of the last batch needs any more."""
+        """The folders that neither a new reader nor a repeat of the last batch needs any more."""
         needed = {*self._live(None), *self._live(self.last_batch())}
-        return [self._folder(*part).path for part in self._finished() if part not in needed]
-
-    def _write(self, batch_no: int, kind: str, rows: DataFrame) -> DataFrame:
-        folder = self._folder(batch_no, kind)
-        folder.overwrite(rows.select(*self.schema.names))
-        StoragePath(self.spark, f"{folder.path}/_FINISHED").write_text()
-        return folder.read()
-
-    def _folder(self, batch_no: int, kind: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{batch_no:010d}-{kind}", self.schema, self.partition_column)
-
-    def _finished(self) -> list[tuple[int, str]]:
+        return [self._location(part) for part in self._finished() if part not in needed]
+
+    def _merge(self, parts: list[_Part]) -> None:
+        if len(parts) < 2:
+            return
+        for location in self._own_folders.keys() & self.superseded():
+            self._own_folders.pop(location).remove()
+        self._write(_Part(parts[0].first, parts[-1].last), self._combined(parts))
+
+    def _write(self, part: _Part, rows: DataFrame) -> DataFrame:
+        location = self._location(part)
+        if not StoragePath(self.spark, location).exists():
+            self._own_folders[location] = NewFolder(self.spark, location)
+        self.layout(self.spark, location, self.schema).overwrite(rows.select(*self.schema.names))
+        StoragePath(self.spark, f"{location}/_FINISHED").write_text()
+        return self._rows([part])
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        tables = [self.layout(self.spark, self._location(part), self.schema).read() for part in parts]
+        return reduce(DataFrame.unionByName, tables) if tables else no_rows(self.spark, self.schema)
+
+    def _combined(self, parts: list[_Part]) -> DataFrame:
+        return self.combine(self._rows(parts)).select(*self.schema.names) if len(parts) > 1 else self._rows(parts)
+
+    def _location(self, part: _Part) -> str:
+        return f"{self.path}/{part.first:010d}-{part.last:010d}"
+
+    def _finished(self) -> list[_Part]:
         marks = StoragePath(self.spark, f"{self.path}/*/_FINISHED").matches()
-        names = (mark.split("/")[-2].split("-") for mark in marks)
-        return [(int(batch_no), kind) for batch_no, kind in names]
-
-    def _live(self, before: int | None) -> list[tuple[int, str]]:
-        """The newest compacted folder and the batches after it."""
-        parts = [(batch_no, kind) for batch_no, kind in self._finished() if before is None or batch_no < before]
-        start = max((index for index, (_, kind) in enumerate(parts) if kind == _COMPACTED), default=0)
-        return parts[start:]
+        return [_Part(*map(int, mark.split("/")[-2].split("-"))) for mark in marks]
+
+    def _live(self, before: int | None) -> list[_Part]:
+        """The folders, oldest first, whose batches no larger folder holds."""
+        live: list[_Part] = []
+        for part in sorted(self._finished(), key=lambda part: (part.first, -part.last)):
+            if (before is None or part.last < before) and not (live and part.last <= live[-1].last):
+                live.append(part)
+        return live

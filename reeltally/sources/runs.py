@@ -12,17 +12,20 @@ _STAMP = "_RUN"
 def written_by(spark: SparkSession, table_path: str) -> str | None:
     """The id of the run that finished writing the table, if it had one."""
     stamp = StoragePath(spark, f"{table_path}/{_STAMP}")
-    return stamp.read_text() if stamp.exists() else None
+    return (stamp.read_text() or None) if stamp.exists() else None
 
 
 def write_once(spark: SparkSession, table_path: str, run_id: str | None, overwrite: Callable[[], None]) -> bool:
     """Call `overwrite()` unless the run `run_id` has finished the table already, and tell whether it was called.
 
-    The stamp lies in the table's folder, so it goes with the old content and appears only after the new content
-    is complete. Without a `run_id` the table is always written.
+    The old stamp is blanked before the table is touched, and the new one appears only after the new content is
+    complete. Without a `run_id` the table is always written.
     """
-    if run_id is not None and written_by(spark, table_path) == run_id:
+    previous = written_by(spark, table_path)
+    if run_id is not None and previous == run_id:
         return False
+    if previous is not None:
+        StoragePath(spark, f"{table_path}/{_STAMP}").write_text()
     overwrite()
     if run_id is not None:
         StoragePath(spark, f"{table_path}/{_STAMP}").write_text(run_id)

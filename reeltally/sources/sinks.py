@@ -4,16 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 
-from reeltally.session import default_settings
+from reeltally.sources.filesystem import StoragePath, TemporaryFolder
 
 MAX_ROWS_PER_FILE = 50_000_000
 
-# A task with few folders writes them side by side instead of sorting, and times get statistics that readers can use.
-_FOLDER_WRITE_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Write a flat table of any size."""
@@ -33,22 +27,29 @@ def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
     write_folders(grouped_for_writing(rows, column), path, column)
 
 
-def write_folders(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> None:
-    """Like `write_partitioned` but without a shuffle, for rows that are grouped by `column` already.
-
-    With `keep_others`, only the folders that receive rows are replaced.
-    """
-    mode = "dynamic" if keep_others else "static"
-    with default_settings(rows.sparkSession, _FOLDER_WRITE_SETTINGS):
-        _overwriter(rows).option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+def write_folders(rows: DataFrame, path: str, column: str) -> None:
+    """Like `write_partitioned` but without a shuffle, for rows that are grouped by `column` already."""
+    _overwriter(rows).option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
 
 
 def write_single_file(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write a result of bounded size, such as a chart, as one sorted file.
 
-    Only the finished rows meet in one task; `coalesce(1)` would pull the work before them into it as well.
+    Only the finished rows meet in one task; `coalesce(1)` would pull the work before them into it as well. A new
+    version is written beside the old one and then takes its place, so neither a reader nor a crash finds no result.
     """
-    write_table(rows.repartition(1).sortWithinPartitions(*order), path)
+    spark, arranged = rows.sparkSession, rows.repartition(1).sortWithinPartitions(*order)
+    present = StoragePath(spark, f"{path}/[^_.]*").matches()
+    if len(present) != 1 or not present[0].endswith(".parquet"):
+        write_table(arranged, path)
+        return
+    beside = TemporaryFolder(spark, path, "_next")
+    try:
+        write_table(arranged, beside.location)
+        (file,) = StoragePath(spark, f"{beside.location}/*.parquet").matches()
+        StoragePath(spark, file).rename_over(present[0])
+    finally:
+        beside.remove()
 
 
 def _overwriter(rows: DataFrame) -> DataFrameWriter:

@@ -1,12 +1,15 @@
-"""Plain Parquet tables, and rewriting one from its own content without risking it."""
+"""Plain Parquet tables, and exchanging some of their files without risking the rest."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltally.session import shuffle_partitions
 from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.sinks import grouped_for_writing, write_folders, write_table
 from reeltally.sources.tables import read_parquet
@@ -22,8 +25,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 class StoredTable:
     """A Parquet folder with one writer at a time.
 
-    A rewrite goes to `<path>.staged` first and is marked as pending once it is complete there. Only then is the
-    table touched, so whenever a job stops, the whole content exists in one of the two places.
+    An exchange writes its new files once, to `<path>.staged`, and is marked as pending when they are complete. From
+    then on files are only renamed, which can be repeated after a stop. Replaced files go to `<path>.retired`, where
+    they are the owner's to keep or to expire.
     """
 
     spark: SparkSession
@@ -36,52 +40,97 @@ class StoredTable:
             raise RuntimeError(f"A merge into {self.path} has not finished; run it again before reading the table.")
         return read_parquet(self.spark, self.path, self.schema)
 
+    def file_of_row(self) -> Column:
+        """The file that a row of `read` lies in, relative to the table. A filter on it leaves other files unopened."""
+        return F.substring_index("_metadata.file_path", "/", -self._depth)
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring `rows` into the tasks that are to write them."""
         return grouped_for_writing(rows, self.partition_column) if self.partition_column else rows
 
     def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Replace the table by `rows`, which do not come from it. This supersedes an unfinished rewrite."""
-        if self.partition_column:
-            write_folders(rows if arranged else self.arrange(rows), self.path, self.partition_column)
-        else:
-            write_table(rows, self.path)
+        """Replace the table by `rows`, which do not come from it. This supersedes an unfinished exchange."""
+        self._write(rows if arranged else self.arrange(rows), self.path)
         if self._pending().exists():
-            self._close_rewrite()
+            self._close_exchange()
 
-    def rewrite(self, rows: DataFrame, folders: Sequence[str] = ()) -> None:
-        """Replace a flat table, or the `folders` of a partitioned one, by `rows`, which may come from it."""
-        if self.partition_column:
-            write_folders(rows, self._staged, self.partition_column)
-        else:
-            write_table(rows, self._staged)
-        note = StoragePath(self.spark, f"{self._staged}/_FOLDERS")
-        note.write_text(json.dumps(list(folders)))
+    def exchange(self, files: Sequence[str], rows: DataFrame) -> None:
+        """Take `files`, as named by `file_of_row`, out of the table and put `rows` in, which may come from them."""
+        self._write(rows.select(*self.schema.names), self._staged)
+        note = StoragePath(self.spark, f"{self._staged}/_FILES")
+        note.write_text(json.dumps(list(files)))
         note.rename(f"{self._staged}/_PENDING")
-        self.finish_rewrite()
+        self.finish_exchange()
 
-    def finish_rewrite(self) -> None:
-        """Copy a pending rewrite, if there is one, into the table. This can be repeated safely."""
+    def finish_exchange(self) -> None:
+        """Carry out the renames of a pending exchange, if there is one."""
         if not self._pending().exists():
             return
-        staged = read_parquet(self.spark, self._staged, self.schema)
-        if self.partition_column:
-            write_folders(staged, self.path, self.partition_column, keep_others=True)
-        else:
-            write_table(staged, self.path)
-        for value in json.loads(self._pending().read_text()):
-            folder = f"{self.partition_column}={value}"
-            lost_all_rows = not StoragePath(self.spark, f"{self._staged}/{folder}").exists()
-            if lost_all_rows:
-                write_table(staged.drop(self.partition_column).limit(0), f"{self.path}/{folder}")
-        self._close_rewrite()
+        for location in StoragePath(self.spark, f"{self._staged}{'/*' * self._depth}.parquet").matches():
+            self._move("/".join(location.split("/")[-self._depth :]), self._staged, self.path)
+        for file in json.loads(self._pending().read_text()):
+            self._move(file, self.path, f"{self.path}.retired")
+        self._close_exchange()
 
     @property
     def _staged(self) -> str:
         return f"{self.path}.staged"
 
+    @property
+    def _depth(self) -> int:
+        return 2 if self.partition_column else 1
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        if self.partition_column:
+            write_folders(rows, path, self.partition_column)
+        else:
+            write_table(rows, path)
+
+    def _move(self, file: str, source: str, target: str) -> None:
+        present = StoragePath(self.spark, f"{source}/{file}")
+        if present.exists():
+            StoragePath(self.spark, f"{target}/{file}".rpartition("/")[0]).make_folder()
+            present.rename(f"{target}/{file}")
+
     def _pending(self) -> StoragePath:
         return StoragePath(self.spark, f"{self._staged}/_PENDING")
 
-    def _close_rewrite(self) -> None:
+    def _close_exchange(self) -> None:
         self._pending().rename(f"{self._staged}/_CLOSED")
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet folder whose files are hash buckets of `keys`, so that a join on them shuffles only the other side.
+
+    Spark learns about buckets through its catalogue alone. The folder is entered there as an external table, just
+    for as long as it takes to write it or to plan a read.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    keys: Sequence[str]
+
+    def overwrite(self, rows: DataFrame) -> None:
+        name, buckets = _passing_name(), shuffle_partitions(self.spark)
+        writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
+        writer.saveAsTable(name, "parquet", "overwrite", path=StoragePath(self.spark, self.path).absolute())
+        self.spark.sql(f"DROP TABLE {name}")
+        StoragePath(self.spark, f"{self.path}/_BUCKETS").write_text(str(buckets))
+
+    def read(self) -> DataFrame:
+        name, buckets = _passing_name(), int(StoragePath(self.spark, f"{self.path}/_BUCKETS").read_text())
+        location = StoragePath(self.spark, self.path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY ({', '.join(self.keys)}) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+
+def _passing_name() -> str:
+    return f"reeltally_{uuid.uuid4().hex}"

@@ -6,35 +6,28 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, TimestampNTZType
 
 from reeltally.functions.votes import VOTE_KEY, is_valid_rating, precedence, rating_of
-from reeltally.operators.key_filter import KeyFilter
 from reeltally.operators.ordered import OrderedGroups
-from reeltally.operators.ranking import top_per_group
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_RATING_SQL
 from reeltally.sources.batch_log import BatchLog
-from reeltally.sources.incremental import IncrementalTable
-from reeltally.sources.schemas import schema_of
+from reeltally.sources.schemas import RATINGS, schema_of
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
-from reeltally.workspace import passing_scratch, scratch_folder
+from reeltally.streaming.standing import contested_votes
+from reeltally.workspace import materialize, passing_scratch, scratch_folder
 
 _MOMENT = schema_of(user_id=LongType(), movie_id=LongType(), arrived_at=TimestampNTZType())
 RATING_CHANGES = schema_of(_MOMENT, old_rating=DoubleType(), new_rating=DoubleType())
-TAKEOVERS = schema_of(_MOMENT, rating=DoubleType(), epoch_s=LongType(), old_rating=DoubleType())
 
 
-def takeovers(stored_votes: DataFrame, feed: DataFrame) -> DataFrame:
-    """The rows of `feed` that became the standing vote on arrival, each with the `old_rating` that it ended."""
-    valid = feed.where(is_valid_rating()).select(*VOTE_KEY, "arrived_at", precedence().alias("offer"))
-    stored = KeyFilter(valid, VOTE_KEY).maybe_present(stored_votes).select(*VOTE_KEY, precedence().alias("offer"))
-    both = valid.unionByName(stored, allowMissingColumns=True)
-    offers = both.groupBy(*_MOMENT.names).agg(F.max("offer").alias("offer"))
+def rating_changes(rows: DataFrame) -> DataFrame:
+    """When the standing rating changes, from stored valid `rows`; those without `arrived_at` stood before the rest."""
+    offers = rows.groupBy(*_MOMENT.names).agg(F.max(precedence()).alias("offer"))
     offer, standing = F.col("offer"), F.col("standing")
-    timeline = OrderedGroups.of(offers, find_heavy_keys(valid, VOTE_KEY), ["arrived_at"]).earlier_max(standing=offer)
-    winning = timeline.rows.where(F.col("arrived_at").isNotNull() & (standing.isNull() | (offer > standing)))
-    return winning.select(
-        *_MOMENT.names, rating_of(offer).alias("rating"), "offer.epoch_s", rating_of(standing).alias("old_rating")
-    )
+    timeline = OrderedGroups.of(offers, find_heavy_keys(rows, VOTE_KEY), ["arrived_at"]).earlier_max(standing=offer)
+    alters = standing.isNull() | ((offer > standing) & (rating_of(offer) != rating_of(standing)))
+    changes = timeline.rows.where(F.col("arrived_at").isNotNull() & alters)
+    return changes.select(*_MOMENT.names, rating_of(standing).alias("old_rating"), rating_of(offer).alias("new_rating"))
 
 
 class RatingChangeLog(StreamJob):
@@ -46,16 +39,15 @@ class RatingChangeLog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = BatchLog(spark, f"{folder}/log", RATING_CHANGES)
-        self._takeovers = IncrementalTable(spark, f"{folder}/takeovers", TAKEOVERS, _last_takeovers)
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(self.process_batch)
+        before = contested_votes(feed).select(*VOTE_KEY, "old_rating", "old_epoch_s").toDF(*RATINGS.names)
+        rows = feed.unionByName(before, allowMissingColumns=True).where(is_valid_rating())
+        return rows.writeStream.outputMode("update").foreachBatch(self.process_batch)
 
-    def process_batch(self, feed: DataFrame, batch_no: int) -> None:
+    def process_batch(self, rows: DataFrame, batch_no: int) -> None:
         with passing_scratch():
-            new = self._takeovers.commit(batch_no, takeovers(self._takeovers.uncombined(before=batch_no), feed))
-        changes = new.where(~F.col("rating").eqNullSafe(F.col("old_rating")))
-        self.log.append(batch_no, changes.withColumnRenamed("rating", "new_rating"))
+            self.log.append(batch_no, rating_changes(materialize(rows, "offers")))
 
     def result(self) -> DataFrame:
         """The log with one row per pair and instant, also where a batch boundary fell within an instant."""
@@ -66,10 +58,6 @@ class RatingChangeLog(StreamJob):
         return netted.where(~F.col("new_rating").eqNullSafe(F.col("old_rating")))
 
 
-def _last_takeovers(rows: DataFrame) -> DataFrame:
-    return top_per_group(rows, VOTE_KEY, [precedence().desc()], 1)
-
-
 def stream_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every new or altered vote in the rating stream."""
     return replay_rating_feed(RatingChangeLog(spark, scratch_folder(spark, "changes")), data_dir)

@@ -1,132 +1,98 @@
-"""Activity by the time at which ratings were given, kept in Spark's streaming state.
+"""Activity by the time at which ratings were given. The jobs keep their events in tables, and no streaming state."""
 
-An event is a distinct valid rating row with a time in the calendar, however often it is delivered. It is late
-if none of its deliveries arrives within 24 hours of that time. This depends on the data alone, not on how the
-rows fall into batches.
-"""
+from abc import abstractmethod
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, TimestampType
 
 from reeltally.analytics.activity import SESSION_GAP_S, SESSIONS_SQL
-from reeltally.functions.utc import (
-    DAY_S,
-    HOUR_S,
-    MICROS_PER_SECOND,
-    arrival_instant,
-    delay_micros,
-    is_dated,
-    vote_instant,
-)
-from reeltally.functions.votes import is_like, is_valid_rating
+from reeltally.functions.utc import DAY_S, HOUR_S, period_number
+from reeltally.functions.votes import is_like
 from reeltally.operators.ranking import top_per_group
 from reeltally.plans.inputs import DATED_SQL, VALID_RATING_SQL
-from reeltally.sources.filesystem import StoragePath
-from reeltally.sources.incremental import IncrementalTable, greatest_per
+from reeltally.session import run_together
+from reeltally.sources.incremental import IncrementalTable, greatest_per, sums_per
 from reeltally.sources.schemas import schema_of
-from reeltally.sources.tables import no_rows, read_parquet
+from reeltally.streaming.events import EVENT_KEY, EventLog, delivered_events
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
-from reeltally.workspace import scratch_folder
-
-EVENT_KEY = ["user_id", "movie_id", "rating", "event_time"]
-LATE_AFTER_S = DAY_S
-# How far the source may deviate from the order of `arrived_at` before a row can miss the watermark.
-ARRIVAL_DISORDER_S = 6 * HOUR_S
+from reeltally.workspace import passing_scratch, scratch_folder
 
 _EVENT_TOTALS = {"events": LongType(), "rating_sum": DoubleType()}
-HOURLY_COUNTS = schema_of(hour_start=TimestampType(), all_events=LongType(), **_EVENT_TOTALS, high_events=LongType())
+HOURLY_COUNTS = schema_of(hour_start=TimestampType(), **_EVENT_TOTALS, high_events=LongType(), late_events=LongType())
 PERIOD_LEADERS = schema_of(period_start=TimestampType(), movie_id=LongType(), **_EVENT_TOTALS)
 SESSION_TOTALS = schema_of(user_id=LongType(), start_epoch_s=LongType(), end_epoch_s=LongType(), **_EVENT_TOTALS)
 
-
-def on_time_events(feed: DataFrame) -> DataFrame:
-    """The stream of events that are not late, each once, with a watermark that bounds all state downstream.
-
-    A single row dated in the future would push an event-time watermark past everything else. Spark takes the
-    minimum over all inputs, so a second input without rows ties the watermark to the arrival clock as well.
-    """
-    delay = f"{LATE_AFTER_S + ARRIVAL_DISORDER_S} seconds"
-    timely = _deliveries(feed).where("on_time").select(*EVENT_KEY)
-    events = _thin_copies(timely).withWatermark("event_time", delay)
-    clock = feed.select(arrival_instant().alias("event_time")).withWatermark("event_time", delay)
-    no_ticks = clock.where(F.col("event_time").isNull())
-    return events.unionByName(no_ticks, allowMissingColumns=True).dropDuplicates(EVENT_KEY)
+# Late events are few and lie years apart, so a folder for each day would hold next to nothing.
+_LATE_FOLDER_S = 365 * DAY_S
+_CHART_STEP_S = 6 * HOUR_S
 
 
-def _deliveries(feed: DataFrame) -> DataFrame:
-    return feed.where(is_valid_rating() & is_dated()).withColumns(
-        {"event_time": vote_instant(), "on_time": delay_micros() <= LATE_AFTER_S * MICROS_PER_SECOND}
-    )
+def _event_mean() -> Column:
+    return F.try_divide("rating_sum", "events").alias("mean_rating")
 
 
-def _thin_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies that lie close together. Unlike in a batch job, `dropDuplicates` would shuffle every one."""
+class _EventJob(StreamJob):
+    """A job that keeps the events that were on time in the log `timely`."""
 
-    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.timely = EventLog(spark, f"{folder}/timely")
 
-    return rows.mapInArrow(distinct_rows, rows.schema)
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return feed.writeStream.foreachBatch(self.process_batch)
 
+    def process_batch(self, feed: DataFrame, batch_no: int) -> None:
+        with passing_scratch():
+            self._take_in(delivered_events(feed), batch_no)
 
-def _event_mean() -> Column:
-    return F.try_divide("rating_sum", "events").alias("mean_rating")
+    @abstractmethod
+    def _take_in(self, delivered: DataFrame, batch_no: int) -> None:
+        """Bring the job's tables up to date with a batch's `delivered_events`."""
 
 
-class HourlyActivity(StreamJob):
+class HourlyActivity(_EventJob):
     """Keeps the table `hours` of events per hour, with the late ones counted apart.
 
-    Every delivery attests that its event exists, and a timely one also that it is on time. Each attestation
-    counts once, so the late events are the difference, in any order of arrival. A late row may repeat an event
-    of any age, so attestations are never forgotten; they are kept on disk, in RocksDB.
+    An event that was counted as late moves over when a timely delivery of it lands afterwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = IncrementalTable(spark, f"{folder}/hours", HOURLY_COUNTS, greatest_per("hour_start"))
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        attested = F.explode(F.array_distinct(F.array(F.lit(False), "on_time")))
-        on_time = F.col("on_time")
-        counts = (
-            _deliveries(feed)
-            .select(*EVENT_KEY, attested.alias("on_time"))
-            .transform(_thin_copies)
-            .dropDuplicates()
-            .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"))
-            .agg(
-                F.count_if(~on_time).alias("all_events"),
-                F.count_if(on_time).alias("events"),
-                F.count_if(on_time & is_like()).alias("high_events"),
-                F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
-            )
+        self.late = EventLog(spark, f"{folder}/late", _LATE_FOLDER_S)
+        self.hours = IncrementalTable(spark, f"{folder}/hours", HOURLY_COUNTS, sums_per("hour_start"))
+
+    def _take_in(self, delivered: DataFrame, batch_no: int) -> None:
+        overdue = delivered.where(~F.col("on_time"))
+        timely, late = run_together(
+            self.spark,
+            lambda: self.timely.add(batch_no, delivered.where("on_time")),
+            lambda: self.late.add(batch_no, overdue.join(self.timely.known(batch_no, overdue), EVENT_KEY, "anti")),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.process_batch)
-
-    def process_batch(self, changed_hours: DataFrame, batch_no: int) -> None:
-        self.hours.commit(batch_no, changed_hours)
+        moves = timely.withColumn("late", F.lit(0)).unionByName(late.withColumn("late", F.lit(1)))
+        moves = moves.unionByName(self.late.known(batch_no, timely).withColumn("late", F.lit(-1)))
+        on_time = F.col("late") == 0
+        changes = moves.groupBy(F.timestamp_seconds(period_number(HOUR_S) * HOUR_S).alias("hour_start")).agg(
+            F.count_if(on_time).alias("events"),
+            F.sum(F.when(on_time, F.col("rating"))).alias("rating_sum"),
+            F.count_if(on_time & is_like()).alias("high_events"),
+            F.sum("late").alias("late_events"),
+        )
+        self.hours.commit(batch_no, changes)
 
     def result(self) -> DataFrame:
-        late_events = (F.col("all_events") - F.col("events")).alias("late_events")
-        return self.hours.read().select("hour_start", "events", "high_events", _event_mean(), late_events)
+        return self.hours.read().select("hour_start", "events", "high_events", _event_mean(), "late_events")
 
 
-class TrendingMovies(StreamJob):
+class TrendingMovies(_EventJob):
     """Keeps the most-rated films of every 24-hour period, with a new period every six hours.
 
-    Counts only grow, so a film can enter a chart only in a batch that raises its count. Storing the leaders
-    among each batch's raised counts is therefore enough.
+    A batch recounts the periods that overlap the days of its new events. Counts only grow, so the newest leaders
+    outrank whatever was stored for such a period before.
     """
 
-    # A batch without data raises no count; finished periods can leave the state with the next one that has some.
-    settings = StreamJob.settings | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
     def __init__(self, spark: SparkSession, folder: str, places: int = 10, min_events: int = 10):
         super().__init__(spark, folder)
         self._places, self._min_events = places, min_events
@@ -135,17 +101,20 @@ class TrendingMovies(StreamJob):
             spark, f"{folder}/leaders", PERIOD_LEADERS, lambda rows: self._chart(latest_counts(rows))
         )
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
+    def _take_in(self, delivered: DataFrame, batch_no: int) -> None:
+        days = self.timely.periods_of(self.timely.add(batch_no, delivered.where("on_time")))
+        steps = DAY_S // _CHART_STEP_S
+        starts = {day * steps + offset for day in days for offset in range(1 - steps, steps)}
         counts = (
-            on_time_events(feed)
-            .groupBy(F.window("event_time", "24 hours", "6 hours"), "movie_id")
+            self.timely.read({day + offset for day in days for offset in (-1, 0, 1)})
+            .groupBy(period_number(_CHART_STEP_S).alias("step"), "movie_id")
             .agg(F.count("*").alias("events"), F.sum("rating").alias("rating_sum"))
-            .withColumn("period_start", F.col("window.start"))
+            .withColumn("step", F.explode(F.sequence(F.col("step") - steps + 1, "step")))
+            .where(F.col("step").isin(starts))
+            .transform(sums_per("step", "movie_id"))
+            .withColumn("period_start", F.timestamp_seconds(F.col("step") * _CHART_STEP_S))
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self.process_batch)
-
-    def process_batch(self, raised_counts: DataFrame, batch_no: int) -> None:
-        self._leaders.commit(batch_no, self._chart(raised_counts))
+        self._leaders.commit(batch_no, self._chart(counts))
 
     def result(self) -> DataFrame:
         return self._chart(self._leaders.read()).select("period_start", "place", "movie_id", "events", _event_mean())
@@ -155,41 +124,41 @@ class TrendingMovies(StreamJob):
         return top_per_group(eligible, ["period_start"], [F.desc("events"), "movie_id"], self._places)
 
 
-class LiveSessions(StreamJob):
-    """Tracks users' sittings with session windows, which merge when a delayed event bridges them.
+class LiveSessions(_EventJob):
+    """Keeps the table `sittings` of all users, open ones included; two merge when a delayed event bridges them.
 
-    A sitting is appended to the table `closed` once the watermark rules out further events. The open ones are
-    read from the checkpointed state, so take the `result` between runs.
+    A batch stores the sittings of its new events alone. Pieces of one sitting are joined on reading and on merging.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = SESSION_GAP_S):
         super().__init__(spark, folder)
-        self.closed_path = f"{folder}/closed"
         self._gap_s = gap_s
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        epoch_s = F.unix_seconds("event_time")
-        just_over_gap = f"{self._gap_s} seconds 1 millisecond"
-        totals = (
-            on_time_events(feed)
-            .groupBy("user_id", F.session_window("event_time", just_over_gap))
-            .agg(F.min(epoch_s), F.max(epoch_s), F.count("*"), F.sum("rating"))
-            .drop("session_window")
-            .toDF(*SESSION_TOTALS.names)
+        self.sittings = IncrementalTable(spark, f"{folder}/sittings", SESSION_TOTALS, self._joined)
+
+    def _take_in(self, delivered: DataFrame, batch_no: int) -> None:
+        """Events within one gap's length belong together, so the busiest user sends only a piece for each such span."""
+        spans = self.timely.add(batch_no, delivered.where("on_time")).groupBy("user_id", period_number(self._gap_s + 1))
+        pieces = spans.agg(
+            F.min("epoch_s").alias("start_epoch_s"),
+            F.max("epoch_s").alias("end_epoch_s"),
+            F.count("*").alias("events"),
+            F.sum("rating").alias("rating_sum"),
         )
-        return totals.writeStream.outputMode("append").format("parquet").option("path", self.closed_path)
+        self.sittings.commit(batch_no, self._joined(pieces))
 
     def result(self) -> DataFrame:
-        totals = no_rows(self.spark, SESSION_TOTALS)
-        if StoragePath(self.spark, f"{self.checkpoint}/commits/[0-9]*").matches():
-            totals = read_parquet(self.spark, self.closed_path, SESSION_TOTALS).union(self._open_sessions())
-        return totals.select("user_id", "start_epoch_s", "end_epoch_s", "events", _event_mean())
-
-    def _open_sessions(self) -> DataFrame:
-        operators = self.spark.read.format("state-metadata").load(self.checkpoint)
-        operator_id = operators.where(F.col("operatorName").startswith("sessionWindow")).first().operatorId
-        state = self.spark.read.format("statestore").option("operatorId", operator_id).load(self.checkpoint)
-        return state.select("value.user_id", "value.min", "value.max", "value.count", "value.sum")
+        return self.sittings.read().select("user_id", "start_epoch_s", "end_epoch_s", "events", _event_mean())
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        timeline = Window.partitionBy("user_id").orderBy("start_epoch_s")
+        reached = F.max("end_epoch_s").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        marked = pieces.withColumn("opens", F.col("start_epoch_s") - reached > self._gap_s)
+        numbered = marked.withColumn("sitting", F.count_if("opens").over(timeline))
+        return numbered.groupBy("user_id", "sitting").agg(
+            F.min("start_epoch_s").alias("start_epoch_s"),
+            F.max("end_epoch_s").alias("end_epoch_s"),
+            *(F.sum(name).alias(name) for name in _EVENT_TOTALS),
+        )
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

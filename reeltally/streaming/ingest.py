@@ -1,5 +1,7 @@
 """Ingesting ratings as they arrive: CSV files into Parquet, and the feed into a table of current votes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,8 +15,9 @@ from reeltally.plans.inputs import CLEAN_FEED_SQL, VALID_RATING_SQL
 from reeltally.sources.batch_log import BatchLog
 from reeltally.sources.csv_files import stream_csv
 from reeltally.sources.incremental import IncrementalTable
-from reeltally.sources.line_archive import RATINGS_HEADER, restore_csv_files, with_archived_name
+from reeltally.sources.line_archive import LINE_END, RATINGS_HEADER, restore_csv_files, with_archived_name
 from reeltally.sources.schemas import RATINGS, SILVER_VOTES, schema_of
+from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_raw
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
@@ -66,7 +69,8 @@ class LiveVotes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.votes = IncrementalTable(spark, f"{folder}/votes", SILVER_VOTES, clean_votes, partition_column="rating")
+        by_rating = partial(StoredTable, partition_column="rating")
+        self.votes = IncrementalTable(spark, f"{folder}/votes", SILVER_VOTES, clean_votes, by_rating)
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
         return ratings.writeStream.foreachBatch(self.process_batch)
@@ -85,7 +89,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     in_first_file = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
     for delivery, files in enumerate([in_first_file, ~in_first_file]):
         restore_csv_files(lines.where(files), f"{landing}/{delivery}", RATINGS_HEADER, by_file=True)
-        job.catch_up(stream_csv(spark, landing, RATINGS))
+        job.catch_up(stream_csv(spark, landing, RATINGS, lineSep=LINE_END))
     return _ingest_figures(with_archived_name(job.file_totals(), lines), "file_name")
 
 

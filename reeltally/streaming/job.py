@@ -7,22 +7,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reeltally.session import default_settings
 
-# State lives on disk rather than on the heap, and a busy user's events are merged before they are shuffled.
+# State lives on disk rather than on the heap, and a checkpoint uploads only what changed.
 STREAMING_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
 class StreamJob(ABC):
     """A job over streaming DataFrames from any source. Started again on the same `folder`, it resumes."""
 
-    settings = STREAMING_SETTINGS
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -40,7 +37,7 @@ class StreamJob(ABC):
         """Process new data `every` so often, such as "5 minutes"; by default only the data that is there now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with default_settings(self.spark, self.settings):
+        with default_settings(self.spark, STREAMING_SETTINGS):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

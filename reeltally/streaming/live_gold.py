@@ -1,75 +1,90 @@
-"""Gold results that are published anew after every batch of ratings.
+"""Gold results that are published anew after every batch of ratings, which only adds its changes to the totals."""
 
-A vote can be changed at any later time, so no watermark could ever retire it. The standing votes therefore live
-in a stored ledger instead of executor state, and each batch only adds its changes to the totals.
-"""
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reeltally.plans.gold import ANALYSES_SQL, GENRE_STATS, TOP_MOVIES_PER_GENRE, Gold, top_movies_per_genre
+from reeltally.operators.changes import change_in_totals
+from reeltally.plans.gold import (
+    ANALYSES_SQL,
+    GENRE_STATS,
+    TOP_MOVIES_PER_GENRE,
+    Gold,
+    genre_figures,
+    genre_totals,
+    top_movies_per_genre,
+)
 from reeltally.plans.inputs import CLEAN_FEED_SQL, CLEAN_INPUTS_WITH_FEED_SQL, load_films, load_votes
-from reeltally.plans.refresh import OPENING_BATCH, GenreLedger, VoteLedger
-from reeltally.sources.schemas import SILVER_FILMS
+from reeltally.plans.refresh import FILM_TOTALS, GENRE_TOTALS
+from reeltally.sources.incremental import IncrementalTable, sums_per
+from reeltally.sources.runs import write_once
+from reeltally.sources.schemas import RATINGS, SILVER_FILMS
+from reeltally.sources.sinks import write_table
 from reeltally.sources.stored import StoredTable
+from reeltally.sources.tables import no_rows, stream_parquet
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
-from reeltally.workspace import scratch_folder
+from reeltally.streaming.standing import contested_votes
+from reeltally.workspace import materialize, passing_scratch, scratch_folder
 
+_OPENING_RUN = "opening-stock"
 
-class LiveGenreStats(StreamJob):
-    """Keeps the genre statistics in `gold` current. Cleaned `films` and `votes` are stored at the first start."""
+
+class _LiveGold(StreamJob):
+    """Cleaned `films` and any `votes` are stored at the first start; the votes then join the first batch."""
 
     def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame | None = None):
         super().__init__(spark, folder)
         self.gold = Gold(spark, f"{folder}/gold")
-        self._ledger = GenreLedger(spark, f"{folder}/ledger")
-        self._opening_stock = films, votes
+        self._films = StoredTable(spark, f"{folder}/films", SILVER_FILMS)
+        self._opening_stock = films, no_rows(spark, RATINGS) if votes is None else votes.select(*RATINGS.names)
 
     def writer(self, ratings: DataFrame) -> DataStreamWriter:
-        if not self._ledger.is_open():
-            self._ledger.open_with(*self._opening_stock)
-            self._ledger.publish(self.gold)
-        return ratings.writeStream.foreachBatch(self.process_batch)
+        (films, votes), votes_path = self._opening_stock, f"{self.folder}/opening_votes"
+        write_once(self.spark, self._films.path, _OPENING_RUN, lambda: self._films.overwrite(films))
+        write_once(self.spark, votes_path, _OPENING_RUN, lambda: write_table(votes, votes_path))
+        everything = stream_parquet(self.spark, votes_path, RATINGS).unionByName(ratings.select(*RATINGS.names))
+        return contested_votes(everything).writeStream.outputMode("update").foreachBatch(self.process_batch)
+
+    @abstractmethod
+    def process_batch(self, contested: DataFrame, batch_no: int) -> None:
+        """Add a batch of `contested_votes` to the totals, and publish."""
+
 
-    def process_batch(self, ratings: DataFrame, batch_no: int) -> None:
-        """A batch that the ledger has taken in before changes nothing, so its number is not needed."""
-        self._ledger.apply_ratings(ratings)
-        self._ledger.publish(self.gold)
+class LiveGenreStats(_LiveGold):
+    """Keeps the genre statistics in `gold` current."""
+
+    def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame | None = None):
+        super().__init__(spark, folder, films, votes)
+        self._totals = IncrementalTable(spark, f"{folder}/genre_totals", GENRE_TOTALS, sums_per("genre"))
+
+    def process_batch(self, contested: DataFrame, batch_no: int) -> None:
+        """The batch is stored first: its state is only saved if it is read whole, which a join need not do."""
+        with passing_scratch():
+            moved = materialize(change_in_totals(contested), "moved-totals")
+            self._totals.commit(batch_no, genre_totals(self._films.read().join(moved, "movie_id")))
+        self.gold.write(GENRE_STATS, genre_figures(self._totals.read()))
 
     def result(self) -> DataFrame:
         return self.gold.read(GENRE_STATS)
 
 
-class LiveGenreCharts(StreamJob):
-    """Keeps each genre's top five in `gold` current. Cleaned `films` and `votes` are stored at the first start."""
-
-    def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame):
-        super().__init__(spark, folder)
-        self.gold = Gold(spark, f"{folder}/gold")
-        self._ledger = VoteLedger(spark, f"{folder}/ledger")
-        self._films = StoredTable(spark, f"{folder}/films", SILVER_FILMS)
-        self._opening_stock = films, votes
+class LiveGenreCharts(_LiveGold):
+    """Keeps each genre's top five in `gold` current."""
 
-    def writer(self, ratings: DataFrame) -> DataStreamWriter:
-        if not self._ledger.is_open():
-            films, votes = self._opening_stock
-            self._films.overwrite(films)
-            self._ledger.open_with(votes)
-            self._publish()
-        return ratings.writeStream.foreachBatch(self.process_batch)
+    def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame | None = None):
+        super().__init__(spark, folder, films, votes)
+        self._totals = IncrementalTable(spark, f"{folder}/film_totals", FILM_TOTALS, sums_per("movie_id"))
 
-    def process_batch(self, ratings: DataFrame, batch_no: int) -> None:
-        self._ledger.apply(ratings, OPENING_BATCH + 1 + batch_no)
-        self._publish()
+    def process_batch(self, contested: DataFrame, batch_no: int) -> None:
+        self._totals.commit(batch_no, change_in_totals(contested))
+        rated = self._films.read().join(self._totals.read(), "movie_id")
+        self.gold.write(TOP_MOVIES_PER_GENRE, top_movies_per_genre(rated))
 
     def result(self) -> DataFrame:
         return self.gold.read(TOP_MOVIES_PER_GENRE)
 
-    def _publish(self) -> None:
-        rated = self._films.read().join(self._ledger.film_totals.read(), "movie_id")
-        self.gold.write(TOP_MOVIES_PER_GENRE, top_movies_per_genre(rated))
-
 
 def stream_genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the votes and mean rating per genre current from the rating stream."""

@@ -1,7 +1,9 @@
 """Building small tables, running the SQL definitions, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -74,6 +76,25 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """Run `action`, while nothing else runs, and add up its tasks' `rows_read`, `rows_shuffled` and `rows_written`."""
+    context = spark.sparkContext
+    statuses = context._jsc.sc().statusStore()
+
+    def next_stage() -> int:
+        context.setJobGroup(group := uuid.uuid4().hex, "Marks a place among the stages")
+        spark.range(1, numPartitions=1).collect()
+        context._jsc.clearJobGroup()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return context.statusTracker().getJobInfo(context.statusTracker().getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first, _, last, totals = next_stage(), action(), next_stage(), Counter()
+    for stage in map(statuses.lastStageAttempt, range(first + 1, last)):
+        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+        totals.update(rows_written=stage.outputRecords())
+    return totals
+
+
 def data_files(folder: Path | str) -> list[Path]:
     return sorted(Path(folder).rglob("part-*.parquet"))
 

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from reeltally.jobs import run_job
 from reeltally.session import default_settings, run_together
+from reeltally.sources import sinks
 from reeltally.sources.batch_log import BatchLog
 from reeltally.sources.filesystem import StoragePath
-from reeltally.sources.incremental import IncrementalTable, greatest_per
+from reeltally.sources.incremental import IncrementalTable, greatest_per, sums_per
 from reeltally.sources.schemas import schema_of
 from reeltally.sources.sinks import write_partitioned, write_single_file, write_table
 from reeltally.sources.tables import read_parquet
@@ -46,6 +48,22 @@ def test_a_single_file_is_sorted(spark, tmp_path):
     assert pq.read_table(file)["id"].to_pylist() == list(range(49, -1, -1))
 
 
+def test_a_single_file_stays_readable_until_its_successor_is_complete(spark, tmp_path, monkeypatch):
+    write_single_file(spark.range(1), str(tmp_path), ["id"])
+    with pytest.raises(Exception, match="stopped"):
+        write_single_file(spark.range(2).where(F.raise_error("stopped").isNull()), str(tmp_path), ["id"])
+    meanwhile = []
+
+    def write_and_look(rows, path):
+        write_table(rows, path)
+        meanwhile.extend(rows_of(spark.read.parquet(str(tmp_path))))
+
+    monkeypatch.setattr(sinks, "write_table", write_and_look)
+    write_single_file(spark.range(5, 7), str(tmp_path), ["id"])
+    assert meanwhile == [(0,)] and rows_of(spark.read.parquet(str(tmp_path))) == [(5,), (6,)]
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
     log = BatchLog(spark, f"{tmp_path}/log", COUNTS)
     assert rows_of(log.read()) == []
@@ -55,7 +73,7 @@ def test_a_repeated_batch_replaces_itself_in_a_log(spark, tmp_path):
 
 
 def test_an_incremental_table_reads_the_same_before_and_after_compaction(spark, tmp_path):
-    table = IncrementalTable(spark, str(tmp_path), COUNTS, greatest_per("key"), compact_every=3)
+    table = IncrementalTable(spark, str(tmp_path), COUNTS, greatest_per("key"), max_folders=3)
     assert table.last_batch() is None and rows_of(table.read()) == []
     for batch_no in [0, 1, 2, 3, 3, 4]:
         table.commit(batch_no, frame(spark, [("a", batch_no), (f"b{batch_no % 2}", -batch_no)], COUNTS))
@@ -65,10 +83,26 @@ def test_an_incremental_table_reads_the_same_before_and_after_compaction(spark,
     assert not any(folder in file for folder in table.superseded() for file in table.read().inputFiles())
 
 
+def test_storage_stays_bounded_and_small_batches_are_merged_without_the_large_one(spark, tmp_path):
+    def table():
+        return IncrementalTable(spark, str(tmp_path), COUNTS, sums_per("key"), max_folders=3)
+
+    earlier_run, this_run, folder_counts = table(), table(), []
+    earlier_run.commit(0, spark.range(20_000).selectExpr("string(id) AS key", "1L AS count"))
+    earlier_run.commit(1, frame(spark, [("0", 1)], COUNTS))
+    inherited = data_files(tmp_path)
+    for batch_no in range(2, 12):
+        this_run.commit(batch_no, frame(spark, [("0", 1)], COUNTS))
+        folder_counts.append(len(list(tmp_path.iterdir())))
+    assert rows_of(this_run.read().where("count > 1")) == [("0", 12)]
+    assert max(folder_counts) <= 6 and all(file.exists() for file in inherited)
+    assert any(inherited[0].name in file for file in this_run.read().inputFiles())
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), COUNTS, greatest_per("key"))
     table.commit(0, frame(spark, [("a", 1)], COUNTS))
-    write_table(frame(spark, [("a", 99)], COUNTS), f"{tmp_path}/0000000001-batch")
+    write_table(frame(spark, [("a", 99)], COUNTS), f"{tmp_path}/0000000001-0000000001")
     assert table.last_batch() == 0 and rows_of(table.read()) == [("a", 1)]
 
 
@@ -85,6 +119,12 @@ def test_passing_scratch_removes_only_the_folders_made_within_it(spark):
     assert [StoragePath(spark, folder).exists() for folder in (earlier, passing, later)] == [True, False, True]
 
 
+def test_a_finished_job_leaves_only_its_result_in_the_shared_folder(spark, tiny_dir):
+    before = set(Path(shared_folder(spark)).iterdir())
+    result = run_job("genre_recommendations", spark, tiny_dir)
+    assert result.count() > 0 and len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     named = SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "hdfs:///shared/"})

@@ -10,12 +10,12 @@ from reeltally.functions.utc import DAY_S, HOUR_S
 from reeltally.plans.inputs import load_films, load_votes
 from reeltally.sources.csv_files import stream_csv
 from reeltally.sources.line_archive import RATINGS_HEADER
-from reeltally.sources.schemas import MOVIE_UPDATES, RATING_FEED, RATINGS
+from reeltally.sources.schemas import MOVIE_UPDATES, RATING_FEED, RATINGS, SILVER_FILMS
 from reeltally.sources.tables import read_raw, stream_parquet
 from reeltally.streaming import change_log, event_time, ingest, listings, live_gold
 from reeltally.streaming.replay import replay
 from tests.awkward_tables import FEED_START_S, arrival
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql, session_with
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql, session_with, task_totals
 
 DEFINITIONS = {
     ingest.LiveVotes: ingest.STREAM_SILVER_RATINGS_SQL,
@@ -111,14 +111,36 @@ def test_csv_lines_are_stored_once_across_a_crash(session, tmp_path):
     assert rows_of(job.quarantine.read().select("reason")) == [("missing_user",), ("out_of_range",)]
 
 
-def test_a_delayed_event_joins_two_sittings_and_old_sittings_leave_the_state(session, feed, tmp_path):
+def test_a_delayed_event_joins_two_sittings(session, feed, tmp_path):
     job = event_time.LiveSessions(session, f"{tmp_path}/job")
     job.catch_up(feed.deliver(rating(1, 0), rating(2, 3_600)))
     assert rows_of(job.result().select("events")) == [(1,), (1,)]
     job.catch_up(feed.deliver(rating(3, 1_800, delay=DAY_S), rating(4, 1_900, delay=DAY_S + 1)))
     job.catch_up(feed.deliver(rating(5, 9 * DAY_S)))
     assert rows_of(job.result().select("events")) == [(1,), (3,)]
-    assert rows_of(session.read.parquet(job.closed_path).select("events")) == [(3,)]
+    job.sittings.compact()
+    assert rows_of(job.sittings.uncombined().select("events")) == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("kind", [event_time.HourlyActivity, event_time.TrendingMovies, event_time.LiveSessions])
+def test_no_event_is_lost_when_deliveries_land_in_reverse_order(session, feed, awkward_dir, tmp_path, kind):
+    recorded = pq.read_table(f"{awkward_dir}/rating_feed.parquet").sort_by([("arrived_at", "descending")])
+    job, third = kind(session, f"{tmp_path}/job"), len(recorded) // 3 + 1
+    for start in range(0, len(recorded), third):
+        job.catch_up(feed.deliver(*(row.values() for row in recorded.slice(start, third).to_pylist())))
+    assert_same_rows(job.result(), run_sql(DEFINITIONS[kind], awkward_dir))
+    assert not Path(job.checkpoint, "state").exists()
+
+
+@pytest.mark.parametrize("kind", [live_gold.LiveGenreStats, change_log.RatingChangeLog, event_time.HourlyActivity])
+def test_a_batch_reads_no_more_after_ten_times_the_history(session, feed, tmp_path, kind):
+    stock = [frame(session, [(1, "One", "A", None)], SILVER_FILMS)] if kind is live_gold.LiveGenreStats else []
+    job, rows_read = kind(session, f"{tmp_path}/job", *stock), []
+    for day, history in ((0, range(1_000)), (2, range(1_000, 10_000))):
+        job.catch_up(feed.deliver(*(rating(film, day * DAY_S) for film in history)))
+        stream = feed.deliver(*(rating(film, (day + 1) * DAY_S, stars=day + 1) for film in range(50)))
+        rows_read.append(task_totals(session, lambda: job.catch_up(stream))["rows_read"])
+    assert rows_read[1] <= 1.1 * rows_read[0] < 1_000
 
 
 def test_a_row_from_the_future_does_not_make_other_rows_late(session, feed, tmp_path):
