@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.skew import find_heavy_keys, task_count
-from reeltally.session import SHARED_CODE_SETTINGS, default_settings
 from reeltally.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -43,7 +42,6 @@ def alternate(
     """
     partitions = task_count(links.sparkSession, links.count())
     with (
-        default_settings(links.sparkSession, SHARED_CODE_SETTINGS),
         _direction(links, "movie_id", "user_id", partitions) as to_users,
         _direction(links, "user_id", "movie_id", partitions) as to_films,
     ):

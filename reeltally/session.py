@@ -3,16 +3,18 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Lets the repeated stages of a loop run the same generated classes, which the JVM then compiles only once.
-SHARED_CODE_SETTINGS = {"spark.sql.codegen.useIdInClassName": "false"}
-
 RECOMMENDED_SETTINGS = {
-    **SHARED_CODE_SETTINGS,
+    # The repeated stages of a loop run the same generated classes, which the JVM then compiles only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A task with few folders writes them side by side instead of sorting, and times get statistics that readers use.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,7 +41,7 @@ def build_session(app_name: str = "reeltally", settings: Mapping[str, str] | Non
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL `settings` within the block only."""
+    """Apply SQL `settings` within the block only. They hold for the whole session, so keep this out of threads."""
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -69,5 +71,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A small job then fills the cores that a large one leaves idle. A failure is raised once all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,7 +1,9 @@
 """Learned models, judged on votes and labels that they were not shown."""
 
+import logging
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import partial
 from itertools import islice
 
@@ -11,17 +13,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.models.clustering import taste_segments
-from reeltally.models.factors import FactorSettings
+from reeltally.models.factors import ATTENTION_SETTINGS, Interactions
 from reeltally.models.genre_labels import genre_suggestions
 from reeltally.models.holdout import hold_out_latest
+from reeltally.models.least_squares import FactorSettings
 from reeltally.models.likes import like_probability
-from reeltally.models.ratings import RatingModel, rating_prediction
-from reeltally.models.recommender import learned_recommendations, similar_by_taste
+from reeltally.models.ratings import RATING_SETTINGS, RatingModel, rating_prediction
+from reeltally.models.recommender import fit_attention, learned_recommendations, recommend, similar_by_taste
 from reeltally.models.tuning import tune
-from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.operators.skew import HEAVY_KEY_ROWS_SETTING
+from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes, stored_votes
 from reeltally.session import run_together
 from reeltally.sources.schemas import MOVIES, RATINGS
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, session_with, write_tables
 
 SPLIT_SQL = """
 SELECT user_id, movie_id, rating, count(*) OVER (PARTITION BY user_id) >= 5
@@ -59,6 +63,22 @@ def split(small_dir):
     return votes[~votes.held], votes[votes.held]
 
 
+@pytest.fixture(params=["50000", "200"], ids=["whole ids", "split ids"])
+def either_spark(request, spark):
+    return session_with(spark, {HEAVY_KEY_ROWS_SETTING: request.param})
+
+
+@pytest.fixture
+def reported(caplog):
+    """The figures in the last line that the library logged."""
+    caplog.set_level(logging.INFO, "reeltally")
+    return lambda: [record for record in caplog.records if record.name.startswith("reeltally")][-1].args
+
+
+def matrix_of(vectors) -> pd.DataFrame:
+    return pd.DataFrame.from_dict(dict(vectors.collect()), orient="index").sort_index()
+
+
 def test_the_latest_vote_of_regular_users_is_held_out(spark, awkward_dir):
     training, held_out = hold_out_latest(load_votes(spark, awkward_dir))
     votes = table(SPLIT_SQL, awkward_dir)
@@ -66,12 +86,43 @@ def test_the_latest_vote_of_regular_users_is_held_out(spark, awkward_dir):
     assert pairs_of(training.toPandas()) == pairs_of(votes[~votes.held])
 
 
-def test_predicted_ratings_beat_the_mean(spark, small_dir, split):
+def test_predicted_ratings_beat_the_mean(either_spark, small_dir, split, reported):
     training, held_out = split
-    result = rating_prediction(spark, small_dir).toPandas()
+    result = rating_prediction(either_spark, small_dir).toPandas()
     assert len(result) == len(held_out) and pairs_of(result) == pairs_of(held_out)
     assert result.predicted.between(0.5, 5.0).all()
-    assert rmse(result.rating - result.predicted) <= 0.88 * rmse(result.rating - training.rating.mean())
+    error, error_of_mean = rmse(result.rating - result.predicted), rmse(result.rating - training.rating.mean())
+    assert error <= 0.88 * error_of_mean
+    assert reported() == pytest.approx((len(held_out), error, error_of_mean))
+
+
+@pytest.mark.parametrize("settings", [RATING_SETTINGS, ATTENTION_SETTINGS])
+def test_vectors_solve_their_equations_and_do_not_depend_on_how_votes_are_split(spark, splitting_spark, settings):
+    def fitted(session):
+        votes = two_camps(session)
+        with Interactions(votes, votes.withColumn("value", F.col("rating"))) as interactions:
+            return [matrix_of(side) for side in interactions.fit(replace(settings, iterations=2))]
+
+    splitting_spark.conf.set(HEAVY_KEY_ROWS_SETTING, "2")
+    (users, films), split_up = run_together(spark, partial(fitted, spark), partial(fitted, splitting_spark))
+    assert np.allclose(users, split_up[0], atol=1e-9) and np.allclose(films, split_up[1], atol=1e-9)
+
+    votes = two_camps(spark).where("user_id = 0").toPandas()
+    own, values = films.loc[votes.movie_id].to_numpy(), votes.rating.to_numpy()
+    matrix, right_side = own.T @ own, own.T @ values
+    if settings.confidence:
+        weights = settings.confidence * values
+        matrix, right_side = (films.T @ films).to_numpy() + (own.T * weights) @ own, own.T @ (1 + weights)
+    assert np.allclose(matrix @ users.loc[0] + settings.regularization * len(votes) * users.loc[0], right_side)
+
+
+def test_recommendations_are_the_best_of_all_unseen_films(spark, tiny_dir):
+    votes = stored_votes(spark, tiny_dir)
+    factors = fit_attention(votes, replace(ATTENTION_SETTINGS, iterations=2))
+    scores = (matrix_of(factors.users) @ matrix_of(factors.films).T).stack().drop(rows_of(votes))
+    found = recommend(factors, votes, votes.select("user_id")).toPandas().sort_values(["user_id", "place"])
+    assert np.allclose(found.score, scores.groupby(level=0).nlargest(10))
+    assert np.allclose(found.score, scores[list(zip(found.user_id, found.movie_id))])
 
 
 def test_tastes_are_learned_with_wide_ids_and_a_film_split_over_tasks(splitting_spark):
@@ -83,9 +134,9 @@ def test_tastes_are_learned_with_wide_ids_and_a_film_split_over_tasks(splitting_
     assert model.predict(strangers).first().predicted == pytest.approx(model.offsets.mean)
 
 
-def test_recommendations_are_unseen_varied_and_often_right(spark, small_dir, split):
+def test_recommendations_are_unseen_varied_and_often_right(either_spark, small_dir, split, reported):
     training, held_out = split
-    result = learned_recommendations(spark, small_dir).toPandas().sort_values(["user_id", "place"])
+    result = learned_recommendations(either_spark, small_dir).toPandas().sort_values(["user_id", "place"])
     lists = result.groupby("user_id")
     assert set(result.user_id) == set(held_out.user_id) and not pairs_of(result) & pairs_of(training)
     assert (lists.cumcount() + 1 == result.place).all() and (lists.movie_id.nunique() == 10).all()
@@ -98,7 +149,9 @@ def test_recommendations_are_unseen_varied_and_often_right(spark, small_dir, spl
         for user in held_out.user_id
         for film in islice((film for film in most_voted if (user, film) not in seen), 10)
     }
-    assert len(pairs_of(result) & pairs_of(held_out)) >= 0.8 * len(baseline & pairs_of(held_out))
+    rate, baseline_rate = (len(named & pairs_of(held_out)) / len(held_out) for named in (pairs_of(result), baseline))
+    assert rate >= 0.8 * baseline_rate
+    assert reported() == pytest.approx((rate, baseline_rate))
     assert result.movie_id.nunique() >= 2 * len({film for _, film in baseline})
 
 
@@ -181,6 +234,7 @@ def test_tuning_saves_the_settings_that_predict_later_periods_best(spark, tmp_pa
     assert set(report.regularization[report.chosen]) == {free.regularization}
     assert report.votes[report.chosen].sum() == pytest.approx(0.3 * votes.count(), rel=0.1)
 
-    model = RatingModel.load(spark, str(tmp_path))
+    (folder,) = set(report.model_folder.dropna())
+    model = RatingModel.load(spark, folder)
     assert model.settings == free
     assert model.predict(votes).agg(F.max(F.abs(F.col("rating") - F.col("predicted")))).first()[0] < 1.5
