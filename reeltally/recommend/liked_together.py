@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.skew import lookup
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, stored_likes
-from reeltally.session import shuffle_partitions
 from reeltally.workspace import materialize
 
 
@@ -53,19 +53,15 @@ def frequent_sets(likes: DataFrame, min_users: int = 10, one_user_in: int = 2_00
 
 
 def _holders_of_single_films(likes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per like of a film in a frequent pair, with all such likes of the user.
+    """One row per like of a film that begins frequent pairs, with those of its partners that the user likes too.
 
-    The support is a share of the users, so the number of these films does not grow with the data.
+    No step is keyed by the user alone. The rarer film begins a pair, so a film that everyone likes has few partners.
     """
-    paired_films = pairs.select(F.explode(F.array_append("stem", F.col("added"))).alias("movie_id")).distinct()
-    baskets = (
-        lookup(likes, paired_films, ["movie_id"], "semi")
-        .repartition(shuffle_partitions(likes.sparkSession), "user_id")
-        .groupBy("user_id")
-        .agg(F.collect_list("movie_id").alias("rest"))
-        .where(F.size("rest") > 2)
-    )
-    return baskets.withColumn("first", F.explode("rest")).select(F.array("first").alias("stem"), "rest")
+    partners = pairs.select(F.col("stem")[0].alias("movie_id"), "added")
+    offered = lookup(likes.select(*VOTE_KEY), partners, ["movie_id"])
+    held = offered.join(likes.select("user_id", F.col("movie_id").alias("added")), ["user_id", "added"], "semi")
+    holders = held.groupBy(*VOTE_KEY).agg(F.collect_list("added").alias("rest")).where(F.size("rest") > 1)
+    return holders.select(F.array("movie_id").alias("stem"), "rest")
 
 
 def _holders_of(level: DataFrame, stem_holders: DataFrame) -> DataFrame:

@@ -12,19 +12,22 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reeltally.operators import key_filter
+from reeltally.functions.matrices import as_lists
+from reeltally.operators import cooccurrence as film_pairs
+from reeltally.operators import key_filter, nearest
 from reeltally.operators.audiences import distinct_users
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.graphs import connected_components
-from reeltally.operators.nearest import nearest_vectors
+from reeltally.operators.nearest import nearest_vectors, top_products
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.ranking import number_rows, number_within
 from reeltally.operators.skew import find_heavy_keys
-from reeltally.operators.sparse_product import multiply_tile
+from reeltally.operators.sparse_product import multiply_stripe
 from reeltally.operators.unseen import first_unseen
 from reeltally.recommend import similar_users
 from reeltally.recommend.liked_together import frequent_sets
-from tests.support import assert_same_rows, frame, rows_of, session_with
+from reeltally.workspace import materialize
+from tests.support import assert_same_rows, final_plan, frame, rows_of, session_with, task_totals
 
 VOTES = "user_id long, movie_id long, rating double"
 
@@ -91,8 +94,10 @@ def test_windows_over_sliced_groups_equal_plain_windows(splitting_spark, reach):
     assert_same_rows(sliced.rows.select(*expected.columns), expected)
 
 
+@pytest.mark.parametrize("list_length", [5, 1_000])
 @pytest.mark.parametrize("session, min_common", [("spark", 3), ("splitting_spark", 1), ("splitting_spark", 4)])
-def test_cooccurrence_equals_counting_all_pairs(request, session, min_common):
+def test_cooccurrence_equals_counting_all_pairs(request, monkeypatch, session, min_common, list_length):
+    monkeypatch.setattr(film_pairs, "MAX_FILMS_PER_LIST", list_length)
     votes, products = skewed_votes(2), defaultdict(list)
     for history in histories(votes).values():
         for film, other in permutations(history, 2):
@@ -102,35 +107,65 @@ def test_cooccurrence_equals_counting_all_pairs(request, session, min_common):
     assert rows_of(pairs.select("movie_id", "other_movie_id", "common_users", "dot_product")) == expected
 
 
+def test_film_pairs_shuffle_about_as_many_rows_per_vote_with_twenty_times_the_data(spark, monkeypatch):
+    monkeypatch.setattr(film_pairs, "MULTIPLICATIONS_PER_STRIPE", 5_000)
+
+    def shuffled_per_vote(scale: int) -> float:
+        user, film = F.col("id") % (1_000 * scale), F.pmod(F.hash("id"), F.lit(300 * scale)).cast("long")
+        votes = spark.range(15_000 * scale).select(user, film).toDF("user_id", "movie_id")
+        votes = materialize(votes.distinct(), "votes")
+        return task_totals(spark, lambda: cooccurrence(votes, 8).count())["rows_shuffled"] / votes.count()
+
+    assert shuffled_per_vote(20) < 1.3 * shuffled_per_vote(1)
+
+
+def test_a_user_who_rated_everything_is_spread_over_tasks(uncoalesced, monkeypatch):
+    monkeypatch.setattr(film_pairs, "MAX_FILMS_PER_LIST", 10)
+    columns = "0L AS user_id", "id AS movie_id", "1D AS weight", "1L AS users", "400L AS films", "0Y AS spared_bits"
+    stripes = film_pairs._stripes(uncoalesced.range(400).selectExpr(*columns), blocks=16)
+    for task in (F.spark_partition_id(), F.col("block")):
+        loads = [load for _, load in stripes.groupBy(task).agg(F.sum(F.size("right.movie_id"))).collect()]
+        assert max(loads) < 0.3 * sum(loads)
+
+
 _WEIGHTS = st.dictionaries(st.integers(-3, 6), st.sampled_from([0.5, 1.0, 4.5]), min_size=1)
 
 
 @settings(deadline=None, database=None, derandomize=True)
 @given(users=st.lists(st.tuples(_WEIGHTS, _WEIGHTS), min_size=1, max_size=8), min_users=st.integers(1, 4))
-def test_a_tile_product_equals_nested_loops(users, min_users):
+def test_a_stripe_product_equals_nested_loops(users, min_users):
     products = defaultdict(list)
     for left, right in users:
         for film in left:
             for other in right:
-                products[film, other].append(left[film] * right[other])
+                if (film % 3, film) < (other % 3, other):
+                    products[film, other].append(left[film] * right[other])
 
-    def as_list(weights):
-        return [{"movie_id": film, "weight": weight} for film, weight in weights.items()]
+    def as_list(weights, **more):
+        plain = {"spared_bits": 0, **more}
+        return [{"popularity": film % 3, "movie_id": film, "weight": weights[film], **plain} for film in weights]
 
-    constants = {"min_users": min_users, "on_diagonal": False}
-    tile = pa.Table.from_pylist([{"left": as_list(a), "right": as_list(b), **constants} for a, b in users])
+    rows = [{"left": as_list(a, sharded=False), "right": pa.Table.from_pylist(as_list(b)).to_pydict()} for a, b in users]
     expected = sorted((*pair, len(terms), sum(terms)) for pair, terms in products.items() if len(terms) >= min_users)
-    assert rows_of(multiply_tile(tile)) == expected
+    assert rows_of(multiply_stripe(pa.Table.from_pylist(rows), min_users).drop_columns("partial")) == expected
 
 
 def test_a_key_filter_divides_a_table_and_passes_few_strangers(spark, monkeypatch):
     monkeypatch.setattr(key_filter, "FILTER_WORDS", 512)
-    table, wanted = spark.range(100_000), key_filter.KeyFilter(spark.range(1_000).selectExpr("int(id) AS id"), ["id"])
+    table, probe = spark.range(100_000), spark.range(1_000).selectExpr("int(id) AS id")
+    wanted = key_filter.KeyFilter(probe, ["id"])
     passed, others = rows_of(wanted.maybe_present(table)), rows_of(wanted.surely_absent(table))
-    assert passed[:1_000] == rows_of(wanted.probe) and len(passed) < 1_200
+    assert passed[:1_000] == rows_of(probe) and len(passed) < 1_200
     assert sorted(passed + others) == rows_of(table)
 
 
+def test_a_key_filter_for_too_many_keys_broadcasts_nothing(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_PROBE_ROWS", 9)
+    table, wanted = spark.range(100), key_filter.KeyFilter(spark.range(10), ["id"])
+    assert "Broadcast" not in final_plan(wanted.maybe_present(table))
+    assert wanted.maybe_present(table).count() == 100 and wanted.surely_absent(table).isEmpty()
+
+
 def test_distinct_users_equal_a_plain_distinct_count(spark):
     chance, votes = random.Random(7), frame(spark, skewed_votes(7), VOTES)
     members = [(film, group) for group in range(192) for film in chance.sample(range(30), 3)]
@@ -161,19 +196,43 @@ def test_unseen_films_are_found_however_deep_in_the_list(spark):
     assert rows_of(first_unseen(requests, lists, votes, "genre", 3).select("user_id", "place", "movie_id")) == expected
 
 
-def test_most_true_nearest_vectors_are_found_with_exact_similarities(spark):
-    chance = np.random.default_rng(4)
-    points = chance.normal(size=(40, 8)).repeat(50, axis=0) + 0.4 * chance.normal(size=(2_000, 8))
+def stored_vectors(spark, points: np.ndarray):
+    table = pa.table({"movie_id": np.arange(len(points)), "vector": as_lists(points)})
+    return materialize(spark.createDataFrame(table).repartition(8), "vectors")
+
+
+def test_the_nearest_of_200_000_vectors_are_those_of_brute_force(spark):
+    points = np.random.default_rng(4).normal(size=(200_000, 12))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    cosines = points @ points.T
-    np.fill_diagonal(cosines, -2)
-    true_pairs = {(film, other) for film, row in enumerate(np.argsort(-cosines)[:, :5]) for other in row}
-
-    vectors = frame(spark, enumerate(points.tolist()), "movie_id long, vector array<double>")
-    found = nearest_vectors(vectors, 5, block_rows=200).collect()
-    assert len(found) == len(true_pairs)
-    assert np.allclose([row.similarity for row in found], [cosines[row.movie_id, row.other_movie_id] for row in found])
-    assert len(true_pairs & {(row.movie_id, row.other_movie_id) for row in found}) >= 0.95 * len(true_pairs)
+    sampled = np.arange(0, len(points), 1_000)
+    cosines = points[sampled] @ points.T
+    cosines[np.arange(len(sampled)), sampled] = -2
+    best = np.argsort(-cosines)[:, :10]
+
+    found = nearest_vectors(stored_vectors(spark, points), 10).toPandas()
+    assert len(found) == 10 * len(points)
+    found = found[found.movie_id.isin(sampled)].sort_values(["movie_id", "place"])
+    assert found.other_movie_id.tolist() == best.ravel().tolist()
+    assert np.allclose(found.similarity, np.take_along_axis(cosines, best, axis=1).ravel())
+
+
+def test_top_products_equal_brute_force_with_any_lengths_equal_vectors_and_exclusions(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_QUERIES_PER_TILE", 60)
+    chance = np.random.default_rng(5)
+    items = chance.normal(size=(900, 4)) * chance.lognormal(size=(900, 1))
+    items[:300], items[300:320] = items[0], 0
+    queries = np.vstack([chance.normal(size=(150, 4)), np.zeros((1, 4)), items[:1]])
+    barred = chance.random((len(queries), len(items))) < 0.2
+    barred[0, 3:], barred[1] = True, True
+    scores = np.where(barred, -np.inf, queries @ items.T)
+
+    excluded = frame(spark, np.argwhere(barred).tolist(), "query long, item long")
+    found = top_products(stored_vectors(spark, queries), stored_vectors(spark, items), excluded, 5, block_rows=30)
+    found = found.toPandas().sort_values(["query", "place"])
+    best = -np.sort(-scores)[:, :5]
+    assert not found.duplicated(["query", "item"]).any()
+    assert np.allclose(found.score, best[np.isfinite(best)])
+    assert np.allclose(found.score, scores[found["query"], found.item])
 
 
 def test_frequent_sets_equal_counting_every_subset(splitting_spark):
