@@ -22,7 +22,7 @@ from reeltally.workspace import ship_library
 
 _MATCHES = "doc long, variant long, item_id long, edits int, start int, end int"
 _SPACE, _GAP = ord(" "), 0
-_TEXT_BYTES_PER_BATCH = 1 << 19
+_CHARS_PER_SEARCH = 1 << 19
 _HITS_PER_SORT = 1 << 20
 _BANDS_PER_ALIGNMENT = 1 << 12
 
@@ -61,7 +61,7 @@ def find_leaks(
     found = []
     for items in _blocks(benchmark, block_chars):
         index = spark.sparkContext.broadcast(PassageIndex(items, rule))
-        matches = map_batches(texts, functools.partial(_search, index), _MATCHES, _TEXT_BYTES_PER_BATCH)
+        matches = map_batches(texts, functools.partial(_search, index), _MATCHES, _CHARS_PER_SEARCH)
         found.append(store(matches, "leaks"))
         index.unpersist()
     matches = functools.reduce(DataFrame.unionByName, found).groupBy(*KEY, "item_id")
@@ -118,10 +118,11 @@ class PassageIndex:
 
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
         """Rows of (passage, edits, start, end) for `text`, which has a margin of gaps at both ends."""
-        for bands in self._promising_bands(text):
-            for first in range(0, len(bands), _BANDS_PER_ALIGNMENT):
-                some = bands[first : first + _BANDS_PER_ALIGNMENT]
-                yield self._align(text, some >> 32, some & 0xFFFFFFFF)
+        for offset in range(0, len(text), _CHARS_PER_SEARCH):
+            for bands in self._promising_bands(text[offset : offset + _CHARS_PER_SEARCH + self.margin], offset):
+                for first in range(0, len(bands), _BANDS_PER_ALIGNMENT):
+                    some = bands[first : first + _BANDS_PER_ALIGNMENT]
+                    yield self._align(text, some >> 32, some & 0xFFFFFFFF)
 
     @property
     def margin(self) -> int:
@@ -137,13 +138,13 @@ class PassageIndex:
             hashes *= np.uint32(0x9E3779B1)
         return hashes >> np.uint32(32 - self.slot_bits)
 
-    def _promising_bands(self, text: np.ndarray) -> Iterator[np.ndarray]:
+    def _promising_bands(self, text: np.ndarray, offset: int) -> Iterator[np.ndarray]:
         """The passage and first diagonal, packed like postings, of the bands that meet the lemma's bound."""
         slots = self._slots(text)
         positions = np.flatnonzero(self.occupied.take(slots) & (text[: len(slots)] != _GAP))
         firsts = self.offsets.take(slots[positions])
         counts = self.offsets.take(slots[positions] + 1) - firsts
-        hits_before = offsets_of(counts)
+        positions, hits_before = positions + offset, offsets_of(counts)
         cuts = np.unique(np.searchsorted(hits_before, np.arange(0, hits_before[-1], _HITS_PER_SORT), "right") - 1)
         for start, stop in zip(cuts, [*cuts[1:] + self.margin, len(positions)]):
             part = slice(start, stop)

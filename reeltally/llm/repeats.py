@@ -35,6 +35,7 @@ from reeltally.llm.batches import (
 from reeltally.llm.documents import KEY, document_key, store, whole_text, with_figures
 from reeltally.llm.suffix_array import suffix_arrays
 from reeltally.operators.skew import lookup
+from reeltally.workspace import discard
 
 # Level by level, the most windows in a segment. It is also the number of substrings that an anchor is chosen from.
 _SEGMENT_WINDOWS = (64, 8, 1)
@@ -42,7 +43,7 @@ _SEGMENT_WINDOWS = (64, 8, 1)
 # A stretch of windows is one number: its start times this, plus its length.
 _STRETCH = 128
 
-_HASHED_BYTES = 1 << 18
+_PIECE_BYTES = 1 << 18
 _SORTED_BYTES = 1 << 21
 _ORIGIN = (*KEY, "start")
 _SEGMENTS = "anchor long, segment binary, recurs boolean, doc long, variant long, start long"
@@ -64,13 +65,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, anchor_limit: int = 16
     if min_bytes < 1 or anchor_limit < 1:
         raise ValueError("The window length and the anchor limit must be positive.")
     widths = sorted({min(width, max(1, 2 * min_bytes // 3)) for width in _SEGMENT_WINDOWS}, reverse=True)
-    texts = docs.select(*document_key(), whole_text().alias("segment"))
-    unique = _per_document(_unique_stretches(texts, min_bytes, widths[0]))
+    pieces = _pieces(docs, min_bytes)
+    unique = _per_piece(_unique_stretches(pieces, min_bytes, widths[0]))
 
-    pending, groups = lookup(texts, unique, KEY, "left").withColumn("start", F.lit(0)), []
+    pending, tables, groups = lookup(pieces, unique, _ORIGIN, "left"), [], []
     for width in widths:
         cut = functools.partial(_cut_segments, min_bytes=min_bytes, width=width)
-        segments = _earliest_copies(map_batches(pending, cut, _SEGMENTS, _HASHED_BYTES))
+        tables.append(segments := _earliest_copies(map_batches(pending, cut, _SEGMENTS, _PIECE_BYTES)))
         sizes = segments.groupBy("anchor").count()
         crowded = store(sizes.where(F.col("count") > anchor_limit).select("anchor"), "crowded") if width > 1 else None
         if crowded is None or crowded.isEmpty():
@@ -81,30 +82,42 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, anchor_limit: int = 16
 
     by_anchor = functools.reduce(DataFrame.unionByName, groups).repartition("anchor").groupBy("anchor")
     gathered = by_anchor.agg(F.sort_array(F.collect_list(F.struct(*_ORIGIN, "segment", "recurs"))).alias("segments"))
-    first = map_batches(gathered, functools.partial(_find_originals, min_bytes=min_bytes), _STRETCHES, _SORTED_BYTES)
-    originals = unique.unionByName(_per_document(first)).groupBy(*KEY)
+    sort = functools.partial(_find_originals, min_bytes=min_bytes)
+    originals = unique.unionByName(_per_piece(map_batches(gathered, sort, _STRETCHES, _SORTED_BYTES))).groupBy(*KEY)
+    discard(*tables)
+
     joined, found = with_figures(docs, originals.agg(F.flatten(F.collect_list("stretches")).alias("stretches")))
     source = F.struct(whole_text().alias("text"), F.col(found)["stretches"].alias("stretches"))
     return with_batch_columns(joined, source, functools.partial(_cut_out, min_bytes=min_bytes), _RESULT).drop(found)
 
 
-def _unique_stretches(texts: DataFrame, min_bytes: int, width: int) -> DataFrame:
+def _pieces(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts in pieces of bounded length, each a `segment` with its `start`. Every window lies in exactly one."""
+    texts = docs.select(*document_key(), whole_text().cast("binary").alias("text"))
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - min_bytes, F.lit(0)), F.lit(_PIECE_BYTES))
+    piece = F.col("text").substr(F.col("start") + 1, F.lit(_PIECE_BYTES + min_bytes - 1))
+    pieces = texts.withColumn("start", F.explode(starts))
+    return pieces.select(*KEY, F.col("start").cast("long"), piece.alias("segment"))
+
+
+def _unique_stretches(pieces: DataFrame, min_bytes: int, width: int) -> DataFrame:
     """The segments whose anchor occurs nowhere else. One aggregate finds them, so a hot anchor costs nothing."""
 
     def anchors(batch: pa.RecordBatch) -> dict:
         rows, starts, lengths, anchor, recurs = _segments(*flat_bytes(batch["segment"]), min_bytes, width)
-        owners = {name: batch[name].take(rows) for name in KEY}
-        return {"anchor": anchor, "uses": 1 + recurs, **owners, "stretch": starts * _STRETCH + lengths}
+        stretch = (batch["start"].to_numpy()[rows] + starts) * _STRETCH + lengths
+        return {"anchor": anchor, "uses": 1 + recurs, "stretch": stretch} | {key: batch[key].take(rows) for key in KEY}
 
-    uses = map_batches(texts, anchors, f"anchor long, uses int, {_STRETCHES}", _HASHED_BYTES).groupBy("anchor")
+    uses = map_batches(pieces, anchors, f"anchor long, uses int, {_STRETCHES}", _PIECE_BYTES).groupBy("anchor")
     counted = uses.agg(F.sum("uses").alias("uses"), *(F.max(name).alias(name) for name in (*KEY, "stretch")))
     return counted.where(F.col("uses") == 1)
 
 
-def _per_document(stretches: DataFrame) -> DataFrame:
-    """A list per document. Its stretches lie scattered, so collecting them before the shuffle would gain nothing."""
-    by_document = stretches.select(*KEY, "stretch").repartition(*KEY).groupBy(*KEY)
-    return store(by_document.agg(F.collect_list("stretch").alias("stretches")), "stretches")
+def _per_piece(stretches: DataFrame) -> DataFrame:
+    """A list per piece. Its stretches lie scattered, so collecting them before the shuffle would gain nothing."""
+    start = F.floor(F.col("stretch") / (_STRETCH * _PIECE_BYTES)) * _PIECE_BYTES
+    by_piece = stretches.select(*KEY, start.alias("start"), "stretch").repartition(*_ORIGIN).groupBy(*_ORIGIN)
+    return store(by_piece.agg(F.collect_list("stretch").alias("stretches")), "stretches")
 
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:
@@ -143,7 +156,7 @@ def _sliding(values: np.ndarray, length: int, combine: Callable[..., np.ndarray]
 
 
 def _cut_segments(batch: pa.RecordBatch, min_bytes: int, width: int) -> dict:
-    """The segments of whole texts, less their unique `stretches`, or the finer segments of crowded ones."""
+    """The segments of pieces, less their unique `stretches`, or the finer segments of crowded ones."""
     data, offsets = flat_bytes(batch["segment"])
     rows, starts, lengths, anchors, recurs = columns = _segments(data, offsets, min_bytes, width)
     if "stretches" in batch.schema.names:

@@ -7,7 +7,7 @@ or six. So each fingerprint is filed under (segment, index of the next segment)
 """
 
 import functools
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from reeltally.operators.skew import lookup
 MAX_DISTANCE = 2
 
 _SEED = 42
+_SHINGLES_PER_STEP = 50_000
 _SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
 # The (23, 12) Golay code and its generator polynomial x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
@@ -83,10 +84,12 @@ def fingerprint(text: str, shingle_words: int) -> int:
     Words are separated by ASCII white space, with A-Z in lower case. A text of too few words is one shingle.
     """
     words = text.encode().lower().split()
-    shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))))
-    hashes = b"".join([xxhash.xxh64_digest(b" ".join(shingle), _SEED) for shingle in shingles])
-    bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
-    return int.from_bytes(np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes(), signed=True)
+    shingles = zip(*(islice(words, shift, None) for shift in range(min(shingle_words, len(words)))))
+    ones, count = np.zeros(64, np.int64), 0
+    while hashes := [xxhash.xxh64_digest(b" ".join(one), _SEED) for one in islice(shingles, _SHINGLES_PER_STEP)]:
+        ones += np.unpackbits(np.frombuffer(b"".join(hashes), np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
+    return int.from_bytes(np.packbits(2 * ones > count).tobytes(), signed=True)
 
 
 def find_links(nodes: DataFrame, max_distance: int, bucket_limit: int) -> DataFrame:

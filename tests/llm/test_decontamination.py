@@ -73,10 +73,11 @@ def test_an_empty_benchmark_leaves_everything_clean(session):
     assert rows_of(flagged.select("contaminated")) == [(False,)]
 
 
-def test_no_match_is_lost_where_the_hits_are_cut_into_parts(monkeypatch):
+def test_no_match_is_lost_where_a_text_and_its_hits_are_cut_into_parts(monkeypatch):
     item = re.sub(r"\W", "", prose("item", 10))
     index = PassageIndex([(7, item)], MatchRule())
     text = "\0" * index.margin + "".join(prose(seed, 30) + item for seed in range(20)) + "\0" * index.margin
     monkeypatch.setattr(decontamination, "_HITS_PER_SORT", 7)
+    monkeypatch.setattr(decontamination, "_CHARS_PER_SEARCH", 333)
     matches = np.concatenate(list(index.search(np.array([*map(ord, text)], np.uint32))))
     assert set(matches[matches[:, 1] == 0][:, 2]) == {match.start() for match in re.finditer(item, text)}

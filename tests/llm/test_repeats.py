@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from reeltally.llm import repeats
 from reeltally.llm.batches import flat_bytes
 from reeltally.llm.repeats import remove_repeats
 from reeltally.llm.suffix_array import suffix_arrays
@@ -48,15 +49,16 @@ def test_exactly_a_hundred_shared_bytes_go_and_matches_do_not_cross_documents(se
     assert outcome(rows)[2] == (103, 100, [(2, 102)], "é]".encode())
 
 
-@pytest.mark.parametrize("min_bytes, anchor_limit", [(100, 16), (100, 1), (12, 2), (1, 16)])
-def test_removal_equals_remembering_every_window(session, sample_texts, min_bytes, anchor_limit):
+@pytest.mark.parametrize("min_bytes, limit, piece", [(100, 16, 1 << 18), (100, 1, 256), (12, 2, 64), (1, 16, 1_024)])
+def test_removal_equals_remembering_every_window(session, sample_texts, monkeypatch, min_bytes, limit, piece):
+    monkeypatch.setattr(repeats, "_PIECE_BYTES", piece)
     chance, base, banner = random.Random(2), prose("base", 80), prose("banner", 13)
     variants = [base[: chance.randrange(500)] + chance.choice("#é") + base[chance.randrange(500) :] for _ in range(60)]
     framed = [f"{prose(seed, 9)} {banner} {prose(-seed, 9)}" for seed in range(1, 120)]
     periodic = [prose(seed, 3) + prose("unit", 30)[: chance.randint(1, 120)] * 6 for seed in range(30)]
     texts = [*ODD_TEXTS, *variants, *framed, *periodic, base, base, *sample_texts[:25]]
     chance.shuffle(texts)
-    rows = in_order(remove_repeats(documents(session, texts), min_bytes, anchor_limit))
+    rows = in_order(remove_repeats(documents(session, texts), min_bytes, limit))
     assert outcome(rows) == by_remembering_every_window(texts, min_bytes)
 
 
