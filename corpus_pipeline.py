@@ -5,6 +5,7 @@ return the columns of `documents` and leave out any others. An empty table passe
 `doc_id`, `lang`, `source` and `n_chars` remove no row.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from reeltally.llm.documents import read_table
 from reeltally.llm.quality_rules import apply_quality_rules
 from reeltally.llm.secret_scan import scan_secrets
 from reeltally.llm.simhash import drop_near_duplicates
+from reeltally.session import build_session
 from reeltally.workspace import materialize_alone
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
     return docs.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")}).select(*COLUMNS)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--out", required=True, metavar="FOLDER", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
