@@ -20,7 +20,7 @@ TABLES = {
 
 # The columns that `document_key` makes. Documents are ordered by them.
 KEY = ("doc", "variant")
-NULL_ID = 2**63 - 1
+_NULL_ID = 2**63 - 1
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -37,7 +37,7 @@ def whole_text() -> Column:
 
 def document_key(*also: Column) -> list[Column]:
     """Two columns without nulls that tell documents apart: the id, and a hash of the text and of `also`."""
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID))
+    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     return [doc.alias("doc"), F.xxhash64(F.coalesce(F.col("text"), F.lit("")), *also).alias("variant")]
 
 

@@ -29,6 +29,7 @@ _PUBLIC_ID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MIN_MEAN_NAME_PART = 4
 
+_CHARS_PER_CALL = 1_000
 _SCHEMA = "secrets array<struct<kind: string, start: int, end: int>>, redacted_text string"
 
 Span = tuple[str, int, int]
@@ -55,7 +56,7 @@ def scan_secrets(
     candidates = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
 
     def is_random(word: str) -> bool:
-        return not _is_known(word) and len(word) < max_chars_per_token * len(_encoding(rank_file).encode_ordinary(word))
+        return not _is_known(word) and len(word) < max_chars_per_token * _token_count(word, _encoding(rank_file))
 
     def scan(text: str) -> tuple[list[Span], str]:
         random = (("random", *match.span()) for match in candidates.finditer(text) if is_random(match[0]))
@@ -91,6 +92,12 @@ def _is_known(word: str) -> bool:
     return sum(map(len, parts)) >= _MIN_MEAN_NAME_PART * len(parts)
 
 
+def _token_count(word: str, encoding: tiktoken.Encoding) -> int:
+    """A long word is counted in parts, because the cost of BPE can grow with the square of a piece's length."""
+    starts = range(0, len(word), _CHARS_PER_CALL)
+    return sum(len(encoding.encode_ordinary(word[start : start + _CHARS_PER_CALL])) for start in starts)
+
+
 @functools.lru_cache(maxsize=2)
 def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     ranks = parse_ranks(rank_file)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import map_batches, with_row_columns
-from reeltally.llm.documents import KEY, NULL_ID, document_key, store, whole_text
+from reeltally.llm.documents import KEY, document_key, store, whole_text
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.skew import lookup
 
@@ -48,15 +48,16 @@ def near_duplicate_groups(
     prints = store(prints.drop("text"), "fingerprints")
 
     # Copies share a fingerprint, so from here on a group of them of any size is one node.
-    nodes = store(prints.groupBy("node").agg(F.min(F.struct(*KEY)).alias("first")), "distinct-fingerprints")
+    first = F.min(F.struct(F.struct(*KEY).alias("key"), "doc_id"))
+    nodes = store(prints.groupBy("node").agg(first.alias("first")), "distinct-fingerprints")
     links = find_links(nodes.select("node"), max_distance, bucket_limit)
     labelled = store(connected_components(nodes, links), "labelled-fingerprints")
     leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"))
     return lookup(prints, lookup(labelled, leaders, ["label"]), ["node"]).select(
         "doc_id",
         F.col("node").alias("fingerprint"),
-        F.nullif("leader.doc", F.lit(NULL_ID)).alias("component_id"),
-        (F.struct(*KEY) == F.col("leader")).alias("representative"),
+        F.col("leader.doc_id").alias("component_id"),
+        (F.struct(*KEY) == F.col("leader.key")).alias("representative"),
         *KEY,
     )
 
