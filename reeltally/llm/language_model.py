@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import chain_hashes, flat_lists, list_array, map_batches, offsets_of, ranges, runs
 from reeltally.llm.documents import store, whole_text
 from reeltally.session import shuffle_partitions
+from reeltally.workspace import discard
 
 _BLOCK_BYTES = 6 << 20
 _WORDS_PER_SHARD = 1 << 20
@@ -55,6 +56,7 @@ def score_documents(
         counts = _count_table(_exploded(counted, length, shards), least)
         joined = _join_counts(_exploded(blocks, length, shards), counts)
         replies.append(store(joined.withColumn("length", F.lit(length)), "joined-counts"))
+        discard(counts)
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _sum_scores(block, counts, order, backoff, corpus_words, leave_out)
@@ -65,7 +67,10 @@ def score_documents(
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
-    """Tokenize once: a row per block of documents, with its words as indexes into its own table of word hashes."""
+    """Tokenize once: a row per block of documents, with its words as indexes into its own table of word hashes.
+
+    The indexes are stored byte by byte, first all lowest bytes and so on, because the high ones then compress away.
+    """
 
     def tokenize(batch: pa.RecordBatch) -> dict:
         pieces = pc.ascii_split_whitespace(pc.utf8_lower(batch["text"]))
@@ -77,7 +82,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
             "lengths": [np.bincount(pieces.value_parent_indices().filter(real), minlength=len(batch))],
             "n_words": [len(words)],
             "vocabulary": [b"".join(map(xxhash.xxh3_64_digest, spellings))],
-            "words": [words.indices.to_numpy().tobytes()],
+            "words": [words.indices.to_numpy().view(np.uint8).reshape(-1, 4).tobytes("F")],
         }
 
     blocks = map_batches(docs.withColumn("text", whole_text()), tokenize, _BLOCKS, _BLOCK_BYTES)
@@ -91,7 +96,8 @@ def _total_words(blocks: DataFrame) -> int:
 def _ngrams(block: pa.RecordBatch | pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every n-gram of one block that stays within a document, and the position of its last word."""
     vocabulary = np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)
-    words = vocabulary.take(np.frombuffer(block["words"][0].as_py(), np.int32))
+    index_bytes = np.frombuffer(block["words"][0].as_py(), np.uint8).reshape(4, -1)
+    words = vocabulary.take(np.stack(index_bytes, axis=1).view(np.int32).ravel())
     lengths, _ = flat_lists(block["lengths"])
     hashes = words
     for shift in range(1, length):
