@@ -145,7 +145,10 @@ def test_a_stripe_product_equals_nested_loops(users, min_users):
         plain = {"spared_bits": 0, **more}
         return [{"popularity": film % 3, "movie_id": film, "weight": weights[film], **plain} for film in weights]
 
-    rows = [{"left": as_list(a, sharded=False), "right": pa.Table.from_pylist(as_list(b)).to_pydict()} for a, b in users]
+    rows = [
+        {"left": as_list(left, sharded=False), "right": pa.Table.from_pylist(as_list(right)).to_pydict()}
+        for left, right in users
+    ]
     expected = sorted((*pair, len(terms), sum(terms)) for pair, terms in products.items() if len(terms) >= min_users)
     assert rows_of(multiply_stripe(pa.Table.from_pylist(rows), min_users).drop_columns("partial")) == expected
 
