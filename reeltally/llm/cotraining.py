@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import with_batch_columns, with_row_columns
 from reeltally.llm.documents import store, whole_text
 from reeltally.llm.views import ViewClassifier, calibrate, content_view, metadata_view, probability
-from reeltally.operators.skew import lookup
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ class TrainingPlan:
     """How much the classifiers are fitted on. These bounds are all that is ever held outside the executors.
 
     `max_labelled` labelled documents are drawn by a hash of their ids, and every `calibration_step`th of them is kept
-    for calibration. In each of the `rounds`, either view judges all unlabelled documents and hands the other about
+    for calibration. In each of the `rounds`, either view judges all other documents and hands the other about
     `pseudo_labels` of those on which it has `confidence`, in the proportions of the classes.
     """
 
@@ -38,11 +37,10 @@ class TrainingPlan:
 
 @dataclass(frozen=True)
 class CoTrainedModel:
-    """Calibrated classifiers by view, the weights and intercept that combine them, and the labels each was handed."""
+    """Calibrated classifiers by view, and the weights and intercept that combine their log-odds."""
 
     classifiers: dict[str, ViewClassifier]
     blend: np.ndarray
-    pseudo_labels: dict[str, int]
 
 
 def classify_documents(
@@ -62,8 +60,8 @@ def classify_documents(
     id, are ignored; of several for one id the majority counts, and a tie is no label. With no labels all scores are
     0.5. Repeated rows get the same scores, other columns are ignored, and an empty table gives an empty table.
     """
-    features = document_views(docs, labels, targets, metadata)
-    models = [co_train(features, f"label_{place}", plan) for place in range(len(targets))]
+    features = document_views(docs, metadata)
+    models = [co_train(features, labels.select("doc_id", target), plan) for target in targets]
 
     def score(views: pa.StructArray) -> list[np.ndarray]:
         columns = []
@@ -77,27 +75,23 @@ def classify_documents(
     return scored.select("doc_id", *names)
 
 
-def document_views(docs: DataFrame, labels: DataFrame, targets: Sequence[str], metadata: Sequence[str]) -> DataFrame:
-    """The stored `VIEWS` of every row, with its `doc_id` and a boolean or null `label_<i>` for the i-th target."""
+def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
+    """The stored `VIEWS` of every row, with its `doc_id`."""
 
     def both_views(page: dict) -> tuple[bytes, bytes]:
         text = page.pop("text")
         return content_view(text), metadata_view(text, page)
 
-    page = F.struct(whole_text().alias("text"), *metadata).alias("page")
-    pages = docs.select(F.col("doc_id").cast("long"), page)
-    views = with_row_columns(pages, F.col("page"), both_views, "content binary, metadata binary").drop("page")
-    majorities = (F.nullif(F.avg(F.col(target).cast("int")), F.lit(0.5)) > 0.5 for target in targets)
-    agreed = labels.groupBy("doc_id").agg(*(label.alias(f"label_{place}") for place, label in enumerate(majorities)))
-    return store(lookup(views, agreed, ["doc_id"], "left"), "views")
+    pages = docs.select(F.col("doc_id").cast("long"), F.struct(whole_text().alias("text"), *metadata).alias("page"))
+    views = with_row_columns(pages, F.col("page"), both_views, "content binary, metadata binary")
+    return store(views.drop("page"), "views")
 
 
-def co_train(features: DataFrame, label: str, plan: TrainingPlan) -> CoTrainedModel:
-    """Train both views on the column `label` of `document_views`, letting each teach the other."""
-    labelled = features.where(F.col(label).isNotNull()).select("doc_id", *VIEWS, label)
-    drawn = _draw(seed=0) < 1.1 * plan.max_labelled / max(labelled.count(), 1)
-    sample = _collect(labelled.where(drawn), plan.max_labelled, seed=0)
-    truth = sample.field(label).to_numpy(zero_copy_only=False).astype(bool)
+def co_train(features: DataFrame, labels: DataFrame, plan: TrainingPlan) -> CoTrainedModel:
+    """Train both `document_views` on `labels`, which has an id and a 0 or 1, letting each teach the other."""
+    drawn = F.broadcast(_drawn_labels(features, labels, plan.max_labelled))
+    sample = _collect(features.join(drawn, "doc_id"), plan.max_labelled, seed=0)
+    truth = sample.field("label").to_numpy(zero_copy_only=False).astype(bool)
     held_out = np.arange(len(sample)) % plan.calibration_step == 0
     checks, check_truth = sample.filter(held_out), truth[held_out]
     lessons = {view: [(sample.field(view).filter(~held_out), truth[~held_out])] for view in VIEWS}
@@ -108,18 +102,28 @@ def co_train(features: DataFrame, label: str, plan: TrainingPlan) -> CoTrainedMo
         return classifier.calibrated(checks.field(view), check_truth)
 
     classifiers = {view: train(view) for view in VIEWS}
-    unlabelled = features.where(F.col(label).isNull()).select("doc_id", *VIEWS)
+    unlabelled = features.join(drawn, "doc_id", "anti")
     for round_number in range(1, plan.rounds + 1):
         chosen = _pseudo_labels(unlabelled, classifiers, (truth.sum() + 1) / (len(truth) + 2), plan, round_number)
         for teacher, student in zip(VIEWS, reversed(VIEWS)):
             taught = chosen.filter(chosen.field(f"{teacher}_says").is_valid())
             answers = taught.field(f"{teacher}_says").to_numpy(zero_copy_only=False).astype(bool)
-            lessons[student].append((taught.field(student), answers))
-        classifiers = {view: train(view) for view in VIEWS}
+            if len(answers):
+                lessons[student].append((taught.field(student), answers))
+                classifiers[student] = train(student)
 
     received = {view: sum(len(answers) for _, answers in lessons[view][1:]) for view in VIEWS}
     log.info("Co-trained on %d labelled documents; pseudo-labels received: %s", len(truth), received)
-    return CoTrainedModel(classifiers, calibrate(_log_odds(classifiers, checks), check_truth), received)
+    return CoTrainedModel(classifiers, calibrate(_log_odds(classifiers, checks), check_truth))
+
+
+def _drawn_labels(features: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """The majority `label` of at most `limit` documents, so few that the views need no shuffle to meet them."""
+    majority = F.nullif(F.avg(F.col("label").cast("int")), F.lit(0.5)) > 0.5
+    agreed = labels.toDF("doc_id", "label").groupBy("doc_id").agg(majority.alias("label")).dropna()
+    usable = store(agreed.join(features.select("doc_id").distinct(), "doc_id", "semi"), "labels")
+    drawn = usable.where(_draw(seed=0) < 1.1 * limit / max(usable.count(), 1))
+    return store(drawn.orderBy(_draw(seed=0)).limit(limit), "drawn-labels")
 
 
 def _pseudo_labels(

@@ -91,12 +91,13 @@ class ViewClassifier:
     @classmethod
     def fit(cls, views: pa.Array, labels: np.ndarray) -> "ViewClassifier":
         """Fit by gradient descent with a step size per feature; the weaker a feature, the more it is damped."""
-        share, (rows, slots) = (labels.sum() + 1) / (len(labels) + 2), _unpacked(views)
+        share, (slots, sizes) = (labels.sum() + 1) / (len(labels) + 2), _unpacked(views)
         intercept = math.log(share / (1 - share))
-        seen, ones = np.bincount(slots, minlength=_SLOTS) + _DAMPING, np.bincount(slots, labels[rows], _SLOTS)
-        ones = ones + _DAMPING * share
+        seen = np.bincount(slots, minlength=_SLOTS) + _DAMPING
+        ones = np.bincount(slots[labels.repeat(sizes)], minlength=_SLOTS) + _DAMPING * share
         telling = np.abs(ones - share * seen) > _MIN_EVIDENCE * np.sqrt(share * (1 - share) * seen)
-        rows, (used, columns) = rows[telling[slots]], np.unique(slots[telling[slots]], return_inverse=True)
+        used, entries = np.flatnonzero(telling), np.flatnonzero(telling[slots])
+        rows, columns = np.searchsorted(sizes.cumsum(), entries, "right"), telling.cumsum()[slots[entries]] - 1
         scales = np.abs(np.log(ones / (seen - ones)) - intercept)[used]
 
         # The last coefficient is the intercept.
@@ -110,8 +111,8 @@ class ViewClassifier:
         return cls(np.bincount(used, coefficients[:-1], _SLOTS), coefficients[-1])
 
     def log_odds(self, views: pa.Array) -> np.ndarray:
-        rows, slots = _unpacked(views)
-        return self.intercept + np.bincount(rows, self.weights[slots], len(views))
+        slots, sizes = _unpacked(views)
+        return self.intercept + np.bincount(np.arange(len(views)).repeat(sizes), self.weights[slots], len(views))
 
     def calibrated(self, views: pa.Array, labels: np.ndarray) -> "ViewClassifier":
         """The same classifier, rescaled on rows that it was not fitted on."""
@@ -120,6 +121,6 @@ class ViewClassifier:
 
 
 def _unpacked(views: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and slot of every feature."""
+    """The slots of all views, end to end, and how many each has."""
     data, offsets = flat_bytes(views)
-    return np.arange(len(views)).repeat(np.diff(offsets) // 2), data.view(np.uint16)
+    return data.view(np.uint16), np.diff(offsets) // 2

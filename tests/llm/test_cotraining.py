@@ -32,11 +32,11 @@ def test_each_view_learns_from_the_other_what_the_labels_do_not_show(session):
         text = " ".join(f"{topic}{'xy'[good]}{chance.choice('abcdefghijkl')}" for _ in range(20))
         pages.append((number, text, "en", f"{site}-{good}", len(text)))
     labels = frame(session, [(number, number % 2) for number in range(400)], LABELS)
-    views = document_views(frame(session, pages, TABLES["documents"]), labels, ["quality"], ["source"])
+    views = document_views(frame(session, pages, TABLES["documents"]), ["source"])
     unfamiliar = views.where("doc_id >= 1200").toArrow().combine_chunks().to_batches()[0]
 
     def accuracies(rounds: int) -> list[float]:
-        model, good = co_train(views, "label_0", TrainingPlan(rounds=rounds)), unfamiliar["doc_id"].to_numpy() % 2
+        model, good = co_train(views, labels, TrainingPlan(rounds=rounds)), unfamiliar["doc_id"].to_numpy() % 2
         return [((one.log_odds(unfamiliar[view]) > 0) == good).mean() for view, one in model.classifiers.items()]
 
     assert max(accuracies(rounds=0)) < 0.65
