@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "x",
     "Two words",
     "naïve ÉCOLE İstanbul ß 日本語 🎬🎬 é ٣½",
-    "nul\x00inside\x1c\x85\xa0 　 spaces\x0b\x0c end ",
+    "nul\x00inside\x1c\x85\xa0 \u3000 spaces\x0b\x0c end ",
     "it's we'll 'RE ''s <|endoftext|> <|endof",
     "a" * 3_000,
     "echo " * 900,

@@ -13,7 +13,7 @@ from reeltally.llm.transducer import CountingTransducer
 from reeltally.llm.vocabulary import TOKENIZER_FILE, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
 
-PIECES = [*" \n\t\xa0　\x1c'<|>strevlmd1!é日🎬-=", "  ", "'re", "aaa", "The", "<|endoftext|>", "<|endoftext|"]
+PIECES = [*" \n\t\xa0\u3000\x1c'<|>strevlmd1!é日🎬-=", "  ", "'re", "aaa", "The", "<|endoftext|>", "<|endoftext|"]
 
 
 @pytest.fixture(scope="module")
