@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import map_batches, offsets_of, ranges, runs
-from reeltally.llm.documents import KEY, attach, document_key, store, whole_text
-from reeltally.operators.skew import lookup
+from reeltally.llm.documents import KEY, attach, document_key, store, whole_text, without
 from reeltally.workspace import ship_library
 
 _MATCHES = "doc long, variant long, item_id long, edits int, start int, end int"
@@ -83,9 +82,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
     """The rows of `docs`, unchanged, that `flag_contaminated` finds clean."""
-    leaking = store(find_leaks(docs, benchmark, rule).select(*KEY).distinct(), "leaking")
-    rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return lookup(rows, leaking, KEY, "left_anti").select("row.*")
+    return without(docs, store(find_leaks(docs, benchmark, rule).select(*KEY).distinct(), "leaking"))
 
 
 class PassageIndex:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from reeltally.operators.key_filter import KeyFilter
+from reeltally.operators.skew import lookup
 from reeltally.session import default_settings
 from reeltally.sources.schemas import schema_of
 from reeltally.workspace import materialize
@@ -67,6 +69,16 @@ def attach(docs: DataFrame, figures: DataFrame, defaults: Mapping[str, Column])
     return joined.withColumns(columns).drop(found)
 
 
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `document_key` is not among the stored `keys`.
+
+    Up to the size that a key filter takes, the texts that clearly stay are not shuffled.
+    """
+    rows, listed = docs.select(*document_key(), F.struct("*").alias("row")), KeyFilter(keys, KEY)
+    cleared = lookup(listed.maybe_present(rows), keys, KEY, "left_anti")
+    return listed.surely_absent(rows).unionByName(cleared).select("row.*")
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared scratch folder and free the shuffle files behind them, which can rival the corpus."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):

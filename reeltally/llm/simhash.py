@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import map_batches, with_row_columns
-from reeltally.llm.documents import KEY, document_key, store, whole_text
+from reeltally.llm.documents import KEY, document_key, store, whole_text, without
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.skew import lookup
 
@@ -68,15 +68,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     If that document is repeated, the least of its rows stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    staying = groups.where("representative").groupBy(*KEY).agg(F.count("*").alias("repeats"))
-    staying = store(staying, "representatives")
-    rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    single = lookup(rows, staying.where(F.col("repeats") == 1), KEY, "left_semi")
-    repeated = staying.where(F.col("repeats") > 1)
-    if not repeated.isEmpty():
-        least = F.min_by("row", F.col("row").cast("string")).alias("row")
-        single = single.unionByName(lookup(rows, repeated, KEY, "left_semi").groupBy(*KEY).agg(least))
-    return single.select("row.*")
+    counted = groups.groupBy(*KEY, "representative").count()
+    surplus = store(counted.where(~F.col("representative") | (F.col("count") > 1)), "surplus-documents")
+    repeated = surplus.where("representative")
+    if repeated.isEmpty():
+        return without(docs, surplus)
+    rows = lookup(docs.select(*document_key(), F.struct("*").alias("row")), repeated, KEY, "left_semi")
+    least = rows.groupBy(*KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    return without(docs, surplus).union(least.select("row.*"))
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
