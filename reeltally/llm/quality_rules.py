@@ -46,7 +46,9 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     host_hash = F.xxhash64(docs[host])
     boilerplate = _boilerplate(docs, host_hash, limits)
     measured = with_row_columns(docs, whole_text(), _measure, ", ".join(f"{name} long" for name in _MEASURES))
-    joined, found = with_figures(measured, boilerplate, host_hash)
+
+    # The figures grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    joined, found = with_figures(measured, boilerplate.hint("shuffle_hash"), host_hash)
 
     places = F.coalesce(F.col(found)["places"], F.array())
     removed_words = F.coalesce(F.col(found)["words"], F.lit(0))
