@@ -19,7 +19,7 @@ from reeltally.llm.vocabulary import (
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
 from tests.support import frame
 
-PIECES = [*" \n\t\xa0 　\x1c'sa1!é日🎬-", "  ", "'ll", "The", "—", "aaaa"]
+PIECES = [*" \n\t\xa0 \u3000\x1c'sa1!é日🎬-", "  ", "'ll", "The", "—", "aaaa"]
 
 
 def tricky_texts() -> list[str | None]:
@@ -58,4 +58,4 @@ def test_ids_that_stop_inside_a_character_keep_its_bytes(session):
     lists = frame(session, enumerate([ids[:-1], ids[-1:], None, [None, ids[0]]]), "doc_id int, token_ids array<int>")
     head, tail, nothing, gap = in_order(decode_documents(lists))
     assert head.decoded_bytes + tail.decoded_bytes == "a🎬".encode()
-    assert [row.decoded_text for row in (head, tail, nothing, gap)] == ["a�", "�", "", "a"]
+    assert [row.decoded_text for row in (head, tail, nothing, gap)] == ["a\ufffd", "\ufffd", "", "a"]
