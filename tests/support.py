@@ -89,7 +89,11 @@ def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
         return context.statusTracker().getJobInfo(context.statusTracker().getJobIdsForGroup(group)[0]).stageIds[0]
 
     first, _, last, totals = next_stage(), action(), next_stage(), Counter()
-    for stage in map(statuses.lastStageAttempt, range(first + 1, last)):
+
+    # A long session forgets skipped stages first, which ran no task, and then the others from the oldest on.
+    remembered = context.statusTracker().getStageInfo
+    assert remembered(first), "Stages that ran have been forgotten, so the totals would be too low."
+    for stage in map(statuses.lastStageAttempt, filter(remembered, range(first + 1, last))):
         totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
         totals.update(rows_written=stage.outputRecords())
     return totals
