@@ -2,7 +2,8 @@
 
 A passage of m characters that matches part of a text with k edits shares at least m + 1 - q(k + 1) of its q-grams
 with it, on at most k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals,
-and only bands that reach this bound are aligned. No match within the edit budget is missed.
+in a window that slides along each band, and only passages that reach this bound are aligned. No match within the edit
+budget is missed, wherever in its item the passage starts.
 """
 
 import functools
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +24,22 @@ from reeltally.workspace import ship_library
 _MATCHES = "doc long, variant long, item_id long, edits int, start int, end int"
 _SPACE, _GAP = ord(" "), 0
 _CHARS_PER_SEARCH = 1 << 19
-_HITS_PER_SORT = 1 << 20
+_HITS_PER_SORT = 1 << 19
 _BANDS_PER_ALIGNMENT = 1 << 12
+_SHORT_Q = 4
+_PLACE = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak.
 
-    An item of up to `passage_chars` is one passage. A longer one is cut into passages of that length which overlap
-    by half, so any one and a half lengths of it hold a whole passage. A passage leaks if some part of a text is
-    within `error_rate` edits per character of it. Items under `min_chars` say too little to be evidence.
+    An item of up to `passage_chars` is one passage. In a longer one, every stretch of that length is a passage; the
+    default is 13 short words. A passage leaks if some part of a text is within `error_rate` edits per character of it.
+    Items under `min_chars` say too little to be evidence.
     """
 
-    passage_chars: int = 128
+    passage_chars: int = 64
     min_chars: int = 32
     error_rate: float = 0.1
     q: int = 8
@@ -86,58 +90,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and for every q-gram the places where they have it."""
+    """Some benchmark items end to end, and for every q-gram the places where they have it.
+
+    A passage is known by the place where it starts. A place in a band is packed into one number, with the band in the
+    high half, so that sorting lines up the places along each band.
+    """
 
     def __init__(self, items: list[tuple[int | None, str]], rule: MatchRule):
-        passages = [(item_id, part) for item_id, text in items for part in _passages(text, rule)]
-        self.q, self.longest = rule.q, rule.passage_chars
-        self.item_ids = pa.array([item_id for item_id, _ in passages], pa.int64())
-        self.lengths = np.array([len(part) for _, part in passages], np.int64)
+        normalised = ((item_id, _normalised(text)) for item_id, text in items)
+        kept = [(item_id, text) for item_id, text in normalised if len(text) >= max(rule.min_chars, rule.q)]
+        sizes = np.array([len(text) for _, text in kept], np.int64)
+        self.q, self.short_q, self.longest = rule.q, min(rule.q, _SHORT_Q), rule.passage_chars
+        self.characters = np.concatenate([np.empty(0, np.uint32), *(text for _, text in kept)])
+        self.item_at = np.arange(len(kept), dtype=np.int32).repeat(sizes)
+        self.short_grams = self._short_grams(self.characters)
+
+        self.item_ids = pa.array([item_id for item_id, _ in kept], pa.int64())
+        self.lengths = np.minimum(sizes, self.longest)
         self.budgets = rule.budget(self.lengths)
-        self.needed = self.lengths + 1 - rule.q * (self.budgets + 1)
-        self.characters = np.zeros((len(passages), self.longest), np.uint32)
-        for row, (_, part) in zip(self.characters, passages):
-            row[: len(part)] = part
+        self.first_passages = offsets_of(sizes)[:-1]
+        self.last_passages = self.first_passages + sizes - self.lengths
 
         # A band is two neighbouring bins, each wider than any budget, so every alignment lies within some band.
         self.bin_bits = int(self.budgets.max(initial=0)).bit_length()
         self.band_width = 2 << self.bin_bits
 
-        places = ranges(np.arange(len(passages)) * self.longest, self.lengths - rule.q + 1)
-        self.slot_bits = min(24, (8 * len(places) + 1).bit_length())
-        slots = self._slots(self.characters.ravel())[places]
+        places = ranges(self.first_passages, sizes - rule.q + 1)
+        self.slot_bits = min(24, (16 * len(places) + 1).bit_length())
+        slots = _hashes(self.characters, self.q, self.slot_bits)[places]
         self.offsets = offsets_of(np.bincount(slots, minlength=1 << self.slot_bits)).astype(np.int32)
         self.occupied = np.diff(self.offsets) > 0
-
-        # Adding a position in a text to a posting gives the passage in the high half and the diagonal in the low.
-        passage, place = np.divmod(places[np.argsort(slots, kind="stable")], self.longest)
-        self.postings = (passage << 32) - place
+        self.postings = places[np.argsort(slots, kind="stable")]
 
     def search(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """Rows of (passage, edits, start, end) for `text`, which has a margin of gaps at both ends."""
+        """Rows of (item, edits, start, end) for the passages in `text`, which has a margin of gaps at both ends."""
+        short_grams = sliding_window_view(self._short_grams(text), self.band_width)
         for offset in range(0, len(text), _CHARS_PER_SEARCH):
-            for bands in self._promising_bands(text[offset : offset + _CHARS_PER_SEARCH + self.margin], offset):
-                for first in range(0, len(bands), _BANDS_PER_ALIGNMENT):
-                    some = bands[first : first + _BANDS_PER_ALIGNMENT]
-                    yield self._align(text, some >> 32, some & 0xFFFFFFFF)
+            for hits in self._hits(text[offset : offset + _CHARS_PER_SEARCH + self.margin], offset):
+                for stretches in _in_steps(self._promising_stretches(hits)):
+                    for passages in _in_steps(self._promising_passages(short_grams, *stretches.T)):
+                        yield self._align(text, passages & _PLACE, self._positions(passages))
 
     @property
     def margin(self) -> int:
         """How many gaps between two texts keep every band from reaching into both."""
         return self.longest + self.band_width
 
-    def _slots(self, text: np.ndarray) -> np.ndarray:
-        """A hash of each q-gram. A collision adds a hit, so it can cost an alignment but not lose a match."""
-        count = max(0, len(text) - self.q + 1)
-        hashes = np.zeros(count, np.uint32)
-        for shift in range(self.q):
-            hashes += text[shift : shift + count]
-            hashes *= np.uint32(0x9E3779B1)
-        return hashes >> np.uint32(32 - self.slot_bits)
-
-    def _promising_bands(self, text: np.ndarray, offset: int) -> Iterator[np.ndarray]:
-        """The passage and first diagonal, packed like postings, of the bands that meet the lemma's bound."""
-        slots = self._slots(text)
+    def _needed(self, q: int) -> np.ndarray:
+        """The lemma's bound for the passages of each item."""
+        return self.lengths + 1 - q * (self.budgets + 1)
+
+    def _short_grams(self, text: np.ndarray) -> np.ndarray:
+        return _hashes(text, self.short_q, 16).astype(np.uint16)
+
+    def _positions(self, packed: np.ndarray) -> np.ndarray:
+        """Where in the text each place lies, on the first diagonal of its band."""
+        return (packed >> 32 << self.bin_bits) + (packed & _PLACE)
+
+    def _hits(self, text: np.ndarray, offset: int) -> Iterator[np.ndarray]:
+        """The packed places of the shared q-grams, each in both its bands, in sorted parts that overlap by a margin."""
+        slots = _hashes(text, self.q, self.slot_bits)
         positions = np.flatnonzero(self.occupied.take(slots) & (text[: len(slots)] != _GAP))
         firsts = self.offsets.take(slots[positions])
         counts = self.offsets.take(slots[positions] + 1) - firsts
@@ -145,32 +157,55 @@ class PassageIndex:
         cuts = np.unique(np.searchsorted(hits_before, np.arange(0, hits_before[-1], _HITS_PER_SORT), "right") - 1)
         for start, stop in zip(cuts, [*cuts[1:] + self.margin, len(positions)]):
             part = slice(start, stop)
-            hits = self.postings.take(ranges(firsts[part], counts[part])) + positions[part].repeat(counts[part])
-            hits >>= self.bin_bits
+            places = self.postings.take(ranges(firsts[part], counts[part]))
+            hits = ((positions[part].repeat(counts[part]) - places) >> self.bin_bits << 32) + places
+            hits = np.concatenate([hits, hits - (1 << 32)])
             hits.sort()
-            heads, shared = runs(hits)
-            bins = hits[heads]
-            needed = self.needed.take(bins >> (32 - self.bin_bits))
-            with_next = shared + np.append(np.where(np.diff(bins) == 1, shared[1:], 0), 0)
-            yield np.union1d(bins[with_next >= needed], bins[shared >= needed] - 1) << self.bin_bits
+            yield hits
+
+    def _promising_stretches(self, hits: np.ndarray) -> np.ndarray:
+        """Rows of the first and last of the passages, packed, that hold a hit and enough of those that follow it."""
+        needed = self._needed(self.q)
+        later = hits[needed.min() - 1 :]
+        heads = np.flatnonzero(later - hits[: len(later)] <= self.longest - self.q)
+        places = hits[heads] & _PLACE
+        bands, items = hits[heads] - places, self.item_at[places]
+        tails = heads + needed[items] - 1
+        firsts = hits.take(tails, mode="clip") + self.q - self.lengths[items]
+        firsts = np.maximum(firsts, bands + self.first_passages[items])
+        lasts = bands + np.minimum(places, self.last_passages[items])
+        return np.stack([firsts, lasts], axis=1)[(tails < len(hits)) & (firsts <= lasts)]
+
+    def _promising_passages(self, short_grams: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The passages of these stretches that meet the bound for a shorter q too, which a shared word or two fail."""
+        counts = self.lengths - self.short_q + 1
+        grams = _covered(firsts, lasts + counts[self.item_at[lasts & _PLACE]])
+        across = short_grams[self._positions(grams).clip(0, len(short_grams) - 1)]
+        shared_before = offsets_of((across == self.short_grams[grams & _PLACE, None]).any(axis=1))
+        passages = _covered(firsts, lasts + 1)
+        at, items = np.searchsorted(grams, passages), self.item_at[passages & _PLACE]
+        return passages[shared_before[at + counts[items]] - shared_before[at] >= self._needed(self.short_q)[items]]
 
     def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Align whole passages with any part of `text`, all bands at once; keep those within their budgets.
 
         A cell holds its edits times the band's width plus the column where its path began, which gives the start.
         """
-        width, lengths = self.band_width, self.lengths[passages]
+        items = self.item_at[passages]
+        width, lengths = self.band_width, self.lengths[items]
         columns = np.arange(width, dtype=np.int32)[:, None]
         window = text.take(np.arange(self.longest + width)[:, None] + diagonals, mode="clip")
         cells = np.repeat(columns, len(passages), axis=1)
-        for row, characters in enumerate(self.characters[passages].T):
+        for row in range(self.longest):
+            characters = self.characters.take(passages + row, mode="clip")
             step = cells + np.int32(width) * (window[row : row + width] != characters)
             np.minimum(step[:-1], cells[1:] + width, out=step[:-1])
-            step = np.minimum.accumulate(step - columns * width) + columns * width
+            for left, cell in zip(step, step[1:]):
+                np.minimum(cell, left + width, out=cell)
             cells = np.where(row < lengths, step, cells)
         edits, began = np.divmod(cells.min(axis=0), width)
-        matches = np.stack([passages, edits, diagonals + began, diagonals + cells.argmin(axis=0) + lengths], axis=1)
-        return matches[edits <= self.budgets[passages]]
+        matches = np.stack([items, edits, diagonals + began, diagonals + cells.argmin(axis=0) + lengths], axis=1)
+        return matches[edits <= self.budgets[items]]
 
 
 def _search(broadcast: Broadcast, batch: pa.RecordBatch) -> dict:
@@ -182,17 +217,48 @@ def _search(broadcast: Broadcast, batch: pa.RecordBatch) -> dict:
     characters[ranges(starts - index.margin, np.full(len(starts), index.margin))] = _GAP
     origins = _without_repeated_spaces(characters)
 
-    passages, edits, first, last = np.concatenate([np.empty((0, 4), int), *index.search(characters[origins])]).T
-    rows = np.searchsorted(starts, origins[(first + last) // 2], "right") - 1
+    found = [np.empty((0, 5), int)]
+    for matches in index.search(characters[origins]):
+        middles = origins[matches[:, 2:].sum(axis=1) // 2]
+        found.append(_per_item(np.searchsorted(starts, middles, "right") - 1, matches))
+    rows, items, edits, first, last = np.concatenate(found).T
     return {
         **{name: batch[name].take(rows) for name in KEY},
-        "item_id": index.item_ids.take(passages),
+        "item_id": index.item_ids.take(items),
         "edits": edits,
         "start": np.maximum(origins[first] - starts[rows], 0),
         "end": np.minimum(origins[last - 1] + 1 - starts[rows], lengths[rows]),
     }
 
 
+def _per_item(rows: np.ndarray, matches: np.ndarray) -> np.ndarray:
+    """Merge the `matches` of each text and item into one row of (text, item, fewest edits, first start, last end)."""
+    pairs = (rows << 32) + matches[:, 0]
+    order = np.argsort(pairs)
+    heads, matches = runs(pairs[order])[0], np.column_stack([rows, matches])[order]
+    return np.column_stack([np.minimum.reduceat(matches[:, :-1], heads), np.maximum.reduceat(matches[:, -1], heads)])
+
+
+def _hashes(text: np.ndarray, q: int, bits: int) -> np.ndarray:
+    """A hash of each q-gram. A collision adds a hit, so it can cost an alignment but not lose a match."""
+    count = max(0, len(text) - q + 1)
+    hashes = np.zeros(count, np.uint32)
+    for shift in range(q):
+        hashes += text[shift : shift + count]
+        hashes *= np.uint32(0x9E3779B1)
+    return hashes >> np.uint32(32 - bits)
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers in any of the ranges `[start, end)`, each once. Neither `starts` nor `ends` may decrease."""
+    starts = np.maximum(starts, np.concatenate([starts[:1], ends[:-1]]))
+    return ranges(starts, ends - starts)
+
+
+def _in_steps(values: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[first : first + _BANDS_PER_ALIGNMENT] for first in range(0, len(values), _BANDS_PER_ALIGNMENT))
+
+
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
     """The items in at least one block, of which only the current one is held in memory."""
     block, size = [], 0
@@ -205,14 +271,9 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int |
     yield block
 
 
-def _passages(text: str, rule: MatchRule) -> list[np.ndarray]:
+def _normalised(text: str) -> np.ndarray:
     characters = _folded(f" {text} ")
-    characters = characters[_without_repeated_spaces(characters)][1:-1]
-    if len(characters) < max(rule.min_chars, rule.q):
-        return []
-    last = max(0, len(characters) - rule.passage_chars)
-    starts = [*range(0, last, rule.passage_chars // 2), last]
-    return [characters[start : start + rule.passage_chars] for start in starts]
+    return characters[_without_repeated_spaces(characters)][1:-1]
 
 
 def _folded(text: str) -> np.ndarray:

@@ -55,17 +55,42 @@ def test_leaks_are_found_in_spite_of_formatting_and_located_in_the_original_text
         f"🎬 {prose(1, 40)} -- {shouted}! {prose(2, 9)}",
         f"{prose(3, 20)} {long[300:500]} {prose(4, 20)}",
         f"{prose(5, 20)} {long[300:380]} {prose(6, 20)} yes",
+        f"{prose(7, 20)} {long[300:345]} {prose(8, 20)} yes",
         short[: len(short) // 2],
         short[len(short) // 2 :],
         None,
     ]
     docs, items = documents(session, texts).coalesce(1), benchmark(session, [short, long, None, "", "yes"])
     rows = in_order(flag_contaminated(docs.sortWithinPartitions("doc_id"), items.union(items)))
-    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[0], [1], [], [], [], []]
-    assert [row.contaminated for row in rows] == [True, True, False, False, False, False]
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[0], [1], [1], [], [], [], []]
+    assert [row.contaminated for row in rows] == [True, True, True, False, False, False, False]
     (leak,) = rows[0].leaks
     assert (leak.edits, texts[0][leak.start : leak.end]) == (0, shouted)
-    assert rows_of(drop_contaminated(docs, items)) == rows_of(docs)[2:]
+    assert rows_of(drop_contaminated(docs, items)) == rows_of(docs)[3:]
+
+
+def test_an_excerpt_is_found_wherever_it_starts_in_its_item(session):
+    item = prose("long", 60).replace(" ", "x")
+    excerpts = [item[at : at + size] for size in (64, 80, 128, 150) for at in range(len(item) - size + 1)]
+    texts = [f"{prose(seed, 9)} {excerpt} {prose(-seed, 9)}" for seed, excerpt in enumerate(excerpts)]
+    rows = in_order(flag_contaminated(documents(session, texts), benchmark(session, [item])))
+    assert [[leak.edits for leak in row.leaks] for row in rows] == [[0]] * len(texts)
+    assert all(excerpt in row.text[row.leaks[0].start : row.leaks[0].end] for row, excerpt in zip(rows, excerpts))
+
+
+def test_edited_excerpts_give_what_aligning_the_passage_at_every_offset_gives(session):
+    chance, rule = random.Random(2), MatchRule(passage_chars=30, min_chars=20, q=6)
+    items = [*("".join(chance.choices("abc", k=size)) for size in (31, 45, 60)), "abc" * 12]
+    texts = [edited(chance.choice(items)[chance.randrange(15) :][:36], chance.randrange(8), chance) for _ in range(80)]
+    distances = [
+        (doc, number, min(fewest_edits(item[at : at + 30], text) for at in range(len(item) - 29)))
+        for doc, text in enumerate(texts)
+        for number, item in enumerate(items)
+    ]
+    expected = [distance for distance in distances if distance[2] <= 3]
+    found = find_leaks(documents(session, texts), benchmark(session, items), rule)
+    assert 20 < len(expected) < 70
+    assert rows_of(found.select("doc", "item_id", "edits")) == expected
 
 
 def test_an_empty_benchmark_leaves_everything_clean(session):
