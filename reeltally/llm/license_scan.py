@@ -1,8 +1,8 @@
 """Licence scans by the Dice coefficient over word bigrams, in built-in functions only."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.documents import KEY, attach, document_key, whole_text
@@ -11,8 +11,9 @@ from reeltally.llm.license_templates import default_templates
 # The templates are broadcast, so their total length is checked against this.
 MAX_TEMPLATE_CHARS = 10_000_000
 
-# Where a text is cut into paragraphs, into lines and into sentences.
-_SEGMENT_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", "\n", r"(?<=[.!?])\s+|\n")
+# Where a text is cut into units: at the end of every sentence and of every line.
+_UNIT_BREAK = r"(?<=[.!?])\s+|\n"
+_LOOKAHEADS = [2**power for power in range(1, 31)]
 _ROUNDING = 1e-9
 
 
@@ -21,9 +22,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Find the licences whose wording each document carries; `templates` are pairs of a licence and a wording.
 
-    A notice is a small part of a page, so the whole text and each of its paragraphs, lines and sentences are compared
-    separately. Each takes its most similar template if their sets of bigrams have a Dice coefficient of at least
-    `min_similarity`. Case, punctuation, spacing and the spelling "licence" make no difference.
+    A licence is a small part of a page, so every run of consecutive lines and sentences is compared, from a single one
+    to the whole text. Each takes its most similar template if their sets of bigrams have a Dice coefficient of at least
+    `min_similarity`. Case, punctuation, spacing and the spelling "licence" make no difference. Related licences share
+    most of their wording, so a match gives way where better matches of other licences overlap more than half of it.
 
     Adds `licenses`, with each `license` found and its best `similarity`, and the `license` and `similarity` of the
     first. The most shared bigrams come first, and all ties go to the first name. Without a match, as for a null text
@@ -34,16 +36,17 @@ def scan_licenses(
         raise ValueError("The similarity must be above 0 and at most 1.")
     known = _template_table(docs.sparkSession, default_templates() if templates is None else templates, min_similarity)
     sizes = known.select("template", F.explode(F.sequence("min_size", "max_size")).alias("size"))
-    candidates = _segments(docs, _telling_bigrams(known)).join(F.broadcast(sizes), "size")
+    candidates = _segments(docs, known, min_similarity).join(F.broadcast(sizes), "size")
     candidates = candidates.join(F.broadcast(known), "template")
 
     shared = F.size(F.array_intersect("bigrams", "wording"))
     scored = candidates.withColumn("shared", shared).withColumn(
         "similarity", 2 * F.col("shared") / (F.col("size") + F.size("wording"))
     )
-    closest = F.min_by(F.struct("license", "similarity", "shared"), F.struct(-F.col("similarity"), "license", "shared"))
-    matches = scored.where(F.col("similarity") >= min_similarity).groupBy(*KEY, "segment").agg(closest.alias("match"))
-    per_license = matches.groupBy(*KEY, "match.license").agg(
+    match = F.struct("license", "similarity", "shared", "template", "start", "end")
+    closest = F.min_by(match, F.struct(-F.col("similarity"), "license", "shared", "template")).alias("match")
+    matches = scored.where(F.col("similarity") >= min_similarity).groupBy(*KEY, "start", "end").agg(closest)
+    per_license = _best_readings(matches).groupBy(*KEY, "match.license").agg(
         (-F.max("match.shared")).alias("order"), F.max("match.similarity").alias("similarity")
     )
     ranked = F.sort_array(F.collect_list(F.struct("order", "license", "similarity")))
@@ -52,15 +55,23 @@ def scan_licenses(
     return scanned.withColumns({name: F.get("licenses", 0)[name] for name in ("license", "similarity")})
 
 
-def _bigrams(text: Column) -> Column:
-    """The pairs of neighbouring words in the normalised `text`, repeats included."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`. Wrapping the value in an array gives it a name, so it is computed once and not once per use."""
+    return F.transform(F.array(value), lambda named: use(named))[0]
 
-    def pairs(words: Column) -> Column:
-        return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat(words[at], F.lit(" "), word))
 
+def _words(text: Column) -> Column:
     normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    # Wrapping the words in an array gives them a name, so they are extracted once and not once per pair.
-    return F.transform(F.array(F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)), pairs)[0]
+    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, at: F.concat(words[at], F.lit(" "), word))
+
+
+def _bigrams(text: Column) -> Column:
+    """The pairs of neighbouring words in the normalised `text`, repeats included."""
+    return _let(_words(text), _pairs)
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
@@ -86,15 +97,112 @@ def _telling_bigrams(known: DataFrame) -> list[str]:
     return sorted({bigram for (bigrams,) in known.select(telling).collect() for bigram in bigrams})
 
 
-def _segments(docs: DataFrame, telling: list[str]) -> DataFrame:
-    """The distinct `bigrams` and their number, `size`, for each part of a text that has a telling one."""
+def _segments(docs: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+    """The runs of units that may match: their `start` and `end` in words, distinct `bigrams` and their number, `size`.
+
+    A match has a telling bigram, and a fixed share of its bigrams is in its template. So the number of a text's bigrams
+    that any template has bounds the size of its runs.
+    """
+    telling, templates = _telling_bigrams(known), known.select("wording", "max_size").collect()
+    familiar = sorted({bigram for template in templates for bigram in template.wording})
+    max_size = max((template.max_size for template in templates), default=0)
+
+    def may_match(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(telling))
+
+    def size_bound(bigrams: Column) -> Column:
+        shared = F.size(F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(familiar))))
+        return F.least(F.floor(shared * (2 / min_similarity - 1) + _ROUNDING), F.lit(max_size)).cast("int")
+
+    def openings(page: Column) -> Column:
+        def within(limit: Column) -> Column:
+            units = F.sequence(F.lit(0), F.size(page["starts"]) - 2)
+            return F.transform(units, lambda unit: _runs_from(page, unit, limit, may_match))
+
+        return _let(size_bound(page["bigrams"]), within)
+
+    texts = docs.select(*document_key(), whole_text().alias("text")).where(may_match(_bigrams(F.col("text"))))
+    opened = texts.select(*KEY, F.inline(_let(_page(F.col("text")), openings)))
+    runs = opened.select(*KEY, "start", "bigrams", F.inline("cuts"))
+    runs = runs.withColumn("bigrams", F.slice("bigrams", 1, F.col("size")))
+    return runs.where(F.col("size") <= size_bound(F.col("bigrams")))
+
+
+def _page(text: Column) -> Column:
+    """The `bigrams` of `text`, the `unit_of` each word, and the words at which each unit `starts` and the last ends."""
 
-    def may_match(text: Column) -> Column:
-        return F.exists(_bigrams(text), lambda bigram: bigram.isin(telling))
+    def of_units(units: Column) -> Column:
+        def described(unit_of: Column) -> Column:
+            places = F.sequence(F.lit(0), F.size(unit_of))
+            starts = F.filter(places, lambda at: ~F.get(unit_of, at).eqNullSafe(F.get(unit_of, at - 1)))
+            bigrams = _let(F.flatten(units), _pairs)
+            return F.struct(bigrams.alias("bigrams"), unit_of.alias("unit_of"), starts.alias("starts"))
+
+        return _let(F.flatten(F.transform(units, lambda words, unit: F.array_repeat(unit, F.size(words)))), described)
+
+    return _let(F.filter(F.transform(F.split(text, _UNIT_BREAK), _words), lambda words: F.size(words) > 0), of_units)
+
+
+def _runs_from(page: Column, unit: Column, limit: Column, may_match: Callable[[Column], Column]) -> Column:
+    """The runs of up to `limit` distinct bigrams that begin with `unit`, or null if none `may_match`.
+
+    The `bigrams` from word `start` on are listed as they first occur, so those of a run are the first `size` of them.
+    `cuts` has that `size` and the `end` for each unit that adds some.
+    """
+    starts, n_units = page["starts"], F.size(page["starts"]) - 1
+    start = starts[unit]
+
+    def ahead(count: Column, first: Column = start) -> Column:
+        end = starts[F.least(unit + count, n_units)]
+        return F.slice(page["bigrams"], first + 1, F.greatest(end - first - 1, F.lit(0)))
+
+    def far_enough(count: Column) -> Column:
+        # Once the first unit adds nothing, longer runs equal those from the next. This keeps repeated lines cheap.
+        whole, rest = (F.size(F.array_distinct(ahead(count, first))) for first in (start, starts[unit + 1]))
+        return (unit + count >= n_units) | _let(whole, lambda size: (size > limit) | (size == rest))
+
+    def cuts(ends: Column) -> Column:
+        every = F.transform(ends, lambda end, at: F.struct((at + 1).alias("size"), end.alias("end")))
+        return F.filter(every, lambda cut: (cut["size"] <= limit) & ~cut["end"].eqNullSafe(F.get(ends, cut["size"])))
+
+    def runs(bigrams: Column) -> Column:
+        def listed(distinct: Column) -> Column:
+            completed = F.transform(distinct, lambda bigram: start + F.array_position(bigrams, bigram).cast("int"))
+            ends = F.transform(completed, lambda word: starts[page["unit_of"][word] + 1])
+            found = F.struct(start.alias("start"), distinct.alias("bigrams"), _let(ends, cuts).alias("cuts"))
+            return F.when(may_match(distinct), found)
+
+        return _let(F.slice(F.array_distinct(bigrams), 1, limit + 1), listed)
+
+    def first_far_enough(found: Column, count: Column) -> Column:
+        return F.coalesce(found, F.when(far_enough(count), count))
+
+    return _let(_let(F.aggregate(F.lit(_LOOKAHEADS), F.lit(None).cast("int"), first_far_enough), ahead), runs)
+
+
+def _best_readings(matches: DataFrame) -> DataFrame:
+    """Each `match` that stays when those that overlap are taken in turn, the most similar and then the largest first.
+
+    One is left out if it overlaps a taken match of its template, or by over half with those of other licences.
+    """
 
-    text = F.col("text")
-    texts = docs.select(*document_key(), whole_text().alias("text")).where(may_match(text))
-    parts = F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _SEGMENT_BREAKS)))
-    segments = texts.select(*KEY, F.posexplode(parts).alias("segment", "text")).where(may_match(text))
-    segments = segments.select(*KEY, "segment", F.array_distinct(_bigrams(text)).alias("bigrams"))
-    return segments.withColumn("size", F.size("bigrams"))
+    def take(taken: Column, match: Column) -> Column:
+        def overlap(other: Column) -> Column:
+            words = F.least(match["end"], other["end"]) - F.greatest(match["start"], other["start"])
+            return F.greatest(words, F.lit(0))
+
+        repeated = F.exists(taken, lambda other: (other["template"] == match["template"]) & (overlap(other) > 0))
+        rivals = F.filter(taken, lambda other: other["license"] != match["license"])
+        claimed = F.aggregate(rivals, F.lit(0), lambda words, other: words + overlap(other))
+        left_out = repeated | (2 * claimed > match["end"] - match["start"])
+        return F.when(left_out, taken).otherwise(F.concat(taken, F.array(match)))
+
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = matches.withColumn("apart", F.col("start") >= reached)
+    placed = placed.withColumn("place", F.count_if("apart").over(in_order))
+    rank = F.struct(-F.col("match.similarity"), -F.col("match.shared"), "match")
+    places = placed.groupBy(*KEY, "place").agg(F.sort_array(F.collect_list(rank))["match"].alias("ranked"))
+    contested = F.size(F.array_distinct("ranked.license")) > 1
+    kept = F.when(contested, F.aggregate("ranked", F.slice("ranked", 1, 0), take)).otherwise(F.col("ranked"))
+    return places.select(*KEY, F.explode(kept).alias("match"))

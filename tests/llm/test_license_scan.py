@@ -51,5 +51,46 @@ def test_pruning_loses_no_match_and_ties_go_to_the_first_name(session, min_simil
     assert 30 < sum(row.license is not None for row in rows) < 300
 
 
+def test_every_full_text_is_found_inside_a_long_page_however_it_is_wrapped(session):
+    def layouts(text: str) -> list[str]:
+        flat = " ".join(text.split())
+        wrapped = [text, text.replace("\n\n", "\n"), textwrap.fill(flat, 45)]
+        pages = [f"{prose(1, 150)}\n{prose(2, 5)}\n{body.strip()}\n{prose(3, 5)}\n{prose(4, 300)}" for body in wrapped]
+        return [*pages, f"{prose(5, 300)}. {flat} {prose(6, 300)}"]
+
+    full_texts = [(name, f"{text.strip()}.") for name, text in default_templates() if len(text) > 150]
+    cases = [(name, page) for name, text in full_texts for page in layouts(text)]
+    rows = in_order(scan_licenses(documents(session, [page for _, page in cases])))
+    assert [row.licenses for row in rows] == [[(name, 1.0)] for name, _ in cases]
+
+
+def test_neighbouring_nested_and_repeated_licences_are_all_found(session):
+    texts, reserved = dict(reversed(default_templates())), "LicenseRef-All-Rights-Reserved"
+    expected = {
+        texts["GPL-2.0"] + texts["LGPL-3.0"]: {"GPL-2.0", "LGPL-3.0"},
+        texts["BSD-2-Clause"] + texts["BSD-3-Clause"]: {"BSD-2-Clause", "BSD-3-Clause"},
+        texts["BSD-2-Clause"].replace("\n2.", "\nAll rights reserved.\n2."): {"BSD-2-Clause", reserved},
+        texts["BSD-2-Clause"].replace("\nTHIS SOFTWARE IS", "\nla" * 2_000 + "\nTHIS SOFTWARE IS"): {"BSD-2-Clause"},
+        "All rights reserved.\n" * 3_000 + "Released under\nthe MIT\nLicense": {"MIT", reserved},
+    }
+    rows = in_order(scan_licenses(documents(session, [f"{prose(1, 200)}\n{text}" for text in expected])))
+    assert [{found.license for found in row.licenses} for row in rows] == list(expected.values())
+
+
+def test_pruning_loses_no_run_of_lines(session):
+    chance, wording = random.Random(2), "a bb ccc d a ee bb a d"
+
+    def line() -> str:
+        return " ".join([*wording.split(), "x", "y"][chance.randrange(11) :][: chance.randrange(6)])
+
+    pages = [[line() for _ in range(chance.randint(1, 25))] for _ in range(200)]
+    rows = in_order(scan_licenses(documents(session, map("\n".join, pages)), [("L", wording)], 0.7))
+    for row, lines in zip(rows, pages):
+        runs = (lines[start:end] for end in range(len(lines) + 1) for start in range(end))
+        best = max(dice(" ".join(run), wording) for run in runs)
+        assert row.similarity == (best if best >= 0.7 else None)
+    assert 30 < sum(row.license is not None for row in rows) < 200
+
+
 def test_without_templates_nothing_is_found(session):
     assert scan_licenses(documents(session, ["All rights reserved."]), []).first().licenses == []
