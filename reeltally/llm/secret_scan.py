@@ -47,7 +47,8 @@ def scan_secrets(
     A secret is a `kind` with a `start` and an exclusive `end` in code points, listed by start, then in the order of
     `KINDS`. Kinds may overlap, and secrets that overlap or touch share a placeholder. A `random` secret is a run of
     at least `min_chars` key characters that no pattern covers, that is no digest, public id, number or name, and that
-    has fewer than `max_chars_per_token` under the vocabulary: prose has about four, Base64 about 1.4.
+    has fewer than `max_chars_per_token` under the vocabulary: prose has about four, Base64 about 1.4. It counts as
+    a name only if its runs of letters are long and themselves reach `max_chars_per_token`.
 
     A null or empty text has no secrets and an empty `redacted_text`. Rows are independent, so ids and repeats do not
     matter; other columns pass through.
@@ -55,8 +56,17 @@ def scan_secrets(
     rank_file = read_vocabulary(rank_path, RANK_FILE)
     candidates = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_chars},}}={{0,2}}")
 
+    def reads_as_words(parts: list[str]) -> bool:
+        encoding = _encoding(rank_file)
+        return sum(map(len, parts)) >= max_chars_per_token * sum(_token_count(part, encoding) for part in parts)
+
     def is_random(word: str) -> bool:
-        return not _is_known(word) and len(word) < max_chars_per_token * _token_count(word, _encoding(rank_file))
+        if _is_public(word) or reads_as_words([word]):
+            return False
+        # Separators and digits cost a name such as `parseHttpResponse_v2` many tokens, but its runs of letters are long
+        # and are words. Those of a key in a single case are only long. A number has none.
+        parts = _NAME_PART.findall(word)
+        return sum(map(len, parts)) < _MIN_MEAN_NAME_PART * len(parts) or not reads_as_words(parts)
 
     def scan(text: str) -> tuple[list[Span], str]:
         random = (("random", *match.span()) for match in candidates.finditer(text) if is_random(match[0]))
@@ -81,15 +91,9 @@ def _in_order(spans: list[Span]) -> Iterator[Span]:
         covered = max(covered, end)
 
 
-def _is_known(word: str) -> bool:
-    """Whether `word` is a digest, holds a public id, or is a number or a name such as `parseHttpResponse_v2`.
-
-    Names consist of long runs of letters; in a random string the case changes or a digit comes every other place.
-    """
-    if _DIGEST.fullmatch(word) or _PUBLIC_ID.search(word):
-        return True
-    parts = _NAME_PART.findall(word)
-    return sum(map(len, parts)) >= _MIN_MEAN_NAME_PART * len(parts)
+def _is_public(word: str) -> bool:
+    """Whether `word` is a digest or holds a public id."""
+    return bool(_DIGEST.fullmatch(word) or _PUBLIC_ID.search(word))
 
 
 def _token_count(word: str, encoding: tiktoken.Encoding) -> int:

@@ -4,6 +4,9 @@ import base64
 import hashlib
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
+
+import pytest
 
 from reeltally.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
@@ -40,6 +43,17 @@ def test_random_strings_are_exposed_by_their_tokens(session):
     assert sum(caught) >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize(
+    "alphabet", [ascii_uppercase + "234567", ascii_lowercase + digits, ascii_lowercase, ascii_uppercase]
+)
+def test_keys_in_a_single_case_are_not_taken_for_names(session, alphabet):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(alphabet, k=32)) for _ in range(500)]  # Made up for the test.
+    rows = in_order(scan_secrets(documents(session, [f"é uses {key}, it says" for key in keys])))
+    caught = [row.secrets == [("random", 7, 39)] and row.redacted_text == "é uses [REDACTED], it says" for row in rows]
+    assert sum(caught) >= 0.95 * len(keys)
+
+
 def test_digests_ids_names_and_prose_are_not_random(session, sample_texts):
     digest = hashlib.sha256(b"made up")
     harmless = [
