@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.llm.byte_bpe import encode_documents
+from reeltally.llm.byte_bpe import decode_documents, encode_documents
 from reeltally.llm.decontamination import drop_contaminated
-from reeltally.llm.documents import read_table
+from reeltally.llm.documents import read_table, whole_text
 from reeltally.llm.quality_rules import apply_quality_rules
 from reeltally.llm.secret_scan import scan_secrets
 from reeltally.llm.simhash import drop_near_duplicates
@@ -44,8 +44,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. All rows stay, and a null text has no tokens."""
-    return encode_documents(docs).select("doc_id", "lang", "source", "n_chars", "n_tokens", "token_ids")
+    """Replace each text by its `token_ids`, their offsets and `n_tokens`. All rows stay, and a null text has no tokens.
+
+    `round_trip` says whether decoding the ids gives back the bytes of the text.
+    """
+    decoded = decode_documents(encode_documents(docs, with_offsets=True))
+    round_trip = (F.col("decoded_bytes") == whole_text().cast("binary")).alias("round_trip")
+    tokens = ("n_tokens", "token_ids", "token_starts", "token_ends")
+    return decoded.select("doc_id", "lang", "source", "n_chars", *tokens, round_trip)
 
 
 STAGES = [

@@ -28,10 +28,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each document and decode it again, with digests of the ids and of the bytes that came back."""
-    rows = pack_token_ids(decode_documents(encode_documents(read_table(spark, data_dir, "documents"))))
+    """Encode each document and decode it again: digests of the ids and of the bytes that came back, and the offsets."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), with_offsets=True)
+    rows = pack_token_ids(decode_documents(encoded))
     digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded_bytes", 256).alias("decoded_sha256")
-    return rows.select("doc_id", "n_tokens", *digests)
+    return rows.select("doc_id", "n_tokens", *digests, "token_starts", "token_ends")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

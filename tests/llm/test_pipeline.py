@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from reeltally.llm import jobs
 from reeltally.llm.byte_bpe import decode_documents
-from reeltally.llm.documents import TABLES
+from reeltally.llm.documents import TABLES, read_table
 from reeltally.session import run_together
 from tests.llm.corpus import in_order, prose
 from tests.support import arrow_table, session_with
@@ -55,6 +55,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(session, folder):
     assert all(row.n_chars == len(row.decoded_text) for row in rows)
 
 
+def test_tokens_come_with_their_offsets_and_are_decoded_again(session, folder):
+    staged = in_order(corpus_pipeline.encode(session, read_table(session, folder, "documents"), folder))
+    assert [row.round_trip for row in staged] == [True] * len(TEXTS)
+    for first, *_, last in (staged, in_order(jobs.token_round_trip(session, folder))):
+        assert (first.token_starts, first.token_ends) == ([0, 5], [5, 11])
+        assert (last.token_starts, last.token_ends) == ([], [])
+
+
 def test_the_reports_have_a_row_per_document_with_the_expected_figures(spark, folder):
     spans, essay_bytes = "assign:0:33,hex:9:33", len(ESSAY.encode())
     expected = {
