@@ -77,7 +77,10 @@ def final_plan(result: DataFrame) -> str:
 
 
 def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
-    """Run `action`, while nothing else runs, and add up its tasks' `rows_read`, `rows_shuffled` and `rows_written`."""
+    """Run `action`, while nothing else runs, and add up its tasks' `rows_read`, `rows_shuffled` and `rows_written`.
+
+    `bytes_shuffled` is the size of the shuffle files that they wrote.
+    """
     context = spark.sparkContext
     statuses = context._jsc.sc().statusStore()
 
@@ -95,7 +98,7 @@ def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
     assert remembered(first), "Stages that ran have been forgotten, so the totals would be too low."
     for stage in map(statuses.lastStageAttempt, filter(remembered, range(first + 1, last))):
         totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
-        totals.update(rows_written=stage.outputRecords())
+        totals.update(rows_written=stage.outputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
     return totals
 
 
