@@ -31,12 +31,12 @@ def is_like() -> Column:
     return F.col("rating") >= LIKE_RATING
 
 
-def precedence() -> Column:
+def precedence(rating: str = "rating", seconds: str = "epoch_s") -> Column:
     """Of a user's rows on one film, the greatest by this value is the vote: the latest, then the lowest rating.
 
     A row without a time is older than any other. In a `groupBy`, `latest_rating` makes the same choice faster.
     """
-    return F.struct("epoch_s", (-F.col("rating")).alias("negated_rating"))
+    return F.struct(F.col(seconds).alias("epoch_s"), (-F.col(rating)).alias("negated_rating"))
 
 
 def rating_of(precedence_value: Column) -> Column:

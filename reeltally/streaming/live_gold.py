@@ -5,7 +5,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.changes import change_in_totals
+from reeltally.operators.totals import vote_totals
 from reeltally.plans.gold import (
     ANALYSES_SQL,
     GENRE_STATS,
@@ -17,39 +19,57 @@ from reeltally.plans.gold import (
 )
 from reeltally.plans.inputs import CLEAN_FEED_SQL, CLEAN_INPUTS_WITH_FEED_SQL, load_films, load_votes
 from reeltally.plans.refresh import FILM_TOTALS, GENRE_TOTALS
+from reeltally.plans.sizing import bounded_tasks
 from reeltally.sources.incremental import IncrementalTable, sums_per
 from reeltally.sources.runs import write_once
 from reeltally.sources.schemas import RATINGS, SILVER_FILMS
-from reeltally.sources.sinks import write_table
-from reeltally.sources.stored import StoredTable
-from reeltally.sources.tables import no_rows, stream_parquet
+from reeltally.sources.stored import BucketedTable, StoredTable
+from reeltally.sources.tables import no_rows
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
-from reeltally.streaming.standing import contested_votes
+from reeltally.streaming.standing import against_stock, contested_votes
 from reeltally.workspace import materialize, passing_scratch, scratch_folder
 
 _OPENING_RUN = "opening-stock"
 
 
 class _LiveGold(StreamJob):
-    """Cleaned `films` and any `votes` are stored at the first start; the votes then join the first batch."""
+    """Cleaned `films` and any `votes` are stored and totalled at the first start.
+
+    The votes lie in buckets by user and film, where a batch finds those that it replaces without shuffling them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame | None = None):
         super().__init__(spark, folder)
         self.gold = Gold(spark, f"{folder}/gold")
         self._films = StoredTable(spark, f"{folder}/films", SILVER_FILMS)
+        self._votes = BucketedTable(spark, f"{folder}/opening_votes", RATINGS, VOTE_KEY)
         self._opening_stock = films, no_rows(spark, RATINGS) if votes is None else votes.select(*RATINGS.names)
 
-    def writer(self, ratings: DataFrame) -> DataStreamWriter:
-        (films, votes), votes_path = self._opening_stock, f"{self.folder}/opening_votes"
+    def take_stock(self) -> None:
+        """Store the films and votes and publish their result, unless an earlier start has done so."""
+        films, votes = self._opening_stock
+
+        def store_votes() -> None:
+            self._votes.overwrite(votes)
+            self.add_totals(vote_totals(self._votes.read(), "movie_id"), 0)
+
         write_once(self.spark, self._films.path, _OPENING_RUN, lambda: self._films.overwrite(films))
-        write_once(self.spark, votes_path, _OPENING_RUN, lambda: write_table(votes, votes_path))
-        everything = stream_parquet(self.spark, votes_path, RATINGS).unionByName(ratings.select(*RATINGS.names))
-        return contested_votes(everything).writeStream.outputMode("update").foreachBatch(self.process_batch)
+        write_once(self.spark, self._votes.path, _OPENING_RUN, store_votes)
+
+    def writer(self, ratings: DataFrame) -> DataStreamWriter:
+        self.take_stock()
+        return contested_votes(ratings).writeStream.outputMode("update").foreachBatch(self.process_batch)
 
-    @abstractmethod
     def process_batch(self, contested: DataFrame, batch_no: int) -> None:
         """Add a batch of `contested_votes` to the totals, and publish."""
+        stock = self._votes.read()
+        changes = against_stock(contested, stock) if stock.inputFiles() else contested
+        self.add_totals(change_in_totals(changes), batch_no + 1)
+
+    @abstractmethod
+    def add_totals(self, moved: DataFrame, step: int) -> None:
+        """Add the `moved` totals per film, and publish. The stock is `step` 0; a repeated step replaces itself."""
 
 
 class LiveGenreStats(_LiveGold):
@@ -59,11 +79,11 @@ class LiveGenreStats(_LiveGold):
         super().__init__(spark, folder, films, votes)
         self._totals = IncrementalTable(spark, f"{folder}/genre_totals", GENRE_TOTALS, sums_per("genre"))
 
-    def process_batch(self, contested: DataFrame, batch_no: int) -> None:
+    def add_totals(self, moved: DataFrame, step: int) -> None:
         """The batch is stored first: its state is only saved if it is read whole, which a join need not do."""
         with passing_scratch():
-            moved = materialize(change_in_totals(contested), "moved-totals")
-            self._totals.commit(batch_no, genre_totals(self._films.read().join(moved, "movie_id")))
+            moved = materialize(moved, "moved-totals")
+            self._totals.commit(step, genre_totals(self._films.read().join(moved, "movie_id")))
         self.gold.write(GENRE_STATS, genre_figures(self._totals.read()))
 
     def result(self) -> DataFrame:
@@ -77,8 +97,8 @@ class LiveGenreCharts(_LiveGold):
         super().__init__(spark, folder, films, votes)
         self._totals = IncrementalTable(spark, f"{folder}/film_totals", FILM_TOTALS, sums_per("movie_id"))
 
-    def process_batch(self, contested: DataFrame, batch_no: int) -> None:
-        self._totals.commit(batch_no, change_in_totals(contested))
+    def add_totals(self, moved: DataFrame, step: int) -> None:
+        self._totals.commit(step, moved)
         rated = self._films.read().join(self._totals.read(), "movie_id")
         self.gold.write(TOP_MOVIES_PER_GENRE, top_movies_per_genre(rated))
 
@@ -96,6 +116,8 @@ def stream_top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame
     """Keep each genre's top five current as the rating stream adds to the stored votes."""
     films, votes = load_films(spark, data_dir), load_votes(spark, data_dir)
     job = LiveGenreCharts(spark, scratch_folder(spark, "live-charts"), films, votes)
+    with bounded_tasks(spark, data_dir):
+        job.take_stock()
     return replay_rating_feed(job, data_dir).drop("annee_sortie")
 
 

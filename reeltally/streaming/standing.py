@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.votes import VOTE_KEY, is_valid_rating, precedence, rating_of
@@ -28,7 +28,21 @@ def contested_votes(ratings: DataFrame) -> DataFrame:
     known = stamped.groupBy(*VOTE_KEY).agg(F.collect_set(F.struct("offer", "batch")).alias("offers"))
     new = F.array_max("offers")["offer"]
     old = F.array_max(F.filter("offers", lambda one: one["batch"] != F.current_timestamp()))["offer"]
-    votes = known.select(*VOTE_KEY, rating_of(new), new["epoch_s"], rating_of(old), old["epoch_s"])
+    return _after_and_before(known, new, old)
+
+
+def against_stock(contested: DataFrame, stock: DataFrame) -> DataFrame:
+    """A batch of `contested_votes` as it would be if the cleaned votes in `stock` had opened the stream.
+
+    This keeps the stock out of the state, which a job has to load again whenever it resumes.
+    """
+    rivals = contested.join(stock.select(*VOTE_KEY, precedence().alias("stocked")), VOTE_KEY, "left")
+    streamed = F.when(F.col("old_rating").isNotNull(), precedence("old_rating", "old_epoch_s"))
+    return _after_and_before(rivals, F.greatest(precedence(), "stocked"), F.greatest(streamed, "stocked"))
+
+
+def _after_and_before(pairs: DataFrame, new: Column, old: Column) -> DataFrame:
+    votes = pairs.select(*VOTE_KEY, rating_of(new), new["epoch_s"], rating_of(old), old["epoch_s"])
     return votes.toDF(*RATINGS.names, "old_rating", "old_epoch_s")
 
 

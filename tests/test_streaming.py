@@ -171,3 +171,14 @@ def test_a_listing_finds_its_ratings_when_the_catalogue_stream_lags_far_behind(s
     job.catch_up(updates.stream, feed.deliver(*(rating(1, second) for second in seconds)))
     job.catch_up(updates.deliver((1, "One", None, arrival(0)), (2, "Two", None, arrival(0))), feed.stream)
     assert rows_of(job.result().drop("listed_at")) == [(1, 2, 4.0), (2, 0, None)]
+
+
+def test_opening_votes_can_be_replaced_but_stay_out_of_the_state(session, feed, tmp_path):
+    films = frame(session, [(film, "Reel", "A", None) for film in (1, 2)], SILVER_FILMS)
+    votes = frame(session, [(user, film, 3.0, FEED_START_S) for user in range(10) for film in (1, 2)], RATINGS)
+    job = live_gold.LiveGenreCharts(session, f"{tmp_path}/job", films, votes)
+    job.catch_up(feed.deliver(rating(1, -5, stars=1.0), rating(2, 5, stars=1.0)))
+    job = live_gold.LiveGenreCharts(session, job.folder, films)
+    job.catch_up(feed.deliver(rating(1, 5, stars=5.0), rating(2, 9, stars=4.0)))
+    assert rows_of(job.result().select("movie_id", "note_moyenne", "nombre_votes")) == [(1, 3.2, 10), (2, 3.1, 10)]
+    assert session.read.format("statestore").load(job.checkpoint).count() == 2
