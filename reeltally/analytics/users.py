@@ -9,6 +9,7 @@ from reeltally.operators.ranking import top_per_group
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import user_genre_totals, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes, stored_votes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.sources.schemas import RATINGS
 from reeltally.sources.stored import store
 from reeltally.workspace import scratch_folder
@@ -79,6 +80,7 @@ def sample_users(votes: DataFrame, fraction: float = 0.1, edition: str = "small"
     return votes.where(draw < round(fraction * _SAMPLE_RESOLUTION))
 
 
+@in_bounded_tasks
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each user's activity and generosity."""
     return profiles(stored_votes(spark, data_dir, "rating", "epoch_s"))

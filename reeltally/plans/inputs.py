@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.functions.votes import VOTE_KEY, is_like
 from reeltally.operators.cleaning import clean_films, clean_votes
+from reeltally.plans.sizing import bounded_tasks
 from reeltally.sources.silver import Silver
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
@@ -45,7 +46,10 @@ def stored_likes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(votes: DataFrame, data_dir: str) -> DataFrame:
-    return votes if Silver(votes.sparkSession, data_dir).exists() else materialize(votes, "votes")
+    if Silver(votes.sparkSession, data_dir).exists():
+        return votes
+    with bounded_tasks(votes.sparkSession, data_dir):
+        return materialize(votes, "votes")
 
 
 VALID_RATING_SQL = "user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5.0"

@@ -6,13 +6,16 @@ usual task sizes are meant for wider rows, and would let a task take gigabytes.
 
 import math
 import re
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.session import SHUFFLE_PARTITIONS_SETTING, changed_settings, shuffle_partitions
 from reeltally.sources.filesystem import StoragePath
 from reeltally.sources.silver import Silver
+from reeltally.workspace import materialize_alone
 
 BYTES_PER_TASK = 8 << 20
 
@@ -45,6 +48,17 @@ def bounded_tasks(spark: SparkSession, data_dir: str) -> AbstractContextManager[
     )
 
 
+def in_bounded_tasks(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Make `job` run under `bounded_tasks`. Its result is stored, as a lazy one would be computed after the block."""
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        with bounded_tasks(spark, data_dir):
+            return materialize_alone(spark, lambda: job(spark, data_dir), job.__name__)
+
+    return run
+
+
 def _in_bytes(size: str) -> int:
     """The value of a size setting such as "64MB"."""
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()

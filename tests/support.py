@@ -81,6 +81,25 @@ def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
 
     `bytes_shuffled` is the size of the shuffle files that they wrote.
     """
+    totals = Counter()
+    for stage in _stages_of(spark, action):
+        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+        totals.update(rows_written=stage.outputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+    return totals
+
+
+def largest_task_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run `action`, while nothing else runs, and return the most rows that one task got from or gave to a shuffle."""
+    statuses, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, action):
+        if max(stage.shuffleReadRecords(), stage.shuffleWriteRecords()) > most:
+            tasks = statuses.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for task in (tasks.apply(number).taskMetrics().get() for number in range(tasks.size())):
+                most = max(most, task.shuffleReadMetrics().recordsRead(), task.shuffleWriteMetrics().recordsWritten())
+    return most
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext
     statuses = context._jsc.sc().statusStore()
 
@@ -91,15 +110,12 @@ def task_totals(spark: SparkSession, action: Callable[[], object]) -> Counter:
         context._jsc.sc().listenerBus().waitUntilEmpty()
         return context.statusTracker().getJobInfo(context.statusTracker().getJobIdsForGroup(group)[0]).stageIds[0]
 
-    first, _, last, totals = next_stage(), action(), next_stage(), Counter()
+    first, _, last = next_stage(), action(), next_stage()
 
     # A long session forgets skipped stages first, which ran no task, and then the others from the oldest on.
     remembered = context.statusTracker().getStageInfo
     assert remembered(first), "Stages that ran have been forgotten, so the totals would be too low."
-    for stage in map(statuses.lastStageAttempt, filter(remembered, range(first + 1, last))):
-        totals.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
-        totals.update(rows_written=stage.outputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
-    return totals
+    return list(map(statuses.lastStageAttempt, filter(remembered, range(first + 1, last))))
 
 
 def data_files(folder: Path | str) -> list[Path]:
