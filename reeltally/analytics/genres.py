@@ -11,6 +11,7 @@ from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import add_totals, all_films, per_genre, per_genre_piece, rated_films, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, load_votes, stored_votes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.workspace import materialize
 
 # The histogram's column for each half step of the star scale.
@@ -99,6 +100,7 @@ def genre_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_histogram(load_films(spark, data_dir), load_votes(spark, data_dir))
 
 
+@in_bounded_tasks
 def genre_decade_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the votes and audience by genre and release decade, with subtotals that count each vote once."""
     return totals_by_genre_and_decade(load_films(spark, data_dir), stored_votes(spark, data_dir, "rating"))

@@ -14,6 +14,7 @@ from tests.support import arrow_table, largest_task_rows, session_with
 NAMES = [
     "user_profiles",
     "like_probability",
+    "genre_decade_totals",
 ]
 VOTES = 12_000
 FILES = 6
