@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltally.models.factors import Interactions
 from reeltally.models.least_squares import FactorSettings
+from reeltally.recommend.neighbours import recommend_from_neighbours
 from reeltally.workspace import materialize
 from tests.support import task_totals
 
@@ -34,3 +35,11 @@ def test_a_fit_shuffles_whole_blocks_and_leaves_no_shuffle_files(spark):
             time.sleep(0.1)
         assert not shuffle_files(spark) - before
     assert totals["rows_shuffled"] < 10
+
+
+def test_neighbours_are_unfolded_only_after_the_shuffle(spark):
+    votes = random_votes(spark, users=1_000, films=300, per_user=10).withColumn("rating", F.lit(5.0))
+    columns = "xxhash64(id div 10) AS movie_id", "xxhash64(id % 293) AS similar_movie_id", "1 / (id + 1) AS similarity"
+    neighbours = spark.range(3_000).selectExpr(*columns)
+    totals = task_totals(spark, lambda: recommend_from_neighbours(votes, neighbours).toArrow())
+    assert totals["rows_shuffled"] < 4 * votes.count()
