@@ -9,6 +9,7 @@ from reeltally.operators.totals import per_genre, rated_films, user_genre_totals
 from reeltally.operators.unseen import first_unseen
 from reeltally.plans.gold import GROUP_CHART_MIN_VOTES, GROUP_CHART_PLACES, by_exact_mean
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_films, stored_votes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.session import run_together
 from reeltally.workspace import materialize
 
@@ -30,6 +31,7 @@ def best_unseen_in_favourite_genre(
     )
 
 
+@in_bounded_tasks
 def genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to each user five well-rated films of their favourite genre that are new to them."""
     return best_unseen_in_favourite_genre(load_films(spark, data_dir), stored_votes(spark, data_dir, "rating"))

@@ -15,6 +15,7 @@ NAMES = [
     "user_profiles",
     "like_probability",
     "genre_decade_totals",
+    "genre_recommendations",
 ]
 VOTES = 12_000
 FILES = 6
