@@ -9,6 +9,7 @@ from reeltally.functions.votes import VOTE_KEY
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.skew import lookup
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, stored_likes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.workspace import materialize
 
 
@@ -81,6 +82,7 @@ def _holders_of(level: DataFrame, stem_holders: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the rules of the form "who likes this film also likes that one"."""
     return association_rules(stored_likes(spark, data_dir))

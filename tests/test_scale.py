@@ -1,12 +1,15 @@
 """What jobs shuffle, keep and hand to one task, measured on small tables."""
 
 import time
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reeltally.models.factors import Interactions
 from reeltally.models.least_squares import FactorSettings
+from reeltally.operators.sparse_product import multiply_stripe
 from reeltally.recommend.neighbours import recommend_from_neighbours
 from reeltally.workspace import materialize
 from tests.support import task_totals
@@ -43,3 +46,17 @@ def test_neighbours_are_unfolded_only_after_the_shuffle(spark):
     neighbours = spark.range(3_000).selectExpr(*columns)
     totals = task_totals(spark, lambda: recommend_from_neighbours(votes, neighbours).toArrow())
     assert totals["rows_shuffled"] < 4 * votes.count()
+
+
+def test_a_stripe_of_millions_of_multiplications_takes_a_few_megabytes():
+    films = [{"popularity": 0, "movie_id": film, "weight": 1.0, "spared_bits": 0} for film in range(200)]
+    row = {"left": [{**film, "sharded": False} for film in films], "right": pa.Table.from_pylist(films).to_pydict()}
+    stripe = pa.Table.from_pylist([row] * 100)
+    tracemalloc.start()
+    try:
+        cells = multiply_stripe(stripe, 100)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert cells["common_users"].to_pylist() == [100] * (200 * 199 // 2)
+    assert peak < 20e6
