@@ -11,6 +11,7 @@ from reeltally.functions.votes import VOTE_KEY, is_valid_rating, rating_fault
 from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.plans.inputs import VALID_RATING_SQL, load_ratings
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.quality.findings import per_table
 from reeltally.sources import schemas
 from reeltally.sources.stored import store
@@ -108,6 +109,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(**{table: column_profile(read_raw(spark, data_dir, table)) for table in ("movies", "ratings")})
 
 
+@in_bounded_tasks
 def conflicting_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the user and film pairs for which it matters which row survives cleaning."""
     return conflicts(load_ratings(spark, data_dir))

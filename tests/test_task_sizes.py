@@ -16,6 +16,7 @@ NAMES = [
     "like_probability",
     "genre_decade_totals",
     "genre_recommendations",
+    "conflicting_ratings",
 ]
 VOTES = 12_000
 FILES = 6
