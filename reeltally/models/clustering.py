@@ -9,6 +9,7 @@ from reeltally.functions.films import distinct_genres
 from reeltally.operators.ranking import number_rows
 from reeltally.operators.skew import lookup, task_count
 from reeltally.plans.inputs import load_films, load_votes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.workspace import materialize
 
 
@@ -54,6 +55,7 @@ def segments_by_genre_mix(films: DataFrame, votes: DataFrame, segments: int = 8,
     return cluster_users(profiles, "profile", segments, iterations=30)
 
 
+@in_bounded_tasks
 def taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the active users into eight segments by the mix of genres that they vote on."""
     return segments_by_genre_mix(load_films(spark, data_dir), load_votes(spark, data_dir))

@@ -17,6 +17,7 @@ NAMES = [
     "genre_decade_totals",
     "genre_recommendations",
     "conflicting_ratings",
+    "taste_segments",
 ]
 VOTES = 12_000
 FILES = 6
