@@ -11,6 +11,7 @@ from reeltally.operators.ranking import by_score, number_rows, top_per_group
 from reeltally.operators.skew import lookup
 from reeltally.operators.totals import per_genre
 from reeltally.plans.inputs import load_films, stored_votes
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.session import run_together
 from reeltally.workspace import materialize
 
@@ -71,6 +72,7 @@ def accuracy(suggestions: DataFrame, held_out: DataFrame) -> float | None:
     return suggestions.join(held_out, "movie_id").agg(F.avg(right.cast("int"))).first()[0]
 
 
+@in_bounded_tasks
 def genre_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a genre for the films that lack one and for a held-out fifth, and log how often it is right."""
     (training, held_out), votes = run_together(

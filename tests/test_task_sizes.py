@@ -18,6 +18,7 @@ NAMES = [
     "genre_recommendations",
     "conflicting_ratings",
     "taste_segments",
+    "genre_suggestions",
 ]
 VOTES = 12_000
 FILES = 6
