@@ -86,6 +86,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles(stored_votes(spark, data_dir, "rating", "epoch_s"))
 
 
+@in_bounded_tasks
 def user_favourite_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each user's three favourite genres."""
     return favourite_genres(load_films(spark, data_dir), load_votes(spark, data_dir))

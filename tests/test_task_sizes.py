@@ -19,6 +19,7 @@ NAMES = [
     "conflicting_ratings",
     "taste_segments",
     "genre_suggestions",
+    "user_favourite_genres",
 ]
 VOTES = 12_000
 FILES = 6
