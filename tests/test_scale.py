@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltally.models.factors import Interactions
 from reeltally.models.least_squares import FactorSettings
+from reeltally.operators import cooccurrence as film_pairs
+from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.sparse_product import multiply_stripe
 from reeltally.recommend.neighbours import recommend_from_neighbours
 from reeltally.workspace import materialize
@@ -60,3 +62,10 @@ def test_a_stripe_of_millions_of_multiplications_takes_a_few_megabytes():
         tracemalloc.stop()
     assert cells["common_users"].to_pylist() == [100] * (200 * 199 // 2)
     assert peak < 20e6
+
+
+def test_film_pairs_shuffle_a_few_bytes_per_multiplication(spark, monkeypatch):
+    monkeypatch.setattr(film_pairs, "MULTIPLICATIONS_PER_STRIPE", 20_000)
+    votes = random_votes(spark, users=100, films=5_000, per_user=300)
+    totals = task_totals(spark, lambda: cooccurrence(votes, 5, weight="rating").toArrow())
+    assert totals["bytes_shuffled"] < 3 * (100 * 300**2 / 2)
