@@ -20,6 +20,7 @@ NAMES = [
     "taste_segments",
     "genre_suggestions",
     "user_favourite_genres",
+    "votes_by_genre_table",
 ]
 VOTES = 12_000
 FILES = 6
