@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.votes import VOTE_KEY
-from reeltally.operators.skew import find_heavy_keys, task_count
+from reeltally.operators.skew import find_heavy_keys, large_task_count
+from reeltally.session import SHUFFLE_PARTITIONS_SETTING, changed_settings
 from reeltally.workspace import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _SHARDS_PER_PARTITION = 4
+_MAX_LINKS_PER_PARTITION = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,12 @@ def alternate(
     `value`. Each update is an aggregate over a node's links, in which `value` is that of the other end.
 
     The links are shuffled once per direction. After that only values move, and they are combined before they do.
+    Every partition sends a row for each node that it has links to, so the partitions are few and large.
     """
-    partitions = task_count(links.sparkSession, links.count())
+    spark = links.sparkSession
+    partitions = large_task_count(spark, links.count(), _MAX_LINKS_PER_PARTITION)
     with (
+        changed_settings(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}),
         _direction(links, "movie_id", "user_id", partitions) as to_users,
         _direction(links, "user_id", "movie_id", partitions) as to_films,
     ):

@@ -11,10 +11,12 @@ from reeltally.models.factors import Interactions
 from reeltally.models.least_squares import FactorSettings
 from reeltally.operators import cooccurrence as film_pairs
 from reeltally.operators.cooccurrence import cooccurrence
+from reeltally.operators.skew import HEAVY_KEY_ROWS_SETTING
 from reeltally.operators.sparse_product import multiply_stripe
 from reeltally.recommend.neighbours import recommend_from_neighbours
+from reeltally.recommend.network import debiased_scores
 from reeltally.workspace import materialize
-from tests.support import task_totals
+from tests.support import session_with, task_totals
 
 
 def random_votes(spark, users: int, films: int, per_user: int):
@@ -69,3 +71,13 @@ def test_film_pairs_shuffle_a_few_bytes_per_multiplication(spark, monkeypatch):
     votes = random_votes(spark, users=100, films=5_000, per_user=300)
     totals = task_totals(spark, lambda: cooccurrence(votes, 5, weight="rating").toArrow())
     assert totals["bytes_shuffled"] < 3 * (100 * 300**2 / 2)
+
+
+def test_offsets_shuffle_no_more_in_a_session_with_many_partitions(spark):
+    def rows_shuffled(partitions_per_core: int) -> int:
+        partitions = partitions_per_core * spark.sparkContext.defaultParallelism
+        session = session_with(spark, {HEAVY_KEY_ROWS_SETTING: "200", "spark.sql.shuffle.partitions": str(partitions)})
+        votes = random_votes(session, users=200, films=200, per_user=80)
+        return task_totals(session, lambda: debiased_scores(votes, iterations=3).toArrow())["rows_shuffled"]
+
+    assert rows_shuffled(8) < 1.1 * rows_shuffled(1)
