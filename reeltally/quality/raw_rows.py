@@ -104,6 +104,7 @@ def rejected_ratings(spark: SparkSession, data_dir: str, out: str | None = None)
     return store(rejected, out or scratch_folder(spark, "quarantine"))
 
 
+@in_bounded_tasks
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the raw films and ratings for nulls, variety and skew."""
     return per_table(**{table: column_profile(read_raw(spark, data_dir, table)) for table in ("movies", "ratings")})

@@ -21,6 +21,7 @@ NAMES = [
     "genre_suggestions",
     "user_favourite_genres",
     "votes_by_genre_table",
+    "raw_column_profile",
 ]
 VOTES = 12_000
 FILES = 6
