@@ -24,6 +24,7 @@ from reeltally.plans.inputs import (
     load_films,
     load_votes,
 )
+from reeltally.plans.sizing import in_bounded_tasks
 from reeltally.sources.tables import read_raw
 from reeltally.workspace import materialize
 
@@ -137,6 +138,7 @@ def year_end_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts_by_year(load_films(spark, data_dir), load_votes(spark, data_dir))
 
 
+@in_bounded_tasks
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each month's ten films with the largest gain in votes."""
     return monthly_risers(load_films(spark, data_dir), load_votes(spark, data_dir))

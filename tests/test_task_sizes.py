@@ -22,6 +22,7 @@ NAMES = [
     "user_favourite_genres",
     "votes_by_genre_table",
     "raw_column_profile",
+    "trending_movies",
 ]
 VOTES = 12_000
 FILES = 6
