@@ -9,6 +9,7 @@ from reeltally.operators.ordered import OrderedGroups
 from reeltally.operators.skew import find_heavy_keys
 from reeltally.operators.totals import add_totals, vote_totals
 from reeltally.plans.inputs import CLEAN_INPUTS_SQL, load_votes
+from reeltally.plans.sizing import in_bounded_tasks
 
 # The longest pause that does not end a sitting.
 SESSION_GAP_S = 1_800
@@ -87,6 +88,7 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_month(load_votes(spark, data_dir))
 
 
+@in_bounded_tasks
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each month's new users still vote in later months."""
     return retention_by_cohort(load_votes(spark, data_dir))

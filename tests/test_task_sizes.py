@@ -23,6 +23,7 @@ NAMES = [
     "votes_by_genre_table",
     "raw_column_profile",
     "trending_movies",
+    "cohort_retention",
 ]
 VOTES = 12_000
 FILES = 6
