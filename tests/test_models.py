@@ -116,6 +116,20 @@ def test_vectors_solve_their_equations_and_do_not_depend_on_how_votes_are_split(
     assert np.allclose(matrix @ users.loc[0] + settings.regularization * len(votes) * users.loc[0], right_side)
 
 
+@pytest.mark.parametrize("bucketing", ["true", "false"])
+def test_vectors_do_not_depend_on_how_many_films_a_task_may_hold(spark, splitting_spark, monkeypatch, bucketing):
+    def fitted(session):
+        return list(map(matrix_of, fit_attention(two_camps(session), replace(ATTENTION_SETTINGS, iterations=2))))
+
+    users, films = fitted(spark)
+    monkeypatch.setattr("reeltally.models.factors._FILM_VECTORS_PER_GROUP", 10)
+    monkeypatch.setattr("reeltally.models.factors._FILM_SUMS_PER_GROUP", 2)
+    splitting_spark.conf.set(HEAVY_KEY_ROWS_SETTING, "4")
+    splitting_spark.conf.set("spark.sql.sources.bucketing.enabled", bucketing)
+    divided = fitted(splitting_spark)
+    assert np.allclose(users, divided[0], atol=1e-9) and np.allclose(films, divided[1], atol=1e-9)
+
+
 def test_recommendations_are_the_best_of_all_unseen_films(spark, tiny_dir):
     votes = stored_votes(spark, tiny_dir)
     factors = fit_attention(votes, replace(ATTENTION_SETTINGS, iterations=2))

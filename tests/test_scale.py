@@ -81,3 +81,16 @@ def test_offsets_shuffle_no_more_in_a_session_with_many_partitions(spark):
         return task_totals(session, lambda: debiased_scores(votes, iterations=3).toArrow())["rows_shuffled"]
 
     assert rows_shuffled(8) < 1.1 * rows_shuffled(1)
+
+
+def test_a_fit_shuffles_no_more_when_the_votes_fill_more_blocks(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def bytes_shuffled(rows_worth_splitting: int) -> int:
+        session = session_with(spark, {HEAVY_KEY_ROWS_SETTING: str(rows_worth_splitting)})
+        votes = random_votes(session, users=1_000, films=1_000, per_user=5 * cores)
+        with Interactions(votes, votes.withColumn("value", F.col("rating"))) as interactions:
+            totals = task_totals(session, lambda: interactions.fit(FactorSettings(8, 0.1, iterations=2)))
+        return totals["bytes_shuffled"]
+
+    assert bytes_shuffled(50) < 1.3 * bytes_shuffled(200)
