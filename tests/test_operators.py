@@ -238,6 +238,17 @@ def test_top_products_equal_brute_force_with_any_lengths_equal_vectors_and_exclu
     assert np.allclose(found.score, scores[found["query"], found.item])
 
 
+def test_a_query_is_not_shuffled_once_for_every_block_that_it_searches(spark):
+    blocks = 3 * spark.sparkContext.defaultParallelism
+    points = np.random.default_rng(6).normal(size=(100 * blocks, 12))
+    vectors = stored_vectors(spark, points / np.linalg.norm(points, axis=1, keepdims=True))
+
+    def rows_shuffled(block_rows: int) -> int:
+        return task_totals(spark, lambda: nearest_vectors(vectors, 3, block_rows).toArrow())["rows_shuffled"]
+
+    assert rows_shuffled(20) < 1.5 * rows_shuffled(100)
+
+
 def test_frequent_sets_equal_counting_every_subset(splitting_spark):
     chance = random.Random(5)
     likes = [(user, film, 5.0) for user in range(40) for film in range(-2, 11) if chance.random() < 0.7]
