@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reeltally.models.factors import Interactions
+from reeltally.models.holdout import hold_out_latest
 from reeltally.models.least_squares import FactorSettings
 from reeltally.operators import cooccurrence as film_pairs
 from reeltally.operators.cooccurrence import cooccurrence
@@ -16,7 +17,7 @@ from reeltally.operators.sparse_product import multiply_stripe
 from reeltally.recommend.neighbours import recommend_from_neighbours
 from reeltally.recommend.network import debiased_scores
 from reeltally.workspace import materialize
-from tests.support import session_with, task_totals
+from tests.support import assert_same_rows, session_with, task_totals
 
 
 def random_votes(spark, users: int, films: int, per_user: int):
@@ -94,3 +95,15 @@ def test_a_fit_shuffles_no_more_when_the_votes_fill_more_blocks(spark):
         return totals["bytes_shuffled"]
 
     assert bytes_shuffled(50) < 1.3 * bytes_shuffled(200)
+
+
+def test_holding_out_shuffles_only_the_columns_that_are_asked_for(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    votes, splits = random_votes(session, users=100, films=200, per_user=200), []
+
+    def bytes_shuffled(*columns: str) -> int:
+        return task_totals(session, lambda: splits.append(hold_out_latest(votes, columns=columns)))["bytes_shuffled"]
+
+    assert bytes_shuffled("rating") < 0.85 * bytes_shuffled("rating", "epoch_s")
+    for narrow, wide in zip(*splits):
+        assert_same_rows(narrow, wide.drop("epoch_s"))
