@@ -24,9 +24,10 @@ _SHUFFLED_SIZE_FACTOR = 2
 _TASK_SIZE_SETTINGS = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
 )
+# Spark adds a task under this size to its neighbour, however large that gets, so it must stay well below a full task.
+_LEAST_SIZE_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def bounded_tasks(spark: SparkSession, data_dir: str) -> AbstractContextManager[None]:
@@ -42,6 +43,7 @@ def bounded_tasks(spark: SparkSession, data_dir: str) -> AbstractContextManager[
         spark,
         {
             **{name: str(min(_in_bytes(spark.conf.get(name)), BYTES_PER_TASK)) for name in _TASK_SIZE_SETTINGS},
+            _LEAST_SIZE_SETTING: str(min(_in_bytes(spark.conf.get(_LEAST_SIZE_SETTING)), BYTES_PER_TASK // 8)),
             SHUFFLE_PARTITIONS_SETTING: str(max(shuffle_partitions(spark), partitions)),
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         },
