genre_recommendations: shuffle only the votes that matter

Symptom: genre_recommendations shuffled about twelve times the size of its input.
Evidence: On 6.3 million ratings, all votes were shuffled by film, by user and genre, by user, and by genre and film (74, 136, 60 and 78 MB), although only likes choose a genre and only votes near the top of a chart can block a film.
Fix: Keep only likes before the genre join, and answer from the head of each chart, whose length is fixed; just the users who have seen nearly all of it are looked up in the whole chart. No broadcast is forced, and first_unseen no longer needs a vote count in its requests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1460 -> 846 s, shuffle 7.31 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 370 -> 336 MB; at 6 GB of input CPU 6857 -> 3650 s, shuffle 48.19 -> 20.38 GB, spill 0.23 -> 0.00 GB, read 13.77 -> 13.18 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 1960 -> 773 MB; with hot keys, at 1 GB of input CPU 1325 -> 894 s, shuffle 5.60 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.28 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 504 -> 437 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.votes import mean_rating
+from reeltally.functions.votes import is_like, mean_rating
 from reeltally.operators.ranking import number_within, top_per_group
 from reeltally.operators.totals import per_genre, rated_films, user_genre_totals
 from reeltally.operators.unseen import first_unseen
@@ -18,8 +18,8 @@ def best_unseen_in_favourite_genre(
     films: DataFrame, votes: DataFrame, places: int = GROUP_CHART_PLACES, min_votes: int = GROUP_CHART_MIN_VOTES
 ) -> DataFrame:
     """For each user, the best films that they have not voted on in the genre in which they have most likes."""
-    liked = user_genre_totals(films, votes).where(F.col("likes") > 0)
-    favourites = top_per_group(liked, ["user_id"], [F.desc("likes"), "genre"], 1).select("user_id", "genre", "votes")
+    liked = user_genre_totals(films, votes.where(is_like()))
+    favourites = top_per_group(liked, ["user_id"], [F.desc("likes"), "genre"], 1).select("user_id", "genre")
     candidates = per_genre(rated_films(films.select("movie_id", "genres"), votes).where(F.col("votes") >= min_votes))
     requests, charts = run_together(
         votes.sparkSession,

@@ -199,6 +199,32 @@ def test_unseen_films_are_found_however_deep_in_the_list(spark):
     assert rows_of(first_unseen(requests, lists, votes, "genre", 3).select("user_id", "place", "movie_id")) == expected
 
 
+def test_unseen_films_follow_every_length_of_history(spark):
+    lists = frame(spark, [("A", rank, rank) for rank in range(1, 81)], "genre string, rank long, movie_id long")
+    requests = frame(spark, [(user, "A", user) for user in range(81)], "user_id long, genre string, votes long")
+    votes = frame(spark, [(user, film, 3.0) for user in range(81) for film in range(1, user + 1)], VOTES)
+    expected = [(user, place, user + place) for user in range(81) for place in (1, 2, 3) if user + place <= 80]
+    assert rows_of(first_unseen(requests, lists, votes, "genre", 3).select("user_id", "place", "movie_id")) == expected
+
+
+def test_unseen_films_with_null_keys_repeated_rows_and_short_lists(spark):
+    ranked = [("A", rank, rank) for rank in range(1, 81)] + [("", 1, 2), ("", 2, 90), (None, 1, 91)]
+    asked = [(1, "A"), (1, ""), (1, None), (1, "unlisted"), (2, "A"), (None, "A")]
+    voted = [(1, 2), (1, None), (None, 1), *((user, film) for user in (2, 3) for film in range(1, 80))]
+    lists = frame(spark, ranked, "genre string, rank long, movie_id long")
+    requests = frame(spark, [(*request, 80) for request in asked] * 2, "user_id long, genre string, votes long")
+    votes = frame(spark, [(*pair, 3.0) for pair in voted] * 2, VOTES)
+    found = first_unseen(requests, lists, votes, "genre", 2)
+    assert rows_of(found.select("user_id", "genre", "place", "movie_id")) == [
+        (None, "A", 1, 1),
+        (None, "A", 2, 2),
+        (1, "", 1, 90),
+        (1, "A", 1, 1),
+        (1, "A", 2, 3),
+        (2, "A", 1, 80),
+    ]
+
+
 def stored_vectors(spark, points: np.ndarray):
     table = pa.table({"movie_id": np.arange(len(points)), "vector": as_lists(points)})
     return materialize(spark.createDataFrame(table).repartition(8), "vectors")

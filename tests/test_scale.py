@@ -14,6 +14,7 @@ from reeltally.operators import cooccurrence as film_pairs
 from reeltally.operators.cooccurrence import cooccurrence
 from reeltally.operators.skew import HEAVY_KEY_ROWS_SETTING
 from reeltally.operators.sparse_product import multiply_stripe
+from reeltally.recommend.by_genre import best_unseen_in_favourite_genre
 from reeltally.recommend.neighbours import recommend_from_neighbours
 from reeltally.recommend.network import debiased_scores
 from reeltally.workspace import materialize
@@ -53,6 +54,14 @@ def test_neighbours_are_unfolded_only_after_the_shuffle(spark):
     assert totals["rows_shuffled"] < 4 * votes.count()
 
 
+def test_genre_recommendations_shuffle_only_likes_and_votes_near_the_top_of_a_chart(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    votes = random_votes(session, users=2_000, films=3_000, per_user=50)
+    films = session.range(3_000).selectExpr("xxhash64(id) AS movie_id", "'A' AS genres")
+    totals = task_totals(session, lambda: best_unseen_in_favourite_genre(films, votes).toArrow())
+    assert totals["rows_shuffled"] < votes.count()
+
+
 def test_a_stripe_of_millions_of_multiplications_takes_a_few_megabytes():
     films = [{"popularity": 0, "movie_id": film, "weight": 1.0, "spared_bits": 0} for film in range(200)]
     row = {"left": [{**film, "sharded": False} for film in films], "right": pa.Table.from_pylist(films).to_pydict()}
