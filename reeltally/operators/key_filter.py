@@ -1,10 +1,13 @@
 """Picking the rows with certain keys out of a large table without shuffling the table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.workspace import computed_once
+
 # The filter has at most this many rows, each a number and a 64-bit word, and is made for at most so many keys. It
 # passes about 0.1% of the other keys when made from 8 million, and 2% when made from 25 million.
 FILTER_WORDS = 1 << 22
@@ -25,7 +28,13 @@ class KeyFilter:
         self._keys, self._words = keys, None
         if probe.count() <= MAX_PROBE_ROWS:
             words = self._located(probe).groupBy("_word").agg(F.bit_or("_bits"))
-            self._words = F.broadcast(words.toDF("_filter_word", "_filter_bits"))
+            self._words = words.toDF("_filter_word", "_filter_bits")
+
+    @contextmanager
+    def built_once(self) -> Iterator["KeyFilter"]:
+        """Let all actions in the block share the filter. Otherwise each builds it from the probe again."""
+        with nullcontext() if self._words is None else computed_once(self._words):
+            yield self
 
     def maybe_present(self, table: DataFrame) -> DataFrame:
         """All rows of `table` with a key of the probe, and some others."""
@@ -37,7 +46,7 @@ class KeyFilter:
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         passes = F.expr("_word = _filter_word AND _bits & _filter_bits = _bits")
-        return self._located(table).join(self._words, passes, how).drop("_word", "_bits")
+        return self._located(table).join(F.broadcast(self._words), passes, how).drop("_word", "_bits")
 
     def _located(self, rows: DataFrame) -> DataFrame:
         """Add the word of each row's key, from the low bits of its hash, and its bits there, from the high ones."""

@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from reeltally.analytics.users import SUSPECT_RATERS_SQL, suspects
 from reeltally.functions.films import release_year
-from reeltally.functions.votes import VOTE_KEY
+from reeltally.functions.votes import VOTE_KEY, is_valid_rating
 from reeltally.operators.changes import contest_votes, film_changes
 from reeltally.operators.key_filter import KeyFilter
 from reeltally.operators.skew import lookup
@@ -21,11 +21,11 @@ from reeltally.plans.inputs import (
     load_votes,
 )
 from reeltally.sources.deliveries import split_into_deliveries
-from reeltally.sources.schemas import SILVER_FILMS, schema_of
+from reeltally.sources.schemas import RATINGS, SILVER_FILMS, schema_of
 from reeltally.sources.silver import Silver
 from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_raw
-from reeltally.workspace import materialize
+from reeltally.workspace import computed_once, materialize
 
 # A merged film remembers when its update arrived, so that an older one delivered later cannot displace it.
 UPDATED_FILMS = schema_of(SILVER_FILMS, arrived_at=TimestampNTZType())
@@ -34,18 +34,19 @@ UPDATED_FILMS = schema_of(SILVER_FILMS, arrived_at=TimestampNTZType())
 def merge_ratings(silver: Silver, ratings: DataFrame) -> DataFrame:
     """Merge raw `ratings` into the stored votes, and return the votes that changed with their `old_rating`.
 
-    New votes are appended. Only the files that hold a displaced vote are written again, once, and their other votes
-    are copied without a shuffle. A stopped merge is finished by the next one.
+    The delivery is read once. New votes are appended. Only the files that hold a displaced vote are written again,
+    once, and their other votes are copied without a shuffle. A stopped merge is finished by the next one.
     """
     table = silver.votes_table
-    stored, delivered = _with_files(table), KeyFilter(ratings, VOTE_KEY)
-    contested = materialize(contest_votes(delivered.maybe_present(stored), ratings, file=F.max("file")), "contested")
-    changes = contested.where("changed")
-    files = _files_of(changes)
-    in_files = F.col("file").isin(files)
-    bystanders = delivered.surely_absent(stored.where(in_files))
-    others = contested.where(in_files | F.col("changed")).select(*stored.columns)
-    table.exchange(files, bystanders.unionByName(table.arrange(others)))
+    stored, valid = _with_files(table), ratings.where(is_valid_rating()).select(*RATINGS.names)
+    with computed_once(valid), KeyFilter(valid, VOTE_KEY).built_once() as delivered:
+        contested = materialize(contest_votes(delivered.maybe_present(stored), valid, file=F.max("file")), "contested")
+        changes = contested.where("changed")
+        files = _files_of(changes)
+        in_files = F.col("file").isin(files)
+        bystanders = delivered.surely_absent(stored.where(in_files))
+        others = contested.where(in_files | F.col("changed")).select(*stored.columns)
+        table.exchange(files, bystanders.unionByName(table.arrange(others)))
     return changes.drop("changed", "file")
 
 

@@ -10,12 +10,17 @@ from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from reeltally.session import changed_settings
 from reeltally.sources.filesystem import StoragePath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, cached rows keep the session's full number of shuffle partitions, however few they are.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 _passing_folders: ContextVar[list[TemporaryFolder]] = ContextVar("passing_folders")
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _supplied_applications: set[str] = set()
@@ -78,6 +83,20 @@ def discard(*tables: DataFrame | None) -> None:
             _table_folders.pop(table).remove()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Let all actions in the block share one computation of `rows`, which wait on the executors' disks until it ends.
+
+    Unlike `materialize`, this keeps the lineage, so what an executor loses is computed again.
+    """
+    with changed_settings(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application.
 
