@@ -124,7 +124,11 @@ class BucketedTable:
         StoragePath(self.spark, f"{self.path}/_BUCKETS").write_text(str(buckets))
 
     def read(self) -> DataFrame:
-        name, buckets = _passing_name(), int(StoragePath(self.spark, f"{self.path}/_BUCKETS").read_text())
+        """The stored rows. A folder that was written without buckets is read as a plain table."""
+        note = StoragePath(self.spark, f"{self.path}/_BUCKETS")
+        if not note.exists():
+            return read_parquet(self.spark, self.path, self.schema)
+        name, buckets = _passing_name(), int(note.read_text())
         location = StoragePath(self.spark, self.path).absolute().replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "

@@ -23,7 +23,7 @@ from reeltally.plans.sizing import bounded_tasks
 from reeltally.sources.incremental import IncrementalTable, sums_per
 from reeltally.sources.runs import write_once
 from reeltally.sources.schemas import RATINGS, SILVER_FILMS
-from reeltally.sources.stored import BucketedTable, StoredTable
+from reeltally.sources.stored import BucketedTable
 from reeltally.sources.tables import no_rows
 from reeltally.streaming.job import StreamJob
 from reeltally.streaming.replay import replay_rating_feed
@@ -37,12 +37,13 @@ class _LiveGold(StreamJob):
     """Cleaned `films` and any `votes` are stored and totalled at the first start.
 
     The votes lie in buckets by user and film, where a batch finds those that it replaces without shuffling them.
+    The films lie in buckets by id, so no batch shuffles them either.
     """
 
     def __init__(self, spark: SparkSession, folder: str, films: DataFrame, votes: DataFrame | None = None):
         super().__init__(spark, folder)
         self.gold = Gold(spark, f"{folder}/gold")
-        self._films = StoredTable(spark, f"{folder}/films", SILVER_FILMS)
+        self._films = BucketedTable(spark, f"{folder}/films", SILVER_FILMS, ["movie_id"])
         self._votes = BucketedTable(spark, f"{folder}/opening_votes", RATINGS, VOTE_KEY)
         self._opening_stock = films, no_rows(spark, RATINGS) if votes is None else votes.select(*RATINGS.names)
 

@@ -11,6 +11,7 @@ from reeltally.plans.inputs import load_films, load_votes
 from reeltally.sources.csv_files import stream_csv
 from reeltally.sources.line_archive import RATINGS_HEADER
 from reeltally.sources.schemas import MOVIE_UPDATES, RATING_FEED, RATINGS, SILVER_FILMS
+from reeltally.sources.stored import StoredTable
 from reeltally.sources.tables import read_raw, stream_parquet
 from reeltally.streaming import change_log, event_time, ingest, listings, live_gold
 from reeltally.streaming.replay import replay
@@ -65,6 +66,15 @@ def feed(session, tmp_path):
     return Landing(session, tmp_path / "feed", RATING_FEED)
 
 
+@pytest.fixture
+def large_stock(session):
+    """1,000 films and ten three-star votes on each, in a session that takes both to be too large to broadcast."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    films = frame(session, [(film, "Reel", "A" if film < 2 else None, None) for film in range(1_000)], SILVER_FILMS)
+    votes = frame(session, [(user, film, 3.0, FEED_START_S) for user in range(10) for film in range(1_000)], RATINGS)
+    return films, votes
+
+
 @pytest.fixture(scope="module")
 def replays_with_crashes(spark, awkward_dir, tmp_path_factory):
     """Every job's result when each delivery is processed twice, computed side by side."""
@@ -182,3 +192,30 @@ def test_opening_votes_can_be_replaced_but_stay_out_of_the_state(session, feed,
     job.catch_up(feed.deliver(rating(1, 5, stars=5.0), rating(2, 9, stars=4.0)))
     assert rows_of(job.result().select("movie_id", "note_moyenne", "nombre_votes")) == [(1, 3.2, 10), (2, 3.1, 10)]
     assert session.read.format("statestore").load(job.checkpoint).count() == 2
+
+
+def test_a_batch_shuffles_neither_the_films_nor_the_opening_votes(session, feed, large_stock, tmp_path):
+    job = live_gold.LiveGenreCharts(session, f"{tmp_path}/job", *large_stock)
+    job.take_stock()
+    totals = task_totals(session, lambda: job.catch_up(feed.deliver(rating(1, 5))))
+    assert totals["rows_shuffled"] < 1_100, "Only the batch, the totals per film and the chart should move."
+    assert rows_of(job.result().select("rang", "movie_id", "note_moyenne")) == [(1, 1, 3.1), (2, 0, 3.0)]
+
+
+def test_empty_invalid_and_repeated_batches_within_one_run(session, feed, large_stock, tmp_path):
+    invalid = [(None, 1, 5.0, FEED_START_S, arrival(0)), rating(None, 9), rating(1, 9, stars=None)]
+    undated = [(1, 0, 0.5, None, arrival(0)), (77, 0, 4.1, None, arrival(0))]
+    for rows in ([], invalid, undated * 2, [rating(1, 5, stars=1.0)] * 2, undated):
+        feed.deliver(*rows)
+    job = live_gold.LiveGenreCharts(session, f"{tmp_path}/job", *large_stock)
+    job.catch_up(stream_parquet(session, f"{tmp_path}/feed", RATING_FEED, maxFilesPerTrigger="1"))
+    assert rows_of(job.result().select("movie_id", "note_moyenne", "nombre_votes")) == [(0, 3.1, 11), (1, 2.8, 10)]
+
+
+def test_a_job_resumes_on_films_that_were_stored_without_buckets(session, feed, large_stock, tmp_path):
+    earlier = live_gold.LiveGenreCharts(session, f"{tmp_path}/job", *large_stock)
+    earlier._films = StoredTable(session, f"{earlier.folder}/films", SILVER_FILMS)
+    earlier.take_stock()
+    job = live_gold.LiveGenreCharts(session, earlier.folder, frame(session, [], SILVER_FILMS))
+    job.catch_up(feed.deliver(rating(1, 5)))
+    assert rows_of(job.result().select("rang", "movie_id", "note_moyenne")) == [(1, 1, 3.1), (2, 0, 3.0)]
